@@ -3,12 +3,14 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 NAN, INF = math.nan, math.inf
 
@@ -18,6 +20,39 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def sort_key(row: Iterable) -> list:
+    """Ascending, then NaN, then null."""
+    return [(2, 0) if value is None else (1, 0) if canonical(value) == "NaN" else (0, value) for value in row]
+
+
+def is_within(one: Any, other: Any, tolerance: Any = 0.01) -> bool | None:
+    """The tolerance flag, in plain Python."""
+    if one is None or other is None:
+        return None
+    return abs(one - other) <= (Decimal(str(tolerance)) if isinstance(one, Decimal) else tolerance)
+
+
+def is_close(one: Any, other: Any, tolerance: Any = 0.01) -> bool:
+    """Equal or within the tolerance, in plain Python."""
+    return canonical(one) == canonical(other) or bool(is_within(one, other, tolerance))
+
+
 def canonical(value: Any, digits: int = 17) -> Any:
     """A hashable form in which NaN equals NaN, and doubles agree to so many significant `digits`."""
     if isinstance(value, float):
@@ -59,3 +94,30 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The fewest insertions, deletions and replacements of code points that turn one text into the other."""
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        above, costs = costs, [row]
+        for column, twin in enumerate(other):
+            costs.append(min(above[column] + (letter != twin), above[column + 1] + 1, costs[column] + 1))
+    return costs[-1]
+
+
+def largest_matching(expected: list[tuple], actual: list[tuple]) -> int:
+    """The most one-to-one pairs of rows that are close in every value, by Kuhn's algorithm."""
+    partners = [[j for j, a in enumerate(actual) if all(map(is_close, e, a))] for e in expected]
+    holder = {}
+
+    def place(i: int, seen: set) -> bool:
+        for j in partners[i]:
+            if j not in seen:
+                seen.add(j)
+                if j not in holder or place(holder[j], seen):
+                    holder[j] = i
+                    return True
+        return False
+
+    return sum(place(i, set()) for i in range(len(expected)))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tieout.functions.columns import all_of, col, type_of
 from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.scratch import materialize_and_measure
+from tieout.plans.sides import with_common_types
 from tieout.settings import BROADCAST_BYTES, setting
 
 BYTES_PER_ROW = 32
@@ -43,17 +44,18 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """`rows` joined to the table, null keys matching; `how` is inner, left, semi or anti."""
+        rows, table = with_common_types(rows, self.table, self.keys)
         if how in ("inner", "semi") and self._has_range:
             # Lets the scan skip files outside the table's range of ids.
             leading = col(self.keys[0])
             rows = rows.where(leading.between(self.measured["low"], self.measured["high"]) | leading.isNull())
         if self.is_small:
-            return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
+            return join_on_keys(rows, F.broadcast(table), self.keys, how)
         hot = find_hot_groups(rows, self.keys)
         if not hot:
-            return join_on_keys(rows, self.table.hint("merge"), self.keys, how)
-        spread = join_on_keys(rows.where(~hot.is_hot), self.table.hint("merge"), self.keys, how)
-        in_place = join_on_keys(rows.where(hot.is_hot), F.broadcast(self.table.where(hot.is_hot)), self.keys, how)
+            return join_on_keys(rows, table.hint("merge"), self.keys, how)
+        spread = join_on_keys(rows.where(~hot.is_hot), table.hint("merge"), self.keys, how)
+        in_place = join_on_keys(rows.where(hot.is_hot), F.broadcast(table.where(hot.is_hot)), self.keys, how)
         return spread.unionByName(in_place)
 
 
