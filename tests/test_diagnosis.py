@@ -43,7 +43,10 @@ def test_cells_are_compared_in_their_own_type_and_only_for_unique_keys(tables):
 
 
 def test_mismatch_rates_and_sweep(changed):
-    sides = changed([(NAN, NAN), (None, None), (1.0, None), (None, 1.0), (1.0, 1.005), (1.0, 1.5), (1.0, NAN), (0.0, -0.0)], "double")
+    sides = changed(
+        [(NAN, NAN), (None, None), (1.0, None), (None, 1.0), (1.0, 1.005), (1.0, 1.5), (1.0, NAN), (0.0, -0.0)],
+        "double",
+    )
     assert_rows(cells.column_mismatch_rates(*sides, ["id"]), [("value", 3, 1, 1, 1, 2, 0.5)])
     sweep = cells.tolerance_sweep(*sides, ["id"], ["value"], [Decimal(0), Decimal("0.01"), Decimal(1)])
     failing = [(Decimal(0), 8, 5), (Decimal("0.01"), 8, 4), (Decimal(1), 8, 3)]
@@ -91,7 +94,9 @@ def test_numeric_causes(changed):
         ("1", "1"),
     ]
     cases = [(old and Decimal(old), new and Decimal(new), *cause) for old, new, *cause in written]
-    assert_rows(causes.numeric_causes(*changed(cases, "decimal(18,4)"), ["id"], "value").select("id", "cause"), outcomes(cases))
+    assert_rows(
+        causes.numeric_causes(*changed(cases, "decimal(18,4)"), ["id"], "value").select("id", "cause"), outcomes(cases)
+    )
 
 
 def test_text_causes(changed):
@@ -123,6 +128,20 @@ def test_timestamp_shifts(changed):
     assert_rows(found, [(kind, shift, 1, old, old) for old, _, kind, shift in cases])
 
 
+def test_substitutions_and_moves_between_periods(changed):
+    sides = changed([(9, 10), (9, 10), (11, 12), (None, 1), (5, 5)], "int")
+    assert_rows(
+        causes.substitutions(*sides, ["id"], ["value"]), [
+            ("value", "9", "10", 2),
+            ("value", "11", "12", 1),
+            ("value", None, "1", 1),
+        ]
+    )
+    assert_rows(
+        causes.period_moves(*sides, ["id"], F.expr("value div 10"), "value", {}), [(0, 1, 2, 18), (None, 0, 1, 0)]
+    )
+
+
 def test_delta_statistics_survive_the_widest_gap(changed, both_plans):
     cases = [(0, 1), (0, -1), (0, 3), (5, 5), (None, 1), (2**63 - 1, -(2**63))]
     found = causes.delta_stats(*changed(cases, "bigint"), ["id"], ["value"], {})
@@ -160,6 +179,9 @@ def test_json_is_compared_by_content(changed):
         ('{"b": 1, "a": [1, 2], "Z": "1"}', '{"b": true, "a": [2, 1], "Z": 1}', "different", "Z,a,b"),
         ('{"a": 9007199254740993}', '{"a": 9007199254740992.0}', "different", "a"),
         ('{"": null}', "{}", "different", ""),
-        *(("{}", text, "unreadable", None) for text in (None, "", "[]", "{} x", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}')),
+        *(
+            ("{}", text, "unreadable", None)
+            for text in (None, "", "[]", "{} x", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}')
+        ),
     ]
     assert_rows(nested.json_content_diff(*changed(cases, "string"), ["id"], "value"), outcomes(cases))

@@ -7,10 +7,12 @@ from tests.support import INF, NAN, assert_rows, bag, plan_of
 from tieout import exact_diff, make_comparable, mismatch_sample, missing_rows, unexpected_rows
 from tieout.functions.digest import DIGEST, with_digest
 from tieout.operators.exact import flag_confirmed, surplus_counts
-from tieout.operators.fingerprints import compare_fingerprints, differing_ranges, fingerprints
+from tieout.operators.fingerprints import compare_fingerprints, differing_partitions, differing_ranges, fingerprints
 
 odd_rows = st.lists(
-    st.tuples(st.sampled_from([None, "", "a", "A", "a "]), st.sampled_from([None, NAN, INF, 0.0, -0.0, 1.0])), max_size=30
+    st.tuples(
+        st.sampled_from([None, "", "a", "A", "a "]), st.sampled_from([None, NAN, INF, 0.0, -0.0, 1.0])
+    ), max_size=30
 )
 
 
@@ -50,7 +52,9 @@ def test_added_columns_can_be_renamed_when_the_table_has_them(tables):
 
 
 def test_maps_and_variants_are_refused_until_made_comparable(spark):
-    expected = spark.sql("""SELECT array(struct(map('a', 1, 'b', 2))) AS sizes, parse_json('{"x": 1, "y": 2}') AS raw""")
+    expected = spark.sql(
+        """SELECT array(struct(map('a', 1, 'b', 2))) AS sizes, parse_json('{"x": 1, "y": 2}') AS raw"""
+    )
     actual = spark.sql("""SELECT array(struct(map('b', 2, 'a', 1))) AS sizes, parse_json('{"y":2,"x":1}') AS raw""")
     with pytest.raises(TypeError, match="sizes, raw"):
         exact_diff(expected, actual)
@@ -77,7 +81,10 @@ def test_digests_tell_apart_rows_that_plain_hashes_confuse(table):
         ("a", None, None, None),
         (None, "a", None, None),
         ("", "a", None, None),
-        *((None, None, items, None) for items in (None, [], [None], [[]], [[1, None]], [[None, 1]], [[1], []], [[], [1]])),
+        *(
+            (None, None, items, None)
+            for items in (None, [], [None], [[]], [[1, None]], [[None, 1]], [[1], []], [[], [1]])
+        ),
         *((None, None, None, point) for point in ((None, None), (1.0, None), (None, 1.0))),
     ]
     odd = table(rows, "a string, b string, items array<array<int>>, point struct<x: double, y: double>")
@@ -101,8 +108,17 @@ def test_fingerprints_depend_on_the_bag_alone(tables):
     )
 
 
+def test_equal_partitions_are_set_aside(tables, both_plans):
+    sides = tables([("same", NAN), (None, 1.0), (None, 2.0)], [("same", NAN), (None, 1.0), ("new", 1.0)])
+    expected, actual = differing_partitions(*sides, F.col("k"))
+    assert_rows(expected, [(None, 1.0), (None, 2.0)])
+    assert_rows(actual, [(None, 1.0), ("new", 1.0)])
+
+
 def test_ranges_round_negative_ids_down(tables):
-    sides = tables([(-1, "a"), (-7, "b"), (5, "c"), (-(2**63), "d")], [(-1, "x"), (-7, "b"), (5, "c")], "id long, v string")
+    sides = tables(
+        [(-1, "a"), (-7, "b"), (5, "c"), (-(2**63), "d")], [(-1, "x"), (-7, "b"), (5, "c")], "id long, v string"
+    )
     assert_rows(
         differing_ranges(*sides, "id", [16, 4]),
         [(16, -16, 2, 2), (4, -4, 1, 1), (16, -(2**63), 1, 0), (4, -(2**63), 1, 0)],

@@ -18,7 +18,13 @@ def test_key_status_compares_bags(tables):
     actual = [(1, NAN), (1, -0.0), (2, 1.0), (2, 2.0), (2, 2.0), (4, 1.0), (None, None)]
     assert_rows(
         keys.key_status(*tables(expected, actual, BY_ID), ["id"]),
-        [(1, 2, 2, "equal"), (2, 3, 3, "changed"), (3, 1, 0, "missing"), (4, 0, 1, "unexpected"), (None, 1, 1, "equal")],
+        [
+            (1, 2, 2, "equal"),
+            (2, 3, 3, "changed"),
+            (3, 1, 0, "missing"),
+            (4, 0, 1, "unexpected"),
+            (None, 1, 1, "equal"),
+        ],
     )
 
 
@@ -63,16 +69,49 @@ def test_rekeyed_rows_pair_in_order_of_their_ids(tables, both_plans):
 
 def test_only_the_newest_versions_are_judged(tables):
     expected = [(1, "a", 2), (2, "a", 2), (3, "a", None), (4, "a", 1), (5, "a", 1)]
-    actual = [(1, "a", 2), (1, "a", 2), (1, "z", None), (2, "a", 2), (2, "b", 2), (3, "a", None), (4, "a", 1), (4, "b", 2), (6, "a", 1)]
+    actual = [
+        (1, "a", 2),
+        (1, "a", 2),
+        (1, "z", None),
+        (2, "a", 2),
+        (2, "b", 2),
+        (3, "a", None),
+        (4, "a", 1),
+        (4, "b", 2),
+        (6, "a", 1),
+    ]
     assert_rows(
         keys.latest_version_diff(*tables(expected, actual, "id int, name string, version int"), ["id"], "version"),
-        [(1, 3, "equal"), (2, 2, "ambiguous"), (3, 1, "equal"), (4, 2, "changed"), (5, 0, "missing"), (6, 1, "unexpected")],
+        [
+            (1, 3, "equal"),
+            (2, 2, "ambiguous"),
+            (3, 1, "equal"),
+            (4, 2, "changed"),
+            (5, 0, "missing"),
+            (6, 1, "unexpected"),
+        ],
     )
 
 
+def test_only_dependencies_that_used_to_hold_can_break(tables):
+    expected = [("nulled", 1.0), ("nulled", 1.0), ("mixed", 1.0), ("mixed", 2.0), ("moved", 1.0)]
+    actual = [
+        ("nulled", 1.0),
+        ("nulled", None),
+        ("mixed", 1.0),
+        ("mixed", 3.0),
+        ("moved", 2.0),
+        ("new", 1.0),
+        ("new", 2.0),
+    ]
+    assert_rows(keys.broken_dependencies(*tables(expected, actual), ["k"], ["x"]), [("nulled", "x")])
+
+
 def test_key_candidates_count_null_as_a_value_and_list_all_candidates(tables):
     sides = tables([(1, None), (1, "x"), (2, None)], [(1, None), (1, None)], "a int, b string")
-    assert_rows(keys.key_candidates(*sides, ["a", "b"]), [("a", 2, 1, 1, 2, 4), ("b", 2, 1, 1, 2, 4), ("a,b", 3, 1, 1, 2, 2)])
+    assert_rows(
+        keys.key_candidates(*sides, ["a", "b"]), [("a", 2, 1, 1, 2, 4), ("b", 2, 1, 1, 2, 4), ("a,b", 3, 1, 1, 2, 2)]
+    )
     assert_rows(keys.key_candidates(*tables([], [], "a int"), ["a"]), [("a", 0, 0, 0, 0, 0)])
 
 
@@ -87,7 +126,13 @@ def test_a_changed_ancestor_moves_all_below_it(tables):
 
 def test_relink_counts_each_new_id_once_and_prefers_the_closest(tables, both_plans):
     expected = [(1, "A1", "harbour"), (2, "A1", "harbour"), (3, None, "mill"), (4, "B2", "mill"), (5, "A1", "harbour")]
-    actual = [(5, "A1", "harbour"), (11, "A1", "harbours"), (11, "A1", "arbor"), (13, "A1", "harbor"), (12, "A1", "harbor")]
+    actual = [
+        (5, "A1", "harbour"),
+        (11, "A1", "harbours"),
+        (11, "A1", "arbor"),
+        (13, "A1", "harbor"),
+        (12, "A1", "harbor"),
+    ]
     actual += [(10, "A1", "harbour co"), (14, None, "mill"), (15, "B2", "windmill"), (16, "C3", "mill")]
     sides = tables(expected, actual, "id int, postcode string, name string")
     assert_rows(relink(*sides, "id", F.col("name"), F.col("postcode")), [(1, 11, 1, 4), (2, 11, 1, 4)])
@@ -99,7 +144,12 @@ def test_splits_and_merges_are_found_next_to_unrelated_faults(tables, both_plans
 
     expected = [line(1, "tea", 3, "10"), line(2, "tea", 7, "1"), line(3, "jam", 1, "2"), line(4, "jam", 1, "3")]
     expected += [line(5, "oil", -(2**63), "1"), line(5, "oil", -(2**63), "1"), line(6, "rye", 1, "1")]
-    actual = [*[line(11, "tea", 1, "3.33")] * 3, line(12, "tea", 7, "1"), line(13, "jam", 2, "5"), line(6, "rye", 1, "1")]
+    actual = [
+        *[line(11, "tea", 1, "3.33")] * 3,
+        line(12, "tea", 7, "1"),
+        line(13, "jam", 2, "5"),
+        line(6, "rye", 1, "1"),
+    ]
     sides = tables(expected, actual, "id int, invoice string, item string, quantity bigint, amount decimal(9,2)")
     found = split_merge_matching(*sides, [("item", "quantity"), ("item",), ("invoice",)], ["quantity", "amount"])
     assert_rows(
@@ -110,7 +160,16 @@ def test_splits_and_merges_are_found_next_to_unrelated_faults(tables, both_plans
 
 def test_the_latest_clear_verdict_decides_a_waiver(table, tables):
     # Made up for the test.
-    reviews = [(1, 1, 1, "benign"), (1, 2, 2, None), (2, 3, 1, "benign"), (2, 4, 1, "defect"), (3, 5, 1, "Benign"), (4, 6, 1, "defect")]
+    reviews = [
+        (1, 1, 1, "benign"),
+        (1, 2, 2, None),
+        (2, 3, 1, "benign"),
+        (2, 4, 1, "defect"),
+        (3, 5, 1, "Benign"),
+        (4, 6, 1, "defect"),
+    ]
     sides = tables([(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0)], [(2, 2.0), (4, 1.0)], BY_ID)
-    found = unwaived_differences(*sides, table(reviews, "id bigint, review_id int, reviewed_at int, verdict string"), ["id"])
+    found = unwaived_differences(
+        *sides, table(reviews, "id bigint, review_id int, reviewed_at int, verdict string"), ["id"]
+    )
     assert_rows(found, [(2, "changed", "confirmed", 4), (3, "missing", "unreviewed", None)])

@@ -16,7 +16,13 @@ EARLY, CUTOFF, LATE = datetime(2025, 5, 24, 23, 59), date(2025, 5, 25), datetime
 
 
 def test_the_smallest_tolerance_with_fewest_errors_is_learned(table, tables, both_plans):
-    gaps = [("JPY", "0.5", "benign"), ("JPY", "0.7", "defect"), ("JPY", "0.9", "benign"), ("JPY", "2", "defect"), (None, "0.01", "defect")]
+    gaps = [
+        ("JPY", "0.5", "benign"),
+        ("JPY", "0.7", "defect"),
+        ("JPY", "0.9", "benign"),
+        ("JPY", "2", "defect"),
+        (None, "0.01", "defect"),
+    ]
     expected = [(index, currency, Decimal(5)) for index, (currency, *_) in enumerate(gaps)]
     actual = [(index, "XXX", 5 - Decimal(gap)) for index, (_, gap, _) in enumerate(gaps)]
     reviews = table([(index, index, EARLY, verdict) for index, (*_, verdict) in enumerate(gaps)], REVIEWS)
@@ -30,7 +36,9 @@ def test_the_smallest_tolerance_with_fewest_errors_is_learned(table, tables, bot
 def test_triage_learns_a_limit_per_currency_from_early_verdicts_only(table, tables):
     draw, limits = random.Random(1), {"JPY": 1.0, "EUR": 0.01, None: 0.1}
     expected = [(index, draw.choice(list(limits)), 50.0) for index in range(900)]
-    actual = [(index, currency, NAN if index % 50 == 0 else x + 10 ** draw.uniform(-4, 2)) for index, currency, x in expected]
+    actual = [
+        (index, currency, NAN if index % 50 == 0 else x + 10 ** draw.uniform(-4, 2)) for index, currency, x in expected
+    ]
     truth = {index: "benign" if x - 50 <= limits[currency] else "defect" for index, currency, x in actual}
     sides = tables(expected, actual, "id int, currency string, x double")
 
@@ -55,7 +63,9 @@ def test_planted_incidents_come_out_as_clusters(tables):
     rounded = [(*row[:3], 100.001) for row in expected[:50]]
     rescaled = [(*row[:3], 10_000.0) for row in expected[50:80]]
     undated = [(*row[:2], None, row[3]) for row in expected[80:100]]
-    sides = tables(expected, rounded + rescaled + undated + expected[100:], "id int, depot string, at timestamp_ntz, x double")
+    sides = tables(
+        expected, rounded + rescaled + undated + expected[100:], "id int, depot string, at timestamp_ntz, x double"
+    )
     assert_rows(
         mismatch_clusters(*sides, ["id"], ["depot"], "at", max_clusters=3).select("id", "cluster_id", "pattern"),
         [(index, 1 + (index >= 50) + (index >= 80), "x" if index < 80 else "at") for index in range(100)],
@@ -77,7 +87,9 @@ def test_links_are_learned_without_labels_despite_a_crowded_postcode(tables):
         return new
 
     expected = [account(number) for number in range(400)]
-    actual = [reissued(row) for row in expected[:200]] + [account(number) for number in range(5000, 5100)] + expected[350:]
+    actual = [reissued(row) for row in expected[:200]] + [
+        account(number) for number in range(5000, 5100)
+    ] + expected[350:]
     sides = tables(expected, actual, "id int, name string, postcode string, opened int, credit int, sector string")
     fields = [
         LinkField("name", F.col("name"), similar_text(0.2), identifying=True),

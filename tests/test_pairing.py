@@ -90,7 +90,9 @@ def test_smallest_passing_tolerance(tables, both_plans):
 
 
 def test_best_pairing_passes_where_sorted_order_fails(tables):
-    sides = tables([("a", 1.0, 10), ("a", 1.004, 20)], [("a", 1.005, 10), ("a", 1.001, 20)], "k string, x double, y int")
+    sides = tables(
+        [("a", 1.0, 10), ("a", 1.004, 20)], [("a", 1.005, 10), ("a", 1.001, 20)], "k string, x double, y int"
+    )
     assert_rows(approx_diff(*sides).select("status"), [("mismatch",)] * 2)
     assert_rows(best_pairing(*sides, ["k"], ["x", "y"]), [("a", 2, 2, 2, True)])
 
@@ -111,4 +113,6 @@ def test_best_pairing_equals_a_plain_search_also_across_blocks(spark, tables, se
         e, a = ([row[1:] for row in side if row[0] == key] for side in (expected, actual))
         wanted.append((key, len(e), len(a), largest_matching(e, a), len(e) == len(a) == largest_matching(e, a)))
     with configured(spark, {SLICE_ROWS: slice_rows}):
-        assert_rows(best_pairing(*tables(expected, actual, "k int, x double, y decimal(9,3)"), ["k"], ["x", "y"]), wanted)
+        assert_rows(
+            best_pairing(*tables(expected, actual, "k int, x double, y decimal(9,3)"), ["k"], ["x", "y"]), wanted
+        )

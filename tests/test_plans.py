@@ -44,7 +44,9 @@ def test_only_oversized_groups_are_cut(skewed, unmerged):
 def test_no_task_gets_a_whole_hot_key(spark, skewed, unmerged):
     assert largest_share(pair_by_rank(skewed, skewed, ["k"], ["x"])) < 0.15
     assert largest_share(running_totals(skewed, ["k"], ["x"], {"n": F.count("*")}).where(so_far("n") > 0)) < 0.25
-    assert largest_share(tiled_join(skewed.where("x BETWEEN 1 AND 4000"), skewed.where("x > 36000"), ["k"], "full")) < 0.3
+    assert largest_share(
+        tiled_join(skewed.where("x BETWEEN 1 AND 4000"), skewed.where("x > 36000"), ["k"], "full")
+    ) < 0.3
     assert largest_share(repeat_rows(spark.range(1).selectExpr("id", "40000 AS n"), "n")) < 0.25
     with configured(spark, {BROADCAST_BYTES: 0}):
         assert largest_share(Lookup(skewed.select("k").distinct(), ["k"]).join(skewed, "semi")) < 0.15
@@ -53,7 +55,9 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, unmerged):
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_running_totals_equal_a_sequential_sum(table, both_plans, keys):
     draw = random.Random(1).choice
-    rows = [(draw([None, "a", "a", f"k{i}"]) if keys else "", draw([None, NAN, -1.5, 0.0, float(i)])) for i in range(200)]
+    rows = [
+        (draw([None, "a", "a", f"k{i}"]) if keys else "", draw([None, NAN, -1.5, 0.0, float(i)])) for i in range(200)
+    ]
     wanted = []
     for (key, value), n in Counter(rows).items():
         group = [row[1:] for row in rows if row[0] == key]
@@ -104,7 +108,9 @@ def test_nearest_origins_equal_a_breadth_first_search(table, seed):
     reached = {origin: (0, origin) for origin in range(8)}
     frontier = dict(reached)
     while frontier:
-        offers = sorted(((frontier[via], node) for via, node in edges if via in frontier and node not in reached), reverse=True)
+        offers = sorted(
+            ((frontier[via], node) for via, node in edges if via in frontier and node not in reached), reverse=True
+        )
         frontier = {node: (hops + 1, origin) for (hops, origin), node in offers}
         reached |= frontier
     found = nearest_origins(table(zip(range(8)), "node int"), table(edges, "via int, node int"))
@@ -121,7 +127,10 @@ def test_similar_texts_equal_all_pairs(spark, tables, tile_rows):
             text = text[:at] + draw.choice(["", "é", "😀"]) + text[at + draw.randrange(2) :]
         return text
 
-    names = ["".join(draw.choices("abcdefgh", k=draw.randrange(9, 14))) + draw.choice([" & co", " ltd", " bros"]) for _ in range(90)]
+    names = [
+        "".join(draw.choices("abcdefgh", k=draw.randrange(9, 14))) + draw.choice([" & co", " ltd", " bros"])
+        for _ in range(90)
+    ]
     expected = [(int(index % 10 == 0), name) for index, name in enumerate([*names, "", "ab"])]
     actual = [(key, edited(name)) for key, name in expected]
     distances = {(*e, *a): edit_distance(e[1], a[1]) for e in expected for a in actual if e[0] == a[0]}

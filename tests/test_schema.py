@@ -18,7 +18,12 @@ from tieout.operators.schema import schemas_equal
         ("id int, name string, extra date", [(3, "presence", None, "extra")]),
         (
             "name string, id int",
-            [(1, "name", "id", "name"), (1, "type", "int", "string"), (2, "name", "name", "id"), (2, "type", "string", "int")],
+            [
+                (1, "name", "id", "name"),
+                (1, "type", "int", "string"),
+                (2, "name", "name", "id"),
+                (2, "type", "string", "int"),
+            ],
         ),
     ],
 )

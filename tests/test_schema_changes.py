@@ -24,7 +24,12 @@ CATALOG = (
             {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)},
             ["2025-02-29", "0000-01-01", "2025-1-01", " 2025-01-01", "2025-01-01\n", "2025-01-01T00", ""],
         ),
-        (digits_as_int, "string", {"007": 7, "999999999": 999999999}, ["0000000001", "+1", "1 ", "1\n", "١", "1.0", ""]),
+        (
+            digits_as_int,
+            "string",
+            {"007": 7, "999999999": 999999999},
+            ["0000000001", "+1", "1 ", "1\n", "١", "1.0", ""],
+        ),
         (rounded_decimal(4, 2), "decimal(9,4)", {Decimal("-1.005"): Decimal("-1.01")}, [Decimal("99.995")]),
     ],
 )
@@ -34,7 +39,9 @@ def test_conversions_are_strict(table, convert, data_type, accepted, refused):
 
 
 def test_numbers_as_plain_text(table):
-    numbers = table([(Decimal(300), 1e7), (Decimal("-0.00000001"), 0.25), (Decimal(0), NAN)], "d decimal(20,10), x double")
+    numbers = table(
+        [(Decimal(300), 1e7), (Decimal("-0.00000001"), 0.25), (Decimal(0), NAN)], "d decimal(20,10), x double"
+    )
     texts = numbers.select(*(plain_text(F.col(field.name), field.dataType) for field in numbers.schema))
     assert_rows(texts, [("300", "10000000"), ("-0.00000001", "0.25"), ("0", "NaN")])
 
@@ -51,10 +58,15 @@ def test_a_mapping_is_applied_and_audited(table):
 
 
 def test_mapping_is_inferred_from_values_in_wide_tables(table):
-    legacy = table([(Decimal("12.50"), "x", None), (Decimal(300), "y", None)], "amount decimal(9,2), lost string, void int")
+    legacy = table(
+        [(Decimal("12.50"), "x", None), (Decimal(300), "y", None)], "amount decimal(9,2), lost string, void int"
+    )
     padding = ", ".join(f"pad_{index} int" for index in range(70))
     copy = table([(*[None] * 70, text, text) for text in ("12.5", "300", "7")], f"{padding}, total string, twin string")
-    assert_rows(infer_column_mapping(legacy, copy), [("amount", "total", 2, 2 / 3), ("lost", None, 0, 0.0), ("void", None, 0, 0.0)])
+    assert_rows(
+        infer_column_mapping(legacy, copy),
+        [("amount", "total", 2, 2 / 3), ("lost", None, 0, 0.0), ("void", None, 0, 0.0)],
+    )
 
 
 def column(table_name, ordinal=1, name="id", data_type="int", nullable=True, metadata=None, source=None) -> tuple:
@@ -92,9 +104,17 @@ def test_catalog_compatibility(table):
         ("decimal(12,2)", "decimal(12,4)", 1),
         ("date", "string", 1),
     ]
-    rows = [column(f"t{i}{suffix}", data_type=case[side]) for i, case in enumerate(retyped) for side, suffix in enumerate(["", "_new"])]
+    rows = [
+        column(f"t{i}{suffix}", data_type=case[side])
+        for i, case in enumerate(retyped)
+        for side, suffix in enumerate(["", "_new"])
+    ]
     rows += [column("strict", data_type="date"), column("strict_new", data_type="date", nullable=False)]
-    rows += [column("twins"), column("twins_new", name="ID", data_type="bigint"), column("twins_new", 2, "Id", nullable=False)]
+    rows += [
+        column("twins"),
+        column("twins_new", name="ID", data_type="bigint"),
+        column("twins_new", 2, "Id", nullable=False),
+    ]
     rows += [column("accent", name="é"), column("accent_new", name="É"), column("alone"), column("stray_new")]
     assert_rows(
         catalog.catalog_compatibility(table(rows, CATALOG), "_new"),
@@ -111,8 +131,18 @@ def test_catalog_compatibility(table):
 
 def test_risk_flows_only_through_legacy_tables(table):
     sound = {"mid": ["b", "a", "end"], "end": ["mid"], "safe": ["a_new", "stray", None]}
-    rows = [column(name + suffix, i, source=source) for name, sources in sound.items() for i, source in enumerate(sources) for suffix in ("", "_new")]
+    rows = [
+        column(name + suffix, i, source=source)
+        for name, sources in sound.items()
+        for i, source in enumerate(sources)
+        for suffix in ("", "_new")
+    ]
     rows += [column("a"), column("a_new", data_type="bigint"), column("b", source="a"), column("stray_new", source="a")]
     assert_rows(
-        catalog.lineage_impact(table(rows, CATALOG), "_new"), [("a", 0, "a"), ("b", 0, "b"), ("mid", 1, "a"), ("end", 2, "a")]
+        catalog.lineage_impact(table(rows, CATALOG), "_new"), [
+            ("a", 0, "a"),
+            ("b", 0, "b"),
+            ("mid", 1, "a"),
+            ("end", 2, "a"),
+        ]
     )

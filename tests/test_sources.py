@@ -18,7 +18,22 @@ from tieout.sources.csv_export import read_csv, write_csv
 from tieout.sources.stored_table import StoredTable, upsert
 
 # Made up for the test: texts that CSV files tend to damage.
-TREACHEROUS = [None, "", " ", "  padded ", "NULL", r"\N", r"\\N", r"\n", r"\b", "\\", '"', '""', 'a,"b"', "a\r\nb\rc\nd"]
+TREACHEROUS = [
+    None,
+    "",
+    " ",
+    "  padded ",
+    "NULL",
+    r"\N",
+    r"\\N",
+    r"\n",
+    r"\b",
+    "\\",
+    '"',
+    '""',
+    'a,"b"',
+    "a\r\nb\rc\nd",
+]
 TREACHEROUS += ["#comment", "\0", "\t", "\ufeffmark", "e\u0301😀\u2028\x85", "x" * 30_000]
 
 

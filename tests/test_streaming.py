@@ -70,7 +70,9 @@ def test_each_failing_row_raises_one_alert(inbox, table):
 
     inbox.deliver("k string, x double", actual=[("a", 1.005), ("a", 3.0), ("a", 3.0), ("b", None)])
     inbox.deliver("k string, x double", actual=[("a", 1.005), ("z", 1.0), ("b", NAN)])
-    assert_rows(crash_and_restart(job), [*[("a", 3.0, "violation")] * 2, ("z", 1.0, "unknown_key"), ("b", NAN, "violation")])
+    assert_rows(
+        crash_and_restart(job), [*[("a", 3.0, "violation")] * 2, ("z", 1.0, "unknown_key"), ("b", NAN, "violation")]
+    )
 
 
 def test_late_rows_count_in_their_own_hour(inbox, both_plans):
@@ -115,6 +117,8 @@ def test_a_late_older_change_never_undoes_a_newer_one(inbox, table, both_plans):
     schema = "change_id int, change_type string, id int, label string"
     inbox.deliver(schema, feed=[(9, "delete", 1, None), (8, "upsert", 2, "new"), (7, "upsert", None, "?")])
     job().catch_up()
-    inbox.deliver(schema, feed=[(1, "upsert", 1, "old"), (2, "delete", 2, None), (8, "upsert", 2, "new"), (10, "merge", 3, "?")])
+    inbox.deliver(
+        schema, feed=[(1, "upsert", 1, "old"), (2, "delete", 2, None), (8, "upsert", 2, "new"), (10, "merge", 3, "?")]
+    )
     assert_rows(crash_and_restart(job), [(2, "new"), (3, "d"), (3, "d")])
     assert_rows(job().quarantined().select("change_id", "fault"), [(7, "no_key"), (10, "unknown_operation")])

@@ -82,10 +82,14 @@ def test_unconfirmed_rows_equal_a_nested_loop(tables, both_plans):
 
 def test_two_categories_of_500_rows_make_half_a_million_pairs(spark):
     def scores(step: int):
-        return spark.range(1000).selectExpr("id", f"id * {step} % 9973 / 100 AS value", "if(id % 2 = 0, 'A', 'B') AS category")
+        return spark.range(1000).selectExpr(
+            "id", f"id * {step} % 9973 / 100 AS value", "if(id % 2 = 0, 'A', 'B') AS category"
+        )
 
     sides = scores(7919), scores(6007)
-    flags = dict(tolerance_flags(*sides, keys=["category"], measures=["value"]).groupBy("value_equal").count().collect())
+    flags = dict(
+        tolerance_flags(*sides, keys=["category"], measures=["value"]).groupBy("value_equal").count().collect()
+    )
     assert sum(flags.values()) == 500_000
     counted = violation_counts(*sides, ["category"], "value")
     assert_rows(counted.select(F.sum("n_within"), F.sum("n_violations")), [(flags[True], flags[False])])
@@ -116,7 +120,9 @@ def test_pair_counts_equal_a_nested_loop(tables, both_plans, position, tolerance
     expected, actual = crowded_rows(5, "aaabe"), crowded_rows(6, "aaabz")
     wanted = []
     for key in {row[0] for row in expected + actual}:
-        flags = Counter(is_within(e[position], a[position], tolerance) for e in expected for a in actual if e[0] == a[0] == key)
+        flags = Counter(
+            is_within(e[position], a[position], tolerance) for e in expected for a in actual if e[0] == a[0] == key
+        )
         wanted.append((key, flags.total(), flags[None], flags[True], flags[False]))
     assert_rows(violation_counts(*tables(expected, actual, SCHEMA), ["k"], "kxy"[position], tolerance), wanted)
 
@@ -127,6 +133,8 @@ def test_tolerance_interval_ends_on_the_last_double_within(table, tolerance):
     values = [draw.uniform(-4, 4) * tolerance * 10 ** draw.choice([-20, -3, 0, 0, 0, 2, 9, 17]) for _ in range(3000)]
     values += [0.0, tolerance, -tolerance, math.nextafter(-tolerance, 0), 1.7976931348623157e308]
     numbers = table([(value,) for value in values], "x double")
-    for low, value, high in numbers.select(*tolerance_interval(numbers.x, numbers.schema["x"].dataType, tolerance)).collect():
+    for low, value, high in numbers.select(
+        *tolerance_interval(numbers.x, numbers.schema["x"].dataType, tolerance)
+    ).collect():
         assert high - value <= tolerance < math.nextafter(high, INF) - value
         assert value - low <= tolerance < value - math.nextafter(low, -INF)

@@ -30,7 +30,27 @@ def test_document_totals_do_not_overflow(tables):
     sides = tables(expected, actual, "invoice string, id int, quantity bigint, amount int")
     assert_rows(
         totals.document_total_diff(*sides, ["invoice"], "id", "quantity", "amount"),
-        [("split", 1, 2, 8, 8, "totals_agree"), ("huge", 2, 1, 0, 0, "totals_differ"), ("new", 0, 1, 0, 0, "unexpected")],
+        [
+            ("split", 1, 2, 8, 8, "totals_agree"),
+            ("huge", 2, 1, 0, 0, "totals_differ"),
+            ("new", 0, 1, 0, 0, "unexpected"),
+        ],
+    )
+
+
+def test_the_bridge_accounts_for_the_whole_gap(tables):
+    expected = [(1, 100), (2, 10), (3, 10), (3, 10), (4, 10), (5, 10), (6, None), (7, 7)]
+    actual = [(2, 10), (2, 10), (3, 10), (4, 11), (5, 11), (6, 50), (7, 7), (8, 3)]
+    assert_rows(
+        totals.variance_bridge(*tables(expected, actual, "id int, amount int"), [], ["id"], "amount", tolerance=1),
+        [
+            ("missing", 1, -100),
+            ("more_rows", 1, 10),
+            ("fewer_rows", 1, -10),
+            ("within_tolerance", 2, 2),
+            ("changed", 1, 50),
+            ("unexpected", 1, 3),
+        ],
     )
 
 
@@ -57,7 +77,9 @@ def test_repeated_dimension_rows_multiply_a_report_and_lost_ones_make_orphans(ta
         totals.report_parity(facts, members, "id", ["sector"], [], "amount"),
         [("x", 1, 2, 10, 20, False), ("y", 2, 1, 21, 30, False), (None, 3, 4, 120, 111, False)],
     )
-    assert_rows(totals.orphan_diff(facts, members, ["id"]), [(2, 0, 2, "introduced"), (3, 1, 0, "gone"), (4, 1, 1, "inherited")])
+    assert_rows(
+        totals.orphan_diff(facts, members, ["id"]), [(2, 0, 2, "introduced"), (3, 1, 0, "gone"), (4, 1, 1, "inherited")]
+    )
 
 
 def test_column_profiles(tables):
@@ -92,5 +114,7 @@ def test_distribution_distance_compares_values_in_their_own_type(tables, both_pl
 def test_a_lift_of_exactly_two_is_a_hotspot(tables):
     kept = [("north", datetime(2025, 1, 5, 23))] * 10 + [("south", None)] * 15
     sides = tables(kept + kept[:5], kept, "depot string, at timestamp_ntz")
-    assert_rows(profiles.mismatch_hotspots(*sides, ["depot"], "at"), [("depot", "north", date(2024, 12, 30), 15, 5, 2.0)])
+    assert_rows(
+        profiles.mismatch_hotspots(*sides, ["depot"], "at"), [("depot", "north", date(2024, 12, 30), 15, 5, 2.0)]
+    )
     assert_rows(profiles.mismatch_hotspots(sides[1], sides[1], ["depot"], "at"), [])

@@ -11,14 +11,25 @@ from tieout.sources.stored_table import StoredTable
 
 SCHEMA = "id int, label string, x double"
 EXPECTED = [(1, "a", 1.0), (2, "a", 1.0), (3, "a", 1.0), (3, "a", 1.0), (None, "a", NAN), (6, None, NAN), (6, "b", 0.0)]
-ACTUAL = [(1, "a", 1.005), (2, "A", 1.0), (3, "a", 1.0), (3, "a", 1.005), (5, "a", 1.0), (5, "a", 1.0), (6, "b", -0.0), (6, None, NAN)]
+ACTUAL = [
+    (1, "a", 1.005),
+    (2, "A", 1.0),
+    (3, "a", 1.0),
+    (3, "a", 1.005),
+    (5, "a", 1.0),
+    (5, "a", 1.0),
+    (6, "b", -0.0),
+    (6, None, NAN),
+]
 REPAIRED = [(1, "a", 1.005, False), *((*row, row[0] != 6) for row in EXPECTED[1:])]
 
 
 def test_a_changeset_touches_only_unsound_keys_and_makes_them_sound(tables, both_plans):
     expected, actual = tables(EXPECTED, ACTUAL, SCHEMA)
     changes = repair_changeset(expected, actual, ["id"], ["x"])
-    assert_rows(changes, [*(("replace", *row) for row in EXPECTED[1:4]), ("insert", None, "a", NAN), ("delete", 5, None, None)])
+    assert_rows(
+        changes, [*(("replace", *row) for row in EXPECTED[1:4]), ("insert", None, "a", NAN), ("delete", 5, None, None)]
+    )
     assert_rows(unsound_keys(expected, apply_changeset(actual, changes, ["id"]), ["id"], ["x"]), [])
 
 
@@ -56,6 +67,17 @@ def test_the_highest_valid_change_decides(table, both_plans):
     assert_rows(applied.removed, [(1, "a"), (2, "b"), (2, "c")])
 
 
+def test_backlog_says_which_side_reflects_each_change(table, tables):
+    changes = [*((key, "upsert", key, "new") for key in (1, 2, 3)), (4, "delete", 4, None), (5, "delete", 5, None)]
+    sides = tables(
+        [(1, "new"), (2, "new"), (4, None)], [(1, "new"), (2, "new"), (2, "new"), (3, "old")], "id int, label string"
+    )
+    backlog = ChangeFeed(["id"]).backlog(
+        *sides, table(changes, "change_id int, change_type string, id int, label string")
+    )
+    assert_rows(backlog.select("id", "state"), enumerate(["applied", "pending", "ahead", "early", "applied"], start=1))
+
+
 def test_the_register_keeps_resolved_entries(spark, tables, tmp_path):
     expected = [("lag", 1.0), ("fault", 1.0), ("fresh", 1.0), ("fine", 1.0)]
     register = DiscrepancyRegister(spark, str(tmp_path), ["k"])
@@ -85,5 +107,10 @@ def test_only_touched_days_are_checked_again(spark, table, tmp_path):
         report.recheck(on_days(1, 2, None), on_days(1, 2, 4, None), touched=on_days(1, 3, 4, None))
         assert_rows(
             report.read(),
-            [(date(2025, 1, 1), 0, 0, True), (date(2025, 1, 2), 1, 0, False), (date(2025, 1, 4), 0, 1, True), (None, 0, 0, True)],
+            [
+                (date(2025, 1, 1), 0, 0, True),
+                (date(2025, 1, 2), 1, 0, False),
+                (date(2025, 1, 4), 0, 1, True),
+                (None, 0, 0, True),
+            ],
         )

@@ -15,6 +15,7 @@ from tieout import (
 )
 from tieout.cli import main
 from tieout.jobs import exports as export_jobs
+from tieout.jobs.validation import passes
 from tieout.plans.scratch import small_table
 
 ROWS = [("a", 1.0), ("b", 2.0)]
@@ -49,7 +50,9 @@ def records(folder) -> list[str]:
     return sorted(line for part in parts for line in part.read_text().splitlines()[1:])
 
 
-def test_a_pair_is_reported_shown_and_exported_and_a_clean_rerun_empties_the_exports(tables, tmp_path, capsys, both_plans):
+def test_a_pair_is_reported_shown_and_exported_and_a_clean_rerun_empties_the_exports(
+    tables, tmp_path, capsys, both_plans
+):
     expected, actual = tables([("a", 1.0), ("b", 2.0), ("b", 2.0), ("c", 3.0)], [("a", 1.001), ("c", 4.0)])
     report = validate_pair(expected, actual, Exports(str(tmp_path)))
     assert_rows(
@@ -72,7 +75,9 @@ def test_equal_rows_of_an_affected_key_still_take_part_in_pairing(tables):
 
 
 def test_tables_of_only_numbers_or_with_maps_can_be_validated(spark, tables, tmp_path):
-    assert_valid(validate_pair(*tables([(1, 1.0), (2, 2.0)], [(2, 2.5), (1, 1.0)], "id int, x double"), criteria=Criteria(0.5)))
+    assert_valid(
+        validate_pair(*tables([(1, 1.0), (2, 2.0)], [(2, 2.5), (1, 1.0)], "id int, x double"), criteria=Criteria(0.5))
+    )
     sides = tables([({"a": 1, "b": 2}, 1.0)], [({"b": 2, "a": 1}, 1.001)], "side map<string, int>, status double")
     assert_valid(validate_pair(*sides, Exports(str(tmp_path), format="parquet")))
     assert spark.read.parquet(f"{tmp_path}/actual").first().status == 1.001
@@ -101,6 +106,10 @@ def test_stale_exports_do_not_outlive_a_schema_change(table, tables, tmp_path):
     assert records(tmp_path / "expected") == records(tmp_path / "approx") == []
 
 
+def test_two_empty_tables_pass(tables):
+    assert passes(*tables([], []))
+
+
 def test_sign_off(migration):
     assert_rows(
         sign_off(migration, PROCESSES | {"off": ["far", "damaged"]}),

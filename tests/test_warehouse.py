@@ -1,20 +1,25 @@
 """The warehouse checks on the sample tables: against their SQL, or else against plain computations and bounds."""
 
 import math
-import pkgutil
 from collections import Counter, defaultdict
-from importlib import import_module
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, data_dir, duckdb_over, edit_distance, largest_matching, plan_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_dir,
+    duckdb_over,
+    edit_distance,
+    largest_matching,
+    plan_of,
+)
 from tieout import warehouse
 from tieout.warehouse import diagnosis, keys, learned, screening, tolerance, totals
+from tieout.warehouse.__main__ import CHECKS, main
 
 SQL = warehouse.equivalent_sql()
-MODULES = [import_module(f"{warehouse.__name__}.{found.name}") for found in pkgutil.iter_modules(warehouse.__path__)]
-CHECKS = {name: getattr(module, name) for module in MODULES for name in SQL if hasattr(module, name)}
 LINES = "(SELECT true AS is_legacy, * FROM invoice_lines UNION ALL SELECT false, * FROM invoice_lines_vpc)"
 
 
@@ -37,14 +42,26 @@ def test_check_equals_its_sql(spark, folder, name):
     assert not any(slow in plan_of(result) for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("check", [diagnosis.numeric_diff_causes, totals.control_totals, tolerance.violations_one_measure])
+@pytest.mark.parametrize(
+    "check", [diagnosis.numeric_diff_causes, totals.control_totals, tolerance.violations_one_measure]
+)
 def test_unused_columns_are_not_read(spark, folder, check):
     assert "memo" not in plan_of(check(spark, folder))
 
 
+def test_checks_run_from_the_command_line(spark, folder, tmp_path, capsys):
+    main(["exact_diff", "--data-dir", folder, "--result", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), SQL["exact_diff"], folder)
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert set(CHECKS) <= set(capsys.readouterr().out.split())
+
+
 def test_best_pairing(spark, folder, ask):
     groups = defaultdict(lambda: ([], []))
-    for is_legacy, invoice, sku, *measures in ask(f"SELECT is_legacy, invoice_no, sku, quantity, unit_price, net_amount FROM {LINES}"):
+    for is_legacy, invoice, sku, *measures in ask(
+        f"SELECT is_legacy, invoice_no, sku, quantity, unit_price, net_amount FROM {LINES}"
+    ):
         groups[invoice, sku][not is_legacy].append(measures)
     sizes = [(*key, len(e), len(a), largest_matching(e, a)) for key, (e, a) in groups.items()]
     assert_rows(tolerance.best_pairing(spark, folder), [(*row, row[2] == row[3] == row[4]) for row in sizes])
@@ -52,7 +69,10 @@ def test_best_pairing(spark, folder, ask):
 
 def test_relink_accounts(spark, folder, ask):
     lonely = "SELECT account_id, address.postcode, lower(account_name) FROM {} ANTI JOIN {} USING (account_id)"
-    old, new = ([row for row in ask(lonely.format(*names)) if None not in row] for names in (("accounts", "accounts_vpc"), ("accounts_vpc", "accounts")))
+    old, new = (
+        [row for row in ask(lonely.format(*names)) if None not in row]
+        for names in (("accounts", "accounts_vpc"), ("accounts_vpc", "accounts"))
+    )
     wanted = []
     for old_id, postcode, name in old:
         distances = ((edit_distance(name, other), new_id) for new_id, place, other in new if place == postcode)
@@ -97,7 +117,12 @@ def test_distinct_estimates_are_close(spark, folder, ask):
 
 
 def test_quantiles_have_the_right_rank(spark, folder, ask):
-    amounts = dict(ask("SELECT currency, list(net_amount ORDER BY net_amount) FROM invoice_lines WHERE net_amount NOTNULL GROUP BY 1"))
+    amounts = dict(
+        ask(
+            "SELECT currency, list(net_amount ORDER BY net_amount)"
+            " FROM invoice_lines WHERE net_amount IS NOT NULL GROUP BY currency"
+        )
+    )
     for row in screening.approx_quantile_diff(spark, folder).where("amount_expected IS NOT NULL").collect():
         n = len(amounts[row.currency])
         places = [place for place, amount in enumerate(amounts[row.currency], 1) if amount == row.amount_expected]
@@ -133,7 +158,7 @@ def test_key_screen_finds_nearly_all_one_sided_ids(spark, folder, ask):
 
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.8), ("sf0.1", 0.88)])
 def test_triage_is_accurate_on_held_out_verdicts(spark, scale, accuracy):
-    latest = "SELECT line_id, last(verdict ORDER BY reviewed_at, review_id) FROM diff_reviews WHERE verdict NOTNULL GROUP BY 1"
+    latest = "SELECT line_id, arg_max(verdict, (reviewed_at, review_id)) FROM diff_reviews GROUP BY line_id"
     verdicts = dict(duckdb_over(data_dir(scale)).execute(latest).fetchall())
     held_out = learned.triage_classifier(spark, data_dir(scale)).where("role = 'test'").collect()
     assert len(held_out) >= 100
@@ -142,7 +167,9 @@ def test_triage_is_accurate_on_held_out_verdicts(spark, scale, accuracy):
 
 def test_clusters_cover_all_changed_lines_and_mostly_hold_one_pattern(spark, folder, ask):
     sizes = learned.mismatch_clusters(spark, folder).groupBy("cluster_id", "pattern").count()
-    assert_rows(sizes.groupBy("pattern").sum("count"), ask(f"SELECT pattern, n_lines FROM ({SQL['mismatch_patterns']})"))
+    assert_rows(
+        sizes.groupBy("pattern").sum("count"), ask(f"SELECT pattern, n_lines FROM ({SQL['mismatch_patterns']})")
+    )
     n_typical, n_lines = sizes.groupBy("cluster_id").agg(F.max("count"), F.sum("count")).groupBy().sum().first()[1:]
     assert n_typical >= 0.85 * n_lines
 

@@ -32,7 +32,9 @@ PASSED, BAD_OPTIONS, FAILED = 0, 1, 2
 MAX_REPORT_ROWS = 100_000
 
 
-class _Parser(argparse.ArgumentParser):
+class Parser(argparse.ArgumentParser):
+    """Exits with `BAD_OPTIONS`, where argparse would exit with the status of a failed validation."""
+
     def error(self, message: str) -> NoReturn:
         self.print_usage(sys.stderr)
         self.exit(BAD_OPTIONS, f"{self.prog}: {message}\n")
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--ignore-nullable", action="store_true", help="let schemas differ in nullability")
     add("--ignore-metadata", action="store_true", help="let schemas differ in comments and other metadata")
 
-    parser = _Parser("tieout", description=__doc__, fromfile_prefix_chars="@")
+    parser = Parser("tieout", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
     pair = commands.add_parser("pair", parents=[settings], help="validate one pair of tables")
     process = commands.add_parser("process", parents=[settings], help="validate all tables of a process")

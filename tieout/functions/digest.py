@@ -56,7 +56,7 @@ def lane_sums(weight: Column | None = None) -> Column:
 def digests_cancel(sign: Column) -> Column:
     """Aggregate: whether the rows with `sign` 1 and the rows with `sign` -1 are equal bags."""
     zeros = F.array_repeat(F.lit(0).cast("bigint"), len(DIGEST) * LANES_PER_HALF)
-    return F.coalesce(lane_sums(sign) == zeros, F.lit(True))
+    return (lane_sums(sign) == zeros) | (F.count("*") == 0)
 
 
 def fingerprint() -> Column:

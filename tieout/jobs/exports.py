@@ -1,4 +1,4 @@
-"""Checks that count their differences, show the first few and write all of them to files."""
+"""Checks that count their differences, show a few and write all of them to files."""
 
 import threading
 from collections.abc import Sequence
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import ascending
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tieout.operators.exact import SURPLUS, surplus
 from tieout.operators.pairing import PASSING, approx_diff
@@ -45,14 +44,14 @@ class Exports:
         return replace(self, folder=self.folder and files.child(self.folder, name), title=name)
 
     def publish(self, kind: str, rows: DataFrame, n_rows: int) -> None:
-        """Replace the export of `kind` with `rows`, also if there are none, and show the first of them."""
+        """Replace the export of `kind` with `rows`, also if there are none, and show a few of them."""
         if self.folder:
             self._write(kind, rows)
         if self.preview_rows:
             with _console:
                 print(f"{self.title}/{kind}: {n_rows or 'no'} mismatching rows")
                 if n_rows:
-                    rows.orderBy(*ascending(rows.columns)).show(self.preview_rows)
+                    rows.show(self.preview_rows)
 
     def blank(self, spark: SparkSession, kind: str) -> None:
         """Empty an earlier export of `kind`, so that it is not taken for the result of a check that could not run."""
@@ -83,7 +82,7 @@ class Findings(NamedTuple):
 
 
 def export_exact_diff(expected: DataFrame, actual: DataFrame, exports: Exports) -> Findings:
-    """Publish each side's surplus copies of whole rows, as `expected` and `actual`. The rows found are the `surplus`."""
+    """Publish each side's surplus copies of whole rows, as `expected` and `actual`. Finds the `surplus` rows."""
     copies = {EXPECTED: F.col(SURPLUS), ACTUAL: -F.col(SURPLUS)}
     totals = {side: F.zeroifnull(F.sum(F.greatest(count, F.lit(0)))) for side, count in copies.items()}
     rows, found = materialize_and_measure(surplus(expected, actual), largest=F.max(F.abs(SURPLUS)), **totals)
@@ -96,7 +95,9 @@ def export_exact_diff(expected: DataFrame, actual: DataFrame, exports: Exports)
     return Findings(rows, found[EXPECTED], found[ACTUAL])
 
 
-def read_exact_diff(spark: SparkSession, exports: Exports, schema: T.StructType, side_column: str = "side") -> DataFrame:
+def read_exact_diff(
+    spark: SparkSession, exports: Exports, schema: T.StructType, side_column: str = "side"
+) -> DataFrame:
     """What `export_exact_diff` wrote for tables of this schema, each row with the side that has it in surplus."""
     return union_all(exports.read(spark, side, schema).select(F.lit(side).alias(side_column), "*") for side in SIDES)
 

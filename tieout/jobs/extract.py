@@ -39,7 +39,9 @@ class ExtractFormat:
         reader = spark.read.format("csv").schema(as_text).options(**(STANDARD_CSV | dict(self.options)))
         raw = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD).load(files.literal(path))
         faults = [F.when(col(RAW_RECORD).isNotNull(), "wrong number of fields")]
-        faults += [F.when((col(name) != "") & value.isNull(), f"invalid {name}") for name, value in self.values().items()]
+        faults += [
+            F.when((col(name) != "") & value.isNull(), f"invalid {name}") for name, value in self.values().items()
+        ]
         return raw.withColumn(REASON, F.nullif(F.concat_ws("; ", *faults), F.lit("")))
 
     def values(self) -> dict[str, Column]:

@@ -25,7 +25,7 @@ from tieout.jobs.validation import (
     run_checks,
 )
 from tieout.operators.schema import STRICT, SchemaRules, schemas_equal
-from tieout.plans.scratch import small_table
+from tieout.plans.scratch import scratch_scope, small_table
 from tieout.session import run_concurrently
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Migration, TableNotFound
@@ -113,6 +113,7 @@ def resume_validation(
     return report.read()
 
 
+@scratch_scope()
 def _exact_verdict(
     migration: Migration, table: str, exports: Exports, rules: SchemaRules
 ) -> tuple[str, int | None, int | None]:

@@ -4,25 +4,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import numeric_columns, other_columns
 from tieout.functions.comparable import make_comparable
 from tieout.functions.digest import digests_cancel, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance
-from tieout.jobs.exports import APPROX, Exports, export_exact_diff, export_failing_pairs
-from tieout.operators.basic import row_counts
+from tieout.jobs.exports import APPROX, Exports, Findings, export_exact_diff, export_failing_pairs
+from tieout.operators.basic import basic_check, row_counts
 from tieout.operators.pairing import PASSING, approx_diff
-from tieout.operators.schema import STRICT, SchemaMismatch, SchemaRules, require_same_schema, schemas_equal
+from tieout.operators.schema import STRICT, SchemaMismatch, SchemaRules, require_same_schema
 from tieout.plans.hot_groups import GROUP, group_hash
 from tieout.plans.lookup import Lookup
-from tieout.plans.scratch import materialize, small_table
-from tieout.plans.sides import side_counts, sign, stack, unstack
+from tieout.plans.scratch import materialize, scratch_scope, small_table
+from tieout.plans.sides import sign, stack, unstack
 
 CHECKS = ("schema", "row_count", "exact", "approx")
 # The exact check is informative: a table may be signed off with differences inside the tolerance.
 REQUIRED_CHECKS = ("schema", "row_count", "approx")
+# Up to this share of differing rows, it pays to set the untouched keys aside before pairing.
+FEW_DIFFERENCES = 0.05
 REPORT_SCHEMA = "check_name string, status string, n_expected bigint, n_actual bigint, detail string"
 
 
@@ -67,47 +69,41 @@ def validate_pair(
     return small_table(expected.sparkSession, run_checks(expected, actual, exports, criteria), REPORT_SCHEMA)
 
 
+@scratch_scope()
 def run_checks(expected: DataFrame, actual: DataFrame, exports: Exports, criteria: Criteria) -> list[CheckResult]:
     """The results behind `validate_pair`. Unequal counts do not stop the data checks; unequal schemas skip them."""
     widths = len(expected.columns), len(actual.columns)
+    n_expected, n_actual, counts_equal = row_counts(expected, actual).first()
+    row_count = CheckResult("row_count", "pass" if counts_equal else "fail", n_expected, n_actual)
     try:
         require_same_schema(expected, actual, criteria.schema_rules)
     except SchemaMismatch as mismatch:
         blank_exports(expected.sparkSession, exports)
-        return [
-            CheckResult("schema", "fail", *widths, str(mismatch)),
-            _count_result(row_counts(expected, actual).first()),
-            *(CheckResult(name, "skipped", detail="The schemas differ") for name in ("exact", "approx")),
-        ]
+        skipped = (CheckResult(name, "skipped", detail="The schemas differ") for name in ("exact", "approx"))
+        return [CheckResult("schema", "fail", *widths, str(mismatch)), row_count, *skipped]
 
     expected, actual = make_comparable(expected), make_comparable(actual)
-    glance = _glance(expected, actual, expected.columns)
-    if glance.same_rows:
+    if counts_equal and _same_bags(expected, actual, expected.columns):
         # Equal tables cost one scan and no shuffle. The checks go on without rows, only to empty the exports.
         expected, actual = expected.limit(0), actual.limit(0)
     exact = export_exact_diff(expected, actual, exports)
+
     keys = criteria.keys_of(expected)
-    affected = _rows_of_affected_keys(expected, actual, exact.rows, keys)
-    approx = export_failing_pairs(*affected, exports, criteria.tolerance, keys, criteria.schema_rules)
-    return [
-        CheckResult("schema", "pass", *widths),
-        _count_result(glance),
-        *(
-            CheckResult(name, "fail" if any(counts) else "pass", *counts)
-            for name, (_, *counts) in (("exact", exact), ("approx", approx))
-        ),
-    ]
+    if exact.n_expected + exact.n_actual <= FEW_DIFFERENCES * (n_expected + n_actual):
+        expected, actual = _rows_of_affected_keys(expected, actual, exact.rows, keys)
+    approx = export_failing_pairs(expected, actual, exports, criteria.tolerance, keys, criteria.schema_rules)
+    return [CheckResult("schema", "pass", *widths), row_count, _result("exact", exact), _result("approx", approx)]
 
 
 def passes(expected: DataFrame, actual: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> bool:
     """Whether the `REQUIRED_CHECKS` pass. Tries the cheap proofs first, and pairs rows only if none settles it."""
-    if not schemas_equal(expected, actual, criteria.schema_rules) or not row_counts(expected, actual).first().counts_equal:
+    if not basic_check(expected, actual, criteria.schema_rules).first().passed:
         return False
     expected, actual = make_comparable(expected), make_comparable(actual)
-    if _glance(expected, actual, expected.columns).same_rows:
+    if _same_bags(expected, actual, expected.columns):
         return True
     keys = criteria.keys_of(expected)
-    if not _glance(expected, actual, keys).same_rows:
+    if not _same_bags(expected, actual, keys):
         return False
     pairs = approx_diff(expected, actual, criteria.tolerance, keys, criteria.schema_rules)
     return pairs.where(~F.col("status").isin(*PASSING)).isEmpty()
@@ -127,15 +123,14 @@ def blank_exports(spark: SparkSession, exports: Exports) -> None:
         exports.blank(spark, kind)
 
 
-def _glance(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> Row:
-    """Both row counts, and whether the bags of `columns` are the same (`same_rows`), from one scan."""
+def _same_bags(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> bool:
     rows = with_digest(stack(expected, actual, columns), columns)
-    return rows.agg(*side_counts(), digests_cancel(sign()).alias("same_rows")).first()
+    return rows.agg(digests_cancel(sign())).first()[0]
 
 
-def _count_result(counts: Row) -> CheckResult:
-    status = "pass" if counts.n_expected == counts.n_actual else "fail"
-    return CheckResult("row_count", status, counts.n_expected, counts.n_actual)
+def _result(check_name: str, findings: Findings) -> CheckResult:
+    counts = findings.n_expected, findings.n_actual
+    return CheckResult(check_name, "fail" if any(counts) else "pass", *counts)
 
 
 def _rows_of_affected_keys(

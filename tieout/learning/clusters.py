@@ -64,3 +64,15 @@ def mismatch_clusters(
         clustered = model.transform(rows).withColumn("cluster_id", cluster_id)
     severity = F.array_max("__sizes").alias("severity")
     return clustered.select(*quoted(keys), "cluster_id", "pattern", severity, *quoted([*places, time]))
+
+
+def incidents(clustered: DataFrame, key: str, places: Sequence[str], time: str) -> DataFrame:
+    """One row per cluster of `mismatch_clusters`: its size, usual pattern and places, time span and an example."""
+    return clustered.groupBy("cluster_id").agg(
+        F.count("*").alias("n_rows"),
+        *(F.mode(col(name), deterministic=True).alias(f"usual_{name}") for name in ["pattern", *places]),
+        F.avg("severity").alias("mean_severity"),
+        F.min(col(time)).alias(f"first_{time}"),
+        F.max(col(time)).alias(f"last_{time}"),
+        F.min(col(key)).alias(f"example_{key}"),
+    )

@@ -55,7 +55,9 @@ def link_records(
     Gives the `match_probability`, the `match_weight` (the evidence in bits) and the `changed_fields`.
     """
     slots = [f"field_{index}" for index in range(len(fields))]
-    tables = [table.select(col(key), *(field.value for field in fields)).toDF("id", *slots) for table in (expected, actual)]
+    tables = [
+        table.select(col(key), *(field.value for field in fields)).toDF("id", *slots) for table in (expected, actual)
+    ]
     counts = dict(zip(SIDES, side_counts()))
     records, sizes = materialize_and_measure(one_sided_rows(*tables, ["id"]).distinct(), **counts)
 
@@ -66,7 +68,9 @@ def link_records(
     prior, weights = _fit(_tally(candidates, len(fields)), _tally(by_chance, len(fields)), *sizes.values())
 
     weight = sum(F.lit(row.tolist())[F.col("outcomes")[index]] for index, row in enumerate(weights))
-    changed = (F.when(F.col("outcomes")[index].isin(DIFFERENT, CLOSE), field.name) for index, field in enumerate(fields))
+    changed = (
+        F.when(F.col("outcomes")[index].isin(DIFFERENT, CLOSE), field.name) for index, field in enumerate(fields)
+    )
     return (
         candidates.groupBy("id_actual")
         .agg(F.min(F.struct((-weight).alias("doubt"), "id_expected", "outcomes")).alias("best"))
@@ -85,7 +89,12 @@ def link_records(
 def _outcome(field: LinkField, slot: str, records: DataFrame) -> Column:
     one, other = both(slot)
     is_close = field.close(one, other, type_of(records, slot)) if field.close else F.lit(False)
-    return F.when(one.isNull() | other.isNull(), UNKNOWN).when(one == other, EQUAL).when(is_close, CLOSE).otherwise(DIFFERENT)
+    return (
+        F.when(one.isNull() | other.isNull(), UNKNOWN)
+        .when(one == other, EQUAL)
+        .when(is_close, CLOSE)
+        .otherwise(DIFFERENT)
+    )
 
 
 def _candidates(records: DataFrame, slots: Sequence[str]) -> DataFrame:

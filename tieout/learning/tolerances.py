@@ -33,7 +33,9 @@ def learned_tolerances(
     verdicts = Lookup(deciding_verdicts(reviews, keys), keys)
     pairs = changed_by_segment(verdicts.join(expected, "semi"), verdicts.join(actual, "semi"), keys, [measure], by)
     (old, new), data_type = both(measure), pair_type(pairs, measure)
-    examples = join_on_keys(pairs.where(is_finite(old, data_type) & is_finite(new, data_type)), verdicts.table, keys, "inner")
+    examples = join_on_keys(
+        pairs.where(is_finite(old, data_type) & is_finite(new, data_type)), verdicts.table, keys, "inner"
+    )
 
     is_defect = F.col("is_defect")
     example = record(

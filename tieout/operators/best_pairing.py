@@ -38,7 +38,9 @@ def best_pairing(
     return groups.selectExpr("*", "n_paired = n_expected AND n_paired = n_actual AS passed")
 
 
-def _count_plain_cases(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], tolerance: Tolerance) -> DataFrame:
+def _count_plain_cases(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], tolerance: Tolerance
+) -> DataFrame:
     """Per key the row counts, and `n_paired` unless it takes a search."""
 
     def all_close(name: str) -> Column:
@@ -55,5 +57,7 @@ def _count_plain_cases(rows: DataFrame, keys: Sequence[str], measures: Sequence[
         rows.groupBy(*quoted([*keys, *measures]))
         .agg(*side_counts("__n"))
         .groupBy(*quoted(keys))
-        .agg(F.sum("__n_expected").alias("n_expected"), F.sum("__n_actual").alias("n_actual"), n_paired.alias("n_paired"))
+        .agg(
+            F.sum("__n_expected").alias("n_expected"), F.sum("__n_actual").alias("n_actual"), n_paired.alias("n_paired")
+        )
     )

@@ -69,7 +69,9 @@ def catalog_compatibility(catalog: DataFrame, suffix: str) -> DataFrame:
     )
 
     # Only number types can be widened. They are few, so the list gathered per name is short whatever the catalog.
-    numbers = F.collect_list(F.expr("if(width IS NULL, NULL, struct(width, n_expected, n_nullable, n_actual, takes_nulls))"))
+    numbers = F.collect_list(
+        F.expr("if(width IS NULL, NULL, struct(width, n_expected, n_nullable, n_actual, takes_nulls))")
+    )
     unsafe_as_is = F.expr("CASE WHEN takes_nulls THEN 0 WHEN n_actual > 0 THEN n_nullable ELSE n_expected END")
     named = typed.groupBy("table_name", "name").agg(
         F.sum("n_expected").alias("n_legacy"),
@@ -90,7 +92,11 @@ def catalog_compatibility(catalog: DataFrame, suffix: str) -> DataFrame:
         )
     )
     verdict = first_label(
-        {"no_copy": ~F.col("has_copy"), "no_legacy": ~F.col("has_legacy"), "breaking": F.expr("n_dropped + n_unsafe > 0")},
+        {
+            "no_copy": ~F.col("has_copy"),
+            "no_legacy": ~F.col("has_legacy"),
+            "breaking": F.expr("n_dropped + n_unsafe > 0"),
+        },
         otherwise="compatible",
     )
     counts = (F.expr(f"if(has_legacy AND has_copy, {n}, NULL) AS {n}") for n in ("n_dropped", "n_added", "n_unsafe"))

@@ -99,7 +99,9 @@ def mismatch_patterns(expected: DataFrame, actual: DataFrame, key: str, time: st
     )
 
 
-def rule_violations(expected: DataFrame, actual: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
+def rule_violations(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]
+) -> DataFrame:
     """The keys at which some column breaks its own rule, with a flag `<column>_equal` for every rule."""
     pairs = unique_pairs(expected, actual, keys, list(rules))
     flags = {f"{name}_equal": rule(*both(name), pair_type(pairs, name)) for name, rule in rules.items()}

@@ -10,7 +10,7 @@ from tieout.functions.columns import all_of, col, first_label, other_columns, qu
 from tieout.functions.digest import DIGEST, digests_cancel, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
 from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.sides import both, side_counts, side_values, sign, stack
+from tieout.plans.sides import SIDES, both, on_side, side_counts, side_values, sign, stack
 
 UPSERT, DELETE = "upsert", "delete"
 SEQUENCE, DELETED = "__sequence", "__deleted"
@@ -54,6 +54,26 @@ class ChangeFeed:
         added = deciding.table.where(f"NOT {DELETED}").drop(SEQUENCE, DELETED)
         return AppliedChanges(deciding.join(table, "anti").unionByName(added), deciding.join(table, "semi"), added)
 
+    def backlog(self, expected: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
+        """Per changed key, the deciding change's sequence number and operation, and how far it has come.
+
+        Its `state` is `applied` if both tables reflect it, `pending` if only expected does, `early` if only actual
+        does, and `ahead` if neither does.
+        """
+        deciding = self.deciding_changes(self.valid_changes(changes, expected.columns))
+        rows = deciding.join(stack(expected, actual, expected.columns), "semi")
+        rows = with_digest(rows.unionByName(deciding.table, allowMissingColumns=True), expected.columns)
+        # A side reflects the change if its rows cancel the upserted one, or if it has none after a delete.
+        in_expected, in_actual = (
+            digests_cancel(F.when(on_side(side), 1).when(~F.col(DELETED), -1).otherwise(0)) for side in SIDES
+        )
+        state = first_label({"applied": in_expected & in_actual, "pending": in_expected, "early": in_actual}, "ahead")
+        return rows.groupBy(*quoted(self.keys)).agg(
+            F.max(SEQUENCE).alias(self.sequence),
+            F.when(F.bool_or(DELETED), DELETE).otherwise(UPSERT).alias(self.operation),
+            state.alias("state"),
+        )
+
 
 @dataclass(frozen=True)
 class AppliedChanges:
@@ -112,6 +132,6 @@ def repair_changeset(
 
 
 def apply_changeset(table: DataFrame, changeset: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` with all rows of the change set's keys exchanged for the change set's own. Repeating it changes nothing."""
+    """`table` with all rows of the change set's keys exchanged for the change set's own. Safe to repeat."""
     untouched = lookup(table, changeset.select(*quoted(keys)).distinct(), keys, "anti")
     return untouched.unionByName(changeset.where(F.col("action") != DELETE).drop("action"))

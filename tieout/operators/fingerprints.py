@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import col, one_row_each, other_columns, quoted, record
 from tieout.functions.digest import digests_cancel, fingerprint, with_digest
-from tieout.plans.sides import differs, side_counts, side_values, sign, stack, stack_with_digest
+from tieout.plans.lookup import lookup
+from tieout.plans.sides import differs, side_counts, side_values, sign, stack, stack_with_digest, unstack
 
 FINGERPRINT_COLUMNS = ("n", "fingerprint")
+PARTITION = "__partition"
 
 
 def fingerprints(table: DataFrame, by: Sequence[Column]) -> DataFrame:
@@ -31,6 +33,17 @@ def compare_fingerprints(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def differing_partitions(expected: DataFrame, actual: DataFrame, partition: Column) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the partitions, such as days or hash buckets, in which they are equal.
+
+    Where differences are confined to a few partitions, a check on the result finds all of them, and trades the
+    shuffle of everything else for one more scan.
+    """
+    rows = stack(expected, actual).withColumn(PARTITION, partition)
+    verdicts = with_digest(rows, expected.columns).groupBy(PARTITION).agg(digests_cancel(sign()).alias("is_equal"))
+    return unstack(lookup(rows, verdicts.where("NOT is_equal"), [PARTITION], "semi").drop(PARTITION))
+
+
 def differing_ranges(expected: DataFrame, actual: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     """For each `width`, the id ranges whose bags of rows differ: `range_start`, `n_expected` and `n_actual`.
 

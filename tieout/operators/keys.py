@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col, first_label, other_columns, quoted
-from tieout.functions.digest import DIGEST, digests_cancel, with_digest
+from tieout.functions.columns import col, first_label, other_columns, quoted, type_of
+from tieout.functions.digest import DIGEST, digests_cancel, value_hash, with_digest
 from tieout.plans.hot_groups import group_hash
 from tieout.plans.lookup import lookup
 from tieout.plans.running import in_group, running_totals, so_far
@@ -165,6 +165,21 @@ def latest_version_diff(expected: DataFrame, actual: DataFrame, keys: Sequence[s
     return keyed.select(*quoted(keys), F.col("__n_actual").alias("n_versions"), status.alias("status"))
 
 
+def broken_dependencies(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The keys whose rows all agree on a column in expected but no longer do in actual, with that `column_name`."""
+    rows = stack(expected, actual, [*keys, *columns])
+
+    def finding(name: str) -> Column:
+        hashes = (F.when(on_side(side), value_hash(col(name), type_of(rows, name))) for side in SIDES)
+        was_uniform, is_uniform = (F.min(values) == F.max(values) for values in hashes)
+        return F.when(was_uniform & ~is_uniform, name)
+
+    groups = rows.groupBy(*quoted(keys)).agg(F.array(*map(finding, columns)).alias("__broken"))
+    return groups.select(*quoted(keys), F.explode("__broken").alias("column_name")).where("column_name IS NOT NULL")
+
+
 def key_candidates(expected: DataFrame, actual: DataFrame, columns: Sequence[str], max_size: int = 2) -> DataFrame:
     """How well each combination of up to `max_size` of `columns` identifies rows, from one scan.
 

@@ -94,7 +94,9 @@ def keyed_diff(
     values = [name for side in SIDES for name in suffixed(other_columns(expected, keys), side)]
     require_distinct_names([*keys, "pair_no", "status", *values])
     pairs = _Pairs(expected, actual, keys, tolerance)
-    report = pairs.rows.select(*quoted(keys), F.col(RANK).alias("pair_no"), pairs.status.alias("status"), *quoted(values))
+    report = pairs.rows.select(
+        *quoted(keys), F.col(RANK).alias("pair_no"), pairs.status.alias("status"), *quoted(values)
+    )
     return report.where("status != 'equal'")
 
 

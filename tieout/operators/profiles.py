@@ -7,58 +7,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import col, first_label, one_row_each, quoted, record, type_of
+from tieout.functions.columns import any_of, col, first_label, one_row_each, quoted, record, type_of
 from tieout.functions.times import week_of
-from tieout.functions.tolerance import is_finite, is_floating
+from tieout.functions.tolerance import is_finite
 from tieout.operators.exact import surplus_counts
 from tieout.plans.running import in_group, running_totals, so_far
-from tieout.plans.scratch import materialize_and_measure
+from tieout.plans.scratch import materialize_and_measure, small_table
 from tieout.plans.sides import IS_EXPECTED, SIDES, on_side, side_counts, stack
 
 
-def column_profile_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Per `column_name` and `metric`, the exact value on both sides and whether they agree. One scan.
+# Each metric with the types it applies to, as an aggregate over a column's distinct values and their numbers of rows.
+METRICS = {
+    "nulls": (T.DataType, "sum({n}) FILTER (WHERE {value} IS NULL)"),
+    "distinct": (T.DataType, "count({value}) FILTER (WHERE {n} > 0)"),
+    "zeros": (T.NumericType, "sum({n}) FILTER (WHERE {value} = 0)"),
+    "negatives": (T.NumericType, "sum({n}) FILTER (WHERE {value} < 0)"),
+    "non_finite": (T.FloatType | T.DoubleType, "sum({n}) FILTER (WHERE abs({value}) >= double('Infinity'))"),
+    "empty": (T.StringType, "sum({n}) FILTER (WHERE octet_length({value}) = 0)"),
+    "max_length": (T.StringType, "max(length({value})) FILTER (WHERE {n} > 0)"),
+}
+
+
+def _typed_cells(rows: DataFrame, columns: Sequence[str], label: str) -> tuple[Column, dict[T.DataType, str]]:
+    """A generator of one row per column, named in `label`, and the slot in which it puts the values of each type.
 
-    All columns have `nulls` and `distinct`; numbers add `zeros` and `negatives`, floating-point numbers `non_finite`,
-    and text `empty` and `max_length`.
+    Values thus keep their own type, and the rows stay narrow however wide the table is.
     """
-    rows = stack(expected, actual, expected.columns)
-    columns = quoted(expected.columns)
-    # One row per column and distinct value; the other columns are null in it, and so drop out of every metric.
-    values = rows.groupingSets([[name] for name in columns], *columns).agg(*side_counts("__n"))
-
-    results = []
-    for name in expected.columns:
-        on_expected, on_actual = (
-            _metrics(col(name), type_of(rows, name), F.col(f"__n_{side}"), len(columns)) for side in SIDES
-        )
-        results += [
-            record(column_name=name, metric=metric, expected_value=value, actual_value=on_actual[metric])
-            for metric, value in on_expected.items()
-        ]
-    profile = values.agg(F.array(*results).alias("results")).select(F.inline("results")).fillna(0)
-    return profile.selectExpr("*", "expected_value = actual_value AS agrees")
+    types = {name: type_of(rows, name) for name in columns}
+    slots = {data_type: f"__value_{index}" for index, data_type in enumerate(dict.fromkeys(types.values()))}
+    blanks = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
+    cells = (record(**{label: name, **blanks, slots[data_type]: col(name)}) for name, data_type in types.items())
+    return one_row_each(cells), slots
 
 
-def _metrics(value: Column, data_type: T.DataType, copies: Column, n_columns: int) -> dict[str, Column]:
-    """Aggregates for one column and side, over the distinct values of all columns and their numbers of `copies`."""
+def column_profile_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per `column_name` and each of its `METRICS`, the exact value on both sides and whether they agree. One scan."""
+    rows = stack(expected, actual, expected.columns)
+    cells, slots = _typed_cells(rows, expected.columns, "column_name")
+    values = rows.select(IS_EXPECTED, cells).groupBy("column_name", *slots.values()).agg(*side_counts())
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies))
+    def metrics_of(data_type: T.DataType) -> dict[str, str]:
+        return {metric: aggregate for metric, (types, aggregate) in METRICS.items() if isinstance(data_type, types)}
 
-    n_rows = F.call_function("div", F.sum(copies), F.lit(n_columns))
-    metrics = {
-        "nulls": n_rows - F.zeroifnull(rows_where(F.isnotnull(value))),
-        "distinct": F.count(F.when(copies > 0, value)),
-    }
-    if isinstance(data_type, T.NumericType):
-        metrics |= {"zeros": rows_where(value == 0), "negatives": rows_where(value < 0)}
-    if is_floating(data_type):
-        metrics["non_finite"] = rows_where(F.isnotnull(value) & ~is_finite(value, data_type))
-    if isinstance(data_type, T.StringType):
-        metrics["empty"] = rows_where(F.length(value) == 0)
-        metrics["max_length"] = F.max(F.when(copies > 0, F.length(value))).cast("bigint")
-    return metrics
+    figures = [
+        record(
+            slot=slot,
+            metric=metric,
+            **{f"{side}_value": F.expr(aggregate.format(value=slot, n=f"n_{side}")) for side in SIDES},
+        )
+        for data_type, slot in slots.items()
+        for metric, aggregate in metrics_of(data_type).items()
+    ]
+    measured = values.groupBy("column_name").agg(F.array(*figures).alias("all")).select("column_name", F.inline("all"))
+
+    fields = rows.drop(IS_EXPECTED).schema
+    wanted = [(field.name, slots[field.dataType], metric) for field in fields for metric in metrics_of(field.dataType)]
+    listed = small_table(rows.sparkSession, wanted, "column_name string, slot string, metric string")
+    profile = listed.join(measured, listed.columns, "left").drop("slot").fillna(0)
+    return profile.selectExpr("*", "expected_value = actual_value AS agrees")
 
 
 def value_frequency_diff(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,23 +81,20 @@ def value_frequency_diff(expected: DataFrame, actual: DataFrame, columns: Sequen
     )
 
 
-def distribution_distance(expected: DataFrame, actual: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+def distribution_distance(
+    expected: DataFrame, actual: DataFrame, measures: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Per `measure` and `by` columns, the exact two-sample Kolmogorov-Smirnov `distance` between the finite values.
 
     It is the greatest gap between the two cumulative distributions, and null if a side has no values.
     """
     rows = stack(expected, actual, [*by, *measures])
-    # Each measure keeps a column of its own, so that its values are ordered in their own type.
-    slots = {name: f"__value_{index}" for index, name in enumerate(measures)}
-    blanks = {slot: F.lit(None).cast(type_of(rows, name)) for name, slot in slots.items()}
-    values = one_row_each(
-        F.when(is_finite(col(name), type_of(rows, name)), record(measure=name, **(blanks | {slot: col(name)})))
-        for name, slot in slots.items()
-    )
+    cells, slots = _typed_cells(rows, measures, "measure")
+    is_number = any_of(is_finite(F.col(slot), data_type) for data_type, slot in slots.items())
     steps = running_totals(
-        rows.select(*quoted(by), IS_EXPECTED, values).where("measure IS NOT NULL"),
+        rows.select(*quoted(by), IS_EXPECTED, cells).where(is_number),
         ["measure", *by],
-        list(blanks),
+        list(slots.values()),
         {f"n_{side}": F.count_if(on_side(side)) for side in SIDES},
     )
     expected_share, actual_share = (F.try_divide(so_far(f"n_{side}"), in_group(f"n_{side}")) for side in SIDES)
@@ -103,7 +106,9 @@ def distribution_distance(expected: DataFrame, actual: DataFrame, measures: Sequ
 
 
 def mismatch_hotspots(
-    expected: DataFrame, actual: DataFrame, dimensions: Sequence[str], time: str, min_missing: int = 5, min_lift: float = 2
+    expected: DataFrame, actual: DataFrame, dimensions: Sequence[
+        str
+    ], time: str, min_missing: int = 5, min_lift: float = 2
 ) -> DataFrame:
     """The segments (one value of one dimension in one week) in which expected rows go missing unusually often.
 

@@ -42,7 +42,9 @@ def split_merge_matching(
         rest = matches.join(rest, "anti")
         if not matches.is_small:
             rest = materialize(rest)
-    unexplained = rest.selectExpr("*", "'unexplained' AS kind", "string(NULL) AS match_id", "string(NULL) AS matched_on")
+    unexplained = rest.selectExpr(
+        "*", "'unexplained' AS kind", "string(NULL) AS match_id", "string(NULL) AS matched_on"
+    )
     rows = union_all([*explained, unexplained]).withColumn("side", side_name())
     return rows.select(*quoted(expected.columns), *ADDED_COLUMNS)
 
@@ -53,13 +55,21 @@ def _balanced_groups(rows: DataFrame, grain: Sequence[str], measures: Sequence[s
         value = col(name).cast("decimal(20,0)") if isinstance(type_of(rows, name), T.IntegralType) else col(name)
         amounts[f"__sum_{index}"] = value * F.col("n_rows")
     totals = rows.groupBy(*quoted(grain)).agg(
-        *(F.sum(F.when(on_side(side), value)).alias(f"{name}_{side}") for name, value in amounts.items() for side in SIDES)
+        *(
+            F.sum(F.when(on_side(side), value)).alias(f"{name}_{side}")
+            for name, value in amounts.items()
+            for side in SIDES
+        )
     )
 
     add_up = all_of(agrees(*both(name), type_of(totals, f"{name}_actual"), tolerance) for name in list(amounts)[1:])
     one_expected, one_actual = (count == 1 for count in both("__n"))
-    kind = first_label({"one_to_one": one_expected & one_actual, "split": one_expected, "merge": one_actual}, "many_to_many")
+    kind = first_label(
+        {"one_to_one": one_expected & one_actual, "split": one_expected, "merge": one_actual}, "many_to_many"
+    )
     matched_on = F.lit(",".join(grain))
     match_id = F.md5(F.concat_ws(":", matched_on, *DIGEST))
     balanced = with_digest(totals.where("__n_expected > 0 AND __n_actual > 0").where(add_up), grain)
-    return balanced.select(*quoted(grain), kind.alias("kind"), match_id.alias("match_id"), matched_on.alias("matched_on"))
+    return balanced.select(
+        *quoted(grain), kind.alias("kind"), match_id.alias("match_id"), matched_on.alias("matched_on")
+    )

@@ -11,7 +11,9 @@ from tieout.plans.sides import unstack
 from tieout.plans.similar_text import join_similar_text
 
 
-def relink(expected: DataFrame, actual: DataFrame, key: str, name: Column, place: Column, max_edits: int = 3) -> DataFrame:
+def relink(
+    expected: DataFrame, actual: DataFrame, key: str, name: Column, place: Column, max_edits: int = 3
+) -> DataFrame:
     """For each lost `old_<key>`, the `new_<key>` whose name is closest among the new ids of the same `place`.
 
     Names must be within `max_edits`, and ties go to the smallest id. Also gives that `distance` and the number of
@@ -34,5 +36,7 @@ def relink(expected: DataFrame, actual: DataFrame, key: str, name: Column, place
         .groupBy("place", "name")
         .agg(F.min(F.struct("distance", "id_actual")).alias("best"), F.sum("n_ids").alias("n_candidates"))
     )
-    links = lookup(old, closest, ["place", "name"], "inner").select("id", "best.id_actual", "best.distance", "n_candidates")
+    links = lookup(old, closest, ["place", "name"], "inner").select(
+        "id", "best.id_actual", "best.distance", "n_candidates"
+    )
     return links.toDF(f"old_{key}", f"new_{key}", "distance", "n_candidates")

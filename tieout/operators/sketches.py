@@ -28,7 +28,9 @@ def approx_distinct_diff(expected: DataFrame, actual: DataFrame, suspect_percent
 
     def estimates(name: str) -> Column:
         hashed = F.when(F.isnotnull(col(name)), value_hash(col(name), type_of(rows, name)))
-        sketches = {f"distinct_{side}": F.hll_sketch_agg(F.when(on_side(side), hashed), SKETCH_LG_SIZE) for side in SIDES}
+        sketches = {
+            f"distinct_{side}": F.hll_sketch_agg(F.when(on_side(side), hashed), SKETCH_LG_SIZE) for side in SIDES
+        }
         return record(column_name=name, **{label: F.hll_sketch_estimate(sketch) for label, sketch in sketches.items()})
 
     one, other = both("distinct")

@@ -87,6 +87,38 @@ def document_total_diff(
     return totals.where("NOT __same_lines").select(*quoted(document), *TOTALS, status.alias("status"))
 
 
+def variance_bridge(
+    expected: DataFrame,
+    actual: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    amount: str,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+) -> DataFrame:
+    """Per `by` columns, what each `cause` adds to the gap between the two totals (`effect`), and through `n_keys`.
+
+    Causes are keys that are `missing` or `unexpected`, have `fewer_rows` or `more_rows`, or have an amount that
+    `changed` or is only `within_tolerance`. The effects add up to the gap exactly, so differences that each pass
+    but all lean one way show up too.
+    """
+    rows = stack(expected, actual, [*by, *keys, amount])
+    totals = rows.groupBy(*quoted([*by, *keys])).agg(*side_counts(), *side_sums(rows, amount))
+    cause = first_label(
+        {
+            **presence_rules(),
+            "fewer_rows": F.expr("n_actual < n_expected"),
+            "more_rows": F.expr("n_actual > n_expected"),
+            "within_tolerance": _amounts_agree(totals, tolerance),
+        },
+        otherwise="changed",
+    )
+    return (
+        totals.where(differs("amount"))
+        .groupBy(*quoted(by), cause.alias("cause"))
+        .agg(F.count("*").alias("n_keys"), F.expr("sum(amount_actual - amount_expected) AS effect"))
+    )
+
+
 def top_gaps(
     expected: DataFrame,
     actual: DataFrame,

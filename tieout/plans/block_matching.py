@@ -16,9 +16,10 @@ NOWHERE = 2**30
 
 
 def match_block(block: pa.Table) -> pa.Table:
-    """`block` with two more columns: the units of each point's `supply` that were `matched`, and its `distance`.
+    """`block` with the `matched` units of each point's `supply`, its `distance`, and whether it `is_open`.
 
     Points with a greater `exit_distance`, which would be harder to place in another block, are served first.
+    A point is open if it is connected to one that `is_shared` with another block, so that its match may yet change.
     """
     supply, exits = block["supply"].to_numpy(), block["exit_distance"].to_numpy()
     space = _Space(block)
@@ -26,8 +27,9 @@ def match_block(block: pa.Table) -> pa.Table:
     matched = np.zeros_like(supply)
     for point in space.order[np.argsort(-exits[space.order], kind="stable")].tolist():
         matched[point] = flow.place(point, int(supply[point]))
-    distance = flow.distances(exits) if (exits < NOWHERE).any() else exits
-    return block.append_column("matched", pa.array(matched)).append_column("distance", pa.array(distance))
+    is_open = space.connected_to(block["is_shared"].to_numpy())
+    results = {"matched": matched, "distance": flow.distances(exits, is_open), "is_open": is_open}
+    return pa.table(dict(zip(block.column_names, block.columns)) | results)
 
 
 class _Space:
@@ -56,6 +58,15 @@ class _Space:
         at = self._at[candidates]
         return candidates[((at >= self._low[point]) & (at <= self._high[point])).all(axis=1)].tolist()
 
+    def connected_to(self, marked: np.ndarray) -> np.ndarray:
+        """Marks the points that a chain of compatible points links to one of those `marked`."""
+        unreached, pending = ~marked, np.flatnonzero(marked).tolist()
+        while pending:
+            reached = self.near(pending.pop(), unreached)
+            unreached[reached] = False
+            pending += reached
+        return ~unreached
+
 
 def _ranks(low_value_high: list[pa.ChunkedArray]) -> np.ndarray:
     """The three columns as integers in the same order, with null and NaN as two values of their own."""
@@ -118,14 +129,16 @@ class _Flow:
         self._has_room[last_taker] = self._free[last_taker] > 0
         return units
 
-    def distances(self, exits: np.ndarray) -> np.ndarray:
-        """Per point: 0 if one more unit would fit here, else the least exit distance of a unit it could displace."""
+    def distances(self, exits: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """Per open point: 0 if one more unit would fit, else the least exit distance of a unit it could displace."""
         takers_of = defaultdict(list)
         for taker, givers in self._held.items():
             for giver in givers:
                 takers_of[giver].append(taker)
-        openings = [(0, np.flatnonzero(self._has_room).tolist())]
-        openings += sorted((exits[giver], list(takers)) for giver, takers in takers_of.items() if exits[giver] < NOWHERE)
+        openings = [(0, np.flatnonzero(self._has_room & is_open).tolist())]
+        openings += sorted(
+            (exits[giver], list(takers)) for giver, takers in takers_of.items() if exits[giver] < NOWHERE
+        )
 
         distance = np.full_like(exits, NOWHERE)
         unreached, opened = np.ones(len(exits), dtype=bool), set()

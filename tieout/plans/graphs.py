@@ -39,7 +39,11 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
         climbing = climbed.where("above IS NOT NULL")
         for _ in range(JUMPS_PER_BROADCAST if known.is_small else 1):
             climbing = known.join(climbing, "left").selectExpr(
-                *scope, "node", "nvl(its_root, root) AS root", "depth + nvl(its_depth + 1, 0) AS depth", "its_above AS above"
+                *scope,
+                "node",
+                "nvl(its_root, root) AS root",
+                "depth + nvl(its_depth + 1, 0) AS depth",
+                "its_above AS above",
             )
         climbed = climbed.where("above IS NULL").union(climbing)
     return climbed.selectExpr(
@@ -60,7 +64,9 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     links = links.selectExpr("node", "via", "hops", "origin", "via IS NULL AS is_new")
     while True:
         links, found = materialize_and_measure(
-            links.groupBy("node", "via").agg(F.expr("min(struct(hops, origin, is_new)) AS best")).select("node", "via", "best.*"),
+            links.groupBy("node", "via").agg(
+                F.expr("min(struct(hops, origin, is_new)) AS best")
+            ).select("node", "via", "best.*"),
             n_new=F.count_if("is_new"),
             n_edges=F.count("via"),
         )

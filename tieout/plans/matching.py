@@ -21,7 +21,7 @@ from tieout.functions.tolerance import Tolerance, is_finite
 from tieout.plans.block_matching import NOWHERE, match_block
 from tieout.plans.hot_groups import HotGroups, find_hot_groups
 from tieout.plans.nearby import on_grid
-from tieout.plans.scratch import materialize, materialize_and_measure
+from tieout.plans.scratch import materialize, materialize_and_measure, union_all
 from tieout.plans.sides import EXPECTED, side_counts, suffixed
 from tieout.plans.tiled_join import tiled_join
 from tieout.settings import SLICE_ROWS, setting, shuffle_partitions
@@ -37,12 +37,12 @@ def largest_matching(rows: DataFrame, measures: Sequence[str], tolerance: Tolera
     hot = find_hot_groups(settled, DIGEST, [*cells, *axes])
     n_blocks = max(1, math.ceil(measured["n"] / setting(rows.sparkSession, SLICE_ROWS)))
     ordinary = (points.where(~hot.is_hot) if hot else points).withColumns(
-        {"block": F.pmod(DIGEST[0], F.lit(n_blocks)), "exit_distance": F.lit(NOWHERE)}
+        {"block": F.pmod(DIGEST[0], F.lit(n_blocks)), "is_shared": F.lit(False), "exit_distance": F.lit(NOWHERE)}
     )
     matched = _match_blocks(ordinary, axes, tolerance).select(*DIGEST, "matched")
     if hot:
         blocks = _share_borders(settled, reaching, hot, axes, cells)
-        matched = matched.union(_match_across_blocks(blocks, axes, tolerance).select(*DIGEST, "matched"))
+        matched = matched.union(_match_across_blocks(blocks, axes, tolerance))
     return matched.groupBy(*DIGEST).agg(F.sum("matched").alias("n_paired"))
 
 
@@ -54,7 +54,7 @@ def _match_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tolerance)
         return F.struct(bounds[0].alias("low"), bounds[1].alias("value"), bounds[2].alias("high")).alias(name)
 
     boxes = points.withColumns({"group": F.struct(*DIGEST), "box": F.struct(*map(interval, axes))})
-    result = T.StructType(list(boxes.schema)).add("matched", T.LongType()).add("distance", T.IntegerType())
+    result = T.StructType([*boxes.schema, *T.StructType.fromDDL("matched bigint, distance int, is_open boolean")])
     # A stated partition count keeps Spark from giving all blocks, which are small in bytes, to one task.
     spread = boxes.repartition(shuffle_partitions(points.sparkSession), "block")
     return spread.groupBy("block").applyInArrow(match_block, result).drop("group", "box")
@@ -73,11 +73,13 @@ def _share_borders(
         .union(visits.selectExpr(*suffixed(point, EXPECTED), "block_actual", "0", "0"))
         .groupBy(*point, "block")
         .agg(F.sum("supply").alias("supply"), F.sum("capacity").alias("capacity"))
-        .withColumn("exit_distance", F.when(F.count("*").over(Window.partitionBy(*point)) > 1, 1).otherwise(NOWHERE))
+        .withColumn("is_shared", F.count("*").over(Window.partitionBy(*point)) > 1)
+        .withColumn("exit_distance", F.when(F.col("is_shared"), 1).otherwise(NOWHERE))
     )
 
 
 def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tolerance) -> DataFrame:
+    """Each point's `matched` units, once no unmatched unit can reach a free partner in any block."""
     same_point = Window.partitionBy(*DIGEST, *axes).orderBy("distance", "block")
     all_blocks = same_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_nearest = F.row_number().over(same_point) == 1
@@ -89,6 +91,7 @@ def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tole
         "supply": F.col("matched") + F.when(is_nearest, unmatched).otherwise(0),
         "exit_distance": F.least(nearest_other + 1, F.lit(NOWHERE)),
     }
+    closed = []
     while True:
         points, found = materialize_and_measure(
             _match_blocks(points, axes, tolerance).withColumns(handover),
@@ -98,6 +101,7 @@ def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tole
         # Distances to a free partner fall by one from block to block, so nothing beyond a gap in them can reach one.
         gap = next(distance for distance in count() if distance not in found["distances"])
         if found["nearest_unmatched"] > gap:
-            return points
+            return union_all([*closed, points]).select(*DIGEST, "matched")
+        closed.append(points.where("NOT is_open"))
         cut_off = F.when(F.col("exit_distance") > gap + 1, NOWHERE).otherwise(F.col("exit_distance"))
-        points = points.withColumn("exit_distance", cut_off).drop("matched", "distance")
+        points = points.where("is_open").withColumn("exit_distance", cut_off).drop("matched", "distance", "is_open")

@@ -1,6 +1,8 @@
 """Intermediate results that several steps read, and small tables built from plain values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
@@ -12,18 +14,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tieout.session import new_folder
 from tieout.sources import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that `materialize` makes inside this block when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result survives the loss of any executor.
 
     A written table cuts the lineage as a checkpoint does, and also gives later steps true sizes and column pruning.
-    Its folder is removed when the application ends.
+    Its folder is new, and is removed when the enclosing `scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = files.locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(lambda: file_system.delete(path, True))
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 

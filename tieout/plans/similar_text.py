@@ -19,7 +19,9 @@ from tieout.plans.tiled_join import tiled_join
 from tieout.settings import TILE_ROWS, setting
 
 
-def join_similar_text(expected: DataFrame, actual: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+def join_similar_text(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], text: str, max_edits: int
+) -> DataFrame:
     """The distinct pairs of rows with equal `keys` whose `text` is at most `max_edits` apart, with that `distance`.
 
     Columns are suffixed by side. Both tables are read more than once.
@@ -52,9 +54,13 @@ def _divide_crowded(sides: Sequence[DataFrame], max_edits: int) -> tuple[Sequenc
     ]
     pairs = "double(n_expected) * n_actual"
     after = stack(*divided, ["__block", "__part"]).groupBy("__block", "__part").agg(*side_counts())
-    savings = crowded.table.selectExpr("__block", f"{pairs} / 2 AS saving").union(after.selectExpr("__block", f"-{pairs}"))
+    savings = crowded.table.selectExpr("__block", f"{pairs} / 2 AS saving").union(
+        after.selectExpr("__block", f"-{pairs}")
+    )
     # Dividing must at least halve a block's pairs, which bounds both the work and the number of passes.
-    worthwhile = Lookup(savings.groupBy("__block").agg(F.sum("saving").alias("saving")).where("saving > 0"), ["__block"])
+    worthwhile = Lookup(
+        savings.groupBy("__block").agg(F.sum("saving").alias("saving")).where("saving > 0"), ["__block"]
+    )
     return (
         [worthwhile.join(rows, "anti") for rows in sides],
         [worthwhile.join(rows, "semi").withColumn("__block", F.col("__part")).drop("__part") for rows in divided],
@@ -88,7 +94,9 @@ def _pieces(rows: DataFrame, max_edits: int, placements: Sequence[tuple[int, int
             f"int((__piece + 1) * __length div {max_edits + 1}) + __shift AS __end",
         )
         .where("__length >= 0 AND __start >= 0 AND __end <= length(__rest)")
-        .withColumn("__part", F.expr("xxhash64(__block, __length, __piece, substr(__rest, __start + 1, __end - __start))"))
+        .withColumn(
+            "__part", F.expr("xxhash64(__block, __length, __piece, substr(__rest, __start + 1, __end - __start))")
+        )
         .withColumn("__rest", F.expr("left(__rest, __start) || substr(__rest, __end + 1)"))
         .select(*quoted(rows.columns), "__part")
     )

@@ -23,7 +23,9 @@ class LiveExactDiff(LiveJob):
 
     def __init__(self, expected: DataFrame, actual: DataFrame, keys: Sequence[str], folder: str):
         self._keys = quoted(keys)
-        super().__init__(stack_with_digest(expected, actual).select(*self._keys, *DIGEST, sign().alias("surplus")), folder)
+        super().__init__(
+            stack_with_digest(expected, actual).select(*self._keys, *DIGEST, sign().alias("surplus")), folder
+        )
         self._open = self.stored("open_differences", self._cancel(self.stream).schema, self._cancel)
 
     def process(self, batch: DataFrame, version: int) -> None:

@@ -14,12 +14,15 @@ from tieout.plans.sides import IS_EXPECTED, side_name, stack
 from tieout.streaming.live_job import LiveJob
 
 
+# Rows meet their partners in stretches of event time that are this many allowances long.
+ALLOWANCES_PER_STRETCH = 16
+
+
 class LiveDualWriteMatch(LiveJob):
     """The rows of two streams for which the other has no row of the same key within `allowance` of event time.
 
-    A partner may arrive at any time and confirm many rows, so all writes are remembered, but only as the first and
-    last time per key and slot of the allowance's length. Those two reach every time that a write between them does,
-    so a busy key costs no more than its number of slots.
+    A partner may arrive at any time and confirm many rows, so all writes are remembered, as spans of event time that
+    they confirm. Writes less than an allowance apart share one span, so a busy key has few spans in any stretch.
     """
 
     def __init__(
@@ -33,35 +36,32 @@ class LiveDualWriteMatch(LiveJob):
     ):
         self._keys, self._columns = list(keys), quoted(expected.columns)
         self._reach = allowance // timedelta(microseconds=1)
+        self._stretch = ALLOWANCES_PER_STRETCH * max(self._reach, 1)
         micros = epoch_micros(col(time), type_of(expected, time))
         rows = stack(expected, actual, expected.columns).withColumn("__at", micros)
-        super().__init__(rows.selectExpr("*", f"{self._slot('__at')} AS __slot", "1L AS __copies"), folder)
+        super().__init__(rows.selectExpr("*", f"__at div {self._stretch} AS __stretch", "1L AS __copies"), folder)
         self._seen = self.stored("seen", self._spans(self.stream).schema)
         self._waiting = self.stored("unconfirmed", self.stream.schema)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self._seen.update(self._spans(batch), version)
-        partners = lookup(self._seen.read(), batch.select(*quoted(self._keys)).distinct(), self._keys, "semi").selectExpr(
-            *quoted(self._keys),
-            f"NOT {IS_EXPECTED} AS {IS_EXPECTED}",
-            f"explode(sequence({self._slot('__from')}, {self._slot('__until')})) AS __slot",
-            "__from",
-            "__until",
-        )
-        rows = batch.unionByName(self._waiting.read())
-        rows = rows.groupBy(*self._columns, IS_EXPECTED, "__at", "__slot").agg(F.sum("__copies").alias("__copies"))
-        in_reach = F.expr("__at >= __from AND __at <= __until")
-        self._waiting.replace(join_on_keys(rows, partners, [*self._keys, IS_EXPECTED, "__slot"], "anti", in_reach), version)
+        spans = lookup(self._seen.read(), batch.select(*quoted(self._keys)).distinct(), self._keys, "semi")
+        stretches = F.expr(f"sequence(__from div {self._stretch}, __until div {self._stretch})")
+        partners = spans.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED)).withColumn("__stretch", F.explode(stretches))
+
+        rows = batch.unionByName(self._waiting.read()).groupBy(*self._columns, IS_EXPECTED, "__at", "__stretch")
+        distinct = rows.agg(F.sum("__copies").alias("__copies"))
+        in_span = F.expr("__at >= __from AND __at <= __until")
+        waiting = join_on_keys(distinct, partners, [*self._keys, IS_EXPECTED, "__stretch"], "anti", in_span)
+        self._waiting.replace(waiting, version)
 
     def result(self) -> DataFrame:
         """Each row that is still unconfirmed, with its `side`."""
-        return repeat_rows(self._waiting.read().select(side_name().alias("side"), *self._columns, "__copies"), "__copies")
+        waiting = self._waiting.read().select(side_name().alias("side"), *self._columns, "__copies")
+        return repeat_rows(waiting, "__copies")
 
     def _spans(self, rows: DataFrame) -> DataFrame:
-        """Per side, key and slot, the span of event time that its writes confirm."""
-        slots = rows.where("__at IS NOT NULL").groupBy(*quoted(self._keys), IS_EXPECTED, "__slot")
-        spans = F.expr(f"min(__at) - {self._reach} AS __from"), F.expr(f"max(__at) + {self._reach} AS __until")
-        return slots.agg(*spans).drop("__slot")
-
-    def _slot(self, micros: str) -> str:
-        return f"{micros} div {max(self._reach, 1)}"
+        slot = F.expr(f"__at div {max(self._reach, 1)} AS __slot")
+        writes = rows.where("__at IS NOT NULL").groupBy(*quoted(self._keys), IS_EXPECTED, slot)
+        span = F.expr(f"min(__at) - {self._reach} AS __from"), F.expr(f"max(__at) + {self._reach} AS __until")
+        return writes.agg(*span).drop("__slot")

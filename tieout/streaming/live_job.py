@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.plans.scratch import scratch_scope
 from tieout.sources import files
 from tieout.sources.stored_table import Merge, StoredTable, append
 
@@ -38,7 +39,7 @@ class LiveJob(ABC):
         return (
             (writer.trigger(**trigger) if trigger else writer)
             .option("checkpointLocation", files.child(self.folder, "progress"))
-            .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -50,3 +51,8 @@ class LiveJob(ABC):
     def stored(self, name: str, schema: T.StructType, merge: Merge = append) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.stream.sparkSession, files.child(self.folder, name), merge, schema)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            # Version 0 is left for a table's initial contents.
+            self.process(batch, batch_id + 1)

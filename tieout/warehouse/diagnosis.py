@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.times import month_of
+from tieout.functions.times import day_of, month_of
 from tieout.operators import causes, cells, nested, profiles
 from tieout.warehouse.tables import ACCOUNT_KEY, LINE_KEY, LINE_MEASURES, accounts, invoice_lines
 
@@ -50,11 +50,25 @@ def timestamp_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counting_lines(causes.timestamp_shifts(*lines, LINE_KEY, "booked_at", {"depot": F.col("depot")}))
 
 
+def cutoff_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and amounts that changed booking times moved into another day, which explains offsetting daily totals."""
+    day, by_currency = day_of(F.col("booked_at")), {"currency": F.col("currency")}
+    moves = causes.period_moves(*invoice_lines(spark, data_dir), LINE_KEY, day, "net_amount", by_currency)
+    return _counting_lines(moves)
+
+
 def text_diff_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes and memos that differ, harmlessly (white space, Unicode form, case) or not."""
     return causes.text_causes(*invoice_lines(spark, data_dir), LINE_KEY, ["sku", "memo"])
 
 
+def code_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product, depot and currency codes were replaced by which, and on how many lines."""
+    return _counting_lines(
+        causes.substitutions(*invoice_lines(spark, data_dir), LINE_KEY, ["sku", "depot", "currency"])
+    )
+
+
 def nested_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences inside the accounts' addresses and tags, field by field."""
     return nested.nested_field_diff(*accounts(spark, data_dir), ACCOUNT_KEY, ["address", "tags"])

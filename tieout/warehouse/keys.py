@@ -38,6 +38,13 @@ def rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.rekeyed_rows(*invoice_lines(spark, data_dir), "line_id", show=["invoice_no"])
 
 
+def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines used to name one account, depot and currency, and in the copy name several."""
+    return keys.broken_dependencies(
+        *invoice_lines(spark, data_dir), ["invoice_no"], ["account_id", "depot", "currency"]
+    )
+
+
 def latest_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account against the newest of the versions that the copy kept of it."""
     return keys.latest_version_diff(*accounts(spark, data_dir), ACCOUNT_KEY, "updated_at")
@@ -60,4 +67,6 @@ def hierarchy_root_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_merge_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover lines matched into groups whose quantities and amounts add up: splits, merges and mere edits."""
-    return regrouping.split_merge_matching(*invoice_lines(spark, data_dir), REGROUPING_GRAINS, ["quantity", "net_amount"])
+    return regrouping.split_merge_matching(
+        *invoice_lines(spark, data_dir), REGROUPING_GRAINS, ["quantity", "net_amount"]
+    )

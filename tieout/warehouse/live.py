@@ -17,7 +17,9 @@ from tieout.warehouse.upkeep import LINE_FEED
 FILES_PER_BATCH = 1000
 
 
-def stream_exact_diff(spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_exact_diff(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The line ids with rows left uncancelled, while both tables are still being loaded."""
     return LiveExactDiff(*_both_streams(spark, inbox, files_per_batch), LINE_KEY, output_dir).catch_up()
 
@@ -34,7 +36,9 @@ def stream_dual_write_match(
     spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Each write that the other system does not confirm within a minute of its booking time."""
-    writes = (rows.select("line_id", "invoice_no", "booked_at") for rows in _both_streams(spark, inbox, files_per_batch))
+    writes = (
+        rows.select("line_id", "invoice_no", "booked_at") for rows in _both_streams(spark, inbox, files_per_batch)
+    )
     return LiveDualWriteMatch(*writes, LINE_KEY, "booked_at", output_dir).catch_up()
 
 
@@ -58,4 +62,6 @@ def stream_apply_changes(
 
 def _both_streams(spark: SparkSession, inbox: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
     arrivals = FolderSource(spark, inbox)
-    return arrivals.read_stream("invoice_lines", files_per_batch), arrivals.read_stream("invoice_lines_vpc", files_per_batch)
+    return arrivals.read_stream("invoice_lines", files_per_batch), arrivals.read_stream(
+        "invoice_lines_vpc", files_per_batch
+    )

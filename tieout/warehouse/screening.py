@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.times import day_of, month_of
 from tieout.jobs.summaries import store_summaries
-from tieout.operators import sketches
-from tieout.operators.fingerprints import compare_fingerprints, differing_ranges, fingerprints
+from tieout.operators import exact, sketches
+from tieout.operators.fingerprints import compare_fingerprints, differing_partitions, differing_ranges, fingerprints
 from tieout.operators.key_filters import key_filter, screen_keys
 from tieout.operators.keys import sampled_key_status
 from tieout.plans.scratch import union_all
@@ -27,6 +27,11 @@ def partition_fingerprints(spark: SparkSession, data_dir: str, output_dir: str |
     return compare_fingerprints(*store_summaries(*invoice_lines(spark, data_dir), by_day, folder))
 
 
+def changed_days_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole exact difference, found by shuffling only the booking days whose fingerprints differ."""
+    return exact.exact_diff(*differing_partitions(*invoice_lines(spark, data_dir), day_of(F.col("booked_at"))))
+
+
 def range_bisection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences narrowed down from wide ranges of line ids to ranges of 16, the only rows worth fetching."""
     return differing_ranges(*invoice_lines(spark, data_dir), "line_id", RANGE_WIDTHS)

@@ -19,7 +19,9 @@ SWEEP_THRESHOLDS = [Decimal(text) for text in ("0", "0.0001", "0.001", "0.01", "
 
 def tolerance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of lines with the same invoice and product, with one flag per measure."""
-    return tolerance.tolerance_flags(*invoice_lines(spark, data_dir), keys=["invoice_no", "sku"], measures=LINE_MEASURES)
+    return tolerance.tolerance_flags(
+        *invoice_lines(spark, data_dir), keys=["invoice_no", "sku"], measures=LINE_MEASURES
+    )
 
 
 def tolerance_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +30,23 @@ def tolerance_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerance.tolerance_flags(*lines, keys=LINE_KEY, measures=LINE_MEASURES, both_sides=True)
 
 
+def violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy lines from which a migrated row of the same id is too far off in some measure, with the flags."""
+    return tolerance.violations(*invoice_lines(spark, data_dir), keys=LINE_KEY, measures=LINE_MEASURES)
+
+
 def violations_one_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that are off, among lines of the same invoice, day and product, however its code is padded or cased."""
     product = F.translate(F.trim("sku"), string.ascii_lowercase, string.ascii_uppercase)
     keys = ["invoice_no", product, day_of(F.col("booked_at"))]
-    lines = (side.select("invoice_no", "sku", "booked_at", "line_id", "net_amount") for side in invoice_lines(spark, data_dir))
-    found = tolerance.violations(*lines, keys=keys, measures=["net_amount"], both_sides=True)
-    return found.selectExpr(
-        "invoice_no_expected AS invoice_no", "line_id_expected", "net_amount_expected", "line_id_actual", "net_amount_actual"
+    columns = ["invoice_no", "sku", "booked_at", "line_id", "net_amount"]
+    lines = (side.select(columns) for side in invoice_lines(spark, data_dir))
+    return tolerance.violations(*lines, keys=keys, measures=["net_amount"], both_sides=True).selectExpr(
+        "invoice_no_expected AS invoice_no",
+        "line_id_expected",
+        "net_amount_expected",
+        "line_id_actual",
+        "net_amount_actual",
     )
 
 

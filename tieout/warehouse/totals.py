@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.times import month_of
 from tieout.operators import profiles, totals
-from tieout.warehouse.tables import LINE_MEASURES, accounts, invoice_lines, table
+from tieout.warehouse.tables import LINE_KEY, LINE_MEASURES, accounts, invoice_lines, table
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,11 @@ def invoice_total_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.document_total_diff(*lines, ["invoice_no"], "line_id", "quantity", "net_amount")
 
 
+def variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency, how much of the gap between the totals is due to lost, invented, repeated and changed lines."""
+    return totals.variance_bridge(*invoice_lines(spark, data_dir), ["currency"], LINE_KEY, "net_amount")
+
+
 def top_account_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, the ten accounts whose totals are furthest off, to work on the costliest differences first."""
     lines = (side.dropna(subset=["account_id", "currency"]) for side in invoice_lines(spark, data_dir))

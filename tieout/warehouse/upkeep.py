@@ -23,6 +23,11 @@ def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return repair_copy(*invoice_lines(spark, data_dir), output_folder(spark, output_dir), LINE_KEY, LINE_MEASURES)
 
 
+def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each line that the replication feed changes, whether the change has reached the copy yet."""
+    return LINE_FEED.backlog(*invoice_lines(spark, data_dir), table(spark, data_dir, "line_changes"))
+
+
 def discrepancy_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Differences before and after the replication feed is applied, to tell lag from lasting faults."""
     expected, actual = invoice_lines(spark, data_dir)

@@ -19,6 +19,11 @@ PAYMENTS_EXTRACT = ExtractFormat(
 )
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the copy holds as many invoice lines as the legacy table."""
+    return basic.row_counts(*invoice_lines(spark, data_dir))
+
+
 def basic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick first gate: row counts and schemas of every migrated table."""
     tables = migration(spark, data_dir)
