@@ -95,6 +95,15 @@ def test_two_categories_of_500_rows_make_half_a_million_pairs(spark):
     assert_rows(counted.select(F.sum("n_within"), F.sum("n_violations")), [(flags[True], flags[False])])
 
 
+def test_a_hot_key_costs_what_it_returns_and_not_its_forty_billion_pairs(spark):
+    def rows(amount: str):
+        return spark.range(200_000).selectExpr("'hot' AS k", "id", f"double({amount}) AS x")
+
+    nearly_all_close = rows("if(id = 0, 7, id % 4 / 1000)"), rows("if(id = 1, 9, id % 3 / 1000)")
+    assert violations(*nearly_all_close, keys=["k"], measures=["x"]).count() == 2 * 200_000 - 1
+    assert matches(rows("id"), rows("id + 0.005"), keys=["k"], measures=["x"]).count() == 200_000
+
+
 def test_keys_that_hash_alike_do_not_pair(tables, both_plans):
     rows = [("a", None, 1.0), (None, "a", 2.0)] * 2
     assert_rows(violations(*tables(rows, rows, "p string, q string, x double")), [])

@@ -70,7 +70,7 @@ def test_a_pair_is_reported_shown_and_exported_and_a_clean_rerun_empties_the_exp
     assert [records(tmp_path / kind) for kind in ("expected", "actual", "approx")] == [[], [], []]
 
 
-def test_equal_rows_of_an_affected_key_still_take_part_in_pairing(tables):
+def test_equal_rows_do_not_cancel_before_pairing(tables):
     assert_valid(validate_pair(*tables([("a", 0.0), ("a", 0.008)], [("a", 0.008), ("a", 0.016)])))
 
 

@@ -2,8 +2,7 @@
 
 import operator
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +53,20 @@ def require_distinct_names(names: Iterable[str]) -> None:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of `conditions`; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combine(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of `conditions`; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combine(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _combine(connective: Callable[[Column, Column], Column], conditions: Sequence[Column]) -> Column:
+    """As a balanced tree, because a chain over thousands of columns would overflow Spark's stack."""
+    if len(conditions) == 1:
+        return conditions[0]
+    middle = len(conditions) // 2
+    return connective(_combine(connective, conditions[:middle]), _combine(connective, conditions[middle:]))
 
 
 def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.functions.columns import quoted
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tieout.operators.exact import SURPLUS, surplus
-from tieout.operators.pairing import PASSING, approx_diff
+from tieout.operators.pairing import PASSING
 from tieout.operators.schema import STRICT, SchemaRules, require_same_schema
 from tieout.operators.tolerance import violations
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.scratch import materialize_and_measure, union_all
-from tieout.plans.sides import ACTUAL, EXPECTED, SIDES
+from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, suffixed
 from tieout.session import run_concurrently
 from tieout.sources import files
 from tieout.sources.csv_export import read_csv, write_csv
@@ -102,24 +103,23 @@ def read_exact_diff(
     return union_all(exports.read(spark, side, schema).select(F.lit(side).alias(side_column), "*") for side in SIDES)
 
 
-def export_failing_pairs(
-    expected: DataFrame,
-    actual: DataFrame,
-    exports: Exports,
-    tolerance: Tolerance = DEFAULT_TOLERANCE,
-    keys: Sequence[str] | None = None,
-    rules: SchemaRules = STRICT,
-) -> Findings:
-    """Publish as `approx` the rows that `approx_diff` leaves unpaired or finds in a failing pair."""
-    failing = approx_diff(expected, actual, tolerance, keys, rules).where(~F.col("status").isin(*PASSING))
-    rows, found = materialize_and_measure(
-        failing,
-        n_rows=F.count("*"),
-        n_expected=F.expr("count_if(status != 'only_actual')"),
-        n_actual=F.expr("count_if(status != 'only_expected')"),
-    )
-    exports.publish(APPROX, rows, found["n_rows"])
-    return Findings(rows, found["n_expected"], found["n_actual"])
+def export_pairing(pairs: DataFrame, columns: Sequence[str], exports: Exports) -> tuple[Findings, Findings]:
+    """The exact and the approximate check from one `approx_diff` of two tables with these `columns`.
+
+    Publishes as `approx` the rows that are unpaired or in a failing pair. Equal pairs cancel, so the exact
+    difference is that of the other pairs' rows, and the tables need not be shuffled a second time for it.
+    """
+    status = F.col("status")
+    fails = ~status.isin(*PASSING)
+    has_side = {EXPECTED: status != "only_actual", ACTUAL: status != "only_expected"}
+    failing_rows = {side: F.count_if(fails & has_side[side]) for side in SIDES}
+    unequal, found = materialize_and_measure(pairs.where(status != "equal"), n=F.count_if(fails), **failing_rows)
+
+    sides = (unequal.where(has_side[side]).select(*quoted(suffixed(columns, side))).toDF(*columns) for side in SIDES)
+    approx = Findings(unequal.where(fails), found[EXPECTED], found[ACTUAL])
+    steps = partial(export_exact_diff, *sides, exports), partial(exports.publish, APPROX, approx.rows, found["n"])
+    exact, _ = run_concurrently(pairs.sparkSession, steps)
+    return exact, approx
 
 
 def export_violations(

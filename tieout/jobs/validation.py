@@ -11,20 +11,16 @@ from tieout.functions.columns import numeric_columns, other_columns
 from tieout.functions.comparable import make_comparable
 from tieout.functions.digest import digests_cancel, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance
-from tieout.jobs.exports import APPROX, Exports, Findings, export_exact_diff, export_failing_pairs
+from tieout.jobs.exports import APPROX, Exports, Findings, export_pairing
 from tieout.operators.basic import basic_check, row_counts
 from tieout.operators.pairing import PASSING, approx_diff
 from tieout.operators.schema import STRICT, SchemaMismatch, SchemaRules, require_same_schema
-from tieout.plans.hot_groups import GROUP, group_hash
-from tieout.plans.lookup import Lookup
-from tieout.plans.scratch import materialize, scratch_scope, small_table
-from tieout.plans.sides import sign, stack, unstack
+from tieout.plans.scratch import scratch_scope, small_table
+from tieout.plans.sides import sign, stack
 
 CHECKS = ("schema", "row_count", "exact", "approx")
 # The exact check is informative: a table may be signed off with differences inside the tolerance.
 REQUIRED_CHECKS = ("schema", "row_count", "approx")
-# Up to this share of differing rows, it pays to set the untouched keys aside before pairing.
-FEW_DIFFERENCES = 0.05
 REPORT_SCHEMA = "check_name string, status string, n_expected bigint, n_actual bigint, detail string"
 
 
@@ -57,6 +53,10 @@ class Criteria:
         """The columns on which the rows of `table` line up."""
         return other_columns(table, numeric_columns(table)) if self.keys is None else self.keys
 
+    def pair_rows(self, expected: DataFrame, actual: DataFrame) -> DataFrame:
+        """The `approx_diff` under these criteria."""
+        return approx_diff(expected, actual, self.tolerance, self.keys_of(expected), self.schema_rules)
+
 
 DEFAULT_CRITERIA = Criteria()
 NO_FILES = Exports()
@@ -86,12 +86,7 @@ def run_checks(expected: DataFrame, actual: DataFrame, exports: Exports, criteri
     if counts_equal and _same_bags(expected, actual, expected.columns):
         # Equal tables cost one scan and no shuffle. The checks go on without rows, only to empty the exports.
         expected, actual = expected.limit(0), actual.limit(0)
-    exact = export_exact_diff(expected, actual, exports)
-
-    keys = criteria.keys_of(expected)
-    if exact.n_expected + exact.n_actual <= FEW_DIFFERENCES * (n_expected + n_actual):
-        expected, actual = _rows_of_affected_keys(expected, actual, exact.rows, keys)
-    approx = export_failing_pairs(expected, actual, exports, criteria.tolerance, keys, criteria.schema_rules)
+    exact, approx = export_pairing(criteria.pair_rows(expected, actual), expected.columns, exports)
     return [CheckResult("schema", "pass", *widths), row_count, _result("exact", exact), _result("approx", approx)]
 
 
@@ -102,11 +97,9 @@ def passes(expected: DataFrame, actual: DataFrame, criteria: Criteria = DEFAULT_
     expected, actual = make_comparable(expected), make_comparable(actual)
     if _same_bags(expected, actual, expected.columns):
         return True
-    keys = criteria.keys_of(expected)
-    if not _same_bags(expected, actual, keys):
+    if not _same_bags(expected, actual, criteria.keys_of(expected)):
         return False
-    pairs = approx_diff(expected, actual, criteria.tolerance, keys, criteria.schema_rules)
-    return pairs.where(~F.col("status").isin(*PASSING)).isEmpty()
+    return criteria.pair_rows(expected, actual).where(~F.col("status").isin(*PASSING)).isEmpty()
 
 
 def assert_valid(report: DataFrame) -> None:
@@ -131,14 +124,3 @@ def _same_bags(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -
 def _result(check_name: str, findings: Findings) -> CheckResult:
     counts = findings.n_expected, findings.n_actual
     return CheckResult(check_name, "fail" if any(counts) else "pass", *counts)
-
-
-def _rows_of_affected_keys(
-    expected: DataFrame, actual: DataFrame, differences: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """A key without exact differences pairs perfectly, so when few keys have any, only their rows are shuffled."""
-    affected = Lookup(differences.select(group_hash(keys).alias(GROUP)).distinct(), [GROUP])
-    if not affected.is_small:
-        return expected, actual
-    rows = stack(expected, actual).withColumn(GROUP, group_hash(keys))
-    return unstack(materialize(affected.join(rows, "semi").drop(GROUP)))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import one_row_each, quoted, record
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, difference, is_finite, within
 from tieout.operators.causes import Segments, changed_by_segment
-from tieout.operators.cells import pair_type
 from tieout.operators.verdicts import deciding_verdicts
 from tieout.plans.lookup import Lookup, join_on_keys
 from tieout.plans.running import in_group, running_totals, so_far
 from tieout.plans.scratch import materialize
-from tieout.plans.sides import both
+from tieout.plans.sides import both, pair_type
 
 
 def learned_tolerances(

@@ -7,19 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import all_of, any_of, col, one_row_each, other_columns, quoted, record, type_of
+from tieout.functions.columns import all_of, any_of, col, one_row_each, other_columns, quoted, record
+from tieout.functions.times import TIME_TYPES
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Rule, Tolerance, agrees
-from tieout.plans.sides import SIDES, both, changed_pairs, differs, unique_pairs
+from tieout.plans.sides import SIDES, both, changed_pairs, differs, pair_type, unique_pairs
 
-TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 DISPLAY_TYPES = {"text": "string", "number": "double", "time": "timestamp_ntz"}
 
 
-def pair_type(pairs: DataFrame, name: str) -> T.DataType:
-    """The type that column `name` has on both sides of a table of pairs."""
-    return type_of(pairs, f"{name}_expected")
-
-
 def cell_diff(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and `column_name` whose two values differ.
 

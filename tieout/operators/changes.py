@@ -10,7 +10,7 @@ from tieout.functions.columns import all_of, col, first_label, other_columns, qu
 from tieout.functions.digest import DIGEST, digests_cancel, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
 from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.sides import SIDES, both, on_side, side_counts, side_values, sign, stack
+from tieout.plans.sides import SIDES, both, on_side, side_counts, sign, stack, zip_sides
 
 UPSERT, DELETE = "upsert", "delete"
 SEQUENCE, DELETED = "__sequence", "__deleted"
@@ -99,9 +99,7 @@ def unsound_keys(
     rest = ["__rest_0", "__rest_1"]
     rows = with_digest(stack(expected, actual, expected.columns), other_columns(expected, measures))
     rows = with_digest(rows.withColumnsRenamed(dict(zip(DIGEST, rest))), [*rest, *measures])
-    groups = rows.groupBy(*quoted(keys)).agg(
-        *side_counts("__n"), *side_values([*rest, *measures]), digests_cancel(sign()).alias("__equal")
-    )
+    groups = zip_sides(rows, keys, [*rest, *measures], *side_counts("__n"), digests_cancel(sign()).alias("__equal"))
     close_pair = all_of(
         [
             F.expr("__n_expected = 1 AND __n_actual = 1"),

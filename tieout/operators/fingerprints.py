@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import col, one_row_each, other_columns, quoted, record
 from tieout.functions.digest import digests_cancel, fingerprint, with_digest
 from tieout.plans.lookup import lookup
-from tieout.plans.sides import differs, side_counts, side_values, sign, stack, stack_with_digest, unstack
+from tieout.plans.sides import both, differs, side_counts, sign, stack, stack_with_digest, unstack, zip_sides
 
 FINGERPRINT_COLUMNS = ("n", "fingerprint")
 PARTITION = "__partition"
@@ -22,12 +22,10 @@ def fingerprints(table: DataFrame, by: Sequence[Column]) -> DataFrame:
 
 def compare_fingerprints(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Two results of `fingerprints` side by side, with `is_equal`. An absent side has no rows and no fingerprint."""
-    by = quoted(other_columns(expected, FINGERPRINT_COLUMNS))
+    by = other_columns(expected, FINGERPRINT_COLUMNS)
     return (
-        stack(expected, actual)
-        .groupBy(*by)
-        .agg(*side_values(FINGERPRINT_COLUMNS))
-        .select(*by, "n_expected", "n_actual", "fingerprint_expected", "fingerprint_actual")
+        zip_sides(stack(expected, actual), by, FINGERPRINT_COLUMNS)
+        .select(*quoted(by), *both("n"), *both("fingerprint"))
         .fillna(0, ["n_expected", "n_actual"])
         .withColumn("is_equal", ~differs("fingerprint"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
 from tieout.plans.graphs import find_roots
-from tieout.plans.sides import IS_EXPECTED, differs, side_values, stack
+from tieout.plans.sides import IS_EXPECTED, differs, stack, zip_sides
 
 
 def hierarchy_root_diff(expected: DataFrame, actual: DataFrame, key: str, parent: str) -> DataFrame:
@@ -19,10 +19,9 @@ def hierarchy_root_diff(expected: DataFrame, actual: DataFrame, key: str, parent
         .agg(F.min(col(parent)).alias("parent"))
         .where("node IS NOT NULL")
     )
+    roots = find_roots(parents, forest=[IS_EXPECTED])
     return (
-        find_roots(parents, forest=[IS_EXPECTED])
-        .groupBy("node")
-        .agg(F.count("*").alias("n_sides"), *side_values(["root", "depth"]))
+        zip_sides(roots, ["node"], ["root", "depth"], F.count("*").alias("n_sides"))
         .where((F.col("n_sides") == 2) & (differs("root") | differs("depth")))
         .select(F.col("node").alias(key), "root_expected", "root_actual", "depth_expected", "depth_actual")
     )

@@ -17,13 +17,14 @@ from tieout.plans.sides import (
     EXPECTED,
     IS_EXPECTED,
     SIDES,
+    both,
     on_side,
     side_counts,
-    side_values,
     sign,
     stack,
     stack_with_digest,
     with_common_types,
+    zip_sides,
 )
 
 SAMPLE_BUCKETS = 1_000_000
@@ -120,16 +121,15 @@ def rekeyed_rows(expected: DataFrame, actual: DataFrame, key: str, show: Sequenc
     presence = {f"__{side}": F.max(on_side(side).cast("bigint")) for side in SIDES}
     ranked = running_totals(materialize(lonely.select(*quoted([*content, key]), IS_EXPECTED)), content, [key], presence)
     is_expected = F.col("__expected") == 1
+    numbering = {
+        IS_EXPECTED: is_expected,
+        "__rank": F.when(is_expected, so_far("__expected")).otherwise(so_far("__actual")),
+        "ambiguous": F.greatest(in_group("__expected"), in_group("__actual")) > 1,
+    }
     return (
-        ranked.withColumn(IS_EXPECTED, is_expected)
-        .groupBy(
-            *quoted(content),
-            F.when(is_expected, so_far("__expected")).otherwise(so_far("__actual")).alias("__rank"),
-            (F.greatest(in_group("__expected"), in_group("__actual")) > 1).alias("ambiguous"),
-        )
-        .agg(F.count("*").alias("__sides"), *side_values([key]))
-        .where("__sides = 2")
-        .select(*quoted([f"{key}_expected", f"{key}_actual", *show]), "ambiguous")
+        zip_sides(ranked.withColumns(numbering), [*content, "__rank", "ambiguous"], [key], F.count("*").alias("__n"))
+        .where("__n = 2")
+        .select(*both(key), *quoted(show), "ambiguous")
         .toDF(f"old_{key}", f"new_{key}", *show, "ambiguous")
     )
 

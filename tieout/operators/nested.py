@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from tieout.functions.columns import first_label, one_row_each, quoted, record
 from tieout.functions.json_content import changed_json_keys
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
-from tieout.operators.cells import pair_type
-from tieout.plans.sides import both, changed_pairs
+from tieout.plans.sides import both, changed_pairs, pair_type
 
 
 def nested_field_diff(

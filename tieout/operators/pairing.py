@@ -17,15 +17,14 @@ from tieout.functions.columns import (
     first_label,
     numeric_columns,
     other_columns,
-    quote,
     quoted,
     require_distinct_names,
     type_of,
 )
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees, checked_tolerance, difference, is_finite
 from tieout.operators.schema import STRICT, SchemaRules, require_same_schema
-from tieout.plans.rank_pairing import HAS_ACTUAL, HAS_EXPECTED, RANK, pair_by_rank
-from tieout.plans.sides import SIDES, both, differs, suffixed
+from tieout.plans.rank_pairing import RANK, has_side, pair_by_rank
+from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, differs, pair_type, suffixed
 
 PASSING = ("equal", "within_tolerance")
 STATUSES = (*PASSING, "mismatch", "only_expected", "only_actual")
@@ -40,12 +39,12 @@ class _Pairs:
         exact = other_columns(expected, [*keys, *measures])
         self.rows = pair_by_rank(expected, actual, keys, [*exact, *measures])
         self.flags: dict[str, Column] = {
-            f"{name}_equal": agrees(*both(name), type_of(self.rows, f"{name}_actual"), tolerance) for name in measures
+            f"{name}_equal": agrees(*both(name), pair_type(self.rows, name), tolerance) for name in measures
         }
         self.status = first_label(
             {
-                "only_expected": ~F.col(HAS_ACTUAL),
-                "only_actual": ~F.col(HAS_EXPECTED),
+                "only_expected": ~has_side(ACTUAL),
+                "only_actual": ~has_side(EXPECTED),
                 "mismatch": any_of(map(differs, exact)) | ~all_of(self.flags.values()),
                 "within_tolerance": any_of(map(differs, measures)),
             },
@@ -72,14 +71,15 @@ def approx_diff(
         if not keys:
             raise ValueError("All columns are numeric, so none can line the rows up; pass keys")
     pairs = _Pairs(expected, actual, keys, tolerance)
-    values = {
-        f"{name}_{side}": F.expr(f"if(__has_{side}, {quote(name)}, NULL)") if name in keys else col(f"{name}_{side}")
-        for side in SIDES
-        for name in expected.columns
-    }
-    is_paired = F.col(HAS_EXPECTED) & F.col(HAS_ACTUAL)
-    flags = (is_paired & flag for flag in pairs.flags.values())
-    return pairs.rows.select(pairs.status, *values.values(), *flags).toDF("status", *values, *pairs.flags)
+
+    def value(name: str, side: str) -> Column:
+        label = f"{name}_{side}"
+        return F.when(has_side(side), col(name)).alias(label) if name in keys else col(label)
+
+    values = (value(name, side) for side in SIDES for name in expected.columns)
+    is_paired = has_side(EXPECTED) & has_side(ACTUAL)
+    flags = ((is_paired & flag).alias(name) for name, flag in pairs.flags.items())
+    return pairs.rows.select(pairs.status.alias("status"), *values, *flags)
 
 
 def keyed_diff(
@@ -123,10 +123,10 @@ def smallest_passing_tolerance(
     """
     finite = [table.where(is_finite(col(measure), type_of(table, measure))) for table in (expected, actual)]
     pairs = pair_by_rank(*finite, keys, [measure])
-    data_type = type_of(pairs, f"{measure}_actual")
+    data_type = pair_type(pairs, measure)
     groups = pairs.groupBy(*quoted(keys)).agg(
-        F.count_if(HAS_EXPECTED).alias("n_expected"),
-        F.count_if(HAS_ACTUAL).alias("n_actual"),
+        F.count_if(has_side(EXPECTED)).alias("n_expected"),
+        F.count_if(has_side(ACTUAL)).alias("n_actual"),
         F.max(F.abs(difference(*both(measure), data_type))).alias("tolerance_needed"),
         F.bool_and(agrees(*both(measure), data_type, tolerance)).alias("passed"),
     )

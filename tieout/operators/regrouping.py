@@ -12,7 +12,7 @@ from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
 from tieout.operators.exact import SURPLUS, surplus
 from tieout.plans.lookup import Lookup
 from tieout.plans.scratch import materialize, union_all
-from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, side_name
+from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, pair_type, side_name
 
 ADDED_COLUMNS = ("side", "n_rows", "kind", "match_id", "matched_on")
 
@@ -62,7 +62,7 @@ def _balanced_groups(rows: DataFrame, grain: Sequence[str], measures: Sequence[s
         )
     )
 
-    add_up = all_of(agrees(*both(name), type_of(totals, f"{name}_actual"), tolerance) for name in list(amounts)[1:])
+    add_up = all_of(agrees(*both(name), pair_type(totals, name), tolerance) for name in list(amounts)[1:])
     one_expected, one_actual = (count == 1 for count in both("__n"))
     kind = first_label(
         {"one_to_one": one_expected & one_actual, "split": one_expected, "merge": one_actual}, "many_to_many"

@@ -12,7 +12,7 @@ from tieout.functions.tolerance import difference, is_floating
 from tieout.plans.lookup import lookup
 from tieout.plans.running import holds_percentile, running_totals
 from tieout.plans.scratch import materialize_and_measure
-from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, side_values, stack
+from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, stack, zip_sides
 
 # Sketches hold 2^14 entries, for a standard error below 1%.
 SKETCH_LG_SIZE = 14
@@ -63,12 +63,8 @@ def approx_quantile_diff(
         quantiles = quantiles.unionByName(ranked.groupBy(*quoted(groups)).agg(exact.alias("__amounts")))
 
     levels = one_row_each(record(percentile=p, amount=F.col("__amounts")[index]) for index, p in enumerate(percentiles))
-    return (
-        quantiles.select(*quoted(groups), levels)
-        .groupBy(*quoted(by), "percentile")
-        .agg(*side_values(["amount"]))
-        .withColumn("gap", difference(*both("amount"), data_type))
-    )
+    paired = zip_sides(quantiles.select(*quoted(groups), levels), [*by, "percentile"], ["amount"])
+    return paired.withColumn("gap", difference(*both("amount"), data_type))
 
 
 def row_sketches(table: DataFrame, by: Sequence[Column]) -> DataFrame:
@@ -79,15 +75,14 @@ def row_sketches(table: DataFrame, by: Sequence[Column]) -> DataFrame:
 
 def sketch_overlap(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """From two results of `row_sketches`, the estimated share of distinct rows that both sides hold."""
-    by = quoted(other_columns(expected, ["sketch"]))
+    by = other_columns(expected, ["sketch"])
     one, other = both("sketch")
     shared = F.theta_sketch_estimate(F.theta_intersection(one, other))
+    only_one = F.theta_sketch_estimate(F.theta_difference(one, other))
+    only_other = F.theta_sketch_estimate(F.theta_difference(other, one))
     # A union sketch would be thinned out again; adding up the three parts makes equal sets give exactly 1.
-    unshared = F.theta_sketch_estimate(F.theta_difference(one, other)) + F.theta_sketch_estimate(
-        F.theta_difference(other, one)
-    )
-    sketches = stack(expected, actual).groupBy(*by).agg(*side_values(["sketch"]))
-    return sketches.select(*by, F.coalesce(F.try_divide(shared, shared + unshared), F.lit(0.0)).alias("overlap"))
+    overlap = F.zeroifnull(F.try_divide(shared, shared + only_one + only_other))
+    return zip_sides(stack(expected, actual), by, ["sketch"]).select(*quoted(by), overlap.alias("overlap"))
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:

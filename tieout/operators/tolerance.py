@@ -26,7 +26,7 @@ from tieout.functions.columns import (
 from tieout.functions.neighbours import tolerance_interval
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance, is_finite, within
 from tieout.plans.lookup import lookup
-from tieout.plans.nearby import join_nearby, without_nearby
+from tieout.plans.nearby import join_apart, join_nearby, without_nearby
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.running import running_totals, so_far
 from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, on_side, side_counts, stack, suffixed, with_common_types
@@ -101,7 +101,8 @@ def violations(
 ) -> DataFrame:
     """The rows of `tolerance_flags` with at least one false flag. A null flag is no violation."""
     comparison = _Comparison(expected, actual, tolerance, keys, measures, both_sides)
-    return comparison.report(tiled_join(*comparison.tables, comparison.keys, keep=~comparison.all_within))
+    pairs = join_apart(*comparison.tables, comparison.keys, comparison.measures, tolerance, ~comparison.all_within)
+    return comparison.report(pairs)
 
 
 def matches(

@@ -12,7 +12,7 @@ from tieout.functions.times import day_of, month_of
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, MAX_PRECISION, Tolerance, agrees, is_floating
 from tieout.operators.keys import presence_rules
 from tieout.plans.lookup import join_on_keys
-from tieout.plans.sides import IS_EXPECTED, SIDES, both, differs, on_side, side_counts, sign, stack
+from tieout.plans.sides import IS_EXPECTED, SIDES, both, differs, on_side, pair_type, side_counts, sign, stack
 
 TOTALS = ("n_expected", "n_actual", "amount_expected", "amount_actual")
 
@@ -29,7 +29,7 @@ def side_sums(rows: DataFrame, column: str, prefix: str = "amount") -> list[Colu
 
 
 def _amounts_agree(totals: DataFrame, tolerance: Tolerance) -> Column:
-    return agrees(*both("amount"), type_of(totals, "amount_expected"), tolerance)
+    return agrees(*both("amount"), pair_type(totals, "amount"), tolerance)
 
 
 def with_agreement(totals: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:

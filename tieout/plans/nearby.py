@@ -1,7 +1,7 @@
-"""Joins on "the same key and nearly the same numbers", as equi-joins on the cells of a grid.
+"""Joins on "the same key and nearly the same numbers", or the opposite, that do not try all pairs of a key.
 
-Rows meet only if every measure falls in the same or an adjacent cell. A hot key is thus spread over its cells, and
-the work follows the number of near pairs instead of the square of the key's rows.
+Near rows are found by an equi-join on the cells of a grid. A hot key is thus spread over its cells, and the work
+follows the number of near pairs instead of the square of the key's rows.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import all_of, col, quoted, type_of
+from tieout.functions.columns import all_of, col, quoted, record, type_of
 from tieout.functions.neighbours import grid_cell, reachable_cells
-from tieout.functions.tolerance import Tolerance, agrees
+from tieout.functions.tolerance import Tolerance, agrees, demands_equality, within
+from tieout.plans.lookup import Lookup
 from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, differs, suffixed, with_common_types, with_suffix
 from tieout.plans.tiled_join import tiled_join
 
+# Each measure with a real tolerance multiplies the cells that a row reaches. Further ones are left to the filter.
+MAX_INEXACT_AXES = 3
+# Two values within this share of the tolerance of a third are within tolerance of each other, even after rounding.
+CLOSE_SHARE = 0.49
+
 
 def join_nearby(
     expected: DataFrame,
@@ -30,6 +36,37 @@ def join_nearby(
     return pairs.drop(*(name for side in SIDES for name in suffixed(cells, side)))
 
 
+def join_apart(
+    expected: DataFrame,
+    actual: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    tolerance: Tolerance,
+    keep: Column,
+) -> DataFrame:
+    """An inner `tiled_join` for a `keep` that holds only if the two values of some measure are not within tolerance.
+
+    Rows close to the medians of a heavy key are close to each other, so they meet only the key's other rows.
+    """
+
+    def is_typical(name: str) -> Column:
+        data_type = type_of(expected, name)
+        median = F.col("__medians")[name].try_cast(data_type)
+        return col(name).isNull() | within(
+            col(name), median, data_type, float(tolerance) * CLOSE_SHARE
+        ).eqNullSafe(True)
+
+    def prune(*heavy: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+        medians = record(**{name: F.percentile_approx(col(name).cast("double"), 0.5) for name in measures})
+        centres = Lookup(heavy[0].groupBy(*quoted(keys)).agg(medians.alias("__medians")), keys)
+        one, other = (centres.join(rows, "inner") for rows in heavy)
+        typical = all_of(map(is_typical, measures))
+        parts = [(one.where(~typical), other), (one.where(typical), other.where(~typical))]
+        return [(left.drop("__medians"), right.drop("__medians")) for left, right in parts]
+
+    return tiled_join(expected, actual, keys, keep=keep, prune=prune if measures else None)
+
+
 def without_nearby(
     expected: DataFrame, actual: DataFrame, keys: Sequence[str], measures: Sequence[str], tolerance: Tolerance
 ) -> DataFrame:
@@ -48,8 +85,10 @@ def on_grid(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Put each `settled` row in its own cell, and each `reaching` row in every cell that can hold a partner."""
     settled, reaching = with_common_types(settled, reaching, measures)
-    cells = [f"__cell_{index}" for index in range(len(measures))]
-    for cell, name in zip(cells, measures):
+    exact = [name for name in measures if demands_equality(type_of(settled, name), tolerance)]
+    axes = exact + [name for name in measures if name not in exact][:MAX_INEXACT_AXES]
+    cells = [f"__cell_{index}" for index in range(len(axes))]
+    for cell, name in zip(cells, axes):
         measure = col(name), type_of(settled, name), tolerance
         settled = settled.withColumn(cell, grid_cell(*measure))
         reaching = reaching.withColumn(cell, F.explode(reachable_cells(*measure)))

@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import ascending, one_row_each, quoted, record
 from tieout.plans.hot_groups import GROUP, HotGroups, find_hot_groups, group_hash
 from tieout.plans.repeat import expand_ranges
 from tieout.plans.running import sliced_running_totals, so_far
-from tieout.plans.sides import EXPECTED, IS_EXPECTED, SIDES, on_side, side_values, stack
+from tieout.plans.sides import EXPECTED, IS_EXPECTED, SIDES, on_side, stack, zip_sides
 
 RANK = "__rank"
-HAS_EXPECTED, HAS_ACTUAL = "__has_expected", "__has_actual"
+
+
+def has_side(side: str) -> Column:
+    """In the result of `pair_by_rank`: whether `side` has a row of this key and rank."""
+    return F.col(f"__has_{side}")
 
 
 def pair_by_rank(expected: DataFrame, actual: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key and `RANK`: `HAS_EXPECTED`, `HAS_ACTUAL` and both sides' values of the `order` columns.
+    """One row per key and `RANK`, with `has_side` and both sides' values of the `order` columns.
 
     Each side's rows are ranked from 1 by `order`. Tied rows are equal, so the result is the same in every run.
     Ordinary keys are ranked and paired after a single shuffle; only the rows of hot keys take the longer way.
@@ -53,4 +57,4 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _zip(ranked: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """`ranked` is already partitioned by `GROUP`, so this aggregate needs no shuffle."""
     presence = (F.bool_or(on_side(side)).alias(f"__has_{side}") for side in SIDES)
-    return ranked.groupBy(GROUP, *quoted(keys), RANK).agg(*presence, *side_values(order)).drop(GROUP)
+    return zip_sides(ranked, [GROUP, *keys, RANK], order, *presence).drop(GROUP)

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.columns import any_of, col, other_columns, quote, quoted, type_of
 from tieout.functions.comparable import require_comparable
 from tieout.functions.digest import with_digest
+from tieout.functions.times import TIME_TYPES
 
 EXPECTED, ACTUAL = SIDES = ("expected", "actual")
 IS_EXPECTED = "__is_expected"
+FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, *TIME_TYPES)
 
 
 def stack(expected: DataFrame, actual: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -68,8 +71,24 @@ def side_counts(prefix: str = "n") -> list[Column]:
     return [F.expr(f"count_if({_side_test(side)}) AS {prefix}_{side}") for side in SIDES]
 
 
-def side_values(names: Sequence[str]) -> list[Column]:
-    """Aggregates `<name>_expected` and `<name>_actual`, for groups that hold at most one row of each side."""
+def zip_sides(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key of stacked `rows`: the `aggregates`, then `<column>_expected` and `<column>_actual` for `columns`.
+
+    The values mean something only where a side has no more than one row for the key.
+    """
+    if all(isinstance(type_of(rows, name), FIXED_WIDTH_TYPES) for name in columns):
+        return rows.groupBy(*quoted(keys)).agg(*aggregates, *_first_of_each_side(columns))
+    # Values of varying width rule out hash aggregation, and the sort that replaces it is twice as fast on one struct.
+    packed = rows.withColumn("__row", F.struct(*map(col, columns)))
+    zipped = packed.groupBy(*quoted(keys)).agg(*aggregates, *_first_of_each_side(["__row"]))
+    for side in SIDES:
+        # Not aliases: over a filter on many columns, each alias would double the constraints that the optimizer infers.
+        fields = F.inline(F.array(f"__row_{side}")).alias(*suffixed(columns, side))
+        zipped = zipped.select("*", fields).drop(f"__row_{side}")
+    return zipped
+
+
+def _first_of_each_side(names: Sequence[str]) -> list[Column]:
     return [
         F.expr(f"first(if({_side_test(side)}, {quote(name)}, NULL), true) AS {quote(f'{name}_{side}')}")
         for side in SIDES
@@ -96,6 +115,11 @@ def both(name: str) -> tuple[Column, Column]:
     return col(f"{name}_{EXPECTED}"), col(f"{name}_{ACTUAL}")
 
 
+def pair_type(pairs: DataFrame, name: str) -> T.DataType:
+    """The type that column `name` has on both sides of a table of pairs."""
+    return type_of(pairs, f"{name}_{EXPECTED}")
+
+
 def differs(name: str) -> Column:
     """Whether a pair's two values of `name` are unequal. Null equals only null."""
     return F.expr(f"{quote(f'{name}_{EXPECTED}')} IS DISTINCT FROM {quote(f'{name}_{ACTUAL}')}")
@@ -109,13 +133,9 @@ def unique_pairs(
     `columns` defaults to all others. Repeated and one-sided keys are the business of `key_count_diff`.
     """
     columns = other_columns(expected, keys) if columns is None else list(dict.fromkeys(columns))
-    return (
-        stack(expected, actual, list(dict.fromkeys([*keys, *columns])))
-        .groupBy(*quoted(keys))
-        .agg(*side_counts("__n"), *side_values(columns))
-        .where("__n_expected = 1 AND __n_actual = 1")
-        .drop("__n_expected", "__n_actual")
-    )
+    rows = stack(expected, actual, list(dict.fromkeys([*keys, *columns])))
+    counted = zip_sides(rows, keys, columns, *side_counts("__n"))
+    return counted.where("__n_expected = 1 AND __n_actual = 1").drop("__n_expected", "__n_actual")
 
 
 def changed_pairs(

@@ -6,7 +6,7 @@ tiles that are joined separately. All other keys take one ordinary join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import all_of, col, quoted
 from tieout.plans.hot_groups import SAMPLE_SEED, group_hash, max_slices
 from tieout.plans.repeat import repeat_rows
-from tieout.plans.scratch import small_table
+from tieout.plans.scratch import small_table, union_all
 from tieout.plans.sides import (
     ACTUAL,
     EXPECTED,
@@ -32,84 +32,101 @@ from tieout.settings import TILE_ROWS, setting, shuffle_partitions
 SAMPLES_PER_TILE = 20
 LAYOUT = "__heavy bigint, __bands_expected int, __bands_actual int, __in_expected boolean, __in_actual boolean"
 
+Prune = Callable[[DataFrame, DataFrame], Sequence[tuple[DataFrame, DataFrame]]]
+"""Divides two tables into parts whose joins yield every wanted pair once, and leave out many unwanted ones."""
+
 
 def tiled_join(
-    expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str = "inner", keep: Column | None = None
+    expected: DataFrame,
+    actual: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keep: Column | None = None,
+    prune: Prune | None = None,
 ) -> DataFrame:
     """The inner or full join on `keys`, null matching null, with all columns suffixed by side and filtered by `keep`.
 
-    Both tables are sampled first, so they should be cheap to read again.
+    `prune` is applied to the rows of heavy keys. Both tables are sampled first, so they should be cheap to read again.
     """
     keep = F.lit(True) if keep is None else keep
     expected, actual = with_common_types(expected, actual, keys)
-    heavy = _heavy_keys(expected, actual, keys)
-    if not heavy:
-        return _plain_join(expected, actual, keys, how).where(keep)
-
-    is_light = ~group_hash(keys).isin([key for key, *_ in heavy])
-    light = _plain_join(expected.where(is_light), actual.where(is_light), keys, how).where(keep)
-
-    layout = F.broadcast(small_table(expected.sparkSession, heavy, LAYOUT))
-    tiles = _tiles(expected, keys, layout, EXPECTED, ACTUAL).join(
-        _tiles(actual, keys, layout, ACTUAL, EXPECTED), F.expr("__tile_expected = __tile_actual"), how
-    )
-    # A row that is alone in its tile is unmatched only if its key is absent from the other table altogether.
-    is_real = F.expr(
-        "CASE WHEN __tile_expected IS NULL THEN NOT __in_expected"
-        " WHEN __tile_actual IS NULL THEN NOT __in_actual ELSE true END"
-    )
-    copies = F.expr("coalesce(__copies_expected, 1) * coalesce(__copies_actual, 1) AS __copies")
-    counted = tiles.where(is_real & keep).select(*quoted(light.columns), copies)
+    heavy_keys = _heavy_keys(expected, actual, keys)
+    if not heavy_keys:
+        return _join_plainly(expected, actual, keys, how).where(keep)
+
+    is_heavy = group_hash(keys).isin(heavy_keys)
+    light = _join_plainly(expected.where(~is_heavy), actual.where(~is_heavy), keys, how).where(keep)
+    heavy = expected.where(is_heavy), actual.where(is_heavy)
+    counted = union_all(_join_in_tiles(*part, keys, how, keep) for part in (prune(*heavy) if prune else [heavy]))
     return light.unionByName(repeat_rows(counted, "__copies"))
 
 
-def _plain_join(expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_plainly(expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Leading with the hash lets the join sort on a number instead of on text with long common prefixes.
     same_hash = group_hash(suffixed(keys, EXPECTED)) == group_hash(suffixed(keys, ACTUAL))
     same_key = all_of(~differs(key) for key in keys)
     return with_suffix(expected, EXPECTED).join(with_suffix(actual, ACTUAL), same_hash & same_key, how)
 
 
-def _heavy_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """`LAYOUT` rows for the keys with most work. Any key beyond them has too small a share to hold up a stage."""
-    spark = expected.sparkSession
-    tile_rows, n_slices = setting(spark, TILE_ROWS), max_slices(spark)
+def _sample(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Hashes of `key` and `row` for a sample of both tables, and how many of them stand for one side of a tile."""
+    tile_rows = setting(expected.sparkSession, TILE_ROWS)
     per_tile = min(SAMPLES_PER_TILE, tile_rows)
-    rate = per_tile / tile_rows
-
-    def sample(rows: DataFrame) -> DataFrame:
-        return rows.sample(rate, SAMPLE_SEED).select(group_hash(keys), group_hash(rows.columns)).toDF("key", "row")
-
-    heaviest = (
-        stack(sample(expected), sample(actual))
-        .groupBy("key")
-        .agg(*side_counts(), *(F.approx_count_distinct(F.when(on_side(side), F.col("row")), 0.2) for side in SIDES))
-        .where(F.greatest("n_expected", "n_actual") > per_tile)
-        .orderBy(((F.col("n_expected") + rate) * (F.col("n_actual") + rate)).desc())
-        .take(n_slices)
-    )
+    drawn = (rows.sample(per_tile / tile_rows, SAMPLE_SEED) for rows in (expected, actual))
+    hashed = (rows.select(group_hash(keys), group_hash(rows.columns)).toDF("key", "row") for rows in drawn)
+    return stack(*hashed), per_tile
+
+
+def _heavy_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys with most work. Any key beyond them has too small a share to hold up a stage."""
+    sample, per_tile = _sample(expected, actual, keys)
+    crowded = sample.groupBy("key").agg(*side_counts()).where(f"greatest(n_expected, n_actual) > {per_tile}")
+    by_work = crowded.orderBy(F.expr("(n_expected + 1D) * (n_actual + 1D)").desc())
+    return [row.key for row in by_work.take(max_slices(expected.sparkSession))]
+
+
+def _layout(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `LAYOUT` of each sampled heavy key: into how many bands each side is cut, and where the key surely occurs."""
+    spark = expected.sparkSession
+    sample, per_tile = _sample(expected, actual, keys)
+    n_tiles = max_slices(spark)
 
     def bands(own: int, other: int) -> int:
-        """Bands on one side, for near-square tiles that are no smaller and no more numerous than is useful."""
-        return max(1, min(math.ceil(own / per_tile), math.ceil(math.sqrt(n_slices * own / max(other, 1))), n_slices))
+        """For near-square tiles that are no smaller and no more numerous than is useful."""
+        return max(1, min(math.ceil(own / per_tile), math.ceil(math.sqrt(n_tiles * own / max(other, 1))), n_tiles))
 
-    return [
-        (key, bands(*distinct), bands(*reversed(distinct)), n_expected > 0, n_actual > 0)
-        for key, n_expected, n_actual, *distinct in heaviest
-    ]
+    distinct_rows = (F.approx_count_distinct(F.when(on_side(side), F.col("row")), 0.1) for side in SIDES)
+    sizes = sample.groupBy("key").agg(*distinct_rows).collect()
+    return small_table(spark, [(key, bands(m, n), bands(n, m), m > 0, n > 0) for key, m, n in sizes], LAYOUT)
+
+
+def _join_in_tiles(expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str, keep: Column) -> DataFrame:
+    """The distinct rows of the join of two tables that hold only heavy keys, each with its number of `__copies`."""
+    layout = F.broadcast(_layout(expected, actual, keys))
+    tiles = _tiles(expected, keys, layout, EXPECTED, ACTUAL).join(
+        _tiles(actual, keys, layout, ACTUAL, EXPECTED), F.expr("__tile_expected = __tile_actual"), how
+    )
+    # A row that is alone in its tile is unmatched only if its key is absent from the other table altogether.
+    is_real = F.expr(
+        "CASE WHEN __tile_expected IS NULL THEN NOT __in_expected"
+        " WHEN __tile_actual IS NULL THEN NOT __in_actual ELSE true END"
+    )
+    columns = [*suffixed(expected.columns, EXPECTED), *suffixed(actual.columns, ACTUAL)]
+    copies = F.expr("nvl(__copies_expected, 1) * nvl(__copies_actual, 1) AS __copies")
+    return tiles.where(is_real & keep).select(*quoted(columns), copies)
 
 
 def _tiles(rows: DataFrame, keys: Sequence[str], layout: DataFrame, side: str, other: str) -> DataFrame:
-    """Each distinct row of a heavy key in one band of its own side, once for every band of the other side."""
+    """Each distinct row in one band of its own side, once for every band of the other side."""
     columns = quoted(rows.columns)
     banded = (
-        rows.join(layout, group_hash(keys) == F.col("__heavy"))
-        .groupBy(*columns, "__bands_expected", "__bands_actual", f"__in_{other}")
+        rows.groupBy(*columns)
         .agg(F.count("*").alias("__copies"))
-        .withColumn(f"__band_{side}", F.pmod(group_hash(rows.columns), F.col(f"__bands_{side}")).cast("int"))
-        .withColumn(f"__band_{other}", F.explode(F.sequence(F.lit(0), F.col(f"__bands_{other}") - 1)))
+        .join(layout, group_hash(keys) == F.col("__heavy"), "left")
+        .withColumn(f"__band_{side}", F.pmod(F.hash(*columns), F.expr(f"nvl(__bands_{side}, 1)")))
+        .withColumn(f"__band_{other}", F.expr(f"explode(sequence(0, nvl(__bands_{other}, 1) - 1))"))
     )
-    tile = F.struct("__band_expected", "__band_actual", *map(col, keys)).alias("__tile")
-    placed = banded.select(*columns, "__copies", tile, f"__in_{other}")
-    placed = placed.toDF(*suffixed(placed.columns[:-1], side), f"__in_{other}")
+    tile = F.struct("__band_expected", "__band_actual", *map(col, keys))
+    placed = banded.select(*columns, "__copies", tile, F.expr(f"__in_{other} IS true"))
+    placed = placed.toDF(*suffixed([*rows.columns, "__copies", "__tile"], side), f"__in_{other}")
     return placed.repartition(shuffle_partitions(rows.sparkSession), f"__tile_{side}").hint("merge")

@@ -26,4 +26,5 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
