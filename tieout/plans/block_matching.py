@@ -1,7 +1,8 @@
-"""The work of one task in `tieout.plans.matching`: a largest matching within one block of bounded size."""
+"""The work of one task in `tieout.plans.matching`: a largest matching within one block."""
 
 import sys
-from collections import defaultdict, deque
+from collections import defaultdict
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,11 @@ def match_block(block: pa.Table) -> pa.Table:
     """
     supply, exits = block["supply"].to_numpy(), block["exit_distance"].to_numpy()
     space = _Space(block)
-    flow = _Flow(space, block["capacity"].to_numpy())
-    matched = np.zeros_like(supply)
-    for point in space.order[np.argsort(-exits[space.order], kind="stable")].tolist():
-        matched[point] = flow.place(point, int(supply[point]))
+    flow = _Flow(space, supply, block["capacity"].to_numpy())
+    for exit_distance in np.unique(exits)[::-1]:
+        flow.place(space.order[exits[space.order] == exit_distance])
     is_open = space.connected_to(block["is_shared"].to_numpy())
-    results = {"matched": matched, "distance": flow.distances(exits, is_open), "is_open": is_open}
+    results = {"matched": supply - flow.unplaced, "distance": flow.distances(exits, is_open), "is_open": is_open}
     return pa.table(dict(zip(block.column_names, block.columns)) | results)
 
 
@@ -38,33 +38,40 @@ class _Space:
     def __init__(self, block: pa.Table):
         group_ids = np.column_stack([field.to_numpy() for field in block["group"].flatten()])
         groups = np.unique(group_ids, axis=0, return_inverse=True)[1].ravel()
-        bounds = np.stack([_ranks(axis.flatten()) for axis in block["box"].flatten()], axis=2)
+        bounds = np.stack([_ranks(axis.flatten()) for axis in block["box"].flatten()], axis=1)
         # Moving each group to a stretch of its own on every axis keeps different groups apart.
-        self._low, self._at, self._high = bounds + (groups * (bounds.max() + 1))[:, None]
-        self.order = np.lexsort(self._at.T[::-1])
-
-        self._sorted = np.argsort(self._at, axis=0, kind="stable").T
-        axes = list(enumerate(np.sort(self._at, axis=0).T))
-        starts = np.array([np.searchsorted(values, self._low[:, axis], "left") for axis, values in axes])
-        ends = np.array([np.searchsorted(values, self._high[:, axis], "right") for axis, values in axes])
+        low, at, high = bounds + groups * (bounds.max() + 1)
+        self.order = np.lexsort(at[::-1])
+        self._low, self._high = low.T[:, :, None], high.T[:, :, None]
+
+        # Each point searches the stretch of its most selective axis.
+        self._sorted = [(points, np.ascontiguousarray(at[:, points])) for points in np.argsort(at, axis=1)]
+        starts, ends = (
+            np.array([np.searchsorted(values, bound, side) for values, bound in zip(np.sort(at, axis=1), limits)])
+            for limits, side in ((low, "left"), (high, "right"))
+        )
         best, points = (ends - starts).argmin(axis=0), np.arange(len(groups))
-        self._spans = np.column_stack([best, starts[best, points], ends[best, points]])
-
-    def near(self, point: int, among: np.ndarray) -> list[int]:
-        """The points marked in `among` that are compatible with `point`, in order of its most selective axis."""
-        axis, start, end = self._spans[point]
-        candidates = self._sorted[axis, start:end]
-        candidates = candidates[among[candidates]]
-        at = self._at[candidates]
-        return candidates[((at >= self._low[point]) & (at <= self._high[point])).all(axis=1)].tolist()
+        self._stretches = np.column_stack([best, starts[best, points], ends[best, points]])
+
+    def near(self, point: int, among: np.ndarray) -> np.ndarray:
+        """The points marked in `among` that are compatible with `point`."""
+        axis, start, end = self._stretches[point].tolist()
+        points, at = self._sorted[axis]
+        points, at = points[start:end], at[:, start:end]
+        inside = points[((at >= self._low[point]) & (at <= self._high[point])).all(axis=0)]
+        return inside[among[inside]]
+
+    def take_near(self, point: int, among: np.ndarray) -> list[int]:
+        """`near`, and those points are unmarked."""
+        found = self.near(point, among)
+        among[found] = False
+        return found.tolist()
 
     def connected_to(self, marked: np.ndarray) -> np.ndarray:
         """Marks the points that a chain of compatible points links to one of those `marked`."""
         unreached, pending = ~marked, np.flatnonzero(marked).tolist()
         while pending:
-            reached = self.near(pending.pop(), unreached)
-            unreached[reached] = False
-            pending += reached
+            pending += self.take_near(pending.pop(), unreached)
         return ~unreached
 
 
@@ -77,57 +84,64 @@ def _ranks(low_value_high: list[pa.ChunkedArray]) -> np.ndarray:
 
 
 class _Flow:
-    """A matching of supply to capacity that grows by shortest augmenting paths."""
+    """A matching of givers' supply to takers' capacity that grows along augmenting paths (Pothen and Fan, 1990)."""
 
-    def __init__(self, space: _Space, capacity: np.ndarray):
+    def __init__(self, space: _Space, supply: np.ndarray, capacity: np.ndarray):
+        self.unplaced = supply.copy()
         self._space = space
         self._free = capacity.copy()
-        self._has_room = capacity > 0
         self._worth_visiting = capacity > 0
         self._held: dict[int, dict[int, int]] = defaultdict(dict)
 
-    def place(self, giver: int, units: int) -> int:
-        """Match as many of the units as possible without unmatching any other, and return how many."""
-        placed = 0
-        while placed < units and (path := self._find_path(giver)):
-            placed += self._push(path, units - placed)
-        return placed
-
-    def _find_path(self, start: int) -> list[tuple[int, int]]:
+    def place(self, givers: np.ndarray) -> None:
+        """Match as many units of `givers` as possible, without leaving any unit unmatched that was matched before."""
+        # The searches of a phase share their marks. Phases alternate between preferring low and high takers.
+        for preferred in cycle((0, -1)):
+            unvisited, seen, before = self._worth_visiting.copy(), set(), self.unplaced.sum()
+            for giver in givers[self.unplaced[givers] > 0].tolist():
+                while self.unplaced[giver] and (path := self._find_path(giver, unvisited, seen, preferred)):
+                    self._push(path)
+            if self.unplaced.sum() == before:
+                # No later search can succeed through takers that a fruitless phase has visited.
+                self._worth_visiting = unvisited
+                return
+
+    def _find_path(self, start: int, unvisited: np.ndarray, seen: set[int], preferred: int) -> list[tuple[int, int]]:
         """(giver, taker) steps from `start` to a taker with room, each giver displaced by the step before."""
         arrival: dict[int, tuple[int, int] | None] = {start: None}
-        queue, visited = deque([start]), []
-        while queue:
-            giver = queue.popleft()
-            if with_room := self._space.near(giver, self._has_room):
-                self._worth_visiting[visited] = True
-                path = [(giver, with_room[0])]
+        stack = [start]
+        seen.add(start)
+        while stack:
+            giver = stack[-1]
+            takers = self._space.near(giver, unvisited)
+            if len(with_room := takers[self._free[takers] > 0]):
+                path = [(giver, int(with_room[0]))]
                 while step := arrival[path[-1][0]]:
                     path.append(step)
                 return path[::-1]
-            for taker in self._space.near(giver, self._worth_visiting):
-                # Takers seen by a search that fails stay marked: no later search can succeed through them.
-                self._worth_visiting[taker] = False
-                visited.append(taker)
-                for displaced in self._held[taker]:
-                    if displaced not in arrival:
-                        arrival[displaced] = giver, taker
-                        queue.append(displaced)
+            if not len(takers):
+                stack.pop()
+                continue
+            taker = int(takers[preferred])
+            unvisited[taker] = False
+            displaced = [other for other in self._held[taker] if other not in seen]
+            seen.update(displaced)
+            arrival.update(dict.fromkeys(displaced, (giver, taker)))
+            stack += displaced
         return []
 
-    def _push(self, path: list[tuple[int, int]], wanted: int) -> int:
-        last_taker = path[-1][1]
-        undone = [(giver, taker) for (_, taker), (giver, _) in zip(path, path[1:])]
-        units = min(wanted, int(self._free[last_taker]), *(self._held[taker][giver] for giver, taker in undone))
+    def _push(self, path: list[tuple[int, int]]) -> None:
+        start, end = path[0][0], path[-1][1]
+        undone = [(giver, taker) for (_, taker), (giver, _) in pairwise(path)]
+        units = int(min(self.unplaced[start], self._free[end], *(self._held[taker][giver] for giver, taker in undone)))
         for giver, taker in path:
             self._held[taker][giver] = self._held[taker].get(giver, 0) + units
         for giver, taker in undone:
             self._held[taker][giver] -= units
             if not self._held[taker][giver]:
                 del self._held[taker][giver]
-        self._free[last_taker] -= units
-        self._has_room[last_taker] = self._free[last_taker] > 0
-        return units
+        self.unplaced[start] -= units
+        self._free[end] -= units
 
     def distances(self, exits: np.ndarray, is_open: np.ndarray) -> np.ndarray:
         """Per open point: 0 if one more unit would fit, else the least exit distance of a unit it could displace."""
@@ -135,18 +149,15 @@ class _Flow:
         for taker, givers in self._held.items():
             for giver in givers:
                 takers_of[giver].append(taker)
-        openings = [(0, np.flatnonzero(self._has_room & is_open).tolist())]
-        openings += sorted(
-            (exits[giver], list(takers)) for giver, takers in takers_of.items() if exits[giver] < NOWHERE
-        )
+        vacated = sorted((exits[giver], list(takers)) for giver, takers in takers_of.items() if exits[giver] < NOWHERE)
 
         distance = np.full_like(exits, NOWHERE)
-        unreached, opened = np.ones(len(exits), dtype=bool), set()
-        for level, pending in openings:
+        unreached, opened = is_open.copy(), set()
+        for level, pending in [(0, np.flatnonzero(is_open & (self._free > 0)).tolist()), *vacated]:
             while pending:
                 if (taker := pending.pop()) not in opened:
                     opened.add(taker)
-                    givers = self._space.near(taker, unreached)
-                    distance[givers], unreached[givers] = level, False
+                    givers = self._space.take_near(taker, unreached)
+                    distance[givers] = level
                     pending += [held for giver in givers for held in takers_of.get(giver, ())]
         return distance
