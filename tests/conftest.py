@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder("tieout-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any code that does not read times as they stand.

@@ -9,11 +9,9 @@ from tieout.functions.digest import DIGEST, with_digest
 from tieout.operators.exact import flag_confirmed, surplus_counts
 from tieout.operators.fingerprints import compare_fingerprints, differing_partitions, differing_ranges, fingerprints
 
-odd_rows = st.lists(
-    st.tuples(
-        st.sampled_from([None, "", "a", "A", "a "]), st.sampled_from([None, NAN, INF, 0.0, -0.0, 1.0])
-    ), max_size=30
-)
+odd_texts = st.sampled_from([None, "", "a", "A", "a "])
+odd_numbers = st.sampled_from([None, NAN, INF, 0.0, -0.0, 1.0])
+odd_rows = st.lists(st.tuples(odd_texts, odd_numbers), max_size=30)
 
 
 def test_a_subset_has_missing_rows_but_no_unexpected_ones(tables):

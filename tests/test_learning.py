@@ -87,9 +87,8 @@ def test_links_are_learned_without_labels_despite_a_crowded_postcode(tables):
         return new
 
     expected = [account(number) for number in range(400)]
-    actual = [reissued(row) for row in expected[:200]] + [
-        account(number) for number in range(5000, 5100)
-    ] + expected[350:]
+    newcomers = [account(number) for number in range(5000, 5100)]
+    actual = [*map(reissued, expected[:200]), *newcomers, *expected[350:]]
     sides = tables(expected, actual, "id int, name string, postcode string, opened int, credit int, sector string")
     fields = [
         LinkField("name", F.col("name"), similar_text(0.2), identifying=True),

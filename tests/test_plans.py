@@ -44,9 +44,8 @@ def test_only_oversized_groups_are_cut(skewed, unmerged):
 def test_no_task_gets_a_whole_hot_key(spark, skewed, unmerged):
     assert largest_share(pair_by_rank(skewed, skewed, ["k"], ["x"])) < 0.15
     assert largest_share(running_totals(skewed, ["k"], ["x"], {"n": F.count("*")}).where(so_far("n") > 0)) < 0.25
-    assert largest_share(
-        tiled_join(skewed.where("x BETWEEN 1 AND 4000"), skewed.where("x > 36000"), ["k"], "full")
-    ) < 0.3
+    pairs = tiled_join(skewed.where("x BETWEEN 1 AND 4000"), skewed.where("x > 36000"), ["k"], "full")
+    assert largest_share(pairs) < 0.3
     assert largest_share(repeat_rows(spark.range(1).selectExpr("id", "40000 AS n"), "n")) < 0.25
     with configured(spark, {BROADCAST_BYTES: 0}):
         assert largest_share(Lookup(skewed.select("k").distinct(), ["k"]).join(skewed, "semi")) < 0.15

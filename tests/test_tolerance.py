@@ -142,8 +142,7 @@ def test_tolerance_interval_ends_on_the_last_double_within(table, tolerance):
     values = [draw.uniform(-4, 4) * tolerance * 10 ** draw.choice([-20, -3, 0, 0, 0, 2, 9, 17]) for _ in range(3000)]
     values += [0.0, tolerance, -tolerance, math.nextafter(-tolerance, 0), 1.7976931348623157e308]
     numbers = table([(value,) for value in values], "x double")
-    for low, value, high in numbers.select(
-        *tolerance_interval(numbers.x, numbers.schema["x"].dataType, tolerance)
-    ).collect():
+    intervals = numbers.select(*tolerance_interval(numbers.x, numbers.schema["x"].dataType, tolerance))
+    for low, value, high in intervals.collect():
         assert high - value <= tolerance < math.nextafter(high, INF) - value
         assert value - low <= tolerance < value - math.nextafter(low, -INF)

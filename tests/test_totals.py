@@ -1,7 +1,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support import INF, NAN, assert_rows
+from tests.support import INF, NAN, assert_rows, plan_of
 from tieout.operators import profiles, totals
 
 JAN_1, JAN_2, JAN_3 = (date(2025, 1, day) for day in (1, 2, 3))
@@ -56,7 +56,9 @@ def test_the_bridge_accounts_for_the_whole_gap(tables):
 
 def test_top_gaps_rank_by_size_then_id(tables):
     sides = tables([("a", 3, 5), ("a", 1, 1), ("b", 1, 7)], [("a", 2, 5), ("b", 1, 7)], "k string, id int, amount int")
-    assert_rows(totals.top_gaps(*sides, ["k"], "id", "amount", n=2), [("a", 1, 2, 0, 5, 5), ("a", 2, 3, 5, 0, -5)])
+    top = totals.top_gaps(*sides, ["k"], "id", "amount", n=2)
+    assert_rows(top, [("a", 1, 2, 0, 5, 5), ("a", 2, 3, 5, 0, -5)])
+    assert "WindowGroupLimit" in plan_of(top)
 
 
 def test_a_late_booking_recovers_and_a_lost_one_does_not(tables):

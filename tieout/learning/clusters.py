@@ -57,7 +57,7 @@ def mismatch_clusters(
             F.coalesce((moment - first) / max(last - first, 1), F.lit(0.5)) * TIME_WEIGHT,
         ]
         rows = rows.withColumn("features", feature_vector(features))
-        model = KMeans(k=max_clusters, seed=seed, tol=0.01).fit(in_fixed_order(rows, keys))
+        model = KMeans(k=max_clusters, seed=seed, tol=0.01).fit(in_fixed_order(rows, keys, found["n"]))
         sizes = model.summary.clusterSizes
         by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
         cluster_id = F.array_position(F.lit(by_size), F.col("prediction")).cast("int")

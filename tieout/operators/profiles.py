@@ -106,9 +106,12 @@ def distribution_distance(
 
 
 def mismatch_hotspots(
-    expected: DataFrame, actual: DataFrame, dimensions: Sequence[
-        str
-    ], time: str, min_missing: int = 5, min_lift: float = 2
+    expected: DataFrame,
+    actual: DataFrame,
+    dimensions: Sequence[str],
+    time: str,
+    min_missing: int = 5,
+    min_lift: float = 2,
 ) -> DataFrame:
     """The segments (one value of one dimension in one week) in which expected rows go missing unusually often.
 

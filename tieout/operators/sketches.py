@@ -13,6 +13,7 @@ from tieout.plans.lookup import lookup
 from tieout.plans.running import holds_percentile, running_totals
 from tieout.plans.scratch import materialize_and_measure
 from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, stack, zip_sides
+from tieout.settings import shuffle_partitions
 
 # Sketches hold 2^14 entries, for a standard error below 1%.
 SKETCH_LG_SIZE = 14
@@ -22,9 +23,14 @@ QUANTILE_ACCURACY = 10_000
 DOUBLE_DIGITS = 15
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, one from each reading task, so their number must not grow with the table."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def approx_distinct_diff(expected: DataFrame, actual: DataFrame, suspect_percent: int = 10) -> DataFrame:
     """Per column, both sides' estimated number of distinct values; `suspect` if more than that percentage apart."""
-    rows = stack(expected, actual, expected.columns)
+    rows = _in_few_tasks(stack(expected, actual, expected.columns))
 
     def estimates(name: str) -> Column:
         hashed = F.when(F.isnotnull(col(name)), value_hash(col(name), type_of(rows, name)))
@@ -46,7 +52,7 @@ def approx_quantile_diff(
     Spark's sketch works in doubles. A group whose estimates have too many digits for that is ranked exactly instead,
     so a reported amount is always one that occurs.
     """
-    rows = stack(expected, actual, [*by, amount]).where(col(amount).isNotNull())
+    rows = _in_few_tasks(stack(expected, actual, [*by, amount])).where(col(amount).isNotNull())
     data_type, groups = type_of(rows, amount), [*by, IS_EXPECTED]
     sketch = F.percentile_approx(col(amount).cast("double"), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     safe_limit = 10.0 ** (DOUBLE_DIGITS - getattr(data_type, "scale", 0))
@@ -69,7 +75,7 @@ def approx_quantile_diff(
 
 def row_sketches(table: DataFrame, by: Sequence[Column]) -> DataFrame:
     """Per value of the named expressions `by`, a theta `sketch` of the distinct whole rows."""
-    groups = with_digest(table, table.columns).groupBy(*by)
+    groups = with_digest(_in_few_tasks(table), table.columns).groupBy(*by)
     return groups.agg(F.theta_sketch_agg(DIGEST[0], SKETCH_LG_SIZE).alias("sketch"))
 
 
@@ -93,7 +99,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float =
     """
     texts = table.select(*(col(name).cast("string") for name in columns)).toDF(*(f"c{i}" for i in range(len(columns))))
     # At most 2 / min_share candidates per column.
-    candidates = texts.freqItems(texts.columns, min_share / 2).first()
+    candidates = _in_few_tasks(texts).freqItems(texts.columns, min_share / 2).first()
 
     def candidate(name: str, text: Column, values: list[str | None]) -> Column:
         is_candidate = text.isNull() | text.isin([value for value in values if value is not None])

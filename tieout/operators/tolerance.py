@@ -150,9 +150,8 @@ def violation_counts(
     rows = stack(expected, actual, [*keys, measure])
     value, data_type = col(measure), type_of(rows, measure)
     low, point, high = tolerance_interval(value, data_type, tolerance)
-    events = F.when(
-        on_side(EXPECTED), F.array(record(__at=low, __event="opens"), record(__at=high, __event="closes"))
-    ).otherwise(F.array(record(__at=point, __event="points")))
+    interval = F.array(record(__at=low, __event="opens"), record(__at=high, __event="closes"))
+    events = F.when(on_side(EXPECTED), interval).otherwise(F.array(record(__at=point, __event="points")))
     sweep = running_totals(
         rows.where(is_finite(value, data_type)).select(*quoted(keys), F.inline(events)),
         keys,

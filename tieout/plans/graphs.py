@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import quoted
-from tieout.plans.lookup import Lookup
+from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.scratch import materialize_and_measure
 
 JUMPS_PER_BROADCAST = 4
@@ -22,7 +22,7 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
     Each pass at least doubles how far every node has climbed.
     """
     scope = quoted(forest)
-    climbed = parents.selectExpr(*scope, "node", "node AS root", "0 AS depth", "parent AS above")
+    climbed = parents.selectExpr(*scope, "node", "node AS root", "0L AS depth", "parent AS above")
     n_climbing = None
     while True:
         known = Lookup(
@@ -47,7 +47,7 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
             )
         climbed = climbed.where("above IS NULL").union(climbing)
     return climbed.selectExpr(
-        *scope, "node", "if(above IS NULL, root, NULL) AS root", "if(above IS NULL, depth, NULL) AS depth"
+        *scope, "node", "if(above IS NULL, root, NULL) AS root", "int(if(above IS NULL, depth, NULL)) AS depth"
     )
 
 
@@ -63,12 +63,9 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     )
     links = links.selectExpr("node", "via", "hops", "origin", "via IS NULL AS is_new")
     while True:
+        shortest = links.groupBy("node", "via").agg(F.expr("min(struct(hops, origin, is_new)) AS best"))
         links, found = materialize_and_measure(
-            links.groupBy("node", "via").agg(
-                F.expr("min(struct(hops, origin, is_new)) AS best")
-            ).select("node", "via", "best.*"),
-            n_new=F.count_if("is_new"),
-            n_edges=F.count("via"),
+            shortest.select("node", "via", "best.*"), n_new=F.count_if("is_new"), n_edges=F.count("via")
         )
         routes = links.where("via IS NULL")
         if not found["n_new"] or not found["n_edges"]:
@@ -83,7 +80,7 @@ def _follow_edges(links: DataFrame) -> DataFrame:
         F.expr("count(via) AS n_ways_in"),
         F.expr("min(if(via IS NULL, NULL, struct(via, hops))) AS way_in"),
     )
-    edges = Lookup(upstream.withColumnRenamed("node", "via"), ["via"]).join(links.where("via IS NOT NULL"), "inner")
+    edges = lookup(links.where("via IS NOT NULL"), upstream.withColumnRenamed("node", "via"), ["via"], "inner")
     offers = edges.where("route IS NOT NULL").selectExpr(
         "node", "NULL AS via", "hops + route.hops AS hops", "route.origin", "true AS is_new"
     )

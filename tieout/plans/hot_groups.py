@@ -5,7 +5,7 @@ They enter the plan as a constant, so every stage and every retried task puts a
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +34,16 @@ class HotGroups:
 
 def group_hash(keys: Sequence[str]) -> Column:
     """One number per key, to place and sort rows cheaply. Different keys may share it, so it never decides equality."""
-    return F.xxhash64(F.lit(0), *quoted(keys))
+    return F.expr(_hash_sql(keys))
+
+
+def in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the `group_hash` is one of `hashes`, of which there may be thousands."""
+    return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *quoted(keys)])})"
 
 
 def max_slices(spark: SparkSession) -> int:
@@ -69,7 +78,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     if not cuts:
         return None
 
-    is_hot = group_hash(keys).isin(sorted({cut.group for cut in cuts}))
+    is_hot = in_groups(keys, (cut.group for cut in cuts))
     listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
     sorted_cuts = F.sort_array(F.from_json(listed, T.ArrayType(sample.schema["place"].dataType)))
     return HotGroups(is_hot, F.when(is_hot, _count_below(sorted_cuts, len(cuts), place)).otherwise(0))

@@ -83,9 +83,8 @@ def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tole
     same_point = Window.partitionBy(*DIGEST, *axes).orderBy("distance", "block")
     all_blocks = same_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_nearest = F.row_number().over(same_point) == 1
-    nearest_other = F.when(is_nearest, F.lead("distance", 1, NOWHERE).over(same_point)).otherwise(
-        F.min("distance").over(all_blocks)
-    )
+    second_nearest, nearest = F.lead("distance", 1, NOWHERE).over(same_point), F.min("distance").over(all_blocks)
+    nearest_other = F.when(is_nearest, second_nearest).otherwise(nearest)
     unmatched = F.sum(F.expr("supply - matched")).over(all_blocks)
     handover = {
         "supply": F.col("matched") + F.when(is_nearest, unmatched).otherwise(0),

@@ -52,9 +52,8 @@ def join_apart(
     def is_typical(name: str) -> Column:
         data_type = type_of(expected, name)
         median = F.col("__medians")[name].try_cast(data_type)
-        return col(name).isNull() | within(
-            col(name), median, data_type, float(tolerance) * CLOSE_SHARE
-        ).eqNullSafe(True)
+        is_close = within(col(name), median, data_type, float(tolerance) * CLOSE_SHARE)
+        return F.coalesce(is_close, col(name).isNull())
 
     def prune(*heavy: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
         medians = record(**{name: F.percentile_approx(col(name).cast("double"), 0.5) for name in measures})

@@ -52,15 +52,11 @@ def _divide_crowded(sides: Sequence[DataFrame], max_edits: int) -> tuple[Sequenc
         materialize(_pieces(crowded.join(rows, "semi"), max_edits, placements))
         for rows, placements in zip(sides, (_own_placements(max_edits), _partner_placements(max_edits)))
     ]
-    pairs = "double(n_expected) * n_actual"
-    after = stack(*divided, ["__block", "__part"]).groupBy("__block", "__part").agg(*side_counts())
-    savings = crowded.table.selectExpr("__block", f"{pairs} / 2 AS saving").union(
-        after.selectExpr("__block", f"-{pairs}")
-    )
+    parts = stack(*divided, ["__block", "__part"]).groupBy("__block", "__part").agg(*side_counts())
+    pairs_left = parts.groupBy("__block").agg(F.expr("sum(double(n_expected) * n_actual) AS n_left"))
     # Dividing must at least halve a block's pairs, which bounds both the work and the number of passes.
-    worthwhile = Lookup(
-        savings.groupBy("__block").agg(F.sum("saving").alias("saving")).where("saving > 0"), ["__block"]
-    )
+    halved = crowded.table.join(pairs_left, "__block").where("2 * n_left < double(n_expected) * n_actual")
+    worthwhile = Lookup(halved.select("__block"), ["__block"])
     return (
         [worthwhile.join(rows, "anti") for rows in sides],
         [worthwhile.join(rows, "semi").withColumn("__block", F.col("__part")).drop("__part") for rows in divided],

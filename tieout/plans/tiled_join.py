@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import all_of, col, quoted
-from tieout.plans.hot_groups import SAMPLE_SEED, group_hash, max_slices
+from tieout.plans.hot_groups import SAMPLE_SEED, group_hash, in_groups, max_slices
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.scratch import small_table, union_all
 from tieout.plans.sides import (
@@ -30,6 +30,7 @@ from tieout.plans.sides import (
 from tieout.settings import TILE_ROWS, setting, shuffle_partitions
 
 SAMPLES_PER_TILE = 20
+MAX_HEAVY_KEYS = 50_000
 LAYOUT = "__heavy bigint, __bands_expected int, __bands_actual int, __in_expected boolean, __in_actual boolean"
 
 Prune = Callable[[DataFrame, DataFrame], Sequence[tuple[DataFrame, DataFrame]]]
@@ -54,7 +55,7 @@ def tiled_join(
     if not heavy_keys:
         return _join_plainly(expected, actual, keys, how).where(keep)
 
-    is_heavy = group_hash(keys).isin(heavy_keys)
+    is_heavy = in_groups(keys, heavy_keys)
     light = _join_plainly(expected.where(~is_heavy), actual.where(~is_heavy), keys, how).where(keep)
     heavy = expected.where(is_heavy), actual.where(is_heavy)
     counted = union_all(_join_in_tiles(*part, keys, how, keep) for part in (prune(*heavy) if prune else [heavy]))
@@ -78,11 +79,11 @@ def _sample(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tupl
 
 
 def _heavy_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with most work. Any key beyond them has too small a share to hold up a stage."""
+    """Hashes of the keys with most work. Any beyond them has too small a share to hold up the ordinary join."""
     sample, per_tile = _sample(expected, actual, keys)
     crowded = sample.groupBy("key").agg(*side_counts()).where(f"greatest(n_expected, n_actual) > {per_tile}")
     by_work = crowded.orderBy(F.expr("(n_expected + 1D) * (n_actual + 1D)").desc())
-    return [row.key for row in by_work.take(max_slices(expected.sparkSession))]
+    return [row.key for row in by_work.take(MAX_HEAVY_KEYS)]
 
 
 def _layout(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:

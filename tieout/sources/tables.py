@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.columns import quoted
+from tieout.session import run_concurrently
 from tieout.sources import files
 
 DEFAULT_SUFFIX = "_vpc"
@@ -100,4 +102,6 @@ class Migration:
 
     def read_pair(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The legacy table `name` and its copy."""
-        return self.source.read(name), self.target.read(name + self.suffix)
+        reads = partial(self.source.read, name), partial(self.target.read, name + self.suffix)
+        legacy, copy = run_concurrently(self.spark, reads)
+        return legacy, copy

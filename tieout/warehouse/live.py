@@ -60,8 +60,6 @@ def stream_apply_changes(
     return flag_confirmed(table(spark, data_dir, "invoice_lines"), replica.catch_up())
 
 
-def _both_streams(spark: SparkSession, inbox: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
+def _both_streams(spark: SparkSession, inbox: str, files_per_batch: int) -> list[DataFrame]:
     arrivals = FolderSource(spark, inbox)
-    return arrivals.read_stream("invoice_lines", files_per_batch), arrivals.read_stream(
-        "invoice_lines_vpc", files_per_batch
-    )
+    return [arrivals.read_stream(name, files_per_batch) for name in ("invoice_lines", "invoice_lines_vpc")]

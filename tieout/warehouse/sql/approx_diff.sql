@@ -18,9 +18,11 @@ SELECT
             AND e.unit_price IS NOT DISTINCT FROM a.unit_price
             AND e.net_amount IS NOT DISTINCT FROM a.net_amount THEN 'equal'
         WHEN (e.line_id IS NOT DISTINCT FROM a.line_id OR abs(e.line_id::HUGEINT - a.line_id) <= 0.01) IS TRUE
-            AND (e.account_id IS NOT DISTINCT FROM a.account_id OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
+            AND (e.account_id IS NOT DISTINCT FROM a.account_id
+                OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
             AND (e.quantity IS NOT DISTINCT FROM a.quantity OR abs(e.quantity::HUGEINT - a.quantity) <= 0.01) IS TRUE
-            AND (e.unit_price IS NOT DISTINCT FROM a.unit_price OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
+            AND (e.unit_price IS NOT DISTINCT FROM a.unit_price
+                OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
             AND (e.net_amount IS NOT DISTINCT FROM a.net_amount OR abs(e.net_amount - a.net_amount) <= 0.01) IS TRUE
             THEN 'within_tolerance'
         ELSE 'mismatch'
@@ -28,15 +30,20 @@ SELECT
     COLUMNS(e.* EXCLUDE (side, pair_no)) AS "\0_expected",
     COLUMNS(a.* EXCLUDE (side, pair_no)) AS "\0_actual",
     e.pair_no IS NOT DISTINCT FROM a.pair_no
-        AND (e.line_id IS NOT DISTINCT FROM a.line_id OR abs(e.line_id::HUGEINT - a.line_id) <= 0.01) IS TRUE AS line_id_equal,
+        AND (e.line_id IS NOT DISTINCT FROM a.line_id OR abs(e.line_id::HUGEINT - a.line_id) <= 0.01) IS TRUE
+            AS line_id_equal,
     e.pair_no IS NOT DISTINCT FROM a.pair_no
-        AND (e.account_id IS NOT DISTINCT FROM a.account_id OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE AS account_id_equal,
+        AND (e.account_id IS NOT DISTINCT FROM a.account_id
+            OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE AS account_id_equal,
     e.pair_no IS NOT DISTINCT FROM a.pair_no
-        AND (e.quantity IS NOT DISTINCT FROM a.quantity OR abs(e.quantity::HUGEINT - a.quantity) <= 0.01) IS TRUE AS quantity_equal,
+        AND (e.quantity IS NOT DISTINCT FROM a.quantity OR abs(e.quantity::HUGEINT - a.quantity) <= 0.01) IS TRUE
+            AS quantity_equal,
     e.pair_no IS NOT DISTINCT FROM a.pair_no
-        AND (e.unit_price IS NOT DISTINCT FROM a.unit_price OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE AS unit_price_equal,
+        AND (e.unit_price IS NOT DISTINCT FROM a.unit_price OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
+            AS unit_price_equal,
     e.pair_no IS NOT DISTINCT FROM a.pair_no
-        AND (e.net_amount IS NOT DISTINCT FROM a.net_amount OR abs(e.net_amount - a.net_amount) <= 0.01) IS TRUE AS net_amount_equal
+        AND (e.net_amount IS NOT DISTINCT FROM a.net_amount OR abs(e.net_amount - a.net_amount) <= 0.01) IS TRUE
+            AS net_amount_equal
 FROM e FULL JOIN a
     ON e.invoice_no IS NOT DISTINCT FROM a.invoice_no
     AND e.sku IS NOT DISTINCT FROM a.sku

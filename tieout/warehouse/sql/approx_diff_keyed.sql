@@ -20,9 +20,11 @@ SELECT
             AND e.currency IS NOT DISTINCT FROM a.currency
             AND e.booked_at IS NOT DISTINCT FROM a.booked_at
             AND e.memo IS NOT DISTINCT FROM a.memo
-            AND (e.account_id IS NOT DISTINCT FROM a.account_id OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
+            AND (e.account_id IS NOT DISTINCT FROM a.account_id
+                OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
             AND (e.quantity IS NOT DISTINCT FROM a.quantity OR abs(e.quantity::HUGEINT - a.quantity) <= 0.01) IS TRUE
-            AND (e.unit_price IS NOT DISTINCT FROM a.unit_price OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
+            AND (e.unit_price IS NOT DISTINCT FROM a.unit_price
+                OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
             AND (e.net_amount IS NOT DISTINCT FROM a.net_amount OR abs(e.net_amount - a.net_amount) <= 0.01) IS TRUE
             THEN 'within_tolerance'
         ELSE 'mismatch'

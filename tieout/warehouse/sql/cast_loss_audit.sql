@@ -9,7 +9,8 @@ WITH outcomes AS (
         END AS amount,
         CASE
             WHEN paid_on IS NULL THEN 'was_null'
-            WHEN regexp_full_match(paid_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND year(try_cast(paid_on AS DATE)) > 0 THEN 'kept'
+            WHEN regexp_full_match(paid_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND year(try_cast(paid_on AS DATE)) > 0
+                THEN 'kept'
             ELSE 'lost'
         END AS paid_on,
         CASE

@@ -1,5 +1,9 @@
-WITH e_text AS (SELECT COLUMNS(*)::TEXT FROM (SELECT * REPLACE (rtrim(rtrim(amount::TEXT, '0'), '.') AS amount) FROM payments)),
-a_text AS (SELECT COLUMNS(*)::TEXT FROM (SELECT * REPLACE (rtrim(rtrim(amount::TEXT, '0'), '.') AS amount) FROM payments_vpc)),
+WITH e_text AS (
+    SELECT COLUMNS(*)::TEXT FROM (SELECT * REPLACE (rtrim(rtrim(amount::TEXT, '0'), '.') AS amount) FROM payments)
+),
+a_text AS (
+    SELECT COLUMNS(*)::TEXT FROM (SELECT * REPLACE (rtrim(rtrim(amount::TEXT, '0'), '.') AS amount) FROM payments_vpc)
+),
 e AS (SELECT DISTINCT * FROM (UNPIVOT e_text ON COLUMNS(*) INTO NAME expected_column VALUE item)),
 a AS (SELECT DISTINCT * FROM (UNPIVOT a_text ON COLUMNS(*) INTO NAME actual_column VALUE item)),
 positions AS (SELECT column_name AS actual_column, row_number() OVER () AS ordinal FROM (DESCRIBE payments_vpc)),

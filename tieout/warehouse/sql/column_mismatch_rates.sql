@@ -2,7 +2,8 @@ WITH e AS (FROM invoice_lines QUALIFY count(*) OVER (PARTITION BY line_id) = 1),
 a AS (FROM invoice_lines_vpc QUALIFY count(*) OVER (PARTITION BY line_id) = 1),
 cells(column_name, is_equal, was_null, is_null, is_close) AS (
     SELECT unnest([
-        ('invoice_no', e.invoice_no IS NOT DISTINCT FROM a.invoice_no, e.invoice_no IS NULL, a.invoice_no IS NULL, false),
+        ('invoice_no', e.invoice_no IS NOT DISTINCT
+            FROM a.invoice_no, e.invoice_no IS NULL, a.invoice_no IS NULL, false),
         ('account_id', e.account_id IS NOT DISTINCT FROM a.account_id, e.account_id IS NULL, a.account_id IS NULL,
             abs(e.account_id::HUGEINT - a.account_id) <= 0.01),
         ('sku', e.sku IS NOT DISTINCT FROM a.sku, e.sku IS NULL, a.sku IS NULL, false),

@@ -2,7 +2,8 @@ WITH lines AS (SELECT 'expected' AS side, * FROM invoice_lines UNION ALL SELECT
 SELECT
     currency,
     grain,
-    CASE grain WHEN 'day' THEN booked_at::DATE WHEN 'month' THEN date_trunc('month', booked_at)::DATE END AS period_start,
+    CASE grain WHEN 'day' THEN booked_at::DATE WHEN 'month' THEN date_trunc('month', booked_at)::DATE
+        END AS period_start,
     count(*) FILTER (side = 'expected') AS n_expected,
     count(*) FILTER (side = 'actual') AS n_actual,
     coalesce(sum(net_amount) FILTER (side = 'expected'), 0) AS amount_expected,

@@ -12,7 +12,8 @@ first_run AS (
         WHEN line_id NOT IN (SELECT line_id FROM invoice_lines_vpc) THEN 'missing'
         WHEN line_id NOT IN (SELECT line_id FROM invoice_lines) THEN 'unexpected'
         ELSE 'changed' END AS kind
-    FROM ((FROM invoice_lines EXCEPT ALL FROM invoice_lines_vpc) UNION ALL (FROM invoice_lines_vpc EXCEPT ALL FROM invoice_lines))
+    FROM ((FROM invoice_lines EXCEPT ALL FROM invoice_lines_vpc)
+        UNION ALL (FROM invoice_lines_vpc EXCEPT ALL FROM invoice_lines))
 ),
 second_run AS (
     SELECT DISTINCT line_id, CASE

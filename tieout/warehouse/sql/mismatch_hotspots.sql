@@ -13,7 +13,9 @@ segments AS (
     FROM marked UNPIVOT INCLUDE NULLS (segment_value FOR dimension IN (depot, currency))
     GROUP BY ALL
 ),
-overall AS (SELECT count(*) FILTER (NOT is_missing) AS all_rows, count(*) FILTER (is_missing) AS all_missing FROM marked)
+overall AS (
+    SELECT count(*) FILTER (NOT is_missing) AS all_rows, count(*) FILTER (is_missing) AS all_missing FROM marked
+)
 SELECT segments.*, (n_missing / n_rows) / (all_missing / all_rows) AS lift
 FROM segments, overall
 WHERE n_missing >= 5 AND n_missing * all_rows >= 2 * all_missing * n_rows

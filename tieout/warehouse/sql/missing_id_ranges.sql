@@ -1,4 +1,6 @@
-WITH ids AS (SELECT line_id, count(*) AS n, row_number() OVER (ORDER BY line_id) AS place FROM invoice_lines GROUP BY line_id),
+WITH ids AS (
+    SELECT line_id, count(*) AS n, row_number() OVER (ORDER BY line_id) AS place FROM invoice_lines GROUP BY line_id
+),
 missing AS (
     SELECT *, place - row_number() OVER (ORDER BY line_id) AS run FROM ids ANTI JOIN invoice_lines_vpc USING (line_id)
 )

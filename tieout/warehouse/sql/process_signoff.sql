@@ -29,7 +29,8 @@ WITH shapes AS (
 ),
 invoice_lines_ranked AS (
     SELECT *, (invoice_no, sku, depot, currency, booked_at, memo) AS exact_part,
-        row_number() OVER (PARTITION BY is_copy, exact_part ORDER BY line_id, account_id, quantity, unit_price, net_amount) AS pair_no
+        row_number() OVER (PARTITION BY is_copy, exact_part ORDER BY line_id, account_id, quantity, unit_price,
+            net_amount) AS pair_no
     FROM (SELECT false AS is_copy, * FROM invoice_lines UNION ALL SELECT true, * FROM invoice_lines_vpc)
 ),
 invoice_lines_matched AS (
@@ -37,10 +38,12 @@ invoice_lines_matched AS (
         'invoice_lines' AS table_name,
         (SELECT count(*) FROM (FROM invoice_lines INTERSECT ALL FROM invoice_lines_vpc)) AS n_equal,
         count(*) AS n_agreeing
-    FROM invoice_lines_ranked e JOIN invoice_lines_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part AND e.pair_no = a.pair_no
+    FROM invoice_lines_ranked e JOIN invoice_lines_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part
+        AND e.pair_no = a.pair_no
     WHERE a.is_copy AND NOT e.is_copy
         AND (e.line_id IS NOT DISTINCT FROM a.line_id OR abs(e.line_id::HUGEINT - a.line_id) <= 0.01) IS TRUE
-        AND (e.account_id IS NOT DISTINCT FROM a.account_id OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
+        AND (e.account_id IS NOT DISTINCT FROM a.account_id
+            OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
         AND (e.quantity IS NOT DISTINCT FROM a.quantity OR abs(e.quantity::HUGEINT - a.quantity) <= 0.01) IS TRUE
         AND (e.unit_price IS NOT DISTINCT FROM a.unit_price OR abs(e.unit_price - a.unit_price) <= 0.01::DOUBLE) IS TRUE
         AND (e.net_amount IS NOT DISTINCT FROM a.net_amount OR abs(e.net_amount - a.net_amount) <= 0.01) IS TRUE
@@ -55,9 +58,11 @@ accounts_matched AS (
         'accounts' AS table_name,
         (SELECT count(*) FROM (FROM accounts INTERSECT ALL FROM accounts_vpc)) AS n_equal,
         count(*) AS n_agreeing
-    FROM accounts_ranked e JOIN accounts_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part AND e.pair_no = a.pair_no
+    FROM accounts_ranked e JOIN accounts_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part
+        AND e.pair_no = a.pair_no
     WHERE a.is_copy AND NOT e.is_copy
-        AND (e.account_id IS NOT DISTINCT FROM a.account_id OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
+        AND (e.account_id IS NOT DISTINCT FROM a.account_id
+            OR abs(e.account_id::HUGEINT - a.account_id) <= 0.01) IS TRUE
         AND (e.parent_id IS NOT DISTINCT FROM a.parent_id OR abs(e.parent_id::HUGEINT - a.parent_id) <= 0.01) IS TRUE
         AND (e.credit_limit IS NOT DISTINCT FROM a.credit_limit OR abs(e.credit_limit - a.credit_limit) <= 0.01) IS TRUE
 ),
@@ -71,7 +76,8 @@ demand_scores_matched AS (
         'demand_scores' AS table_name,
         (SELECT count(*) FROM (FROM demand_scores INTERSECT ALL FROM demand_scores_vpc)) AS n_equal,
         count(*) AS n_agreeing
-    FROM demand_scores_ranked e JOIN demand_scores_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part AND e.pair_no = a.pair_no
+    FROM demand_scores_ranked e JOIN demand_scores_ranked a ON e.exact_part IS NOT DISTINCT FROM a.exact_part
+        AND e.pair_no = a.pair_no
     WHERE a.is_copy AND NOT e.is_copy
         AND (e.score_id IS NOT DISTINCT FROM a.score_id OR abs(e.score_id::HUGEINT - a.score_id) <= 0.01) IS TRUE
         AND (e.score IS NOT DISTINCT FROM a.score OR abs(e.score - a.score) <= 0.01::DOUBLE) IS TRUE

@@ -7,7 +7,8 @@ ranked AS (
     SELECT *, row_number() OVER (alike ORDER BY line_id) AS place, count(*) OVER alike AS n_alike
     FROM lonely
     WINDOW alike AS (
-        PARTITION BY side, invoice_no, account_id, sku, depot, currency, booked_at, quantity, unit_price, net_amount, memo
+        PARTITION BY side, invoice_no, account_id, sku, depot, currency, booked_at, quantity, unit_price, net_amount,
+            memo
     )
 )
 SELECT e.line_id AS old_line_id, a.line_id AS new_line_id, e.invoice_no, e.n_alike > 1 OR a.n_alike > 1 AS ambiguous

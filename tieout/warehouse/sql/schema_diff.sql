@@ -1,5 +1,9 @@
-WITH e AS (SELECT (row_number() OVER ())::INT AS ordinal, column_name, lower(column_type) AS kind FROM (DESCRIBE payments)),
-a AS (SELECT (row_number() OVER ())::INT AS ordinal, column_name, lower(column_type) AS kind FROM (DESCRIBE payments_vpc))
+WITH e AS (
+    SELECT (row_number() OVER ())::INT AS ordinal, column_name, lower(column_type) AS kind FROM (DESCRIBE payments)
+),
+a AS (
+    SELECT (row_number() OVER ())::INT AS ordinal, column_name, lower(column_type) AS kind FROM (DESCRIBE payments_vpc)
+)
 SELECT
     ordinal,
     if(e.kind IS NULL OR a.kind IS NULL, 'presence', 'name') AS attribute,

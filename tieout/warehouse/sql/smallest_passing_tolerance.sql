@@ -10,6 +10,7 @@ SELECT
     category,
     len(e) AS n_expected,
     len(a) AS n_actual,
-    CASE WHEN len(e) = len(a) THEN list_max([abs(pair[1] - pair[2]) FOR pair IN list_zip(e, a)]) END AS tolerance_needed,
+    CASE WHEN len(e) = len(a) THEN list_max([abs(pair[1] - pair[2]) FOR pair IN list_zip(e, a)])
+        END AS tolerance_needed,
     (tolerance_needed <= 0.01::DOUBLE) IS TRUE AS passed
 FROM sorted

@@ -1,6 +1,7 @@
 WITH lines AS (SELECT 'expected' AS side, * FROM invoice_lines UNION ALL SELECT 'actual', * FROM invoice_lines_vpc),
 keyed AS (
-    SELECT *, translate(trim(sku, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS product FROM lines
+    SELECT *, translate(trim(sku, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS product
+        FROM lines
 )
 SELECT
     e.invoice_no,
