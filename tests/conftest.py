@@ -7,10 +7,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.support import configured
 from tieout.plans.scratch import small_table
 from tieout.session import SHARED_FOLDER, session_builder
-from tieout.settings import BROADCAST_BYTES, REWRITE_BYTES, SLICE_ROWS, TILE_ROWS
+from tieout.settings import BROADCAST_BYTES, REWRITE_BYTES, SLICE_ROWS, TILE_ROWS, configured
 
 settings.register_profile(
     "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)

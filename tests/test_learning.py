@@ -72,7 +72,7 @@ def test_planted_incidents_come_out_as_clusters(tables):
     )
 
 
-def test_links_are_learned_without_labels_despite_a_crowded_postcode(tables):
+def test_links_are_learned_without_labels_despite_a_crowded_postcode_and_many_twins(tables):
     draw = random.Random(2)
 
     def account(number: int) -> list:
@@ -89,12 +89,17 @@ def test_links_are_learned_without_labels_despite_a_crowded_postcode(tables):
     expected = [account(number) for number in range(400)]
     newcomers = [account(number) for number in range(5000, 5100)]
     actual = [*map(reissued, expected[:200]), *newcomers, *expected[350:]]
+    twin = account(0)[1:]
+    expected += [[number, *twin] for number in range(7000, 7200)]
+    actual += [[number, *twin] for number in range(9000, 9200)]
     sides = tables(expected, actual, "id int, name string, postcode string, opened int, credit int, sector string")
     fields = [
         LinkField("name", F.col("name"), similar_text(0.2), identifying=True),
         *(LinkField(name, F.col(name), identifying=True) for name in ("postcode", "opened", "credit")),
         LinkField("sector", F.col("sector")),
     ]
-    links = link_records(*sides, "id", fields).collect()
+    found = link_records(*sides, "id", fields)
+    assert_rows(found.where("new_id >= 9000").select("old_id"), [(7000,)] * 200)
+    links = found.where("new_id < 9000").collect()
     n_right = sum(link.new_id == link.old_id + 1000 for link in links)
     assert n_right >= 0.98 * 200 and n_right >= 0.98 * len(links)

@@ -4,10 +4,10 @@ from itertools import zip_longest
 
 import pytest
 
-from tests.support import INF, NAN, assert_rows, canonical, configured, is_close, largest_matching, plan_of, sort_key
+from tests.support import INF, NAN, assert_rows, canonical, is_close, largest_matching, plan_of, sort_key
 from tieout import SchemaMismatch, approx_diff, best_pairing, keyed_diff
 from tieout.operators.pairing import pairing_counts, smallest_passing_tolerance
-from tieout.settings import SLICE_ROWS
+from tieout.settings import SLICE_ROWS, configured
 
 SPECIAL = [("a", NAN), ("b", INF), ("c", None), (None, 1.0)]
 

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, configured, edit_distance, plan_of, sort_key
+from tests.support import NAN, assert_rows, edit_distance, plan_of, sort_key
 from tieout.plans.graphs import find_roots, nearest_origins
 from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.lookup import Lookup
@@ -13,7 +13,7 @@ from tieout.plans.repeat import repeat_rows
 from tieout.plans.running import holds_percentile, in_group, running_totals, so_far
 from tieout.plans.similar_text import join_similar_text
 from tieout.plans.tiled_join import tiled_join
-from tieout.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
+from tieout.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS, configured
 
 
 @pytest.fixture
@@ -100,7 +100,7 @@ def test_roots_of_chains_hubs_and_cycles(table, both_plans):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_nearest_origins_equal_a_breadth_first_search(table, seed):
+def test_nearest_origins_equal_a_breadth_first_search(table, both_plans, seed):
     draw = random.Random(seed)
     edges = [(draw.randrange(150), draw.randrange(150)) for _ in range(260)]
     edges += [(0, 1000), *((node, node + 1) for node in range(1000, 1300)), (1300, 1100), (None, 5)]

@@ -12,7 +12,7 @@ from tests.support import INF, NAN, assert_rows, configured
 from tieout import CatalogSource, ConnectorSource, FolderSource, TableNotFound
 from tieout.plans.scratch import materialize
 from tieout.session import SHARED_FOLDER, shared_folder
-from tieout.settings import REWRITE_BYTES
+from tieout.settings import REWRITE_BYTES, configured
 from tieout.sources import files
 from tieout.sources.csv_export import read_csv, write_csv
 from tieout.sources.stored_table import StoredTable, upsert

@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, configured, is_close, is_within
+from tests.support import INF, NAN, assert_rows, is_close, is_within
 from tieout import matches, tolerance_flags, violation_counts, violations
 from tieout.functions.neighbours import tolerance_interval
 from tieout.functions.tolerance import within
 from tieout.operators.tolerance import unconfirmed_rows
+from tieout.settings import configured
 
 SCHEMA = "k string, x double, y decimal(10,3)"
 CENT = Decimal("0.01")

@@ -14,6 +14,7 @@ from tieout.operators.exact import exact_diff, mismatch_sample, missing_rows, un
 from tieout.operators.pairing import approx_diff, keyed_diff
 from tieout.operators.schema import SchemaMismatch, SchemaRules, require_same_schema, schema_diff
 from tieout.operators.tolerance import matches, tolerance_flags, violation_counts, violations
+from tieout.sources.csv_export import read_csv, write_csv
 from tieout.sources.tables import CatalogSource, ConnectorSource, FolderSource, Migration, TableNotFound
 
 __all__ = [
@@ -37,6 +38,7 @@ __all__ = [
     "matches",
     "mismatch_sample",
     "missing_rows",
+    "read_csv",
     "require_same_schema",
     "resume_validation",
     "row_counts",
@@ -48,4 +50,5 @@ __all__ = [
     "validate_tables",
     "violation_counts",
     "violations",
+    "write_csv",
 ]

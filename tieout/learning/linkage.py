@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col, type_of
+from tieout.functions.columns import all_of, col, type_of
 from tieout.functions.tolerance import Rule
 from tieout.operators.keys import one_sided_rows
 from tieout.plans.lookup import lookup
 from tieout.plans.scratch import materialize, materialize_and_measure
-from tieout.plans.sides import SIDES, both, on_side, side_counts, unstack, with_suffix
+from tieout.plans.sides import ACTUAL, IS_EXPECTED, SIDES, both, on_side, side_counts, unstack, with_suffix
 from tieout.plans.tiled_join import tiled_join
 
 UNKNOWN, DIFFERENT, CLOSE, EQUAL = OUTCOMES = range(4)
@@ -55,22 +55,23 @@ def link_records(
     Gives the `match_probability`, the `match_weight` (the evidence in bits) and the `changed_fields`.
     """
     slots = [f"field_{index}" for index in range(len(fields))]
-    tables = [
-        table.select(col(key), *(field.value for field in fields)).toDF("id", *slots) for table in (expected, actual)
-    ]
-    counts = dict(zip(SIDES, side_counts()))
-    records, sizes = materialize_and_measure(one_sided_rows(*tables, ["id"]).distinct(), **counts)
+    values = [col(key), *(field.value for field in fields)]
+    leftovers = one_sided_rows(*(table.select(*values).toDF("id", *slots) for table in (expected, actual)), ["id"])
+    # Lost records that are alike in every field would tie, so the smallest id stands for them all.
+    merged = leftovers.groupBy(*slots, IS_EXPECTED, F.when(on_side(ACTUAL), F.col("id")).alias("new_id"))
+    records, sizes = materialize_and_measure(
+        merged.agg(F.min("id").alias("id")).drop("new_id"), **dict(zip(SIDES, side_counts()))
+    )
 
     outcomes = F.array(*(_outcome(field, slot, records) for field, slot in zip(fields, slots))).alias("outcomes")
     identifying = [slot for field, slot in zip(fields, slots) if field.identifying]
-    candidates = materialize(_candidates(records, identifying).select("id_expected", "id_actual", outcomes).distinct())
+    pairs = _candidates(records, slots, identifying)
+    candidates = materialize(pairs.select("id_expected", "id_actual", outcomes).distinct())
     by_chance = _random_pairs(records, *sizes.values()).select(outcomes)
     prior, weights = _fit(_tally(candidates, len(fields)), _tally(by_chance, len(fields)), *sizes.values())
 
     weight = sum(F.lit(row.tolist())[F.col("outcomes")[index]] for index, row in enumerate(weights))
-    changed = (
-        F.when(F.col("outcomes")[index].isin(DIFFERENT, CLOSE), field.name) for index, field in enumerate(fields)
-    )
+    changed = (F.when(F.col("outcomes")[i].isin(DIFFERENT, CLOSE), field.name) for i, field in enumerate(fields))
     return (
         candidates.groupBy("id_actual")
         .agg(F.min(F.struct((-weight).alias("doubt"), "id_expected", "outcomes")).alias("best"))
@@ -97,20 +98,15 @@ def _outcome(field: LinkField, slot: str, records: DataFrame) -> Column:
     )
 
 
-def _candidates(records: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """The pairs that share a rare combination of identifying values.
+def _candidates(records: DataFrame, slots: Sequence[str], identifying: Sequence[str]) -> DataFrame:
+    """The pairs that share a rare combination of identifying values, or all their values.
 
     Every combination of the fields is tried, so the records behind a crowded value, such as a default postcode,
     are told apart by their other fields instead of being paired with each other.
     """
-    if not slots:
-        raise ValueError("At least one field must be identifying")
-    subsets = [subset for size in range(1, len(slots) + 1) for subset in combinations(slots, size)]
-    blocks = ", ".join(
-        f"if({' OR '.join(f'{slot} IS NULL' for slot in subset)}, NULL, xxhash64({index}, {', '.join(subset)}))"
-        for index, subset in enumerate(subsets)
-    )
-    blocked = records.selectExpr("*", f"explode(array({blocks})) AS block").where("block IS NOT NULL")
+    subsets = (subset for size in range(len(identifying)) for subset in combinations(identifying, size + 1))
+    blocks = [F.when(all_of(map(F.isnotnull, subset)), F.xxhash64(F.lit(str(subset)), *subset)) for subset in subsets]
+    blocked = records.withColumn("block", F.explode(F.array(F.xxhash64(*slots), *blocks))).where("block IS NOT NULL")
     sizes = blocked.groupBy("block").agg(*side_counts())
     rare = sizes.where(F.least("n_expected", "n_actual").between(1, RARE)).select("block")
     return tiled_join(*unstack(lookup(blocked, rare, ["block"], "semi")), ["block"])

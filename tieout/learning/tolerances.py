@@ -30,7 +30,7 @@ def learned_tolerances(
     Every gap that occurs, and 0, is tried in one sweep.
     """
     verdicts = Lookup(deciding_verdicts(reviews, keys), keys)
-    pairs = changed_by_segment(verdicts.join(expected, "semi"), verdicts.join(actual, "semi"), keys, [measure], by)
+    pairs = changed_by_segment(verdicts.narrow(expected), verdicts.narrow(actual), keys, [measure], by)
     (old, new), data_type = both(measure), pair_type(pairs, measure)
     examples = join_on_keys(
         pairs.where(is_finite(old, data_type) & is_finite(new, data_type)), verdicts.table, keys, "inner"

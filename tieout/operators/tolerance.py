@@ -25,7 +25,7 @@ from tieout.functions.columns import (
 )
 from tieout.functions.neighbours import tolerance_interval
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance, is_finite, within
-from tieout.plans.lookup import lookup
+from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.nearby import join_apart, join_nearby, without_nearby
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.running import running_totals, so_far
@@ -131,7 +131,7 @@ def unconfirmed_rows(
     One expected row may confirm many. `reason` is `unknown_key` or `violation`. Suits a small batch against a large
     table: only the expected rows of the batch's keys are shuffled.
     """
-    relevant = lookup(expected, actual.select(*quoted(keys)).distinct(), keys, "semi")
+    relevant = Lookup(actual.select(*quoted(keys)).distinct(), keys).narrow(expected)
     distinct = actual.groupBy(*quoted([*keys, *measures])).agg(F.count("*").alias("__copies"))
     failing = without_nearby(relevant, distinct, keys, measures, tolerance)
     known_keys = relevant.select(*quoted(keys), F.lit("violation").alias("reason")).distinct()

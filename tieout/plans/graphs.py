@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import quoted
 from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.scratch import materialize_and_measure
 
 JUMPS_PER_BROADCAST = 4
 
@@ -64,23 +63,26 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     links = links.selectExpr("node", "via", "hops", "origin", "via IS NULL AS is_new")
     while True:
         shortest = links.groupBy("node", "via").agg(F.expr("min(struct(hops, origin, is_new)) AS best"))
-        links, found = materialize_and_measure(
-            shortest.select("node", "via", "best.*"), n_new=F.count_if("is_new"), n_edges=F.count("via")
-        )
-        routes = links.where("via IS NULL")
-        if not found["n_new"] or not found["n_edges"]:
+        progress = {"n_new": F.count_if("is_new"), "n_edges": F.count("via")}
+        known = Lookup(shortest.select("node", "via", "best.*"), ["node", "via"], **progress)
+        routes = known.table.where("via IS NULL")
+        if not known.measured["n_new"] or not known.measured["n_edges"]:
             return routes.select("node", "hops", "origin")
-        links = routes.withColumn("is_new", F.lit(False)).unionByName(_follow_edges(links))
+        links = routes.withColumn("is_new", F.lit(False)).unionByName(_follow_edges(known))
 
 
-def _follow_edges(links: DataFrame) -> DataFrame:
+def _follow_edges(links: Lookup) -> DataFrame:
     """The routes that the edges offer, and the edges that can still bring better ones."""
-    upstream = links.groupBy("node").agg(
+    upstream = links.table.groupBy(F.col("node").alias("source")).agg(
         F.expr("min(if(via IS NULL, struct(hops, origin), NULL)) AS route"),
         F.expr("count(via) AS n_ways_in"),
         F.expr("min(if(via IS NULL, NULL, struct(via, hops))) AS way_in"),
     )
-    edges = lookup(links.where("via IS NOT NULL"), upstream.withColumnRenamed("node", "via"), ["via"], "inner")
+    edges = links.table.where("via IS NOT NULL").withColumn("source", F.col("via"))
+    if links.is_small:
+        edges = edges.join(F.broadcast(upstream), "source")
+    else:
+        edges = lookup(edges, upstream, ["source"], "inner")
     offers = edges.where("route IS NOT NULL").selectExpr(
         "node", "NULL AS via", "hops + route.hops AS hops", "route.origin", "true AS is_new"
     )

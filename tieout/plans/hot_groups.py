@@ -58,13 +58,19 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     by the number of shuffle partitions, not by the table.
     """
     spark = rows.sparkSession
-    n_rows, n_slices = rows.count(), max_slices(spark)
+    n_rows = rows.count()
     # Without keys the whole table is one group, which is sliced however small it is.
     smallest_slice = setting(spark, SLICE_ROWS) if keys else 1
-    slice_rows = max(smallest_slice, math.ceil(n_rows / n_slices))
+    slice_rows = max(smallest_slice, math.ceil(n_rows / max_slices(spark)))
     if n_rows <= slice_rows:
         return None
+    # Most tables have no hot group, and a narrow key shows that without the other columns being read.
+    if 0 < len(keys) < len(order) and not _cut_groups(rows, keys, (), slice_rows):
+        return None
+    return _cut_groups(rows, keys, order, slice_rows)
+
 
+def _cut_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> HotGroups | None:
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = _place(keys, order)
     sample = rows.sample(stride / slice_rows, SAMPLE_SEED).select(place.alias("place"))
@@ -73,7 +79,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
         sample.withColumn("position", position)
         .where(F.col("position") % stride == 0)
         .select("place.group", F.to_json("place").alias("json"))
-        .take(2 * n_slices)
+        .take(2 * max_slices(rows.sparkSession))
     )
     if not cuts:
         return None

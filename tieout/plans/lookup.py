@@ -45,10 +45,8 @@ class Lookup:
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """`rows` joined to the table, null keys matching; `how` is inner, left, semi or anti."""
         rows, table = with_common_types(rows, self.table, self.keys)
-        if how in ("inner", "semi") and self._has_range:
-            # Lets the scan skip files outside the table's range of ids.
-            leading = col(self.keys[0])
-            rows = rows.where(leading.between(self.measured["low"], self.measured["high"]) | leading.isNull())
+        if how in ("inner", "semi"):
+            rows = self._in_range(rows)
         if self.is_small:
             return join_on_keys(rows, F.broadcast(table), self.keys, how)
         hot = find_hot_groups(rows, self.keys)
@@ -58,6 +56,17 @@ class Lookup:
         in_place = join_on_keys(rows.where(hot.is_hot), F.broadcast(table.where(hot.is_hot)), self.keys, how)
         return spread.unionByName(in_place)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, and such others as cannot be ruled out without a shuffle."""
+        return self.join(rows, "semi") if self.is_small else self._in_range(rows)
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        """Lets the scan skip files outside the table's range of ids."""
+        if not self._has_range:
+            return rows
+        leading = col(self.keys[0])
+        return rows.where(leading.between(self.measured["low"], self.measured["high"]) | leading.isNull())
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """`rows` joined to `table`, which has one row per key; see `Lookup`."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.columns import col, quoted
 from tieout.functions.digest import DIGEST
@@ -11,9 +12,12 @@ from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance
 from tieout.operators.tolerance import unconfirmed_rows
 from tieout.operators.totals import TOTALS, side_sums, with_agreement
 from tieout.plans.sides import side_counts, sign, stack, stack_with_digest
+from tieout.settings import configured
 from tieout.sources.stored_table import upsert
 from tieout.streaming.live_job import LiveJob
 
+STATE_PARTITIONS = 8
+
 
 class LiveExactDiff(LiveJob):
     """Per key, the rows of two streams that no equal row on the other side has cancelled yet.
@@ -85,6 +89,11 @@ class LiveWindowTotals(LiveJob):
         super().__init__(with_agreement(totals.selectExpr("window.start AS window_start", *TOTALS), tolerance), folder)
         self._totals = self.stored("totals", self.stream.schema, upsert(["window_start"]))
 
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        # Every partition writes a state file in every batch, and the session's number is meant for whole tables.
+        with configured(self.stream.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+            return super().start(**trigger)
+
     def process(self, batch: DataFrame, version: int) -> None:
         # A repeated batch is written again: it holds full totals, and Spark needs it read to restore its state.
         self._totals.update(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import col, quoted, type_of
 from tieout.functions.times import epoch_micros
-from tieout.plans.lookup import join_on_keys, lookup
+from tieout.plans.lookup import Lookup, join_on_keys
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.sides import IS_EXPECTED, side_name, stack
 from tieout.streaming.live_job import LiveJob
@@ -45,7 +45,7 @@ class LiveDualWriteMatch(LiveJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         self._seen.update(self._spans(batch), version)
-        spans = lookup(self._seen.read(), batch.select(*quoted(self._keys)).distinct(), self._keys, "semi")
+        spans = Lookup(batch.select(*quoted(self._keys)).distinct(), self._keys).narrow(self._seen.read())
         stretches = F.expr(f"sequence(__from div {self._stretch}, __until div {self._stretch})")
         partners = spans.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED)).withColumn("__stretch", F.explode(stretches))
 
