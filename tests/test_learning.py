@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows
-from tieout.learning.clusters import mismatch_clusters
+from tieout.learning.clusters import incidents, mismatch_clusters
 from tieout.learning.linkage import LinkField, link_records, similar_text
 from tieout.learning.tolerances import learned_tolerances
 from tieout.learning.triage import triage
@@ -66,8 +66,17 @@ def test_planted_incidents_come_out_as_clusters(tables):
     sides = tables(
         expected, rounded + rescaled + undated + expected[100:], "id int, depot string, at timestamp_ntz, x double"
     )
+    clustered = mismatch_clusters(*sides, ["id"], ["depot"], "at", max_clusters=3)
     assert_rows(
-        mismatch_clusters(*sides, ["id"], ["depot"], "at", max_clusters=3).select("id", "cluster_id", "pattern"),
+        incidents(clustered, "id", ["depot"], "at").drop("mean_severity"),
+        [
+            (1, 50, "x", "depot 0", datetime(2025, 1, 1), datetime(2025, 1, 5), 0),
+            (2, 30, "x", "depot 0", datetime(2025, 1, 6), datetime(2025, 1, 8), 50),
+            (3, 20, "at", "depot 0", datetime(2025, 1, 9), datetime(2025, 1, 10), 80),
+        ],
+    )
+    assert_rows(
+        clustered.select("id", "cluster_id", "pattern"),
         [(index, 1 + (index >= 50) + (index >= 80), "x" if index < 80 else "at") for index in range(100)],
     )
 

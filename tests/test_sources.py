@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows
 from tieout import CatalogSource, ConnectorSource, FolderSource, TableNotFound
-from tieout.plans.scratch import materialize
-from tieout.session import SHARED_FOLDER, shared_folder
+from tieout.plans.scratch import materialize, scratch_scope
+from tieout.session import SHARED_FOLDER, run_concurrently, shared_folder
 from tieout.settings import REWRITE_BYTES, configured
 from tieout.sources import files
 from tieout.sources.csv_export import read_csv, write_csv
@@ -118,6 +118,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        (dropped,) = run_concurrently(spark, [lambda: materialize(spark.range(3))])
+    assert not any(files.exists(spark, path) for path in dropped.inputFiles())
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

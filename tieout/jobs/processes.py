@@ -1,7 +1,6 @@
 """Validation of all the tables that a named process, such as a nightly pipeline, affects.
 
 In these jobs the migrated copy is the expected side and the legacy table the actual one.
-A table that is absent or cannot be checked never stops the others.
 """
 
 import logging
@@ -47,7 +46,10 @@ def read_processes(configuration: DataFrame) -> dict[str, list[str]]:
 def validate_tables(
     migration: Migration, tables: Sequence[str], exports: Exports = NO_FILES, criteria: Criteria = DEFAULT_CRITERIA
 ) -> DataFrame:
-    """`validate_pair` for each distinct table, in one report with its `table_name`, and with exports of its own."""
+    """`validate_pair` for each distinct table, in one report with its `table_name`, and with exports of its own.
+
+    A table that is absent or cannot be read gets the status `error` and does not stop the others.
+    """
 
     def check(table: str) -> list[CheckResult]:
         own_exports = exports.for_table(table)

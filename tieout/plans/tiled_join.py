@@ -66,7 +66,8 @@ def _join_plainly(expected: DataFrame, actual: DataFrame, keys: Sequence[str], h
     # Leading with the hash lets the join sort on a number instead of on text with long common prefixes.
     same_hash = group_hash(suffixed(keys, EXPECTED)) == group_hash(suffixed(keys, ACTUAL))
     same_key = all_of(~differs(key) for key in keys)
-    return with_suffix(expected, EXPECTED).join(with_suffix(actual, ACTUAL), same_hash & same_key, how)
+    # The two sides are about equally large, so broadcasting one because its files are small would never pay.
+    return with_suffix(expected, EXPECTED).join(with_suffix(actual, ACTUAL).hint("merge"), same_hash & same_key, how)
 
 
 def _sample(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
