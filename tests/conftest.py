@@ -23,7 +23,8 @@ LARGE_TABLE_PLANS = {SLICE_ROWS: 2, TILE_ROWS: 1, BROADCAST_BYTES: 0, REWRITE_BY
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         session_builder("tieout-tests")
-        .master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "8")

@@ -94,12 +94,13 @@ def test_catalog_names_may_hold_hyphens(spark):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
-def test_folder_names_are_never_patterns(spark, tmp_path, file_format):
+def test_folder_names_are_never_patterns_or_paths(spark, tmp_path, file_format):
     spark.range(2).write.format(file_format).save(f"{tmp_path}/sales[1].{file_format}")
     source = FolderSource(spark, str(tmp_path), format=file_format)
     assert source.read("sales[1]").count() == 2
-    with pytest.raises(TableNotFound):
-        source.read("sales*")
+    for inexact in ("sales*", "./sales[1]"):
+        with pytest.raises(TableNotFound):
+            source.read(inexact)
 
 
 def test_connectors_get_the_full_name_and_their_options(spark, tmp_path):

@@ -65,7 +65,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     if n_rows <= slice_rows:
         return None
     # Most tables have no hot group, and a narrow key shows that without the other columns being read.
-    if 0 < len(keys) < len(order) and not _cut_groups(rows, keys, (), slice_rows):
+    if 0 < 2 * len(keys) <= len(order) and not _cut_groups(rows, keys, (), slice_rows):
         return None
     return _cut_groups(rows, keys, order, slice_rows)
 

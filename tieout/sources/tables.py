@@ -74,6 +74,8 @@ class FolderSource(TableSource):
     format: str = "parquet"
 
     def full_name(self, name: str) -> str:
+        if "/" in name:
+            raise TableNotFound(f"{name} is a path, not the name of a table in {self.prefix}")
         return files.literal(f"{self.prefix.rstrip('/')}/{name}.{self.format}")
 
     def _load(self, name: str) -> DataFrame:
