@@ -152,6 +152,7 @@ def test_factor_is_the_lower_median_despite_outliers(changed, both_plans):
     cases = [(1, 100), (2, 200), (3, 300), (1, 101), (1, 900), (1, 999), (0, 5), (5, 5)]
     found = causes.factor_fit(*changed(cases, "int"), ["id"], "value", {"positive": F.col("value") > 0})
     assert_rows(found, [(True, 6, 100.0, 3)])
+    assert_rows(causes.factor_fit(*changed(cases, "int"), ["id"], "value", {}), [(6, 100.0, 3)])
 
 
 def test_nested_differences_are_reported_by_path(changed):

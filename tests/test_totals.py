@@ -61,6 +61,14 @@ def test_top_gaps_rank_by_size_then_id(tables):
     assert "WindowGroupLimit" in plan_of(top)
 
 
+def test_a_lost_payment_reopens_a_balance_and_a_lost_charge_closes_one(tables):
+    expected = [("paid", 5.0), ("paid", -4.995), ("owed", 3.0), (None, -1.0), ("same", 2.0), ("same", None)]
+    assert_rows(
+        totals.open_balance_diff(*tables(expected, [("paid", 5.0), (None, -2.0), ("same", 2.0)]), ["k"], "x"),
+        [("paid", 5.0 - 4.995, 5.0, "reopened"), ("owed", 3.0, 0.0, "closed"), (None, -1.0, -2.0, "shifted")],
+    )
+
+
 def test_a_late_booking_recovers_and_a_lost_one_does_not(tables):
     five = Decimal(5)
     expected = [("late", JAN_1, five), ("lost", JAN_1, five), ("lost", JAN_3, five), ("undated", None, five)]

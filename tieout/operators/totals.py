@@ -141,6 +141,22 @@ def top_gaps(
     )
 
 
+def open_balance_diff(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], amount: str, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """The keys whose signed entries leave balances that are further apart than the tolerance.
+
+    `kind` is `reopened` if expected's balance is nil within the tolerance and actual's is not, `closed` for the
+    reverse, and else `shifted`.
+    """
+    rows = stack(expected, actual, [*keys, amount])
+    balances = rows.groupBy(*quoted(keys)).agg(*side_sums(rows, amount, "balance"))
+    data_type = pair_type(balances, "balance")
+    was_nil, is_nil = (agrees(balance, F.lit(0).cast(data_type), data_type, tolerance) for balance in both("balance"))
+    kind = first_label({"reopened": was_nil & ~is_nil, "closed": is_nil & ~was_nil}, otherwise="shifted")
+    return balances.where(~agrees(*both("balance"), data_type, tolerance)).withColumn("kind", kind)
+
+
 def running_balance_divergence(
     expected: DataFrame,
     actual: DataFrame,

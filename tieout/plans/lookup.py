@@ -26,7 +26,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
         self.keys = list(keys)
-        self._has_range = isinstance(type_of(table, keys[0]), T.IntegralType)
+        self._has_range = bool(keys) and isinstance(type_of(table, keys[0]), T.IntegralType)
         leading = col(keys[0]) if self._has_range else F.lit(0)
         self.table, self.measured = materialize_and_measure(
             table, size=F.sum(_row_bytes(table.schema)), low=F.min(leading), high=F.max(leading), **aggregates

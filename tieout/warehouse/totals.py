@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.times import month_of
 from tieout.operators import profiles, totals
-from tieout.warehouse.tables import LINE_KEY, LINE_MEASURES, accounts, invoice_lines, table
+from tieout.warehouse.tables import LINE_KEY, LINE_MEASURES, accounts, invoice_lines, payments, table
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,17 @@ def running_balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.running_balance_divergence(*lines, ["account_id", "currency"], "booked_at", "net_amount")
 
 
+def receivables_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices on which the two systems disagree about what is still owed, once payments are set against lines."""
+    entries = (
+        lines.select("invoice_no", "net_amount").union(paid.select(invoice, -F.col("amount")))
+        for lines, paid, invoice in zip(
+            invoice_lines(spark, data_dir), payments(spark, data_dir), ("invoice_no", "invoice_ref")
+        )
+    )
+    return totals.open_balance_diff(*entries, ["invoice_no"], "net_amount")
+
+
 def report_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by sector, currency and month, as the legacy tables and as the migrated ones would report them."""
     month = month_of(F.col("booked_at"))
