@@ -4,6 +4,7 @@ In each example one participant is the assistant and the others are users with t
 what that participant says and nothing else.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,7 +36,8 @@ class ChatTemplate:
     def defuse(self, text: Column) -> Column:
         """The text with its markers broken up, so that what someone says cannot open or close a turn."""
         for marker in filter(None, (self.start, self.end)):
-            text = F.replace(text, F.lit(marker), F.lit(marker[0] + ZERO_WIDTH_SPACE + marker[1:]))
+            first_of_marker = f"{re.escape(marker[0])}(?={re.escape(marker[1:])})"
+            text = F.regexp_replace(text, first_of_marker, "$0" + ZERO_WIDTH_SPACE)
         return text
 
 
@@ -81,7 +83,7 @@ def rotate_perspectives(
 
 
 def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """The ordered `turns` of each `part`. Ordinary conversations take one shuffle; huge ones are summed up in slices."""
+    """The ordered `turns` of each `part`. Ordinary conversations take one shuffle; huge ones are sliced."""
     chars = (F.length("text") + F.length("speaker") + FRAME_CHARS).cast("bigint")
 
     def gather(measured: DataFrame) -> DataFrame:
