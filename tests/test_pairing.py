@@ -7,7 +7,7 @@ import pytest
 from tests.support import INF, NAN, assert_rows, canonical, is_close, largest_matching, plan_of, sort_key
 from tieout import SchemaMismatch, approx_diff, best_pairing, keyed_diff
 from tieout.operators.pairing import pairing_counts, smallest_passing_tolerance
-from tieout.settings import SLICE_ROWS, configured
+from tieout.settings import SLICE_ROWS, TILE_ROWS, configured
 
 SPECIAL = [("a", NAN), ("b", INF), ("c", None), (None, 1.0)]
 
@@ -116,3 +116,20 @@ def test_best_pairing_equals_a_plain_search_also_across_blocks(spark, tables, se
         assert_rows(
             best_pairing(*tables(expected, actual, "k int, x double, y decimal(9,3)"), ["k"], ["x", "y"]), wanted
         )
+
+
+def test_a_dense_group_is_settled_without_searching_its_rows(spark):
+    def rows(step: int, outliers: int):
+        x = f"if(id < {outliers}, 1, id * {step} % 300007 / 6e6)"
+        return spark.range(300_000).selectExpr("'hot' AS k", f"{x} AS x", "id % 2 AS n", "id % 997 / 5e4 AS y")
+
+    found = best_pairing(rows(7919, 0), rows(6007, 40), ["k"], ["x", "n", "y"])
+    assert_rows(found, [("hot", 300_000, 300_000, 299_960, False)])
+
+
+def test_a_dense_group_whose_bounds_do_not_meet_is_searched_exactly(spark, tables):
+    draw = random.Random(4)
+    expected, actual = ([(shift + draw.uniform(0, 0.03),) for _ in range(300)] + [(NAN,)] for shift in (0, 0.015))
+    with configured(spark, {TILE_ROWS: 10}):
+        found = best_pairing(*tables([("a", *e) for e in expected], [("a", *a) for a in actual]), ["k"], ["x"])
+        assert_rows(found.select("n_paired"), [(largest_matching(expected, actual),)])

@@ -104,6 +104,32 @@ def test_a_hot_key_costs_what_it_returns_and_not_its_forty_billion_pairs(spark):
     assert violations(*nearly_all_close, keys=["k"], measures=["x"]).count() == 2 * 200_000 - 1
     assert matches(rows("id"), rows("id + 0.005"), keys=["k"], measures=["x"]).count() == 200_000
 
+    shifted = rows("id / 1e9"), rows("id / 1e9 + 0.007")
+    assert violations(*shifted, keys=["k"], measures=["x"]).count() == 0
+    barely_apart = rows("id / 1e9"), rows("(id - 199989.5) / 1e9 + 0.01")
+    assert violations(*barely_apart, keys=["k"], measures=["x"]).count() == sum(range(11))
+
+
+def test_a_crowded_cell_confirms_rows_without_pairing_them(spark):
+    def rows(x: str, y: str):
+        return spark.range(200_000).selectExpr("'hot' AS k", f"double({x}) AS x", f"double({y}) AS y")
+
+    expected = rows("id / 1e7", "id % 1000 / 1e5")
+    actual = rows("id / 1e7 + if(id % 2 = 0, 0.035, 0)", "id % 999 / 1e5")
+    assert unconfirmed_rows(expected, actual, ["k"], ["x", "y"]).count() == 100_000
+
+
+def test_rows_that_reach_only_the_corner_of_a_box_equal_a_nested_loop(tables):
+    draw = random.Random(8)
+
+    def row() -> tuple:
+        return "a", *(draw.uniform(0, 0.2) for _ in range(2)), 0.0, draw.choice([None, NAN, 0.0, 0.0, 0.0, 0.015])
+
+    expected, actual = [row() for _ in range(500)], [row() for _ in range(1500)]
+    wanted = [(*a, "violation") for a in actual if not any(all(map(is_close, e[1:], a[1:])) for e in expected)]
+    sides = tables(expected, actual, "k string, w double, x double, y double, z double")
+    assert_rows(unconfirmed_rows(*sides, ["k"], list("wxyz")), wanted)
+
 
 def test_keys_that_hash_alike_do_not_pair(tables, both_plans):
     rows = [("a", None, 1.0), (None, "a", 2.0)] * 2

@@ -31,12 +31,19 @@ def reachable_cells(value: Column, data_type: T.DataType, tolerance: Tolerance)
     return F.when(low < high, F.array(low, high)).otherwise(F.array(low))
 
 
-def _cell_at(value: Column, data_type: T.DataType, tolerance: float, reach: float) -> Column:
+def fine_cell(value: Column, data_type: T.DataType, tolerance: Tolerance) -> Column:
+    """The cell of `value` in a grid whose cells are one tolerance wide."""
+    if demands_equality(data_type, tolerance):
+        return value
+    return _cell_at(value, data_type, float(tolerance), 0.0, width=1)
+
+
+def _cell_at(value: Column, data_type: T.DataType, tolerance: float, reach: float, width: int = CELL_WIDTH) -> Column:
     number = value.cast("double")
     if not is_floating(data_type):
         edge = tolerance * EXACT_RANGE
         number = F.when(number > edge, edge).when(number < -edge, -edge).otherwise(number)
-    return F.rint((number + reach * tolerance) / (CELL_WIDTH * tolerance))
+    return F.rint((number + reach * tolerance) / (width * tolerance))
 
 
 def tolerance_interval(value: Column, data_type: T.DataType, tolerance: Tolerance) -> tuple[Column, Column, Column]:

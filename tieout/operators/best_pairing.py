@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import all_of, col, quoted, type_of
 from tieout.functions.digest import DIGEST, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
+from tieout.plans.dense_matching import matching_sizes
 from tieout.plans.lookup import lookup
-from tieout.plans.matching import largest_matching
-from tieout.plans.scratch import materialize_and_measure
+from tieout.plans.scratch import materialize, materialize_and_measure
 from tieout.plans.sides import side_counts, stack
 
 
@@ -32,8 +32,8 @@ def best_pairing(
     )
     if found["n_open"]:
         open_groups = with_digest(groups.where("n_paired IS NULL").drop("n_paired"), keys)
-        open_rows = lookup(rows, open_groups.select(*quoted(keys), *DIGEST), keys, "inner")
-        searched = open_groups.join(largest_matching(open_rows, measures, tolerance), list(DIGEST)).drop(*DIGEST)
+        open_rows = materialize(lookup(rows, open_groups.select(*quoted(keys), *DIGEST), keys, "inner"))
+        searched = open_groups.join(matching_sizes(open_rows, measures, tolerance), list(DIGEST)).drop(*DIGEST)
         groups = groups.where("n_paired IS NOT NULL").unionByName(searched)
     return groups.selectExpr("*", "n_paired = n_expected AND n_paired = n_actual AS passed")
 

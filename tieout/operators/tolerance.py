@@ -25,10 +25,12 @@ from tieout.functions.columns import (
 )
 from tieout.functions.neighbours import tolerance_interval
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance, is_finite, within
-from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.nearby import join_apart, join_nearby, without_nearby
+from tieout.plans.apart import join_apart
+from tieout.plans.lookup import lookup
+from tieout.plans.nearby import join_nearby, without_nearby
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.running import running_totals, so_far
+from tieout.plans.scratch import materialize
 from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, on_side, side_counts, stack, suffixed, with_common_types
 from tieout.plans.tiled_join import tiled_join
 
@@ -101,8 +103,7 @@ def violations(
 ) -> DataFrame:
     """The rows of `tolerance_flags` with at least one false flag. A null flag is no violation."""
     comparison = _Comparison(expected, actual, tolerance, keys, measures, both_sides)
-    pairs = join_apart(*comparison.tables, comparison.keys, comparison.measures, tolerance, ~comparison.all_within)
-    return comparison.report(pairs)
+    return comparison.report(join_apart(*comparison.tables, comparison.keys, comparison.measures, tolerance))
 
 
 def matches(
@@ -129,9 +130,10 @@ def unconfirmed_rows(
     """The keys and measures of each actual row that no expected row of its key agrees with on every measure.
 
     One expected row may confirm many. `reason` is `unknown_key` or `violation`. Suits a small batch against a large
-    table: only the expected rows of the batch's keys are shuffled.
+    table: that is scanned once, for the rows of the batch's keys.
     """
-    relevant = Lookup(actual.select(*quoted(keys)).distinct(), keys).narrow(expected)
+    compared, batch_keys = expected.select(*quoted([*keys, *measures])), actual.select(*quoted(keys)).distinct()
+    relevant = materialize(lookup(compared, batch_keys, keys, "semi"))
     distinct = actual.groupBy(*quoted([*keys, *measures])).agg(F.count("*").alias("__copies"))
     failing = without_nearby(relevant, distinct, keys, measures, tolerance)
     known_keys = relevant.select(*quoted(keys), F.lit("violation").alias("reason")).distinct()

@@ -7,49 +7,49 @@ partner, until none is within reach. This is push-relabel for matroid union (Fra
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import col, quoted, type_of
+from tieout.functions.columns import all_of, any_of, col, quoted, type_of
 from tieout.functions.digest import DIGEST
 from tieout.functions.neighbours import tolerance_interval
-from tieout.functions.tolerance import Tolerance, is_finite
+from tieout.functions.tolerance import Tolerance, agrees, is_finite
 from tieout.plans.block_matching import NOWHERE, match_block
 from tieout.plans.hot_groups import HotGroups, find_hot_groups
 from tieout.plans.nearby import on_grid
 from tieout.plans.scratch import materialize, materialize_and_measure, union_all
-from tieout.plans.sides import EXPECTED, side_counts, suffixed
+from tieout.plans.sides import EXPECTED, both, side_counts, suffixed
 from tieout.plans.tiled_join import tiled_join
 from tieout.settings import SLICE_ROWS, setting, shuffle_partitions
 
 
-def largest_matching(rows: DataFrame, measures: Sequence[str], tolerance: Tolerance) -> DataFrame:
-    """Per `DIGEST` of stacked `rows`, the most pairs (`n_paired`) whose measures are all equal or within tolerance."""
-    axes = [f"axis_{index}" for index in range(len(measures))]
-    counted = rows.groupBy(*DIGEST, *quoted(measures)).agg(*side_counts("__n"))
+def largest_matching(rows: DataFrame, tolerances: Mapping[str, Tolerance]) -> DataFrame:
+    """Per `DIGEST` of stacked `rows`, the most pairs (`n_paired`) with each measure equal or within its tolerance."""
+    axes = {f"axis_{index}": tolerance for index, tolerance in enumerate(tolerances.values())}
+    counted = rows.groupBy(*DIGEST, *quoted(tolerances)).agg(*side_counts("__n"))
     points, measured = materialize_and_measure(counted.toDF(*DIGEST, *axes, "supply", "capacity"), n=F.count("*"))
 
-    settled, reaching, cells = on_grid(points, points, axes, tolerance)
+    settled, reaching, cells = on_grid(points, points, axes)
     hot = find_hot_groups(settled, DIGEST, [*cells, *axes])
     n_blocks = max(1, math.ceil(measured["n"] / setting(rows.sparkSession, SLICE_ROWS)))
     ordinary = (points.where(~hot.is_hot) if hot else points).withColumns(
         {"block": F.pmod(DIGEST[0], F.lit(n_blocks)), "is_shared": F.lit(False), "exit_distance": F.lit(NOWHERE)}
     )
-    matched = _match_blocks(ordinary, axes, tolerance).select(*DIGEST, "matched")
+    matched = _match_blocks(ordinary, axes).select(*DIGEST, "matched")
     if hot:
         blocks = _share_borders(settled, reaching, hot, axes, cells)
-        matched = matched.union(_match_across_blocks(blocks, axes, tolerance))
+        matched = matched.union(_match_across_blocks(blocks, axes))
     return matched.groupBy(*DIGEST).agg(F.sum("matched").alias("n_paired"))
 
 
-def _match_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tolerance) -> DataFrame:
+def _match_blocks(points: DataFrame, axes: Mapping[str, Tolerance]) -> DataFrame:
     def interval(name: str) -> Column:
         value, data_type = col(name), type_of(points, name)
-        bounds = F.array(*tolerance_interval(value, data_type, tolerance))
+        bounds = F.array(*tolerance_interval(value, data_type, axes[name]))
         bounds = F.when(is_finite(value, data_type), bounds).otherwise(F.array(value, value, value))
         return F.struct(bounds[0].alias("low"), bounds[1].alias("value"), bounds[2].alias("high")).alias(name)
 
@@ -61,13 +61,21 @@ def _match_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tolerance)
 
 
 def _share_borders(
-    settled: DataFrame, reaching: DataFrame, hot: HotGroups, axes: Sequence[str], cells: Sequence[str]
+    settled: DataFrame, reaching: DataFrame, hot: HotGroups, axes: Mapping[str, Tolerance], cells: Sequence[str]
 ) -> DataFrame:
-    """Each point of a hot group in its own block and, without units, in every other block that may hold a partner."""
+    """Each point of a hot group in its own block and, without units, in every other block whose values it reaches."""
     point = [*DIGEST, *axes]
     at_home = settled.where(hot.is_hot).withColumn("block", hot.slice_no)
-    partners = materialize(at_home.where("capacity > 0").select(*DIGEST, *cells, "block").distinct())
-    visits = tiled_join(reaching.where(hot.is_hot).where("supply > 0"), partners, [*DIGEST, *cells])
+    extents = (F.array(F.min(axis), F.max(axis)).alias(axis) for axis in axes)
+    partners = materialize(at_home.where("capacity > 0").groupBy(*DIGEST, *cells, "block").agg(*extents))
+
+    def reaches(axis: str) -> Column:
+        value, extent = both(axis)
+        near_an_end = (agrees(value, extent[end], type_of(settled, axis), axes[axis]) for end in (0, 1))
+        return any_of([value.isNull(), value.between(extent[0], extent[1]), *near_an_end])
+
+    givers = reaching.where(hot.is_hot).where("supply > 0")
+    visits = tiled_join(givers, partners, [*DIGEST, *cells], keep=all_of(map(reaches, axes)))
     return (
         at_home.select(*point, "block", "supply", "capacity")
         .union(visits.selectExpr(*suffixed(point, EXPECTED), "block_actual", "0", "0"))
@@ -78,7 +86,7 @@ def _share_borders(
     )
 
 
-def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tolerance) -> DataFrame:
+def _match_across_blocks(points: DataFrame, axes: Mapping[str, Tolerance]) -> DataFrame:
     """Each point's `matched` units, once no unmatched unit can reach a free partner in any block."""
     same_point = Window.partitionBy(*DIGEST, *axes).orderBy("distance", "block")
     all_blocks = same_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -93,7 +101,7 @@ def _match_across_blocks(points: DataFrame, axes: Sequence[str], tolerance: Tole
     closed = []
     while True:
         points, found = materialize_and_measure(
-            _match_blocks(points, axes, tolerance).withColumns(handover),
+            _match_blocks(points, axes).withColumns(handover),
             distances=F.collect_set("distance"),
             nearest_unmatched=F.expr(f"min(if(supply > matched, distance, {NOWHERE}))"),
         )

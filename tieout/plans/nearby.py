@@ -1,25 +1,24 @@
-"""Joins on "the same key and nearly the same numbers", or the opposite, that do not try all pairs of a key.
+"""Joins on "the same key and nearly the same numbers" that do not try all pairs of a key.
 
 Near rows are found by an equi-join on the cells of a grid. A hot key is thus spread over its cells, and the work
 follows the number of near pairs instead of the square of the key's rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import all_of, col, quoted, record, type_of
-from tieout.functions.neighbours import grid_cell, reachable_cells
-from tieout.functions.tolerance import Tolerance, agrees, demands_equality, within
-from tieout.plans.lookup import Lookup
-from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, differs, suffixed, with_common_types, with_suffix
+from tieout.functions.neighbours import fine_cell, grid_cell, reachable_cells
+from tieout.functions.tolerance import Tolerance, agrees, demands_equality
+from tieout.plans.lookup import lookup
+from tieout.plans.scratch import materialize_and_measure
+from tieout.plans.sides import ACTUAL, SIDES, both, suffixed, with_common_types
 from tieout.plans.tiled_join import tiled_join
 
 # Each measure with a real tolerance multiplies the cells that a row reaches. Further ones are left to the filter.
 MAX_INEXACT_AXES = 3
-# Two values within this share of the tolerance of a third are within tolerance of each other, even after rounding.
-CLOSE_SHARE = 0.49
 
 
 def join_nearby(
@@ -31,64 +30,71 @@ def join_nearby(
     keep: Column,
 ) -> DataFrame:
     """An inner `tiled_join` for a `keep` that holds only if all measures are equal or within the tolerance."""
-    expected, actual, cells = on_grid(expected, actual, measures, tolerance)
+    expected, actual, cells = on_grid(expected, actual, dict.fromkeys(measures, tolerance))
     pairs = tiled_join(expected, actual, [*keys, *cells], keep=keep)
     return pairs.drop(*(name for side in SIDES for name in suffixed(cells, side)))
 
 
-def join_apart(
-    expected: DataFrame,
-    actual: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    tolerance: Tolerance,
-    keep: Column,
-) -> DataFrame:
-    """An inner `tiled_join` for a `keep` that holds only if the two values of some measure are not within tolerance.
-
-    Rows close to the medians of a heavy key are close to each other, so they meet only the key's other rows.
-    """
-
-    def is_typical(name: str) -> Column:
-        data_type = type_of(expected, name)
-        median = F.col("__medians")[name].try_cast(data_type)
-        is_close = within(col(name), median, data_type, float(tolerance) * CLOSE_SHARE)
-        return F.coalesce(is_close, col(name).isNull())
-
-    def prune(*heavy: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-        medians = record(**{name: F.percentile_approx(col(name).cast("double"), 0.5) for name in measures})
-        centres = Lookup(heavy[0].groupBy(*quoted(keys)).agg(medians.alias("__medians")), keys)
-        one, other = (centres.join(rows, "inner") for rows in heavy)
-        typical = all_of(map(is_typical, measures))
-        parts = [(one.where(~typical), other), (one.where(typical), other.where(~typical))]
-        return [(left.drop("__medians"), right.drop("__medians")) for left, right in parts]
-
-    return tiled_join(expected, actual, keys, keep=keep, prune=prune if measures else None)
-
-
 def without_nearby(
     expected: DataFrame, actual: DataFrame, keys: Sequence[str], measures: Sequence[str], tolerance: Tolerance
 ) -> DataFrame:
-    """The actual rows for which no expected row of the same key has all measures equal or within the tolerance."""
-    columns = actual.columns
-    expected = expected.select(*quoted([*keys, *measures])).distinct()
-    actual, expected, cells = on_grid(actual, expected, measures, tolerance)
-    same_cell = all_of(~differs(name) for name in [*keys, *cells])
-    close = all_of(agrees(*both(name), type_of(expected, name), tolerance) for name in measures)
-    alone = with_suffix(actual, ACTUAL).join(with_suffix(expected, EXPECTED), same_cell & close, "anti")
-    return alone.select(*quoted(suffixed(columns, ACTUAL))).toDF(*columns)
+    """The distinct actual rows for which no expected row of the same key has all measures equal or within tolerance.
+
+    The expected rows of a cell are reduced to boxes no wider than the tolerance, of which a cell has few however
+    crowded it is. The ends of a box nearly always show whether it holds a partner. Only a row that merely reaches
+    a corner of a box meets the rows inside it, in tiles. `expected` should be cheap to read again.
+    """
+    columns, compared = actual.columns, expected.select(*quoted([*keys, *measures]))
+    points, reaching, cells = on_grid(compared, actual, dict.fromkeys(measures, tolerance))
+    slots = (fine_cell(col(name), type_of(points, name), tolerance) for name in cells.values())
+    points = points.withColumn("__box", F.xxhash64(F.lit(0), *cells, *slots))
+
+    # In a struct, null is the smallest value instead of being passed over.
+    values = [record(value=col(name)) for name in measures]
+    ends = {f"ends_{index}": F.array(F.min(value), F.max(value)) for index, value in enumerate(values)}
+    boxes = points.groupBy(*quoted(keys), *cells, "__box").agg(record(id=F.col("__box"), **ends).alias("__extent"))
+    per_cell = boxes.groupBy(*quoted(keys), *cells).agg(F.collect_list("__extent").alias("__boxes"))
+
+    def judge(box: Column) -> Column:
+        """A box surely holds a partner if all its ends agree with the row, but for one at most."""
+        n_off, reaches = F.lit(0), []
+        for name, value, own in zip(measures, values, ends):
+            low, high = (agrees(col(name), box[own][end].value, type_of(points, name), tolerance) for end in (0, 1))
+            n_off += (~low).cast("int") + (~high).cast("int")
+            reaches.append(low | high | value.between(box[own][0], box[own][1]))
+        return F.when(all_of(reaches), record(id=box.id, is_sure=n_off <= 1))
+
+    reached = F.filter(F.transform("__boxes", judge), lambda box: box.isNotNull())
+    met = lookup(reaching, per_cell, [*keys, *cells], "left").withColumn("__reached", reached)
+    verdicts = met.groupBy(*quoted(columns)).agg(
+        F.expr("bool_or(array_contains(__reached.is_sure, true)) AS __confirmed"),
+        F.expr("flatten(collect_set(__reached.id)) AS __corners"),
+    )
+    doubtful, found = materialize_and_measure(
+        verdicts.where("__confirmed IS NOT TRUE"), n_corners=F.sum(F.size("__corners"))
+    )
+    alone = doubtful.select(*quoted(columns))
+    if not found["n_corners"]:
+        return alone
+    close = all_of(agrees(*both(name), type_of(points, name), tolerance) for name in measures)
+    visitors = doubtful.select(*quoted(columns), F.explode("__corners").alias("__box"))
+    confirmed = tiled_join(points, visitors, [*keys, "__box"], keep=close)
+    return alone.subtract(confirmed.select(*quoted(suffixed(columns, ACTUAL))).distinct())
 
 
 def on_grid(
-    settled: DataFrame, reaching: DataFrame, measures: Sequence[str], tolerance: Tolerance
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Put each `settled` row in its own cell, and each `reaching` row in every cell that can hold a partner."""
-    settled, reaching = with_common_types(settled, reaching, measures)
-    exact = [name for name in measures if demands_equality(type_of(settled, name), tolerance)]
-    axes = exact + [name for name in measures if name not in exact][:MAX_INEXACT_AXES]
-    cells = [f"__cell_{index}" for index in range(len(axes))]
-    for cell, name in zip(cells, axes):
-        measure = col(name), type_of(settled, name), tolerance
+    settled: DataFrame, reaching: DataFrame, tolerances: Mapping[str, Tolerance]
+) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """Put each `settled` row in its own cell, and each `reaching` row in every cell that can hold a partner.
+
+    Also gives the cell columns, each with the measure that it stands for.
+    """
+    settled, reaching = with_common_types(settled, reaching, list(tolerances))
+    exact = [name for name, tolerance in tolerances.items() if demands_equality(type_of(settled, name), tolerance)]
+    axes = exact + [name for name in tolerances if name not in exact][:MAX_INEXACT_AXES]
+    cells = {f"__cell_{index}": name for index, name in enumerate(axes)}
+    for cell, name in cells.items():
+        measure = col(name), type_of(settled, name), tolerances[name]
         settled = settled.withColumn(cell, grid_cell(*measure))
         reaching = reaching.withColumn(cell, F.explode(reachable_cells(*measure)))
     return settled, reaching, cells

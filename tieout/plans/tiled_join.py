@@ -6,7 +6,7 @@ tiles that are joined separately. All other keys take one ordinary join.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,36 +33,33 @@ SAMPLES_PER_TILE = 20
 MAX_HEAVY_KEYS = 50_000
 LAYOUT = "__heavy bigint, __bands_expected int, __bands_actual int, __in_expected boolean, __in_actual boolean"
 
-Prune = Callable[[DataFrame, DataFrame], Sequence[tuple[DataFrame, DataFrame]]]
-"""Divides two tables into parts whose joins yield every wanted pair once, and leave out many unwanted ones."""
+Tables = tuple[DataFrame, DataFrame]
 
 
 def tiled_join(
-    expected: DataFrame,
-    actual: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    keep: Column | None = None,
-    prune: Prune | None = None,
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str = "inner", keep: Column | None = None
 ) -> DataFrame:
     """The inner or full join on `keys`, null matching null, with all columns suffixed by side and filtered by `keep`.
 
-    `prune` is applied to the rows of heavy keys. Both tables are sampled first, so they should be cheap to read again.
+    Both tables are sampled first, so they should be cheap to read again.
     """
     keep = F.lit(True) if keep is None else keep
-    expected, actual = with_common_types(expected, actual, keys)
+    light, heavy = split_heavy(*with_common_types(expected, actual, keys), keys)
+    pairs = join_plainly(*light, keys, how).where(keep)
+    return pairs.unionByName(repeat_rows(_join_in_tiles(*heavy, keys, how, keep), "__copies")) if heavy else pairs
+
+
+def split_heavy(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tuple[Tables, Tables | None]:
+    """Both tables' rows of ordinary keys, and those of heavy keys if a sample shows any. Key types must agree."""
     heavy_keys = _heavy_keys(expected, actual, keys)
     if not heavy_keys:
-        return _join_plainly(expected, actual, keys, how).where(keep)
-
+        return (expected, actual), None
     is_heavy = in_groups(keys, heavy_keys)
-    light = _join_plainly(expected.where(~is_heavy), actual.where(~is_heavy), keys, how).where(keep)
-    heavy = expected.where(is_heavy), actual.where(is_heavy)
-    counted = union_all(_join_in_tiles(*part, keys, how, keep) for part in (prune(*heavy) if prune else [heavy]))
-    return light.unionByName(repeat_rows(counted, "__copies"))
+    return (expected.where(~is_heavy), actual.where(~is_heavy)), (expected.where(is_heavy), actual.where(is_heavy))
 
 
-def _join_plainly(expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_plainly(expected: DataFrame, actual: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """One ordinary join, null matching null, with all columns suffixed by side."""
     # Leading with the hash lets the join sort on a number instead of on text with long common prefixes.
     same_hash = group_hash(suffixed(keys, EXPECTED)) == group_hash(suffixed(keys, ACTUAL))
     same_key = all_of(~differs(key) for key in keys)
