@@ -9,13 +9,16 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 NAN, INF = math.nan, math.inf
 
 
 def data_dir(scale: str) -> str:
-    """The folder of the sample warehouse at one scale."""
+    """The folder of the sample warehouse at one scale. A test that asks for it is skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql.datasource import DataSource
 
 from tests.support import assert_rows
 from tieout import (
+    ConnectorSource,
     Criteria,
     Exports,
     FolderSource,
@@ -160,6 +162,7 @@ def test_a_restart_finishes_a_crashed_run_without_reading_finished_tables(migrat
         ("process --process-name unknown", 1),
         ("process --process-name good --threshold -1", 1),
         ("process --process-name good --option oops", 1),
+        ("process --process-name good --export-format bogus", 1),
         ("resume --process-name clean --output-path {out}", 0),
         ("resume --process-name good --output-path {out} --max-tables 1", 2),
         ("signoff", 2),
@@ -171,3 +174,23 @@ def test_exit_status(folder, tmp_path, command, status):
     with pytest.raises(SystemExit) as ended:
         raise SystemExit(main([*command.format(out=tmp_path).split(), f"@{settings}"]))
     assert ended.value.code == status
+
+
+def test_a_table_that_a_connector_lacks_is_an_error_and_an_outage_is_not_taken_for_that(spark, tmp_path):
+    class Stub(DataSource):
+        """Answers as a database would. Its messages are made up for the test."""
+
+        def schema(self) -> str:
+            is_absent = self.options["dbtable"].startswith("gone")
+            raise OSError('ERROR: relation "gone" does not exist' if is_absent else "Connection refused")
+
+    spark.dataSource.register(Stub)
+    migration = Migration(*[ConnectorSource(spark, format="Stub")] * 2)
+    assert_rows(sign_off(migration, {"nightly": ["gone", "unreachable"]}), [("nightly", 0, 1, 1, False)])
+    assert_rows(resume_validation(migration, ["gone"], str(tmp_path)), [("gone", 1, "error", None, None)])
+
+
+def test_a_validation_counts_the_rows_once(tables, monkeypatch):
+    sides = tables(ROWS, LEGACY["far"])
+    monkeypatch.setattr(type(sides[0]), "count", lambda rows: pytest.fail("The rows were counted again"))
+    assert_rows(validate_pair(*sides).select("status"), [("pass",), ("pass",), ("fail",), ("fail",)])

@@ -29,7 +29,7 @@ from tieout.sources.tables import (
 )
 
 PASSED, BAD_OPTIONS, FAILED = 0, 1, 2
-MAX_REPORT_ROWS = 100_000
+EXPORT_FORMATS = ("csv", "json", "orc", "parquet")
 
 
 class Parser(argparse.ArgumentParser):
@@ -117,7 +117,7 @@ def _criteria(options: argparse.Namespace, keys: Sequence[str] | None = None) ->
 
 
 def _shown(report: DataFrame) -> DataFrame:
-    report.show(MAX_REPORT_ROWS, truncate=False)
+    report.show(report.count(), truncate=False)
     return report
 
 
@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--table-option", help="take --format for a connector that is given <prefix>.<name> in this option")
     add("--option", type=reader_option, action="append", default=[], metavar="NAME=VALUE", help="for Spark's reader")
     add("--process-table", default="process_tables", help="legacy table that lists each process's tables")
-    add("--export-format", default="csv", help="format of the exported differences (default: %(default)s)")
+    add("--export-format", choices=EXPORT_FORMATS, default="csv", help="for the differences (default: %(default)s)")
     add("--ignore-nullable", action="store_true", help="let schemas differ in nullability")
     add("--ignore-metadata", action="store_true", help="let schemas differ in comments and other metadata")
 

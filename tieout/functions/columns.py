@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.StructType, T.MapType)
+
 
 def quote(name: str) -> str:
     """`name` as an identifier that Spark will not split or interpret."""

@@ -12,9 +12,9 @@ from tieout.functions.comparable import make_comparable
 from tieout.functions.digest import digests_cancel, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance
 from tieout.jobs.exports import APPROX, Exports, Findings, export_pairing
-from tieout.operators.basic import basic_check, row_counts
+from tieout.operators.basic import row_counts
 from tieout.operators.pairing import PASSING, approx_diff
-from tieout.operators.schema import STRICT, SchemaMismatch, SchemaRules, require_same_schema
+from tieout.operators.schema import STRICT, SchemaMismatch, SchemaRules, require_same_schema, schemas_equal
 from tieout.plans.scratch import scratch_scope, small_table
 from tieout.plans.sides import sign, stack
 
@@ -53,9 +53,9 @@ class Criteria:
         """The columns on which the rows of `table` line up."""
         return other_columns(table, numeric_columns(table)) if self.keys is None else self.keys
 
-    def pair_rows(self, expected: DataFrame, actual: DataFrame) -> DataFrame:
-        """The `approx_diff` under these criteria."""
-        return approx_diff(expected, actual, self.tolerance, self.keys_of(expected), self.schema_rules)
+    def pair_rows(self, expected: DataFrame, actual: DataFrame, n_rows: int) -> DataFrame:
+        """The `approx_diff` under these criteria, of tables with `n_rows` together."""
+        return approx_diff(expected, actual, self.tolerance, self.keys_of(expected), self.schema_rules, n_rows)
 
 
 DEFAULT_CRITERIA = Criteria()
@@ -82,24 +82,27 @@ def run_checks(expected: DataFrame, actual: DataFrame, exports: Exports, criteri
         skipped = (CheckResult(name, "skipped", detail="The schemas differ") for name in ("exact", "approx"))
         return [CheckResult("schema", "fail", *widths, str(mismatch)), row_count, *skipped]
 
-    expected, actual = make_comparable(expected), make_comparable(actual)
+    expected, actual, n_rows = make_comparable(expected), make_comparable(actual), n_expected + n_actual
     if counts_equal and _same_bags(expected, actual, expected.columns):
         # Equal tables cost one scan and no shuffle. The checks go on without rows, only to empty the exports.
-        expected, actual = expected.limit(0), actual.limit(0)
-    exact, approx = export_pairing(criteria.pair_rows(expected, actual), expected.columns, exports)
+        expected, actual, n_rows = expected.limit(0), actual.limit(0), 0
+    exact, approx = export_pairing(criteria.pair_rows(expected, actual, n_rows), expected.columns, exports)
     return [CheckResult("schema", "pass", *widths), row_count, _result("exact", exact), _result("approx", approx)]
 
 
 def passes(expected: DataFrame, actual: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> bool:
     """Whether the `REQUIRED_CHECKS` pass. Tries the cheap proofs first, and pairs rows only if none settles it."""
-    if not basic_check(expected, actual, criteria.schema_rules).first().passed:
+    if not schemas_equal(expected, actual, criteria.schema_rules):
+        return False
+    n_expected, n_actual, counts_equal = row_counts(expected, actual).first()
+    if not counts_equal:
         return False
     expected, actual = make_comparable(expected), make_comparable(actual)
     if _same_bags(expected, actual, expected.columns):
         return True
     if not _same_bags(expected, actual, criteria.keys_of(expected)):
         return False
-    return criteria.pair_rows(expected, actual).where(~F.col("status").isin(*PASSING)).isEmpty()
+    return criteria.pair_rows(expected, actual, n_expected + n_actual).where(~F.col("status").isin(*PASSING)).isEmpty()
 
 
 def assert_valid(report: DataFrame) -> None:

@@ -33,11 +33,18 @@ STATUSES = (*PASSING, "mismatch", "only_expected", "only_actual")
 class _Pairs:
     """The rank pairing of two tables, with a flag per measure and a status."""
 
-    def __init__(self, expected: DataFrame, actual: DataFrame, keys: Sequence[str], tolerance: Tolerance):
+    def __init__(
+        self,
+        expected: DataFrame,
+        actual: DataFrame,
+        keys: Sequence[str],
+        tolerance: Tolerance,
+        n_rows: int | None = None,
+    ):
         checked_tolerance(tolerance)
         measures = [name for name in numeric_columns(expected) if name not in keys]
         exact = other_columns(expected, [*keys, *measures])
-        self.rows = pair_by_rank(expected, actual, keys, [*exact, *measures])
+        self.rows = pair_by_rank(expected, actual, keys, [*exact, *measures], n_rows)
         self.flags: dict[str, Column] = {
             f"{name}_equal": agrees(*both(name), pair_type(self.rows, name), tolerance) for name in measures
         }
@@ -58,19 +65,21 @@ def approx_diff(
     tolerance: Tolerance = DEFAULT_TOLERANCE,
     keys: Sequence[str] | None = None,
     rules: SchemaRules = STRICT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Every row of both tables once: `status`, each column for both sides, and `<measure>_equal` flags.
 
     Keys default to the non-numeric columns; an empty list ranks the whole table as one group. The other numeric
     columns are measures, and any remaining column must be equal. `status` is one of `STATUSES`. A flag is true if the
     values are equal (null to null, NaN to NaN) or within the tolerance, and false on unpaired rows.
+    A caller that knows `n_rows`, the rows of both tables together, saves counting them.
     """
     require_same_schema(expected, actual, rules)
     if keys is None:
         keys = other_columns(expected, numeric_columns(expected))
         if not keys:
             raise ValueError("All columns are numeric, so none can line the rows up; pass keys")
-    pairs = _Pairs(expected, actual, keys, tolerance)
+    pairs = _Pairs(expected, actual, keys, tolerance, n_rows)
 
     def value(name: str, side: str) -> Column:
         label = f"{name}_{side}"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import col, quoted
+from tieout.functions.columns import VARIABLE_WIDTH_TYPES, col, quoted, type_of
 from tieout.settings import SLICE_ROWS, setting, shuffle_partitions
 
 GROUP = "__group"
@@ -20,6 +20,7 @@ GROUP = "__group"
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 17
+CUT_TEXT_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -51,21 +52,24 @@ def max_slices(spark: SparkSession) -> int:
     return SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups | None:
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
+) -> HotGroups | None:
     """Probe `rows` for groups of more than a slice's worth of rows; None if there are none.
 
-    Counts the rows and samples them, so `rows` should be cheap to read again. The sample and the cuts are bounded
-    by the number of shuffle partitions, not by the table.
+    Samples the rows, and counts them unless `n_rows` is given, so `rows` should be cheap to read again. The sample
+    and the cuts are bounded by the number of shuffle partitions, not by the table.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     # Without keys the whole table is one group, which is sliced however small it is.
     smallest_slice = setting(spark, SLICE_ROWS) if keys else 1
     slice_rows = max(smallest_slice, math.ceil(n_rows / max_slices(spark)))
     if n_rows <= slice_rows:
         return None
-    # Most tables have no hot group, and a narrow key shows that without the other columns being read.
-    if 0 < 2 * len(keys) <= len(order) and not _cut_groups(rows, keys, (), slice_rows):
+    # Most tables have no hot group, and the narrow part of the key shows that without the other columns being read.
+    narrow = [key for key in keys if not isinstance(type_of(rows, key), VARIABLE_WIDTH_TYPES)] or keys
+    if 0 < len(narrow) < len(keys) + len(order) - 1 and not _cut_groups(rows, narrow, (), slice_rows):
         return None
     return _cut_groups(rows, keys, order, slice_rows)
 
@@ -73,7 +77,10 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 def _cut_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> HotGroups | None:
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = _place(keys, order)
-    sample = rows.sample(stride / slice_rows, SAMPLE_SEED).select(place.alias("place"))
+    texts = [name for name in order if isinstance(type_of(rows, name), (T.StringType, T.BinaryType))]
+    # A cut need not be a row of the table, so long texts are shortened before they are fetched and enter the plan.
+    shortened = {name: F.substring(col(name), 1, CUT_TEXT_LENGTH) for name in texts if name not in keys}
+    sample = rows.sample(stride / slice_rows, SAMPLE_SEED).withColumns(shortened).select(place.alias("place"))
     position = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     cuts = (
         sample.withColumn("position", position)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.functions.columns import all_of, col, type_of
+from tieout.functions.columns import VARIABLE_WIDTH_TYPES, all_of, col, type_of
 from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.scratch import materialize_and_measure
 from tieout.plans.sides import with_common_types
@@ -84,6 +84,6 @@ def _row_bytes(schema: T.StructType) -> Column:
     """About what a row occupies in a broadcast hash table."""
     size = F.lit(BYTES_PER_ROW + BYTES_PER_FIELD * len(schema)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType, T.MapType)):
+        if isinstance(field.dataType, VARIABLE_WIDTH_TYPES):
             size += F.coalesce(F.octet_length(col(field.name).cast("string")), F.lit(0))
     return size

@@ -19,14 +19,17 @@ def has_side(side: str) -> Column:
     return F.col(f"__has_{side}")
 
 
-def pair_by_rank(expected: DataFrame, actual: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def pair_by_rank(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """One row per key and `RANK`, with `has_side` and both sides' values of the `order` columns.
 
     Each side's rows are ranked from 1 by `order`. Tied rows are equal, so the result is the same in every run.
     Ordinary keys are ranked and paired after a single shuffle; only the rows of hot keys take the longer way.
+    A caller that knows `n_rows`, the rows of both tables together, saves counting them.
     """
     rows = stack(expected, actual, [*keys, *order])
-    hot = find_hot_groups(rows, keys, order)
+    hot = find_hot_groups(rows, keys, order, n_rows)
     if not hot:
         return _zip(_rank_in_place(rows, keys, order), keys, order)
     ordinary = _zip(_rank_in_place(rows.where(~hot.is_hot), keys, order), keys, order)

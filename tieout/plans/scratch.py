@@ -19,7 +19,10 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the folders that `materialize` makes inside this block when the block ends."""
+    """Remove the intermediate results that operators write inside this block when the block ends.
+
+    Without it they stay until the application ends. Store or collect what the operators return before leaving it.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

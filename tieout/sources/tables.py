@@ -1,5 +1,6 @@
 """Reading tables by name, with their stored schemas, from a catalog, a folder or a connector."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -16,6 +17,12 @@ DEFAULT_SUFFIX = "_vpc"
 
 # Spark's error conditions for a name or path that leads nowhere.
 NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND", "PATH_NOT_FOUND")
+# How databases and warehouses word it. Connectors pass their messages on without a common error class.
+CONNECTOR_NOT_FOUND = re.compile(
+    r"\b(table|view|relation|object)\b.*\b(not found|does not exist|doesn't exist|cannot be found)"
+    r"|not found: (table|dataset)|no such table|unknown table|invalid object name",
+    re.IGNORECASE,
+)
 
 
 class TableNotFound(LookupError):
@@ -34,8 +41,8 @@ class TableSource(ABC):
         """The table with exactly this name."""
         try:
             return self._load(name)
-        except AnalysisException as error:
-            if error.getCondition() in NOT_FOUND:
+        except Exception as error:
+            if self._means_absent(error):
                 raise TableNotFound(f"No table {name} in {self.prefix or 'the catalog'}") from error
             raise
 
@@ -46,6 +53,9 @@ class TableSource(ABC):
     @abstractmethod
     def _load(self, name: str) -> DataFrame: ...
 
+    def _means_absent(self, error: Exception) -> bool:
+        return isinstance(error, AnalysisException) and error.getCondition() in NOT_FOUND
+
 
 @dataclass(frozen=True)
 class CatalogSource(TableSource):
@@ -66,6 +76,11 @@ class ConnectorSource(TableSource):
         options = {**self.options, self.table_option: self.full_name(name)}
         return self.spark.read.format(self.format).options(**options).load()
 
+    def _means_absent(self, error: Exception) -> bool:
+        # Indented lines are stack frames, which may quote any source code.
+        messages = (line for line in str(error).splitlines() if not line[:1].isspace())
+        return super()._means_absent(error) or any(map(CONNECTOR_NOT_FOUND.search, messages))
+
 
 @dataclass(frozen=True)
 class FolderSource(TableSource):
