@@ -3,18 +3,22 @@
 import random
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, data_dir
 from tieout.operators.changes import ChangeFeed
+from tieout.settings import REWRITE_BYTES, configured
 from tieout.sources.tables import FolderSource
 from tieout.streaming.checks import LiveExactDiff, LiveToleranceCheck, LiveWindowTotals
 from tieout.streaming.dual_write import LiveDualWriteMatch
 from tieout.streaming.live_job import LiveJob
 from tieout.streaming.replica import LiveReplica
+from tieout.warehouse import exact, live
 
 
 class Inbox:
@@ -87,7 +91,7 @@ def test_late_rows_count_in_their_own_hour(inbox, both_plans):
     assert_rows(crash_and_restart(job), [(skipped_by_daylight_saving, 1, 1, 5, 5, True), (june, 0, 1, 0, 0, False)])
 
 
-def test_only_event_time_decides_whether_a_write_is_confirmed(inbox):
+def test_only_event_time_decides_whether_a_write_is_confirmed(inbox, both_plans):
     def job() -> LiveJob:
         return LiveDualWriteMatch(*inbox.streams("expected", "actual"), ["id"], "at", inbox.output)
 
@@ -122,3 +126,31 @@ def test_a_late_older_change_never_undoes_a_newer_one(inbox, table, both_plans):
     )
     assert_rows(crash_and_restart(job), [(2, "new"), (3, "d"), (3, "d")])
     assert_rows(job().quarantined().select("change_id", "fault"), [(7, "no_key"), (10, "unknown_operation")])
+
+
+def test_a_small_batch_writes_only_what_it_changes_in_a_large_waiting_table(spark, inbox):
+    noon, schema = datetime(2025, 1, 1, 12), "id int, at timestamp_ntz"
+    inbox.deliver(schema, expected=[(key, noon) for key in range(5000)], actual=[])
+    inbox.deliver(schema, actual=[(7, noon), (-1, noon)])
+    with configured(spark, {REWRITE_BYTES: 1000}):
+        job = LiveDualWriteMatch(*inbox.streams("expected", "actual"), ["id"], "at", inbox.output)
+        assert job.catch_up().count() == 5000
+    latest = max(Path(inbox.output, "unconfirmed").iterdir())
+    assert_rows(spark.read.parquet(str(latest)).select("id", "__copies"), [(7, -1), (-1, 1)])
+
+
+def test_the_warehouse_streams_agree_with_the_checks_of_whole_tables(spark, tmp_path):
+    folder, inbox = data_dir("sf0.001"), str(tmp_path / "inbox")
+    for name in ("invoice_lines", "invoice_lines_vpc", "line_changes"):
+        FolderSource(spark, folder).read(name).write.parquet(f"{inbox}/{name}.parquet")
+    differing = {row.line_id for row in exact.exact_diff(spark, folder).collect()}
+
+    def line_ids(found: DataFrame) -> set[int]:
+        return {row.line_id for row in found.collect()}
+
+    assert line_ids(live.stream_exact_diff(spark, inbox, f"{tmp_path}/exact")) == differing
+    assert set() < line_ids(live.stream_tolerance_check(spark, folder, inbox, f"{tmp_path}/tolerance")) < differing
+    assert set() < line_ids(live.stream_dual_write_match(spark, inbox, f"{tmp_path}/writes").dropna()) < differing
+    assert line_ids(live.stream_apply_changes(spark, folder, inbox, f"{tmp_path}/replica"))
+    dated = FolderSource(spark, folder).read("invoice_lines").select(F.count("booked_at"))
+    assert_rows(live.stream_window_totals(spark, inbox, f"{tmp_path}/totals").select(F.sum("n_expected")), dated)

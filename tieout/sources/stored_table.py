@@ -41,13 +41,22 @@ class StoredTable:
     The table is its latest snapshot, merged with the increments after it. An update of a large table writes only
     the increment, and a new snapshot is made once the increments weigh as much as the old one. Nothing is ever
     overwritten or removed, so readers are never disturbed. A table takes one writer at a time.
+    Snapshots are sorted by the `ordered_by` columns, so that reading a range of them skips the other files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge = append, schema: T.StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge = append,
+        schema: T.StructType | None = None,
+        ordered_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self._merge = merge
         self._schema = schema
+        self._order = quoted(ordered_by)
 
     @property
     def version(self) -> int:
@@ -109,6 +118,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if self._order and kind == SNAPSHOT:
+            rows = rows.orderBy(*self._order)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = rows.schema
 

@@ -10,10 +10,10 @@ from tieout.functions.columns import col, quoted, type_of
 from tieout.functions.times import epoch_micros
 from tieout.plans.lookup import Lookup, join_on_keys
 from tieout.plans.repeat import repeat_rows
+from tieout.plans.scratch import materialize
 from tieout.plans.sides import IS_EXPECTED, side_name, stack
 from tieout.streaming.live_job import LiveJob
 
-
 # Rows meet their partners in stretches of event time that are this many allowances long.
 ALLOWANCES_PER_STRETCH = 16
 
@@ -23,6 +23,9 @@ class LiveDualWriteMatch(LiveJob):
 
     A partner may arrive at any time and confirm many rows, so all writes are remembered, as spans of event time that
     they confirm. Writes less than an allowance apart share one span, so a busy key has few spans in any stretch.
+
+    The state is stored in the order of the keys. A batch reads the range of its own keys, and writes only what changes
+    for them: new waiting rows, and negative counts for those that it confirms.
     """
 
     def __init__(
@@ -40,26 +43,32 @@ class LiveDualWriteMatch(LiveJob):
         micros = epoch_micros(col(time), type_of(expected, time))
         rows = stack(expected, actual, expected.columns).withColumn("__at", micros)
         super().__init__(rows.selectExpr("*", f"__at div {self._stretch} AS __stretch", "1L AS __copies"), folder)
-        self._seen = self.stored("seen", self._spans(self.stream).schema)
-        self._waiting = self.stored("unconfirmed", self.stream.schema)
+        self._seen = self.stored("seen", self._spans(self.stream).schema, ordered_by=keys)
+        self._waiting = self.stored("unconfirmed", self.stream.schema, self._net, ordered_by=keys)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self._seen.update(self._spans(batch), version)
-        spans = Lookup(batch.select(*quoted(self._keys)).distinct(), self._keys).narrow(self._seen.read())
+        touched = Lookup(batch.select(*quoted(self._keys)).distinct(), self._keys)
+        spans, waiting = (touched.join(state.read(), "semi") for state in (self._seen, self._waiting))
         stretches = F.expr(f"sequence(__from div {self._stretch}, __until div {self._stretch})")
         partners = spans.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED)).withColumn("__stretch", F.explode(stretches))
 
-        rows = batch.unionByName(self._waiting.read()).groupBy(*self._columns, IS_EXPECTED, "__at", "__stretch")
-        distinct = rows.agg(F.sum("__copies").alias("__copies"))
+        waiting = materialize(waiting)
         in_span = F.expr("__at >= __from AND __at <= __until")
-        waiting = join_on_keys(distinct, partners, [*self._keys, IS_EXPECTED, "__stretch"], "anti", in_span)
-        self._waiting.replace(waiting, version)
+        rows = self._net(batch.unionByName(waiting))
+        unconfirmed = join_on_keys(rows, partners, [*self._keys, IS_EXPECTED, "__stretch"], "anti", in_span)
+        change = self._net(unconfirmed.unionByName(waiting.withColumn("__copies", -F.col("__copies"))))
+        self._waiting.update(change, version)
 
     def result(self) -> DataFrame:
         """Each row that is still unconfirmed, with its `side`."""
         waiting = self._waiting.read().select(side_name().alias("side"), *self._columns, "__copies")
         return repeat_rows(waiting, "__copies")
 
+    def _net(self, rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*self._columns, IS_EXPECTED, "__at", "__stretch")
+        return distinct.agg(F.sum("__copies").alias("__copies")).where("__copies != 0")
+
     def _spans(self, rows: DataFrame) -> DataFrame:
         slot = F.expr(f"__at div {max(self._reach, 1)} AS __slot")
         writes = rows.where("__at IS NOT NULL").groupBy(*quoted(self._keys), IS_EXPECTED, slot)

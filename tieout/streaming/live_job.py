@@ -1,6 +1,7 @@
 """What the streaming jobs share: one folder for progress and results, and exactly-once updates."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -48,9 +49,11 @@ class LiveJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def stored(self, name: str, schema: T.StructType, merge: Merge = append) -> StoredTable:
+    def stored(
+        self, name: str, schema: T.StructType, merge: Merge = append, ordered_by: Sequence[str] = ()
+    ) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.stream.sparkSession, files.child(self.folder, name), merge, schema)
+        return StoredTable(self.stream.sparkSession, files.child(self.folder, name), merge, schema, ordered_by)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
