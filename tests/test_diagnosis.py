@@ -186,3 +186,18 @@ def test_json_is_compared_by_content(changed):
         ),
     ]
     assert_rows(nested.json_content_diff(*changed(cases, "string"), ["id"], "value"), outcomes(cases))
+
+
+def test_json_is_compared_at_any_depth(changed):
+    def deep(core: str, space: str = "") -> str:
+        return f'{{"a":{space}[' * 12_000 + core + "]}" * 12_000
+
+    cases = [
+        (deep('1, "]}"'), deep('1.0,"\\u005d}"', " "), "equivalent", None),
+        (deep("1"), deep("true"), "different", "a"),
+        (deep("[0]"), deep("[[]]"), "different", "a"),
+        (deep("{}"), deep("[]"), "different", "a"),
+        (deep("1"), deep("[1}"), "unreadable", None),
+        (deep("1"), deep("1")[:-1], "unreadable", None),
+    ]
+    assert_rows(nested.json_content_diff(*changed(cases, "string"), ["id"], "value"), outcomes(cases))

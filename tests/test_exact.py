@@ -1,3 +1,5 @@
+from datetime import datetime, timedelta
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,7 +9,13 @@ from tests.support import INF, NAN, assert_rows, bag, plan_of
 from tieout import exact_diff, make_comparable, mismatch_sample, missing_rows, unexpected_rows
 from tieout.functions.digest import DIGEST, with_digest
 from tieout.operators.exact import flag_confirmed, surplus_counts
-from tieout.operators.fingerprints import compare_fingerprints, differing_partitions, differing_ranges, fingerprints
+from tieout.operators.fingerprints import (
+    compare_fingerprints,
+    differing_days,
+    differing_partitions,
+    differing_ranges,
+    fingerprints,
+)
 
 odd_texts = st.sampled_from([None, "", "a", "A", "a "])
 odd_numbers = st.sampled_from([None, NAN, INF, 0.0, -0.0, 1.0])
@@ -113,6 +121,18 @@ def test_equal_partitions_are_set_aside(tables, both_plans):
     assert_rows(actual, [(None, 1.0), ("new", 1.0)])
 
 
+def test_differing_days_reach_the_scan_as_ranges(spark, tables, tmp_path):
+    start = datetime(2025, 1, 1)
+    times = [None, *(start + timedelta(days=day, microseconds=tick) for day in range(300) for tick in (0, -1))]
+    is_changed = [at is None or at.toordinal() % 3 == 0 for at in times]
+    sides = tables([(at, False) for at in times], zip(times, is_changed), "at timestamp_ntz, changed boolean")
+    for name, side in zip("ea", sides):
+        side.write.parquet(f"{tmp_path}/{name}")
+    _, actual = differing_days(*(spark.read.parquet(f"{tmp_path}/{name}") for name in "ea"), "at")
+    assert_rows(actual, [(at, True) for at, changed in zip(times, is_changed) if changed])
+    assert "PushedFilters: [Or(" in plan_of(actual)
+
+
 def test_ranges_round_negative_ids_down(tables):
     sides = tables(
         [(-1, "a"), (-7, "b"), (5, "c"), (-(2**63), "d")], [(-1, "x"), (-7, "b"), (5, "c")], "id long, v string"

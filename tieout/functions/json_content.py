@@ -5,8 +5,12 @@ one step runs in Python, and only on texts that differ.
 """
 
 import json
+import re
 import sys
+from collections.abc import Hashable, Iterable
 from decimal import Decimal
+from itertools import chain
+from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ABSENT = ("absent",)
+# A string, a stretch without strings and brackets, or a bracket.
+_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]+|.', re.DOTALL)
 
 
 def changed_json_keys(expected: Column, actual: Column) -> Column:
@@ -32,7 +38,8 @@ def _changed_keys_of_batch(expected: pd.Series, actual: pd.Series) -> pd.Series:
 
 
 def _changed_keys(expected_text: str | None, actual_text: str | None) -> list[str] | None:
-    expected, actual = _parse_object(expected_text), _parse_object(actual_text)
+    numbers = {}
+    expected, actual = _parse_object(expected_text, numbers), _parse_object(actual_text, numbers)
     if expected is None or actual is None:
         return None
     changed = (key for key in expected | actual if expected.get(key, _ABSENT) != actual.get(key, _ABSENT))
@@ -40,16 +47,36 @@ def _changed_keys(expected_text: str | None, actual_text: str | None) -> list[st
     return [key.encode(errors="backslashreplace").decode() for key in sorted(changed)]
 
 
-def _parse_object(text: str | None) -> dict | None:
-    if text is None:
-        return None
+def _parse_object(text: str | None, numbers: dict[Hashable, int]) -> dict | None:
+    """The top-level object, in which each array or object stands as `[n]`, with equal `numbers` for equal content.
+
+    They are replaced from the inside out, so neither parsing nor comparing recurses, however deep the text is.
+    """
+    unclosed: list[list[str]] = [[]]
     try:
-        value = json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_reject)
-    except (ValueError, ArithmeticError, RecursionError):
+        for part in _PART.findall(text or ""):
+            if part in ("[", "{"):
+                unclosed.append([])
+            unclosed[-1].append(part)
+            if part in ("]", "}") and len(unclosed) > 2:
+                number = numbers.setdefault(_frozen(_load(unclosed.pop())), len(numbers))
+                unclosed[-1].append(f"[{number}]")
+        value = _load(chain.from_iterable(unclosed)) if len(unclosed) == 2 else None
+    except (ValueError, ArithmeticError):
         return None
     return value if isinstance(value, dict) else None
 
 
+def _load(parts: Iterable[str]) -> Any:
+    return json.loads("".join(parts), parse_int=_number, parse_float=_number, parse_constant=_reject)
+
+
+def _frozen(value: Any) -> Hashable:
+    if isinstance(value, dict):
+        return frozenset((key, _frozen(item)) for key, item in value.items())
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 def _number(text: str) -> tuple[str, Decimal]:
     """Tagged, because Python holds 1 equal to true."""
     return "number", Decimal(text)

@@ -1,17 +1,21 @@
 """Locating differences from fingerprints of partitions or id ranges, without shuffling any rows."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col, one_row_each, other_columns, quoted, record
+from tieout.functions.columns import any_of, col, one_row_each, other_columns, quoted, record, type_of
 from tieout.functions.digest import digests_cancel, fingerprint, with_digest
-from tieout.plans.lookup import lookup
+from tieout.functions.times import day_of
+from tieout.plans.lookup import Lookup
 from tieout.plans.sides import both, differs, side_counts, sign, stack, stack_with_digest, unstack, zip_sides
 
 FINGERPRINT_COLUMNS = ("n", "fingerprint")
 PARTITION = "__partition"
+GAPS_IN_FILTER = 63
 
 
 def fingerprints(table: DataFrame, by: Sequence[Column]) -> DataFrame:
@@ -38,8 +42,35 @@ def differing_partitions(expected: DataFrame, actual: DataFrame, partition: Colu
     shuffle of everything else for one more scan.
     """
     rows = stack(expected, actual).withColumn(PARTITION, partition)
-    verdicts = with_digest(rows, expected.columns).groupBy(PARTITION).agg(digests_cancel(sign()).alias("is_equal"))
-    return unstack(lookup(rows, verdicts.where("NOT is_equal"), [PARTITION], "semi").drop(PARTITION))
+    return unstack(_unequal_partitions(rows, expected.columns).join(rows, "semi").drop(PARTITION))
+
+
+def differing_days(expected: DataFrame, actual: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """`differing_partitions` by the day of a `time` column. The days reach the second scan as ranges of that column."""
+    rows = stack(expected, actual).withColumn(PARTITION, F.unix_date(day_of(col(time))))
+    unequal = _unequal_partitions(rows, expected.columns)
+
+    def is_during(first: int, last: int) -> Column:
+        start, end = (F.date_from_unix_date(F.lit(day)).cast(type_of(rows, time)) for day in (first, last + 1))
+        return (col(time) >= start) & (col(time) < end)
+
+    # One row per calendar day at most.
+    days = {row[PARTITION] for row in unequal.table.collect()}
+    wanted = any_of([*(is_during(*ends) for ends in _cover(days - {None})), col(time).isNull() & F.lit(None in days)])
+    return unstack(unequal.join(rows.where(wanted), "semi").drop(PARTITION))
+
+
+def _unequal_partitions(rows: DataFrame, columns: Sequence[str]) -> Lookup:
+    verdicts = with_digest(rows, columns).groupBy(PARTITION).agg(digests_cancel(sign()).alias("is_equal"))
+    return Lookup(verdicts.where("NOT is_equal"), [PARTITION])
+
+
+def _cover(days: set[int]) -> list[tuple[int, int]]:
+    """First and last days of ranges that hold all `days` and leave out the widest gaps between them."""
+    gaps = nlargest(GAPS_IN_FILTER, pairwise(sorted(days)), key=lambda gap: gap[1] - gap[0])
+    inner_ends = [day for before, after in gaps if after - before > 1 for day in (before, after)]
+    ends = sorted([min(days), *inner_ends, max(days)]) if days else []
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def differing_ranges(expected: DataFrame, actual: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:

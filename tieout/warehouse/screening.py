@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.times import day_of, month_of
 from tieout.jobs.summaries import store_summaries
 from tieout.operators import exact, sketches
-from tieout.operators.fingerprints import compare_fingerprints, differing_partitions, differing_ranges, fingerprints
+from tieout.operators.fingerprints import compare_fingerprints, differing_days, differing_ranges, fingerprints
 from tieout.operators.key_filters import key_filter, screen_keys
 from tieout.operators.keys import sampled_key_status
 from tieout.plans.scratch import union_all
@@ -29,7 +29,7 @@ def partition_fingerprints(spark: SparkSession, data_dir: str, output_dir: str |
 
 def changed_days_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exact difference, found by shuffling only the booking days whose fingerprints differ."""
-    return exact.exact_diff(*differing_partitions(*invoice_lines(spark, data_dir), day_of(F.col("booked_at"))))
+    return exact.exact_diff(*differing_days(*invoice_lines(spark, data_dir), "booked_at"))
 
 
 def range_bisection(spark: SparkSession, data_dir: str) -> DataFrame:
