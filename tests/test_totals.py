@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from tests.support import INF, NAN, assert_rows, plan_of
 from tieout.operators import profiles, totals
+from tieout.warehouse.totals import receivables_diff
 
 JAN_1, JAN_2, JAN_3 = (date(2025, 1, day) for day in (1, 2, 3))
 ENTRIES = "k string, booked date, amount decimal(9,2)"
@@ -54,6 +55,23 @@ def test_the_bridge_accounts_for_the_whole_gap(tables):
     )
 
 
+def test_a_line_in_another_currency_has_moved_and_is_neither_lost_nor_invented(tables):
+    expected = [(1, "EUR", 10), (2, "EUR", 5), (3, "EUR", 2), (3, "USD", 3)]
+    sides = tables(expected, [(1, None, 11), (3, "EUR", 2)], "id int, currency string, amount int")
+    assert_rows(
+        totals.variance_bridge(*sides, ["currency"], ["id"], "amount").drop("n_keys"),
+        [("EUR", "moved_out", -10), (None, "moved_in", 11), ("EUR", "missing", -5), ("USD", "fewer_rows", -3)],
+    )
+
+
+def test_payments_that_name_no_invoice_do_not_pose_as_one(spark, table, tmp_path):
+    for name in ("invoice_lines", "invoice_lines_vpc"):
+        table([("A", 9)], "invoice_no string, net_amount int").write.parquet(f"{tmp_path}/{name}.parquet")
+    table([("A", 9), (None, 5), ("", 1)], "invoice_no string, amount int").write.parquet(f"{tmp_path}/payments.parquet")
+    table([(None, 9)], "invoice_ref string, amount int").write.parquet(f"{tmp_path}/payments_vpc.parquet")
+    assert_rows(receivables_diff(spark, str(tmp_path)), [("A", 0, 9, "reopened")])
+
+
 def test_top_gaps_rank_by_size_then_id(tables):
     sides = tables([("a", 3, 5), ("a", 1, 1), ("b", 1, 7)], [("a", 2, 5), ("b", 1, 7)], "k string, id int, amount int")
     top = totals.top_gaps(*sides, ["k"], "id", "amount", n=2)

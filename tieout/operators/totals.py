@@ -97,24 +97,31 @@ def variance_bridge(
 ) -> DataFrame:
     """Per `by` columns, what each `cause` adds to the gap between the two totals (`effect`), and through `n_keys`.
 
-    Causes are keys that are `missing` or `unexpected`, have `fewer_rows` or `more_rows`, or have an amount that
-    `changed` or is only `within_tolerance`. The effects add up to the gap exactly, so differences that each pass
-    but all lean one way show up too.
+    Causes are keys that are `missing` or `unexpected` in the whole table, have `moved_out` to or `moved_in` from other
+    `by` values, have `fewer_rows` or `more_rows`, or have an amount that `changed` or is only `within_tolerance`.
+    The effects add up to the gap exactly, so differences that each pass but all lean one way show up too.
     """
     rows = stack(expected, actual, [*by, *keys, amount])
     totals = rows.groupBy(*quoted([*by, *keys])).agg(*side_counts(), *side_sums(rows, amount))
+    # The window holds one row for each `by` value of a key, however many rows the key has.
+    same_key = Window.partitionBy(*quoted(keys))
+    shrank, grew = F.expr("n_actual < n_expected"), F.expr("n_actual > n_expected")
     cause = first_label(
         {
-            **presence_rules(),
-            "fewer_rows": F.expr("n_actual < n_expected"),
-            "more_rows": F.expr("n_actual > n_expected"),
+            "missing": F.sum("n_actual").over(same_key) == 0,
+            "unexpected": F.sum("n_expected").over(same_key) == 0,
+            "moved_out": shrank & F.bool_or(grew).over(same_key),
+            "moved_in": grew & F.bool_or(shrank).over(same_key),
+            "fewer_rows": shrank,
+            "more_rows": grew,
             "within_tolerance": _amounts_agree(totals, tolerance),
         },
         otherwise="changed",
     )
     return (
-        totals.where(differs("amount"))
-        .groupBy(*quoted(by), cause.alias("cause"))
+        totals.withColumn("cause", cause)
+        .where(differs("amount"))
+        .groupBy(*quoted(by), "cause")
         .agg(F.count("*").alias("n_keys"), F.expr("sum(amount_actual - amount_expected) AS effect"))
     )
 

@@ -1,8 +1,8 @@
 WITH entries AS (
     SELECT 'expected' AS side, invoice_no, net_amount AS amount FROM invoice_lines
-    UNION ALL SELECT 'expected', invoice_no, -amount FROM payments
+    UNION ALL SELECT 'expected', invoice_no, -amount FROM payments WHERE trim(invoice_no) != ''
     UNION ALL SELECT 'actual', invoice_no, net_amount FROM invoice_lines_vpc
-    UNION ALL SELECT 'actual', invoice_ref, -amount FROM payments_vpc
+    UNION ALL SELECT 'actual', invoice_ref, -amount FROM payments_vpc WHERE trim(invoice_ref) != ''
 )
 SELECT
     invoice_no,

@@ -40,8 +40,9 @@ def running_balance_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices on which the two systems disagree about what is still owed, once payments are set against lines."""
+    # A payment that names no invoice is unapplied cash, and lowers no invoice's balance.
     entries = (
-        lines.select("invoice_no", "net_amount").union(paid.select(invoice, -F.col("amount")))
+        lines.select("invoice_no", "net_amount").union(paid.where(F.trim(invoice) != "").select(invoice, -paid.amount))
         for lines, paid, invoice in zip(
             invoice_lines(spark, data_dir), payments(spark, data_dir), ("invoice_no", "invoice_ref")
         )
