@@ -158,6 +158,35 @@ def test_splits_and_merges_are_found_next_to_unrelated_faults(tables, both_plans
     )
 
 
+def test_splits_are_found_beside_other_faults_in_groups_of_any_size(tables):
+    cases = {
+        "beside a lost line": ([10, 7], [4, 6]),
+        "two splits": ([10, 20], [4, 6, 9, 11]),
+        "four parts": ([50, 3], [10, 11, 12, 17]),
+        "merge and strays": ([5, 5, 100], [10, 1]),
+        "no part adds up": ([10, 20], [14, 16]),
+        "crowded": ([10] * 700 + list(range(100, 400)), [4, 6] * 600),
+    }
+    expected, actual = (
+        [(item, n, sign * (index + 1)) for item, sides in cases.items() for index, n in enumerate(sides[side])]
+        for side, sign in ((0, 1), (1, -1))
+    )
+    found = split_merge_matching(*tables(expected, actual, "item string, n int, id int"), [["item"]], ["n"])
+    matches = found.groupBy("item", "kind", "match_id").agg(F.sort_array(F.collect_list("n"))).drop("match_id")
+    assert_rows(
+        matches.where("kind != 'unexplained'"),
+        [
+            ("beside a lost line", "split", [4, 6, 10]),
+            ("two splits", "split", [4, 6, 10]),
+            ("two splits", "split", [9, 11, 20]),
+            ("four parts", "split", [10, 11, 12, 17, 50]),
+            ("merge and strays", "merge", [5, 5, 10]),
+            ("no part adds up", "many_to_many", [10, 14, 16, 20]),
+            *[("crowded", "split", [4, 6, 10])] * 600,
+        ],
+    )
+
+
 def test_the_latest_clear_verdict_decides_a_waiver(table, tables):
     # Made up for the test.
     reviews = [

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.columns import all_of, col, first_label, quoted, require_distinct_names, type_of
 from tieout.functions.digest import DIGEST, with_digest
-from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, agrees
+from tieout.functions.tolerance import DEFAULT_TOLERANCE, MAX_PRECISION, Tolerance, agrees, is_floating
 from tieout.operators.exact import SURPLUS, surplus
-from tieout.plans.lookup import Lookup
-from tieout.plans.scratch import materialize, union_all
-from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, pair_type, side_name
+from tieout.plans.allotment import allot
+from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.nearby import join_nearby
+from tieout.plans.scratch import materialize, materialize_and_measure, union_all
+from tieout.plans.sides import EXPECTED, IS_EXPECTED, SIDES, both, on_side, side_counts, side_name
+from tieout.plans.tiled_join import tiled_join
 
 ADDED_COLUMNS = ("side", "n_rows", "kind", "match_id", "matched_on")
 
@@ -26,50 +29,115 @@ def split_merge_matching(
 ) -> DataFrame:
     """Every row of `exact_diff`, with the `kind` of match that explains it.
 
-    Rows are grouped by each of `grains` in turn, finest first. A group is a match if it has rows on both sides and
-    every measure adds up to the same within the tolerance; the other rows go on to the next grain. Taking out the
-    small matches first lets a split be found next to an unrelated fault.
+    Rows are grouped by each of `grains` in turn, finest first. A match is a set of rows of one group in which every
+    measure adds up to the same on both sides, within the tolerance. In groups of any size, these are taken in order:
+    a row against any one or two rows; a row against all that is left of the other side; all that is left of both.
+    The other rows go on to the next grain. Taking out small matches first lets a split be found next to other faults.
 
     `kind` is `one_to_one`, `split`, `merge`, `many_to_many` or `unexplained`. The rows of a match share a `match_id`,
     and `matched_on` names its grain.
     """
+    if not grains:
+        raise ValueError("Rows can only be matched within some grain")
     require_distinct_names([*expected.columns, *ADDED_COLUMNS])
-    rest = surplus(expected, actual).selectExpr("*", f"{SURPLUS} > 0 AS {IS_EXPECTED}", f"abs({SURPLUS}) AS n_rows")
-    rest, explained = materialize(rest), []
+    rows = surplus(expected, actual).selectExpr("*", f"{SURPLUS} > 0 AS {IS_EXPECTED}", f"abs({SURPLUS}) AS n_rows")
+    rest = rows = materialize(_with_id(rows, "__row", expected.columns))
+    sums, found = _Sums(rows, measures, tolerance), []
     for grain in grains:
-        matches = Lookup(_balanced_groups(rest, grain, measures, tolerance), grain)
-        explained.append(matches.join(rest, "inner"))
+        grouped = _with_id(rest.withColumn("matched_on", F.lit(",".join(grain))), "__group", ["matched_on", *grain])
+        matches = Lookup(sums.matches(grouped), ["__row"])
+        found.append(matches.table.withColumn("matched_on", F.lit(",".join(grain))))
         rest = matches.join(rest, "anti")
         if not matches.is_small:
             rest = materialize(rest)
-    unexplained = rest.selectExpr(
-        "*", "'unexplained' AS kind", "string(NULL) AS match_id", "string(NULL) AS matched_on"
-    )
-    rows = union_all([*explained, unexplained]).withColumn("side", side_name())
-    return rows.select(*quoted(expected.columns), *ADDED_COLUMNS)
-
-
-def _balanced_groups(rows: DataFrame, grain: Sequence[str], measures: Sequence[str], tolerance: Tolerance) -> DataFrame:
-    amounts = {"__n": F.col("n_rows")}
-    for index, name in enumerate(measures):
-        value = col(name).cast("decimal(20,0)") if isinstance(type_of(rows, name), T.IntegralType) else col(name)
-        amounts[f"__sum_{index}"] = value * F.col("n_rows")
-    totals = rows.groupBy(*quoted(grain)).agg(
-        *(
-            F.sum(F.when(on_side(side), value)).alias(f"{name}_{side}")
-            for name, value in amounts.items()
-            for side in SIDES
-        )
-    )
 
-    add_up = all_of(agrees(*both(name), pair_type(totals, name), tolerance) for name in list(amounts)[1:])
-    one_expected, one_actual = (count == 1 for count in both("__n"))
+    marked = lookup(rows, union_all(found), ["__row"], "left")
+    one_expected, one_actual = (F.sum(F.when(on_side(side), F.col("n_rows"))) == 1 for side in SIDES)
     kind = first_label(
         {"one_to_one": one_expected & one_actual, "split": one_expected, "merge": one_actual}, "many_to_many"
     )
-    matched_on = F.lit(",".join(grain))
-    match_id = F.md5(F.concat_ws(":", matched_on, *DIGEST))
-    balanced = with_digest(totals.where("__n_expected > 0 AND __n_actual > 0").where(add_up), grain)
-    return balanced.select(
-        *quoted(grain), kind.alias("kind"), match_id.alias("match_id"), matched_on.alias("matched_on")
-    )
+    kinds = marked.where("match_id IS NOT NULL").groupBy("match_id").agg(kind.alias("kind"))
+    labelled = lookup(marked, kinds, ["match_id"], "left")
+    labelled = labelled.withColumns({"side": side_name(), "kind": F.expr("nvl(kind, 'unexplained')")})
+    return labelled.select(*quoted(expected.columns), *ADDED_COLUMNS)
+
+
+def _with_id(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    return with_digest(rows, columns).withColumn(name, F.md5(F.concat_ws(":", *DIGEST))).drop(*DIGEST)
+
+
+class _Sums:
+    """Finds the sets of rows that add up. Each method gives the `__row` and `match_id` of the rows it matches."""
+
+    def __init__(self, rows: DataFrame, measures: Sequence[str], tolerance: Tolerance):
+        self._tolerance, self._types, self._amounts = tolerance, {}, {}
+        for index, name in enumerate(measures):
+            own = type_of(rows, name)
+            wide = T.DoubleType() if is_floating(own) else T.DecimalType(MAX_PRECISION, getattr(own, "scale", 0))
+            self._types[f"__sum_{index}"] = wide
+            self._amounts[f"__sum_{index}"] = (col(name).cast(wide) * F.col("n_rows")).cast(wide)
+
+    def matches(self, grouped: DataFrame) -> DataFrame:
+        rows = grouped.withColumns(self._amounts).select("__row", "__group", IS_EXPECTED, *self._amounts)
+        is_whole = self._add_up() & F.expr("least(n_expected, n_actual) = 1")
+        promising = self._totals(rows).where(is_whole | F.expr("n_expected + n_actual > 2"))
+        groups = Lookup(promising.select("__group", is_whole.alias("is_whole")), ["__group"], all=F.min("is_whole"))
+        members = groups.join(rows, "inner")
+        whole = members.where("is_whole").selectExpr("__row", "__group AS match_id")
+        if groups.is_empty or groups.measured["all"]:
+            return whole
+        divisible = materialize(members.where("NOT is_whole"))
+        small = Lookup(self._against_one_or_two(divisible), ["__row"])
+        return union_all([whole, small.table, self._against_the_rest(small.join(divisible, "anti"))])
+
+    def _against_one_or_two(self, rows: DataFrame) -> DataFrame:
+        """Rows of equal amounts form a pool, so only distinct amounts are combined, in tiles if they are many."""
+        pooled = _with_id(rows, "pool", ["__group", IS_EXPECTED, *self._amounts])
+        pools = materialize(pooled.select("__group", IS_EXPECTED, *self._amounts, "pool").distinct())
+        twos = tiled_join(pools, pools, ["__group", IS_EXPECTED], keep=F.expr("pool_expected <= pool_actual")).select(
+            *(both(name)[0].alias(name) for name in ("__group", IS_EXPECTED)),
+            *(F.coalesce(F.try_add(*both(name)), *both(name)).alias(name) for name in self._amounts),
+            F.array(*both("pool")).alias("parts"),
+        )
+        parts = pools.withColumn("parts", F.array("pool")).drop("pool").unionByName(twos)
+        wholes = pools.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED))
+        equal = join_nearby(parts, wholes, ["__group", IS_EXPECTED], [*self._amounts], self._tolerance, self._add_up())
+
+        options = (
+            equal.selectExpr("array_append(parts_expected, pool_actual) AS pools")
+            .selectExpr("pools", "explode(array_distinct(pools)) AS pool")
+            .selectExpr(
+                "concat(size(pools), md5(array_join(pools, ''))) AS option",
+                "pool",
+                "size(pools) - size(array_remove(pools, pool)) AS needs",
+            )
+        )
+        options, found = materialize_and_measure(options, n=F.count("*"))
+        if not found["n"]:
+            return options.selectExpr("pool AS __row", "option AS match_id")
+        allotted = allot(pooled.selectExpr("pool", "__row AS member"), options)
+        return allotted.selectExpr("member AS __row", "md5(concat_ws(':', option, instance)) AS match_id")
+
+    def _against_the_rest(self, rows: DataFrame) -> DataFrame:
+        members = lookup(rows, self._totals(rows), ["__group"], "inner")
+        equals_other_side = all_of(
+            agrees(col(name), F.when(on_side(EXPECTED), both(name)[1]).otherwise(both(name)[0]), wide, self._tolerance)
+            for name, wide in self._types.items()
+        )
+        verdicts = members.groupBy("__group").agg(
+            F.min(F.when(equals_other_side, F.struct("__row", IS_EXPECTED))).alias("single"),
+            F.bool_and(self._add_up()).alias("is_balanced"),
+        )
+        judged = lookup(rows, verdicts, ["__group"], "inner")
+        matched = judged.where(f"is_balanced OR __row = single.__row OR {IS_EXPECTED} != single.{IS_EXPECTED}")
+        return matched.selectExpr("__row", "__group AS match_id")
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        """Counts and sums per side, for the groups that have both."""
+        sums = (
+            F.sum(F.when(on_side(side), col(name))).alias(f"{name}_{side}") for name in self._types for side in SIDES
+        )
+        return rows.groupBy("__group").agg(*side_counts(), *sums).where("least(n_expected, n_actual) > 0")
+
+    def _add_up(self) -> Column:
+        return all_of(agrees(*both(name), wide, self._tolerance) for name, wide in self._types.items())
