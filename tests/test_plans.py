@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, edit_distance, plan_of, sort_key
+from tieout.plans.allotment import allot
 from tieout.plans.graphs import find_roots, nearest_origins
 from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.lookup import Lookup
@@ -116,6 +117,31 @@ def test_nearest_origins_equal_a_breadth_first_search(table, both_plans, seed):
     assert_rows(found, [(node, *route) for node, route in reached.items()])
 
 
+def test_seventy_levels_of_junctions_beside_a_cycle_that_nothing_reaches(table):
+    ladder = [(2 * level + i, 2 * level + 2 + j) for level in range(70) for i in (0, 1) for j in (0, 1)]
+    edges = table([*ladder, (-1, -2), (-2, -3), (-3, -1)], "via int, node int")
+    found = nearest_origins(table([(0,)], "node int"), edges)
+    assert_rows(found, [(node, node // 2, 0) for node in range(142) if node != 1])
+
+
+def test_allotting_equals_filling_the_options_one_by_one(table):
+    draw = random.Random(2)
+    pools = {pool: [100 * pool + n for n in range(draw.randrange(7))] for pool in range(40)}
+    options = {option: Counter(draw.choices(range(40), k=draw.randrange(2, 4))) for option in range(60)}
+    members = table([(pool, member) for pool in pools for member in pools[pool]], "pool int, member int")
+    needs = [(option, *need) for option in options for need in options[option].items()]
+    wanted = []
+    for option, need in options.items():
+        for instance in range(min(len(pools[pool]) // n for pool, n in need.items())):
+            wanted += [(pools[pool].pop(0), option, instance + 1) for pool in need.elements()]
+    assert_rows(allot(members, table(needs, "option int, pool int, needs int")), wanted)
+
+
+def test_cuts_hold_no_whole_texts(spark, unmerged):
+    rows = spark.range(2000).selectExpr("1 AS k", "repeat(md5(string(id)), 1000) AS memo")
+    assert len(str(find_hot_groups(rows, ["k"], ["memo"]).slice_no)) < 32_000
+
+
 @pytest.mark.parametrize("tile_rows", [1000, 3])
 def test_similar_texts_equal_all_pairs(spark, tables, tile_rows):
     draw = random.Random(3)

@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -146,3 +147,27 @@ def test_risk_flows_only_through_legacy_tables(table):
             ("end", 2, "a"),
         ]
     )
+
+
+def test_waves_equal_a_plain_search_through_long_and_nested_cycles(table):
+    draw = random.Random(1)
+    feeds = {(f"t{draw.randrange(120)}", f"t{draw.randrange(120)}") for _ in range(150)}
+    feeds |= {(f"ring{n}", f"ring{(n + 1) % 90}") for n in range(90)} | {("t1", "ring5"), ("ring7", "pair0")}
+    feeds |= {(f"pair{n}", f"pair{n + 1}") for n in range(19)} | {(f"pair{n + 1}", f"pair{n}") for n in range(0, 20, 2)}
+    names = {name for feed in feeds for name in feed} | {"alone"}
+    reach = {name: {name} for name in names}
+    for _ in names:
+        for source, fed in feeds:
+            reach[source] |= reach[fed]
+    groups = {name: {other for other in reach[name] if name in reach[other]} for name in names}
+    waves = dict.fromkeys(names, 1)
+    for _ in names:
+        for source, fed in feeds:
+            waves[fed] = max(waves[fed], waves[source] + (source not in groups[fed]))
+
+    rows = [column(fed, source=source) for source, fed in feeds] + [column(name) for name in names]
+    rows += [column("alone", source=source) for source in ("alone", "dropped", "t1_new")] + [column("t1_new")]
+    assert_rows(
+        catalog.validation_waves(table(rows, CATALOG), "_new"),
+        [(name, min(groups[name]), len(groups[name]), waves[name]) for name in names],
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import first_label, record
 from tieout.operators.schema import GENERATED_ALIAS_KEY, field_drift
-from tieout.plans.graphs import nearest_origins
+from tieout.plans.graphs import label_ends, longest_paths, nearest_origins, strong_components
 from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.scratch import materialize
 from tieout.plans.sides import ACTUAL, EXPECTED, on_side, side_counts, stack
 
 # Types of one family, each able to hold all values of those before it.
@@ -151,3 +152,24 @@ def lineage_impact(catalog: DataFrame, suffix: str) -> DataFrame:
     # Only legacy tables are ever reached, so a source that is none needs no filter: nothing arrives through it.
     feeds = broken.join(legacy.selectExpr("table_name AS node", "source_table AS via"), "anti")
     return nearest_origins(broken.table, feeds).toDF("table_name", "hops", "cause_table")
+
+
+def validation_waves(catalog: DataFrame, suffix: str) -> DataFrame:
+    """Per legacy `table_name`, its `group_name`, `group_size` and the `wave`, from 1, in which it can be switched over.
+
+    Tables that feed each other, through any number of steps, form a group named after the first of them. A group comes
+    one wave after the last of the groups that feed it. Sources that are not legacy tables of the catalog are ignored.
+    """
+    legacy, _ = split_catalog(catalog, suffix)
+    links = materialize(legacy.selectExpr("source_table AS via", "table_name AS node").distinct())
+    tables = links.select("node").distinct()
+    members = lookup(tables, strong_components(links), ["node"], "left")
+    members = members.selectExpr("node", "nvl(component, node) AS component")
+    named = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
+    grouped = materialize(lookup(members, named, ["component"], "inner").select("node", "group_name", "group_size"))
+
+    labelled = label_ends(links, Lookup(grouped.drop("group_size"), ["node"]))
+    steps = materialize(labelled.selectExpr("via_label AS via", "node_label AS node").where("via != node").distinct())
+    unfed = grouped.where("node = group_name").select("node").subtract(steps.select("node").distinct())
+    waves = longest_paths(unfed, steps).selectExpr("node AS group_name", "hops + 1 AS wave")
+    return lookup(grouped, waves, ["group_name"], "inner").withColumnRenamed("node", "table_name")

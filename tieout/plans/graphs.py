@@ -4,12 +4,14 @@ Every pass is written to the shared folder, so plans stay flat and a lost execut
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import quoted
 from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.scratch import materialize, union_all
 
 JUMPS_PER_BROADCAST = 4
 
@@ -53,44 +55,100 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` reachable from one of `origins` along `edges` (`via` to `node`), with its `hops` and `origin`.
 
-    The origin is the nearest one, and the smallest on ties. Besides passing distances along, each pass reroutes
-    edges around nodes with a single way in, which halves every chain without adding an edge.
+    The origin is the nearest one, and the smallest on ties.
     """
-    # A link with `via` is an edge of some length; one without is the best route found so far.
-    links = origins.selectExpr("node", "0 AS hops", "node AS origin").unionByName(
-        edges.where("via != node").selectExpr("node", "1 AS hops", "via"), allowMissingColumns=True
+    return _cheapest_routes(origins, edges, 1).selectExpr("node", "int(cost) AS hops", "origin")
+
+
+def longest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every `node` reachable from one of `origins` along `edges`, which have no cycle, with its most `hops`."""
+    return _cheapest_routes(origins, edges, -1).selectExpr("node", "int(-cost) AS hops")
+
+
+def _cheapest_routes(origins: DataFrame, edges: DataFrame, cost_per_hop: int) -> DataFrame:
+    """Chains of nodes with a single way in are skipped by `find_roots`, so the search visits only the junctions."""
+    entries = edges.where("via != node").select("node", "via").unionByName(origins, allowMissingColumns=True)
+    ways_in = materialize(entries.distinct())
+    parents = ways_in.groupBy("node").agg(F.expr("if(count(*) = 1, first(via), NULL) AS parent"))
+    chains = Lookup(find_roots(parents).where("root IS NOT NULL"), ["node"])
+
+    into_junctions = chains.join(ways_in, "inner").where("depth = 0").selectExpr("node AS next", "via AS node")
+    toll = f"(depth + 1) * {cost_per_hop} AS toll"
+    legs = chains.join(into_junctions, "inner").selectExpr("root AS node", "next", toll)
+    routes = _search(origins.selectExpr("node", "0L AS cost", "node AS origin"), Lookup(legs, ["node"]))
+    reached = lookup(chains.table, routes.withColumnRenamed("node", "root"), ["root"], "inner")
+    return reached.selectExpr("node", f"cost + depth * {cost_per_hop} AS cost", "origin")
+
+
+def _search(starts: DataFrame, legs: Lookup) -> DataFrame:
+    """A pass extends and writes only the frontier, the routes that the pass before it improved."""
+
+    def cheapest(routes: DataFrame) -> DataFrame:
+        best = F.min(F.struct(*routes.drop("node").columns)).alias("best")
+        return routes.groupBy("node").agg(best).select("node", "best.*")
+
+    frontier = Lookup(starts.distinct(), ["node"])
+    found = [frontier.table]
+    while not frontier.is_empty and not legs.is_empty:
+        extended = frontier.join(legs.table, "inner")
+        offers = cheapest(extended.selectExpr("next AS node", "cost + toll AS cost", "origin"))
+        for _ in range(JUMPS_PER_BROADCAST if legs.is_small else 0):
+            stay_or_go = "inline(array(struct(node, cost), struct(next AS node, cost + toll AS cost)))"
+            offers = cheapest(legs.join(offers, "left").selectExpr(stay_or_go, "origin").where("cost IS NOT NULL"))
+        offered = Lookup(offers.withColumn("is_new", F.lit(True)), ["node"])
+        rivals = offered.join(union_all(found), "semi").withColumn("is_new", F.lit(False))
+        frontier = Lookup(cheapest(offered.table.unionByName(rivals)).where("is_new").drop("is_new"), ["node"])
+        found.append(frontier.table)
+    return cheapest(union_all(found))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Each `node` on a cycle of `edges`, and maybe others, with a `component` shared by those that reach each other.
+
+    Nodes of one component have the same first ancestor and the same first descendant in any order of the nodes. Where
+    the two are one node, it names a component. Edges between nodes that disagree on either lie on no cycle and are
+    dropped, and the search goes on over the rest in a new random order.
+    """
+    edges, found = edges.where("via != node").select("via", "node").distinct(), []
+    for seed in count():
+        ends = edges.selectExpr("inline(array(struct(via AS node, 1 AS way), struct(node, 2 AS way)))")
+        passable = Lookup(ends.groupBy("node").agg(F.bit_or("way").alias("ways")).where("ways = 3"), ["node"])
+        if passable.is_empty:
+            return union_all([*found, passable.table.selectExpr("node", "node AS component")])
+        edges = materialize(_between_alike(edges, passable))
+        firsts = _first_relatives(edges, seed)
+        found.append(firsts.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
+        undecided = firsts.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS firsts")
+        edges = materialize(_between_alike(edges, Lookup(undecided, ["node"])))
+
+
+def label_ends(edges: DataFrame, labels: Lookup) -> DataFrame:
+    """The edges both of whose ends are in a table of `node` and one label, with `via_label` and `node_label`."""
+    (label,) = quoted(labels.table.drop("node").columns)
+    turned = labels.join(edges, "inner").selectExpr("via AS node", "node AS head", f"{label} AS node_label")
+    return labels.join(turned, "inner").selectExpr("node AS via", "head AS node", f"{label} AS via_label", "node_label")
+
+
+def _between_alike(edges: DataFrame, labels: Lookup) -> DataFrame:
+    return label_ends(edges, labels).where("via_label = node_label").select("via", "node")
+
+
+def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's first `ancestor` and `descendant`, itself included, in the order of a hash.
+
+    A node asks its neighbours and also its first relative so far, so the answers travel ever further in a pass.
+    """
+    asked = edges.selectExpr(
+        "inline(array(struct(via AS node, true AS up, node AS asker), struct(node, false AS up, via AS asker)))"
     )
-    links = links.selectExpr("node", "via", "hops", "origin", "via IS NULL AS is_new")
+    offers = asked.selectExpr("explode(array(node, asker)) AS node", "up").selectExpr("*", "node AS first")
+    progress = None
     while True:
-        shortest = links.groupBy("node", "via").agg(F.expr("min(struct(hops, origin, is_new)) AS best"))
-        progress = {"n_new": F.count_if("is_new"), "n_edges": F.count("via")}
-        known = Lookup(shortest.select("node", "via", "best.*"), ["node", "via"], **progress)
-        routes = known.table.where("via IS NULL")
-        if not known.measured["n_new"] or not known.measured["n_edges"]:
-            return routes.select("node", "hops", "origin")
-        links = routes.withColumn("is_new", F.lit(False)).unionByName(_follow_edges(known))
-
-
-def _follow_edges(links: Lookup) -> DataFrame:
-    """The routes that the edges offer, and the edges that can still bring better ones."""
-    upstream = links.table.groupBy(F.col("node").alias("source")).agg(
-        F.expr("min(if(via IS NULL, struct(hops, origin), NULL)) AS route"),
-        F.expr("count(via) AS n_ways_in"),
-        F.expr("min(if(via IS NULL, NULL, struct(via, hops))) AS way_in"),
-    )
-    edges = links.table.where("via IS NOT NULL").withColumn("source", F.col("via"))
-    if links.is_small:
-        edges = edges.join(F.broadcast(upstream), "source")
-    else:
-        edges = lookup(edges, upstream, ["source"], "inner")
-    offers = edges.where("route IS NOT NULL").selectExpr(
-        "node", "NULL AS via", "hops + route.hops AS hops", "route.origin", "true AS is_new"
-    )
-    rerouted = edges.where("n_ways_in > 0").selectExpr(
-        "node",
-        "if(n_ways_in = 1, way_in.via, via) AS via",
-        "if(n_ways_in = 1, way_in.hops, 0) + hops AS hops",
-        "origin",
-        "false AS is_new",
-    )
-    return offers.union(rerouted.where("via != node"))
+        firsts = offers.groupBy("node", "up").agg(F.expr(f"min(struct(xxhash64({seed}, first), first)).first AS first"))
+        known = Lookup(firsts, ["node", "up"], progress=F.expr(f"sum(cast(xxhash64({seed}, first) AS decimal(20)))"))
+        if known.measured["progress"] == progress:
+            ancestor, descendant = F.expr("max(if(up, first, NULL))"), F.expr("max(if(up, NULL, first))")
+            return known.table.groupBy("node").agg(ancestor.alias("ancestor"), descendant.alias("descendant"))
+        progress = known.measured["progress"]
+        questions = asked.unionByName(known.table.selectExpr("first AS node", "up", "node AS asker"))
+        offers = known.join(questions, "inner").selectExpr("asker AS node", "up", "first")

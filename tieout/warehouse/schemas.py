@@ -53,3 +53,8 @@ def catalog_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables put at risk, directly or downstream, by a copy that is absent or has another schema."""
     return catalog.lineage_impact(table(spark, data_dir, "catalog_columns"), DEFAULT_SUFFIX)
+
+
+def validation_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which to validate and switch over the catalog's tables: sources first, and cycles together."""
+    return catalog.validation_waves(table(spark, data_dir, "catalog_columns"), DEFAULT_SUFFIX)
