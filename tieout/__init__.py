@@ -13,7 +13,9 @@ from tieout.operators.best_pairing import best_pairing
 from tieout.operators.exact import exact_diff, mismatch_sample, missing_rows, unexpected_rows
 from tieout.operators.pairing import approx_diff, keyed_diff
 from tieout.operators.schema import SchemaMismatch, SchemaRules, require_same_schema, schema_diff
+from tieout.operators.three_way import three_way_diff, three_way_merge
 from tieout.operators.tolerance import matches, tolerance_flags, violation_counts, violations
+from tieout.plans.scratch import scratch_scope
 from tieout.sources.csv_export import read_csv, write_csv
 from tieout.sources.tables import CatalogSource, ConnectorSource, FolderSource, Migration, TableNotFound
 
@@ -43,7 +45,10 @@ __all__ = [
     "resume_validation",
     "row_counts",
     "schema_diff",
+    "scratch_scope",
     "sign_off",
+    "three_way_diff",
+    "three_way_merge",
     "tolerance_flags",
     "unexpected_rows",
     "validate_pair",

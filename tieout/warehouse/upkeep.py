@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.repair import repair_copy
 from tieout.jobs.tracking import DailyReport, DiscrepancyRegister
-from tieout.operators import changes, verdicts
+from tieout.operators import changes, three_way, verdicts
+from tieout.plans.scratch import scratch_scope
+from tieout.sources import files
 from tieout.sources.stored_table import StoredTable
 from tieout.warehouse.tables import LINE_KEY, LINE_MEASURES, invoice_lines, output_folder, table
 
@@ -23,6 +25,23 @@ def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return repair_copy(*invoice_lines(spark, data_dir), output_folder(spark, output_dir), LINE_KEY, LINE_MEASURES)
 
 
+def three_way_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which system changed each line since the snapshot that both started from, and where both did."""
+    base = table(spark, data_dir, "invoice_lines_base")
+    return three_way.three_way_diff(base, *invoice_lines(spark, data_dir), LINE_KEY)
+
+
+def three_way_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Both systems' changes since their common snapshot as one stored table, with the conflicts stored beside it."""
+    base, folder = table(spark, data_dir, "invoice_lines_base"), output_folder(spark, output_dir)
+    merged, conflicts = (StoredTable(spark, files.child(folder, name)) for name in ("merged", "conflicts"))
+    with scratch_scope():
+        result = three_way.three_way_merge(base, *invoice_lines(spark, data_dir), LINE_KEY)
+        conflicts.replace(result.conflicts)
+        merged.replace(result.rows)
+    return merged.read()
+
+
 def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line that the replication feed changes, whether the change has reached the copy yet."""
     return LINE_FEED.backlog(*invoice_lines(spark, data_dir), table(spark, data_dir, "line_changes"))
