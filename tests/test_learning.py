@@ -1,7 +1,9 @@
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows
@@ -66,7 +68,7 @@ def test_planted_incidents_come_out_as_clusters(tables):
     sides = tables(
         expected, rounded + rescaled + undated + expected[100:], "id int, depot string, at timestamp_ntz, x double"
     )
-    clustered = mismatch_clusters(*sides, ["id"], ["depot"], "at", max_clusters=3)
+    clustered = mismatch_clusters(*sides, ["id"], ["depot"], "at")
     assert_rows(
         incidents(clustered, "id", ["depot"], "at").drop("mean_severity"),
         [
@@ -108,7 +110,43 @@ def test_links_are_learned_without_labels_despite_a_crowded_postcode_and_many_tw
         LinkField("sector", F.col("sector")),
     ]
     found = link_records(*sides, "id", fields)
-    assert_rows(found.where("new_id >= 9000").select("old_id"), [(7000,)] * 200)
+    assert_rows(found.where("new_id >= 9000").select("old_id", "new_id"), [(7000 + n, 9000 + n) for n in range(200)])
     links = found.where("new_id < 9000").collect()
     n_right = sum(link.new_id == link.old_id + 1000 for link in links)
     assert n_right >= 0.98 * 200 and n_right >= 0.98 * len(links)
+    assert len({link.old_id for link in links}) == len({link.new_id for link in links}) == len(links)
+
+
+@pytest.mark.parametrize("n_accounts", [5, 5000])
+def test_any_number_of_accounts_at_one_address_link_by_their_names(tables, n_accounts):
+    expected = [(number, f"trader {number * 7919 % 100_000:05d} ltd", "1 quay", 7) for number in range(n_accounts)]
+    actual = [(-1 - number, name + "x", *rest) for number, name, *rest in expected]
+    fields = [LinkField(name, F.col(name), similar_text(0.3), identifying=True) for name in ("name", "street")]
+    fields.append(LinkField("opened", F.col("opened"), identifying=True))
+    found = link_records(*tables(expected, actual, "id int, name string, street string, opened int"), "id", fields)
+    assert_rows(found.select("old_id", "new_id"), [(number, -1 - number) for number in range(n_accounts)])
+
+
+def test_thirty_incidents_that_differ_in_size_time_or_place_give_thirty_clusters(tables):
+    draw, expected, actual = random.Random(3), [], []
+    # The second depot's trouble starts the day after the first one's ends.
+    for number, (gap, month, depot) in enumerate(product((0.001, 0.01, 0.1, 1, 10), range(3), range(2))):
+        for row in range(20):
+            at = datetime(2025, 1, 1) + timedelta(days=30 * month + 6 * depot + row % 6, hours=draw.uniform(0, 23))
+            expected.append((100 * number + row, depot, at, 5.0))
+            actual.append((100 * number + row, depot, at, 5.0 + gap * draw.uniform(0.8, 1.2)))
+    sides = tables(expected, actual, "id int, depot int, at timestamp_ntz, x double")
+    found = mismatch_clusters(*sides, ["id"], ["depot"], "at").groupBy("cluster_id").agg(F.min("id"), F.max("id"))
+    assert_rows(found.drop("cluster_id"), [(100 * number, 100 * number + 19) for number in range(30)])
+
+
+def test_triage_learns_the_rule_of_the_rarest_of_forty_currencies(table, tables):
+    draw = random.Random(4)
+    currencies = [number % 39 for number in range(39 * 90)] + [39] * 80
+    gaps = [draw.choice([0.001, 0.5, 200]) * draw.uniform(0.5, 2) for _ in currencies]
+    truth = ["benign" if gap <= (10 if code == 39 else 0.01) else "defect" for code, gap in zip(currencies, gaps)]
+    expected = [(index, currency, 0.0) for index, currency in enumerate(currencies)]
+    sides = tables(expected, [(*row[:2], gap) for row, gap in zip(expected, gaps)], "id int, currency int, x double")
+    reviews = table([(index, index, EARLY, verdict) for index, verdict in enumerate(truth) if index % 2], REVIEWS)
+    unseen = triage(*sides, reviews, ["id"], CUTOFF, ["currency"]).where("role = 'unlabelled'")
+    assert_rows(unseen.select("id", "predicted"), list(enumerate(truth))[::2])

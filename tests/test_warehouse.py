@@ -172,6 +172,9 @@ def test_clusters_cover_all_changed_lines_and_mostly_hold_one_pattern(spark, fol
     )
     n_typical, n_lines = sizes.groupBy("cluster_id").agg(F.max("count"), F.sum("count")).groupBy().sum().first()[1:]
     assert n_typical >= 0.85 * n_lines
+    work_list = learned.mismatch_incidents(spark, folder).select("cluster_id", "usual_pattern", "n_rows").collect()
+    assert_rows(work_list, sizes)
+    assert len(work_list) < n_lines / 10
 
 
 def test_linked_accounts_are_those_with_the_same_address_and_opening_day(spark, folder, ask):
@@ -180,4 +183,7 @@ def test_linked_accounts_are_those_with_the_same_address_and_opening_day(spark,
         " JOIN (FROM accounts_vpc ANTI JOIN accounts USING (account_id)) a"
         " ON e.address IS NOT DISTINCT FROM a.address AND e.opened_on IS NOT DISTINCT FROM a.opened_on"
     )
-    assert_rows(learned.probabilistic_row_linkage(spark, folder).select("old_account_id", "new_account_id"), evident)
+    links = learned.probabilistic_row_linkage(spark, folder).select("old_account_id", "new_account_id").collect()
+    # An account that was issued anew twice links to one of its new ids.
+    assert set(links) <= set(evident)
+    assert sorted(old for old, _ in links) == sorted({old for old, _ in evident})

@@ -1,39 +1,44 @@
-"""Grouping changed rows into incidents, so that each can be examined once instead of row by row."""
+"""Grouping changed rows into incidents, so that each can be examined once instead of row by row.
+
+Clustering is divisive, and the data decide how far it goes. It starts with one cluster per set of differing columns.
+A cluster is cut wherever its rows leave a gap, in the size of the difference or in time, that chance would hardly
+leave, and wherever the fault moves on to other places altogether.
+"""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import cycle
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col, other_columns, quoted, type_of
-from tieout.functions.times import epoch_micros
-from tieout.learning.features import category_indicators, feature_vector, in_fixed_order, severities
+from tieout.functions.columns import col, other_columns, quoted
+from tieout.functions.times import day_of
+from tieout.learning.features import severities
 from tieout.operators.cells import mismatch_pattern
-from tieout.plans.scratch import materialize_and_measure
-from tieout.plans.sides import changed_pairs, differs
+from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.running import running_totals, so_far
+from tieout.plans.scratch import materialize
+from tieout.plans.sides import changed_pairs
 
-# How far apart two rows are for differing in each respect. One fault has one kind and a typical size,
-# but may well span sites and weeks.
-KIND_WEIGHT = 1.0
-SIZE_WEIGHT = 3.0
-PLACE_WEIGHT = 0.2
-TIME_WEIGHT = 0.8
+# Sizes are counted in this many steps of the severity scale, about four to a power of ten.
+SIZE_STEPS = 64
+# No gap separates incidents unless it is at least this many steps, or days, wide. A weekend does not.
+NARROWEST_GAP = {"__size": 2, "__day": 4}
+# How often a cluster that is evenly spread may be cut by mistake.
+SIGNIFICANCE = 0.001
+# A run of days stands for itself if it has this many more rows than places.
+MIN_RECURRENCES = 4
+CELL = ["pattern", "__size", "__day", "__place"]
 
 
 def mismatch_clusters(
-    expected: DataFrame,
-    actual: DataFrame,
-    keys: Sequence[str],
-    places: Sequence[str],
-    time: str,
-    max_clusters: int = 24,
-    seed: int = 1,
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], places: Sequence[str], time: str
 ) -> DataFrame:
-    """Every changed pair with its k-means `cluster_id`, numbered from 1 by falling size.
+    """Every changed pair with its `cluster_id`, numbered from 1 by falling size.
 
-    Pairs are alike if the same columns (`pattern`) are off by a similar amount (`severity`, 0 to 1), in the same
-    `places` and around the same `time`. Places and time are those of the expected row.
+    Pairs belong together if the same columns (`pattern`) are off by a similar amount (`severity`, 0 to 1) around the
+    same `time`, be it in several `places` at once. Places and time are those of the expected row.
     """
     columns = other_columns(expected, keys)
     pairs = changed_pairs(expected, actual, keys)
@@ -41,29 +46,64 @@ def mismatch_clusters(
         *quoted(keys),
         *(col(f"{name}_expected").alias(name) for name in [*places, time]),
         mismatch_pattern(columns).alias("pattern"),
-        F.array(*map(differs, columns)).cast("array<double>").alias("__kinds"),
         F.array(*severities(pairs, columns).values()).alias("__sizes"),
     )
-    moment = epoch_micros(col(time), type_of(expected, time))
-    rows, found = materialize_and_measure(described, n=F.count("*"), first=F.min(moment), last=F.max(moment))
-
-    clustered = rows.withColumn("cluster_id", F.lit(1))
-    if found["n"] > 1:
-        first, last = found["first"] or 0, found["last"] or 0
-        features = [
-            *(F.col("__kinds")[index] * KIND_WEIGHT for index in range(len(columns))),
-            *(F.col("__sizes")[index] * SIZE_WEIGHT for index in range(len(columns))),
-            *(flag * PLACE_WEIGHT for name in places for flag in category_indicators(rows, name)),
-            F.coalesce((moment - first) / max(last - first, 1), F.lit(0.5)) * TIME_WEIGHT,
-        ]
-        rows = rows.withColumn("features", feature_vector(features))
-        model = KMeans(k=max_clusters, seed=seed, tol=0.01).fit(in_fixed_order(rows, keys, found["n"]))
-        sizes = model.summary.clusterSizes
-        by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
-        cluster_id = F.array_position(F.lit(by_size), F.col("prediction")).cast("int")
-        clustered = model.transform(rows).withColumn("cluster_id", cluster_id)
-    severity = F.array_max("__sizes").alias("severity")
-    return clustered.select(*quoted(keys), "cluster_id", "pattern", severity, *quoted([*places, time]))
+    coordinates = {
+        "severity": F.array_max("__sizes"),
+        "__size": F.expr(f"floor(aggregate(__sizes, 0D, (sum, size) -> sum + size) * {SIZE_STEPS} + 0.5)"),
+        "__day": F.unix_date(day_of(col(time))),
+        "__place": F.xxhash64(F.lit(0), *(part for name in places for part in (col(name).isNull(), col(name)))),
+    }
+    rows = materialize(described.withColumns(coordinates).drop("__sizes"))
+    cells = _divide(rows.groupBy(*CELL).agg(F.count("*").alias("n")).withColumn("cluster", F.col("pattern")))
+
+    sizes = materialize(cells.groupBy("cluster").agg((-F.sum("n")).alias("order")))
+    ranked = running_totals(sizes, [], ["order", "cluster"], {"rank": F.count("*")})
+    numbers = ranked.select("cluster", so_far("rank").cast("int").alias("cluster_id"))
+    numbered = lookup(cells, numbers, ["cluster"], "inner")
+    clustered = lookup(rows, numbered.select(*CELL, "cluster_id"), CELL, "inner")
+    return clustered.select(*quoted(keys), "cluster_id", "pattern", "severity", *quoted([*places, time]))
+
+
+def _divide(cells: DataFrame) -> DataFrame:
+    """Apply each way of cutting in turn, until none of them finds a cut. Windows hold steps or days, never rows."""
+    ways = [partial(_cuts_at_gaps, "__size"), partial(_cuts_at_gaps, "__day"), _cuts_between_places]
+    cells, n_fruitless = materialize(cells), 0
+    for find_cuts in cycle(ways):
+        axis, starts = find_cuts(cells)
+        cuts = Lookup(starts.groupBy("cluster").agg(F.collect_list("start").alias("starts")), ["cluster"])
+        n_fruitless = n_fruitless + 1 if cuts.is_empty else 0
+        if n_fruitless == len(ways):
+            return cells
+        if not cuts.is_empty:
+            part = F.expr(f"concat_ws('/', cluster, array_size(filter(starts, start -> start <= {axis})))")
+            cells = materialize(cuts.join(cells, "left").withColumn("cluster", part).drop("starts"))
+
+
+def _cuts_at_gaps(axis: str, cells: DataFrame) -> tuple[str, DataFrame]:
+    """n evenly spread rows leave a gap of a share s of their span with a chance of at most n (1 - s)^(n - 2)."""
+    cluster = Window.partitionBy("cluster")
+    occupied = cells.dropna(subset=[axis]).groupBy("cluster", F.col(axis).alias("start")).agg(F.sum("n").alias("n"))
+    step = F.col("start") - F.lag("start").over(cluster.orderBy("start"))
+    span, n = F.max("start").over(cluster) - F.min("start").over(cluster) + 1, F.sum("n").over(cluster)
+    is_cut = (step >= NARROWEST_GAP[axis]) & (n * F.pow(1 - (step - 1) / span, n - 2) < SIGNIFICANCE)
+    return axis, occupied.withColumn("is_cut", is_cut).where("is_cut")
+
+
+def _cuts_between_places(cells: DataFrame) -> tuple[str, DataFrame]:
+    """A run of days ends when all places that it affected have had their last difference."""
+    episodes = cells.dropna(subset=["__day"]).groupBy("cluster", "__place")
+    by_start = (
+        episodes.agg(F.min("__day").alias("start"), F.max("__day").alias("end"), (F.sum("n") - 1).alias("repeats"))
+        .groupBy("cluster", "start")
+        .agg(F.max("end").alias("end"), F.sum("repeats").alias("repeats"))
+    )
+    in_order = Window.partitionBy("cluster").orderBy("start")
+    begins_run = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = by_start.withColumn("begins_run", begins_run).withColumn("run", F.count_if("begins_run").over(in_order))
+    summed = runs.groupBy("cluster", "run").agg(F.min("start").alias("start"), F.sum("repeats").alias("repeats"))
+    solid = summed.where(F.col("repeats") >= MIN_RECURRENCES)
+    return "__day", solid.withColumn("number", F.row_number().over(in_order)).where("number > 1")
 
 
 def incidents(clustered: DataFrame, key: str, places: Sequence[str], time: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Probabilistic record linkage (Fellegi and Sunter, 1969) between the rows whose id only one side has.
 
-Each field of a pair is equal, close or different. How often each outcome occurs by chance is measured on random
-pairs. How often it occurs in true links is learned by expectation-maximization, with no labels.
+Each field of a pair is equal, one edit apart, close or different. How often each outcome occurs by chance is measured
+over all records. How often it occurs in true links is learned by expectation-maximization, with no labels.
 """
 
 import math
@@ -12,28 +12,35 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.columns import all_of, col, type_of
+from tieout.functions.digest import DIGEST, value_hash, with_digest
 from tieout.functions.tolerance import Rule
 from tieout.operators.keys import one_sided_rows
-from tieout.plans.lookup import lookup
-from tieout.plans.scratch import materialize, materialize_and_measure
-from tieout.plans.sides import ACTUAL, IS_EXPECTED, SIDES, both, on_side, side_counts, unstack, with_suffix
+from tieout.plans.allotment import allot
+from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.scratch import materialize, materialize_and_measure, union_all
+from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, side_counts, unstack, with_suffix, zip_sides
+from tieout.plans.similar_text import join_similar_text
 from tieout.plans.tiled_join import tiled_join
 
-UNKNOWN, DIFFERENT, CLOSE, EQUAL = OUTCOMES = range(4)
-# A combination of values identifies a record if at most this many records of one side have it.
-RARE = 4
-RANDOM_PAIRS = 100_000
-RANDOM_PARTNERS = 4
-MAX_ITERATIONS = 200
+UNKNOWN, DIFFERENT, CLOSE, ONE_EDIT, EQUAL = OUTCOMES = range(5)
+# Imagined pairs per outcome from DIFFERENT on, which keep the rates sensible where there are few records.
+LINK_PRIOR = np.array([0.1, 0.1, 0.1, 1.0])
+CHANCE_PRIOR = 0.5
+STRANGERS_PER_RECORD = 16
+CONVERGED = 1e-9
+
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LinkField:
     """One piece of evidence: a `value` of the row, and the rule by which two unequal values are still `close`.
 
-    Candidates are looked for among the records that agree on some of the `identifying` fields.
+    Candidates are looked for among the records that agree on some of the `identifying` fields. The first identifying
+    text with a rule is the record's name.
     """
 
     name: str
@@ -48,103 +55,169 @@ def similar_text(max_share: float) -> Rule:
 
 
 def link_records(
-    expected: DataFrame, actual: DataFrame, key: str, fields: Sequence[LinkField], min_probability: float = 0.5
+    expected: DataFrame,
+    actual: DataFrame,
+    key: str,
+    fields: Sequence[LinkField],
+    min_probability: float = 0.5,
+    name_edits: int = 3,
 ) -> DataFrame:
-    """For each `new_<key>`, the lost `old_<key>` that is most likely the same record, if that is likely enough.
+    """Lost ids `old_<key>` and new ids `new_<key>` that are likely the same record, one-to-one and likeliest first.
 
-    Gives the `match_probability`, the `match_weight` (the evidence in bits) and the `changed_fields`.
+    Gives the `match_probability`, the `match_weight` (the evidence in bits) and the `changed_fields`. Two records are
+    weighed if the values they share single one of them out. Where many share them, each new record is weighed against
+    those of them with the nearest name; names more than `name_edits` apart are not near. Records that are alike in
+    every field pair in the order of their ids.
     """
-    slots = [f"field_{index}" for index in range(len(fields))]
+    slots = {f"field_{index}": field for index, field in enumerate(fields)}
     values = [col(key), *(field.value for field in fields)]
     leftovers = one_sided_rows(*(table.select(*values).toDF("id", *slots) for table in (expected, actual)), ["id"])
-    # Lost records that are alike in every field would tie, so the smallest id stands for them all.
-    merged = leftovers.groupBy(*slots, IS_EXPECTED, F.when(on_side(ACTUAL), F.col("id")).alias("new_id"))
-    records, sizes = materialize_and_measure(
-        merged.agg(F.min("id").alias("id")).drop("new_id"), **dict(zip(SIDES, side_counts()))
-    )
-
-    outcomes = F.array(*(_outcome(field, slot, records) for field, slot in zip(fields, slots))).alias("outcomes")
-    identifying = [slot for field, slot in zip(fields, slots) if field.identifying]
-    pairs = _candidates(records, slots, identifying)
-    candidates = materialize(pairs.select("id_expected", "id_actual", outcomes).distinct())
-    by_chance = _random_pairs(records, *sizes.values()).select(outcomes)
-    prior, weights = _fit(_tally(candidates, len(fields)), _tally(by_chance, len(fields)), *sizes.values())
+    profiled = with_digest(leftovers, [IS_EXPECTED, *slots]).withColumn("profile", F.concat_ws(":", *DIGEST))
+    records = materialize(profiled.drop(*DIGEST))
+    profiles, sizes = materialize_and_measure(records.drop("id").distinct(), **dict(zip(SIDES, side_counts())))
+
+    outcomes = F.array(*(_outcome(field, slot, profiles) for slot, field in slots.items())).alias("outcomes")
+    found = [_singled_out(profiles, slots), *_nearest_names(profiles, slots, name_edits)]
+    candidates = materialize(union_all(pairs.select(*both("profile"), outcomes) for pairs in found).distinct())
+    strangers = _strangers(profiles, max(sizes.values())).select(*both("profile"), outcomes)
+    strangers = strangers.join(candidates, ["profile_expected", "profile_actual"], "anti")
+    chance = _chance_rates(profiles, list(slots), _tally(strangers, len(slots)))
+    prior, weights = _fit(_tally(candidates, len(slots)), chance, math.prod(sizes.values()))
 
     weight = sum(F.lit(row.tolist())[F.col("outcomes")[index]] for index, row in enumerate(weights))
-    changed = (F.when(F.col("outcomes")[i].isin(DIFFERENT, CLOSE), field.name) for i, field in enumerate(fields))
-    return (
-        candidates.groupBy("id_actual")
-        .agg(F.min(F.struct((-weight).alias("doubt"), "id_expected", "outcomes")).alias("best"))
-        .select("id_actual", "best.*")
-        .select(
-            F.col("id_expected").alias(f"old_{key}"),
-            F.col("id_actual").alias(f"new_{key}"),
-            (1 / (1 + F.pow(2.0, F.col("doubt") - prior))).alias("match_probability"),
-            (-F.col("doubt")).alias("match_weight"),
-            F.concat_ws(",", *changed).alias("changed_fields"),
-        )
-        .where(F.col("match_probability") >= min_probability)
+    probability = 1 / (1 + F.pow(2.0, F.col("doubt") - prior))
+    likely = candidates.withColumn("doubt", -weight).where(probability >= min_probability)
+    changed = (F.when(~F.col("outcomes")[i].isin(UNKNOWN, EQUAL), field.name) for i, field in enumerate(fields))
+    return _one_to_one(records, likely).select(
+        F.col("id_expected").alias(f"old_{key}"),
+        F.col("id_actual").alias(f"new_{key}"),
+        probability.alias("match_probability"),
+        (-F.col("doubt")).alias("match_weight"),
+        F.concat_ws(",", *changed).alias("changed_fields"),
     )
 
 
-def _outcome(field: LinkField, slot: str, records: DataFrame) -> Column:
-    one, other = both(slot)
-    is_close = field.close(one, other, type_of(records, slot)) if field.close else F.lit(False)
-    return (
-        F.when(one.isNull() | other.isNull(), UNKNOWN)
-        .when(one == other, EQUAL)
-        .when(is_close, CLOSE)
-        .otherwise(DIFFERENT)
-    )
+def _is_loose_text(field: LinkField, slot: str, profiles: DataFrame) -> bool:
+    return bool(field.close) and isinstance(type_of(profiles, slot), T.StringType)
+
 
+def _outcome(field: LinkField, slot: str, profiles: DataFrame) -> Column:
+    one, other = both(slot)
+    outcome = F.when(one.isNull() | other.isNull(), UNKNOWN).when(one == other, EQUAL)
+    if _is_loose_text(field, slot, profiles):
+        outcome = outcome.when(F.levenshtein(one, other, 1) == 1, ONE_EDIT)
+    if field.close:
+        outcome = outcome.when(field.close(one, other, type_of(profiles, slot)), CLOSE)
+    return outcome.otherwise(DIFFERENT)
 
-def _candidates(records: DataFrame, slots: Sequence[str], identifying: Sequence[str]) -> DataFrame:
-    """The pairs that share a rare combination of identifying values, or all their values.
 
-    Every combination of the fields is tried, so the records behind a crowded value, such as a default postcode,
-    are told apart by their other fields instead of being paired with each other.
-    """
-    subsets = (subset for size in range(len(identifying)) for subset in combinations(identifying, size + 1))
+def _in_blocks(profiles: DataFrame, subsets: Sequence[Sequence[str]], *more: Column) -> tuple[DataFrame, DataFrame]:
+    """Each record in the `block` of each subset of fields that it has values for, and each block's `smaller` side."""
     blocks = [F.when(all_of(map(F.isnotnull, subset)), F.xxhash64(F.lit(str(subset)), *subset)) for subset in subsets]
-    blocked = records.withColumn("block", F.explode(F.array(F.xxhash64(*slots), *blocks))).where("block IS NOT NULL")
-    sizes = blocked.groupBy("block").agg(*side_counts())
-    rare = sizes.where(F.least("n_expected", "n_actual").between(1, RARE)).select("block")
-    return tiled_join(*unstack(lookup(blocked, rare, ["block"], "semi")), ["block"])
+    blocked = profiles.withColumn("block", F.explode(F.array(*blocks, *more))).where("block IS NOT NULL")
+    sizes = blocked.groupBy("block").agg(*side_counts()).selectExpr("block", "least(n_expected, n_actual) AS smaller")
+    return blocked, sizes
+
+
+def _singled_out(profiles: DataFrame, slots: dict[str, LinkField]) -> DataFrame:
+    """The pairs that share identifying values, or all values but one, that no other record on one side has."""
+    identifying = [slot for slot, field in slots.items() if field.identifying]
+    subsets = [subset for size in range(len(identifying)) for subset in combinations(identifying, size + 1)]
+    nearly_all = (F.xxhash64(F.lit(omitted), *(slot for slot in slots if slot != omitted)) for omitted in ["", *slots])
+    blocked, sizes = _in_blocks(profiles, subsets, *nearly_all)
+    return tiled_join(*unstack(lookup(blocked, sizes.where("smaller = 1"), ["block"], "semi")), ["block"])
+
+
+def _nearest_names(profiles: DataFrame, slots: dict[str, LinkField], name_edits: int) -> list[DataFrame]:
+    """Among the several records that share an identifying value, each new one with the old ones of the nearest name."""
+    identifying = [slot for slot, field in slots.items() if field.identifying]
+    name = next((slot for slot in identifying if _is_loose_text(slots[slot], slot, profiles)), None)
+    if not name:
+        return []
+    others = [slot for slot in identifying if slot != name]
+    blocked, sizes = _in_blocks(profiles.where(F.isnotnull(name)), [others, *zip(others)])
+    crowds = Lookup(sizes.where("smaller > 1"), ["block"])
+    if crowds.is_empty:
+        return []
+    old, searching = unstack(materialize(crowds.join(blocked, "semi")))
+    found = []
+    for edits in range(name_edits + 1):
+        found.append(materialize(join_similar_text(old, searching, ["block"], name, edits)))
+        served = found[-1].selectExpr("block_actual AS block", "profile_actual AS profile")
+        searching, left = materialize_and_measure(searching.join(served, ["block", "profile"], "anti"), n=F.count("*"))
+        if not left["n"]:
+            break
+    return found
 
 
-def _random_pairs(records: DataFrame, n_expected: int, n_actual: int) -> DataFrame:
-    """Pairs that meet by a hash of the whole record: a few per record, and about `RANDOM_PAIRS` at most."""
-    n_buckets = max(1, max(n_expected, n_actual) // RANDOM_PARTNERS, n_expected * n_actual // RANDOM_PAIRS)
-    drawn = records.withColumn("bucket", F.pmod(F.xxhash64(*records.columns), F.lit(n_buckets)))
-    expected, actual = (with_suffix(drawn.where(on_side(side)), side) for side in SIDES)
+def _strangers(profiles: DataFrame, n_on_larger_side: int) -> DataFrame:
+    """Every record with some records of the other side that a hash chooses."""
+    bucket = F.pmod(F.xxhash64("profile"), F.lit(max(1, n_on_larger_side // STRANGERS_PER_RECORD)))
+    expected, actual = (with_suffix(profiles.where(on_side(side)).withColumn("bucket", bucket), side) for side in SIDES)
     return expected.join(actual, F.expr("bucket_expected = bucket_actual"))
 
 
-def _tally(pairs: DataFrame, n_fields: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct patterns, one-hot by field and outcome, and the pairs with each. At most 4^fields of them."""
+def _tally(pairs: DataFrame, n_fields: int) -> Tally:
+    """The distinct patterns, one-hot by field and outcome, and the pairs with each. At most 5^fields of them."""
     rows = sorted(pairs.groupBy("outcomes").count().collect())
     patterns = np.array([outcomes for outcomes, _ in rows], dtype=int).reshape(-1, n_fields)
     return np.eye(len(OUTCOMES))[patterns], np.array([count for _, count in rows], dtype=float)
 
 
-def _fit(
-    candidates: tuple[np.ndarray, np.ndarray], by_chance: tuple[np.ndarray, np.ndarray], n_expected: int, n_actual: int
-) -> tuple[float, np.ndarray]:
-    """The prior odds of a link, and the weight of each field's outcomes, both as logarithms to base 2."""
+def _chance_rates(profiles: DataFrame, slots: Sequence[str], strangers: Tally) -> np.ndarray:
+    """Per field, how often two unrelated records have each outcome from `DIFFERENT` on.
+
+    Equality follows exactly from the frequencies of the values within each side, where no two records are a link.
+    The rest is divided as it is among the `strangers`.
+    """
+    hashes = (F.when(F.isnotnull(slot), value_hash(col(slot), type_of(profiles, slot))) for slot in slots)
+    values = profiles.select(IS_EXPECTED, F.posexplode(F.array(*hashes)).alias("field", "value")).dropna()
+    frequencies = values.groupBy("field", IS_EXPECTED, "value").count()
+    per_side = frequencies.groupBy("field", IS_EXPECTED).agg(F.expr("sum(count * (count - 1D))"), F.sum("count"))
+    n_equal, n_pairs = np.zeros((2, len(slots), 1))
+    for field, _, equal, n_known in per_side.collect():
+        n_equal[field] += equal / 2
+        n_pairs[field] += n_known * (n_known - 1) / 2
+    equality = (n_equal + CHANCE_PRIOR) / (n_pairs + CHANCE_PRIOR * len(LINK_PRIOR))
+
+    patterns, counts = strangers
+    unequal = np.tensordot(counts, patterns, axes=1)[:, DIFFERENT:EQUAL] + CHANCE_PRIOR
+    return np.hstack([(1 - equality) * unequal / unequal.sum(axis=1, keepdims=True), equality])
 
-    def log_shares(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        smoothed = np.tensordot(counts, patterns, axes=1)[:, DIFFERENT:] + 0.5
-        return np.log2(smoothed / smoothed.sum(axis=1, keepdims=True))
 
+def _fit(candidates: Tally, chance: np.ndarray, n_pairs: int) -> tuple[float, np.ndarray]:
+    """The prior odds of a link, and the weight of each field's outcomes, both as logarithms to base 2.
+
+    Every step raises the smoothed likelihood, which is bounded, so the gain falls below `CONVERGED` in the end.
+    """
     patterns, counts = candidates
-    chance = log_shares(*by_chance)
-    # First guess: a candidate is a link if most of its known fields are equal.
-    is_link = (patterns[:, :, EQUAL].sum(axis=1) > patterns[:, :, DIFFERENT].sum(axis=1)).astype(float)
-    for _ in range(MAX_ITERATIONS):
-        n_links = counts @ is_link
-        prior = math.log2((n_links + 0.5) / (n_expected * n_actual - n_links + 0.5))
-        weights = np.insert(log_shares(patterns, counts * is_link) - chance, UNKNOWN, 0.0, axis=1)
-        before, is_link = is_link, 1 / (1 + np.exp2(-prior - np.tensordot(patterns, weights, axes=2)))
-        if np.allclose(before, is_link):
-            break
-    return prior, weights
+    # First guess: a candidate is a link if more of its fields are equal, or nearly so, than different.
+    is_link = (patterns[:, :, ONE_EDIT:].sum(axis=(1, 2)) > patterns[:, :, DIFFERENT].sum(axis=1)).astype(float)
+    likelihood = -math.inf
+    while True:
+        link_share = (counts @ is_link + 0.5) / (n_pairs + 1)
+        seen = np.tensordot(counts * is_link, patterns, axes=1)[:, DIFFERENT:] + LINK_PRIOR
+        rates = seen / seen.sum(axis=1, keepdims=True)
+        prior = math.log2(link_share / (1 - link_share))
+        weights = np.insert(np.log2(rates / chance), UNKNOWN, 0, axis=1)
+        odds = prior + np.tensordot(patterns, weights, axes=2)
+        is_link = np.exp2(-np.logaddexp2(0, -odds))
+
+        smoothing = np.sum(LINK_PRIOR * np.log2(rates)) + prior / 2
+        reached = counts @ np.logaddexp2(0, odds) + (n_pairs + 1) * math.log1p(-link_share) / math.log(2) + smoothing
+        if not reached - likelihood > CONVERGED * abs(reached):
+            return prior, weights
+        likelihood = reached
+
+
+def _one_to_one(records: DataFrame, likely: DataFrame) -> DataFrame:
+    """The ids behind the `likely` pairs of profiles, with the pair's `doubt` and `outcomes`; each id once."""
+    members = records.select(F.col("profile").alias("pool"), F.struct("id", IS_EXPECTED).alias("member")).distinct()
+    option = F.struct("doubt", F.md5(F.concat_ws(":", *both("profile"))).alias("draw"), "outcomes").alias("option")
+    options = likely.select(option, F.explode(F.array(*both("profile"))).alias("pool"), F.lit(1).alias("needs"))
+    allotted = allot(members, options).select("option", "instance", "member.*")
+    links = zip_sides(allotted, ["option", "instance"], ["id"]).select("option.doubt", *both("id"), "option.outcomes")
+    # An id with several versions has several profiles.
+    for own in ("id_actual", "id_expected"):
+        links = links.groupBy(own).agg(F.min(F.struct(*links.columns)).alias("best")).select("best.*")
+    return links
