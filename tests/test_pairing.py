@@ -127,9 +127,27 @@ def test_a_dense_group_is_settled_without_searching_its_rows(spark):
     assert_rows(found, [("hot", 300_000, 300_000, 299_960, False)])
 
 
-def test_a_dense_group_whose_bounds_do_not_meet_is_searched_exactly(spark, tables):
+def test_a_hot_key_with_one_spread_measure_is_matched_by_a_sweep(spark):
+    def rows(shift: float):
+        return spark.range(300_000).selectExpr("'hot' AS k", f"(id + {shift}D) / 1e7 AS x", "id % 7 / 1e3 AS y")
+
+    found = best_pairing(rows(0), rows(150_000.5), ["k"], ["x", "y"])
+    assert_rows(found, [("hot", 300_000, 300_000, 249_999, False)])
+
+
+def test_large_groups_equal_a_plain_search_whichever_way_settles_them(spark, tables):
     draw = random.Random(4)
-    expected, actual = ([(shift + draw.uniform(0, 0.03),) for _ in range(300)] + [(NAN,)] for shift in (0, 0.015))
-    with configured(spark, {TILE_ROWS: 10}):
-        found = best_pairing(*tables([("a", *e) for e in expected], [("a", *a) for a in actual]), ["k"], ["x"])
-        assert_rows(found.select("n_paired"), [(largest_matching(expected, actual),)])
+
+    def rows(shift: float) -> list[tuple]:
+        def lumpy() -> float | None:
+            return draw.choice([None, NAN, *[draw.randrange(90) * 0.005] * 20])
+
+        swept = [(key, lumpy(), None if key else draw.choice([0.0, 0.001, INF])) for key in range(4) for _ in range(90)]
+        bounded = [(4, draw.uniform(0, 0.012), draw.uniform(0, 0.012)) for _ in range(300)]
+        return swept + bounded + [(5, shift + draw.uniform(0, 0.004), draw.uniform(0, 0.012)) for _ in range(300)]
+
+    expected, actual = rows(0), rows(0.011)
+    groups = ([[row[1:] for row in side if row[0] == key] for side in (expected, actual)] for key in range(6))
+    with configured(spark, {TILE_ROWS: 10, SLICE_ROWS: 100}):
+        found = best_pairing(*tables(expected, actual, "k int, x double, y double"), ["k"], ["x", "y"])
+        assert_rows(found.select("k", "n_paired"), enumerate(largest_matching(*group) for group in groups))

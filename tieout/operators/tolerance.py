@@ -19,19 +19,18 @@ from tieout.functions.columns import (
     numeric_columns,
     other_columns,
     quoted,
-    record,
     require_distinct_names,
     type_of,
 )
-from tieout.functions.neighbours import tolerance_interval
-from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance, is_finite, within
+from tieout.functions.tolerance import DEFAULT_TOLERANCE, Tolerance, checked_tolerance, within
 from tieout.plans.apart import join_apart
 from tieout.plans.lookup import lookup
 from tieout.plans.nearby import join_nearby, without_nearby
 from tieout.plans.repeat import repeat_rows
-from tieout.plans.running import running_totals, so_far
+from tieout.plans.running import so_far
 from tieout.plans.scratch import materialize
 from tieout.plans.sides import ACTUAL, EXPECTED, SIDES, both, on_side, side_counts, stack, suffixed, with_common_types
+from tieout.plans.sweep_matching import sweep
 from tieout.plans.tiled_join import tiled_join
 
 Keys = Sequence[str | Column]
@@ -150,24 +149,15 @@ def violation_counts(
     rows seen when it closes less those seen when it opened are its partners within tolerance.
     """
     rows = stack(expected, actual, [*keys, measure])
-    value, data_type = col(measure), type_of(rows, measure)
-    low, point, high = tolerance_interval(value, data_type, tolerance)
-    interval = F.array(record(__at=low, __event="opens"), record(__at=high, __event="closes"))
-    events = F.when(on_side(EXPECTED), interval).otherwise(F.array(record(__at=point, __event="points")))
-    sweep = running_totals(
-        rows.where(is_finite(value, data_type)).select(*quoted(keys), F.inline(events)),
-        keys,
-        ["__at"],
-        {f"__{event}": F.count_if(F.col("__event") == event) for event in ("opens", "closes", "points")},
-    )
     seen = so_far("__points")
     partners = F.col("__closes") * seen - F.col("__opens") * (seen - F.col("__points"))
 
     # Sizes and sweep are summed in one aggregate, in which each contributes only its own columns.
-    terms = rows.unionByName(sweep.select(*quoted(keys), partners.alias("__partners")), allowMissingColumns=True)
+    swept = sweep(rows, keys, measure, tolerance).select(*quoted(keys), partners.alias("__partners"))
+    terms = rows.unionByName(swept, allowMissingColumns=True)
     totals = terms.groupBy(*quoted(keys)).agg(
         *side_counts("__n"),
-        *(F.count_if(on_side(side) & value.isNotNull()).alias(f"__known_{side}") for side in SIDES),
+        *(F.count_if(on_side(side) & col(measure).isNotNull()).alias(f"__known_{side}") for side in SIDES),
         F.expr("nvl(sum(__partners), 0) AS n_within"),
     )
     return totals.selectExpr(

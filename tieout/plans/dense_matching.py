@@ -1,9 +1,11 @@
-"""Largest matchings in dense groups, settled on a grid instead of among the rows.
+"""Largest matchings in large groups, settled without a search among their rows wherever that is possible.
 
-Where many distinct values lie within a few tolerances, each is compatible with a large share of the others. Such rows
-are counted per cell of a fine grid and matched twice as counts: once between cells whose values all agree, which finds
-too few pairs if anything, and once between cells whose values may agree, which finds too many if anything. If both
-find as many, that is the answer, at a cost that does not grow with the rows.
+A large group falls into parts that agree on all values that must be equal. A part in which only one measure spreads
+beyond the tolerance is matched by a sweep.
+
+Where several do and many distinct values lie within a few tolerances, the rows are counted per cell of a fine grid and
+matched twice as counts: once between cells whose values all agree, which finds too few pairs if anything, and once
+between cells whose values may agree, which finds too many if anything. If both find as many, that is the answer.
 """
 
 from collections.abc import Sequence
@@ -12,48 +14,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, col, type_of
-from tieout.functions.digest import DIGEST
-from tieout.functions.tolerance import Tolerance, demands_equality, is_finite
+from tieout.functions.digest import DIGEST, with_digest
+from tieout.functions.tolerance import Tolerance, agrees, demands_equality, is_finite
 from tieout.plans.lookup import Lookup
 from tieout.plans.matching import largest_matching
 from tieout.plans.scratch import materialize, union_all
+from tieout.plans.sides import side_counts
+from tieout.plans.sweep_matching import match_by_sweep
 from tieout.settings import TILE_ROWS, setting
 
 # A tolerance spans this many cells and half a cell, which leaves room for rounding. Coarse grids are tried first.
-RESOLUTIONS = (8, 128)
-# A grid is tried on the groups that have at least this many distinct rows per occupied cell.
+RESOLUTIONS = (8, 32)
+# A grid is tried on the parts that have at least this many distinct rows per occupied cell.
 MIN_ROWS_PER_CELL = 4
 LAST_EXACT_CELL = 2.0**40
 
 
 def matching_sizes(rows: DataFrame, measures: Sequence[str], tolerance: Tolerance) -> DataFrame:
-    """`largest_matching`, with dense groups settled on a grid wherever its two bounds meet. Reads `rows` repeatedly."""
-    loose = [name for name in measures if not demands_equality(type_of(rows, name), tolerance)]
+    """The result of `largest_matching`. `rows` should be cheap to read again."""
+    crowded = rows.groupBy(*DIGEST).count().where(F.col("count") > setting(rows.sparkSession, TILE_ROWS))
+    large = Lookup(crowded, DIGEST)
+    searched = largest_matching(large.join(rows, "anti"), dict.fromkeys(measures, tolerance))
+    return searched if large.is_empty else searched.union(_in_parts(large.join(rows, "semi"), measures, tolerance))
+
+
+def _in_parts(rows: DataFrame, measures: Sequence[str], tolerance: Tolerance) -> DataFrame:
+    loose = {name: type_of(rows, name) for name in measures if not demands_equality(type_of(rows, name), tolerance)}
+    exact = [col(name) for name in measures if name not in loose]
+    exact += [F.when(is_finite(col(name), loose[name]), 0).otherwise(col(name)) for name in loose]
+    marked = rows.withColumns({"__whole": F.struct(*DIGEST), "__exact": F.struct(*exact)})
+    rows = materialize(with_digest(marked, ["__whole", "__exact"]).drop("__exact"))
+
+    spreads = (F.when(~agrees(F.min(col(name)), F.max(col(name)), loose[name], tolerance), name) for name in loose)
+    wide = F.array_compact(F.array(*spreads).cast("array<string>")).alias("__wide")
+    summaries = rows.groupBy(*DIGEST, "__whole").agg(wide, F.least(*side_counts()).alias("__fewer"))
+    parts = Lookup(summaries, DIGEST, kinds=F.collect_set("__wide"))
+    rows = parts.join(rows.drop("__whole"), "inner")
+
+    sizes = [parts.table.where("size(__wide) = 0").select(*DIGEST, F.col("__fewer").alias("n_paired"))]
+    for (name,) in (names for names in parts.measured["kinds"] if len(names) == 1):
+        sizes.append(match_by_sweep(rows.where(F.col("__wide") == F.lit([name])), name, tolerance))
+    if any(len(names) > 1 for names in parts.measured["kinds"]):
+        sizes.append(_on_grids(rows.where("size(__wide) > 1"), list(loose), tolerance))
+    per_group = union_all(sizes).join(parts.table, list(DIGEST)).groupBy("__whole")
+    return per_group.agg(F.sum("n_paired").alias("n_paired")).select("__whole.*", "n_paired")
+
+
+def _on_grids(rows: DataFrame, loose: Sequence[str], tolerance: Tolerance) -> DataFrame:
     settled = []
-    for resolution in RESOLUTIONS if loose else ():
+    for resolution in RESOLUTIONS:
         cells = {name: F.rint(col(name).cast("double") / (float(tolerance) / (resolution + 0.5))) for name in loose}
-        dense = Lookup(_dense_groups(rows, measures, cells), DIGEST)
+        dense = Lookup(_dense_parts(rows, cells), DIGEST)
         if dense.is_empty:
             break
         gridded = materialize(dense.join(rows, "semi").withColumns(cells))
         lower, upper = (
-            largest_matching(gridded, {name: reach * (name in loose) for name in measures})
-            for reach in (resolution - 1, resolution + 1)
+            largest_matching(gridded, dict.fromkeys(loose, reach)) for reach in (resolution - 1, resolution + 1)
         )
         certain = Lookup(lower.intersect(upper), DIGEST)
         settled.append(certain.table)
         rows = certain.join(rows, "anti")
-    return union_all([*settled, largest_matching(rows, dict.fromkeys(measures, tolerance))])
+    return union_all([*settled, largest_matching(rows, dict.fromkeys(loose, tolerance))])
 
 
-def _dense_groups(rows: DataFrame, measures: Sequence[str], cells: dict[str, Column]) -> DataFrame:
+def _dense_parts(rows: DataFrame, cells: dict[str, Column]) -> DataFrame:
     off_the_grid = any_of(
         is_finite(col(name), type_of(rows, name)) & (F.abs(cell) > LAST_EXACT_CELL) for name, cell in cells.items()
     )
     sizes = rows.groupBy(*DIGEST).agg(
-        F.approx_count_distinct(F.xxhash64(*map(col, measures))).alias("n_points"),
-        F.approx_count_distinct(F.xxhash64(*(cells.get(name, col(name)) for name in measures))).alias("n_cells"),
+        F.approx_count_distinct(F.xxhash64(*map(col, cells))).alias("n_points"),
+        F.approx_count_distinct(F.xxhash64(*cells.values())).alias("n_cells"),
         F.count_if(off_the_grid).alias("n_off"),
     )
-    least_points = F.greatest(F.lit(setting(rows.sparkSession, TILE_ROWS)), MIN_ROWS_PER_CELL * F.col("n_cells"))
-    return sizes.where((F.col("n_points") >= least_points) & (F.col("n_off") == 0)).select(*DIGEST)
+    return sizes.where(f"n_points >= {MIN_ROWS_PER_CELL} * n_cells AND n_off = 0").select(*DIGEST)
