@@ -18,6 +18,7 @@ from tieout.plans.sides import EXPECTED, IS_EXPECTED, SIDES, both, on_side, side
 from tieout.plans.tiled_join import tiled_join
 
 ADDED_COLUMNS = ("side", "n_rows", "kind", "match_id", "matched_on")
+SIBLINGS = ("__group", IS_EXPECTED, "__family")
 
 
 def split_merge_matching(
@@ -26,6 +27,7 @@ def split_merge_matching(
     grains: Sequence[Sequence[str]],
     measures: Sequence[str],
     tolerance: Tolerance = DEFAULT_TOLERANCE,
+    halves_share: Sequence[str] = (),
 ) -> DataFrame:
     """Every row of `exact_diff`, with the `kind` of match that explains it.
 
@@ -34,6 +36,9 @@ def split_merge_matching(
     a row against any one or two rows; a row against all that is left of the other side; all that is left of both.
     The other rows go on to the next grain. Taking out small matches first lets a split be found next to other faults.
 
+    Finding two rows with a given sum takes time in the square of a group's distinct amounts. Naming the columns that
+    the `halves_share`, such as product and price, confines that to the quantities of one product at one price.
+
     `kind` is `one_to_one`, `split`, `merge`, `many_to_many` or `unexplained`. The rows of a match share a `match_id`,
     and `matched_on` names its grain.
     """
@@ -41,7 +46,7 @@ def split_merge_matching(
         raise ValueError("Rows can only be matched within some grain")
     require_distinct_names([*expected.columns, *ADDED_COLUMNS])
     rows = surplus(expected, actual).selectExpr("*", f"{SURPLUS} > 0 AS {IS_EXPECTED}", f"abs({SURPLUS}) AS n_rows")
-    rest = rows = materialize(_with_id(rows, "__row", expected.columns))
+    rest = rows = materialize(_with_id(_with_id(rows, "__row", expected.columns), "__family", halves_share))
     sums, found = _Sums(rows, measures, tolerance), []
     for grain in grains:
         grouped = _with_id(rest.withColumn("matched_on", F.lit(",".join(grain))), "__group", ["matched_on", *grain])
@@ -78,7 +83,7 @@ class _Sums:
             self._amounts[f"__sum_{index}"] = (col(name).cast(wide) * F.col("n_rows")).cast(wide)
 
     def matches(self, grouped: DataFrame) -> DataFrame:
-        rows = grouped.withColumns(self._amounts).select("__row", "__group", IS_EXPECTED, *self._amounts)
+        rows = grouped.withColumns(self._amounts).select("__row", *SIBLINGS, *self._amounts)
         is_whole = self._add_up() & F.expr("least(n_expected, n_actual) = 1")
         promising = self._totals(rows).where(is_whole | F.expr("n_expected + n_actual > 2"))
         groups = Lookup(promising.select("__group", is_whole.alias("is_whole")), ["__group"], all=F.min("is_whole"))
@@ -92,14 +97,14 @@ class _Sums:
 
     def _against_one_or_two(self, rows: DataFrame) -> DataFrame:
         """Rows of equal amounts form a pool, so only distinct amounts are combined, in tiles if they are many."""
-        pooled = _with_id(rows, "pool", ["__group", IS_EXPECTED, *self._amounts])
-        pools = materialize(pooled.select("__group", IS_EXPECTED, *self._amounts, "pool").distinct())
-        twos = tiled_join(pools, pools, ["__group", IS_EXPECTED], keep=F.expr("pool_expected <= pool_actual")).select(
+        pooled = _with_id(rows, "pool", [*SIBLINGS, *self._amounts])
+        pools = materialize(pooled.select(*SIBLINGS, *self._amounts, "pool").distinct())
+        twos = tiled_join(pools, pools, SIBLINGS, keep=F.expr("pool_expected <= pool_actual")).select(
             *(both(name)[0].alias(name) for name in ("__group", IS_EXPECTED)),
             *(F.coalesce(F.try_add(*both(name)), *both(name)).alias(name) for name in self._amounts),
             F.array(*both("pool")).alias("parts"),
         )
-        parts = pools.withColumn("parts", F.array("pool")).drop("pool").unionByName(twos)
+        parts = pools.withColumn("parts", F.array("pool")).drop("pool", "__family").unionByName(twos)
         wholes = pools.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED))
         equal = join_nearby(parts, wholes, ["__group", IS_EXPECTED], [*self._amounts], self._tolerance, self._add_up())
 

@@ -67,6 +67,5 @@ def hierarchy_root_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_merge_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover lines matched into groups whose quantities and amounts add up: splits, merges and mere edits."""
-    return regrouping.split_merge_matching(
-        *invoice_lines(spark, data_dir), REGROUPING_GRAINS, ["quantity", "net_amount"]
-    )
+    lines, measures = invoice_lines(spark, data_dir), ["quantity", "net_amount"]
+    return regrouping.split_merge_matching(*lines, REGROUPING_GRAINS, measures, halves_share=["sku", "unit_price"])
