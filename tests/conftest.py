@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 
 from tieout.plans.scratch import small_table
 from tieout.session import SHARED_FOLDER, session_builder
-from tieout.settings import BROADCAST_BYTES, REWRITE_BYTES, SLICE_ROWS, TILE_ROWS, configured
+from tieout.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS, configured
 
 settings.register_profile(
     "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
-LARGE_TABLE_PLANS = {SLICE_ROWS: 2, TILE_ROWS: 1, BROADCAST_BYTES: 0, REWRITE_BYTES: 0}
+LARGE_TABLE_PLANS = {SLICE_ROWS: 2, TILE_ROWS: 1, BROADCAST_BYTES: 0}
 
 
 @pytest.fixture(scope="session")

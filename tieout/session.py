@@ -23,6 +23,8 @@ def session_builder(app_name: str = "tieout") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         # Comparisons generate expressions for every column; recording a call site for each triples planning time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Iterative plans come back to the same generated code in every pass, more of it than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 

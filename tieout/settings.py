@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.tieout.sliceRows"
 TILE_ROWS = "spark.tieout.tileRows"
 BROADCAST_BYTES = "spark.tieout.broadcastBytes"
-REWRITE_BYTES = "spark.tieout.rewriteBytes"
 
 DEFAULTS = {
     # A group of fewer rows than this is never split across tasks.
@@ -17,8 +16,6 @@ DEFAULTS = {
     TILE_ROWS: 1_000,
     # Largest measured table that is copied to every executor.
     BROADCAST_BYTES: 64 * 1024**2,
-    # A stored table up to this size is rewritten on every update; a larger one takes increments.
-    REWRITE_BYTES: 32 * 1024**2,
 }
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from tieout.functions.columns import other_columns, quoted
 from tieout.plans.scratch import union_all
-from tieout.settings import REWRITE_BYTES, setting
 from tieout.sources import files
 
 VERSION = "__version"
@@ -38,8 +37,8 @@ def upsert(keys: Sequence[str]) -> Merge:
 class StoredTable:
     """Every write goes to a new numbered folder and counts only once Spark has marked it complete.
 
-    The table is its latest snapshot, merged with the increments after it. An update of a large table writes only
-    the increment, and a new snapshot is made once the increments weigh as much as the old one. Nothing is ever
+    The table is its latest snapshot, merged with the increments after it. An update writes only its
+    increment, and a new snapshot is made once the increments weigh as much as the old one. Nothing is ever
     overwritten or removed, so readers are never disturbed. A table takes one writer at a time.
     Snapshots are sorted by the `ordered_by` columns, so that reading a range of them skips the other files.
     """
@@ -108,7 +107,7 @@ class StoredTable:
 
     def _is_due_for_snapshot(self, current: Sequence[str]) -> bool:
         snapshot, *increments = (files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in current)
-        return len(increments) >= MAX_INCREMENTS or snapshot <= max(setting(self.spark, REWRITE_BYTES), sum(increments))
+        return len(increments) >= MAX_INCREMENTS or snapshot <= sum(increments)
 
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         paths = {_version_of(name): files.literal(f"{self.path}/{name}") for name in names}
