@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.llm.text import runs
-from tieout.settings import shuffle_partitions
 
 BITS = 64
-VARIANTS_PER_BUCKET = 1_000_000
+VARIANTS_PER_BUCKET = 250_000
 VARIANTS_PER_BATCH = 4_000_000
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_TASK = 16
 # 2**64 divided by the golden ratio: multiplying by it spreads similar variants over all buckets.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,10 +38,9 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius <= BITS:
         raise ValueError(f"The radius must be from 0 to {BITS} bits, not {radius}")
     ball = HalfBall(radius)
-    n_tasks = shuffle_partitions(fingerprints.sparkSession)
-    n_variants = fingerprints.count() * ball.expected_size
-    n_buckets = max(BUCKETS_PER_PARTITION * n_tasks, math.ceil(n_variants / VARIANTS_PER_BUCKET))
-    # Stated partition counts keep Spark from merging partitions that are small now and large once expanded.
+    # Tasks are sized by the variants to come. Spark would size them by the fingerprints, which are far smaller.
+    n_buckets = 1 + int(fingerprints.count() * ball.expected_size / VARIANTS_PER_BUCKET)
+    n_tasks = math.ceil(n_buckets / BUCKETS_PER_TASK)
     distinct = fingerprints.select("fingerprint").distinct().repartition(n_tasks)
     parcels = distinct.mapInArrow(partial(_parcels, ball, n_buckets), "bucket long, variants binary, flips binary")
     buckets = parcels.repartition(n_tasks, "bucket").groupBy("bucket")
