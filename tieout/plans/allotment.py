@@ -34,5 +34,7 @@ def allot(members: DataFrame, options: DataFrame) -> DataFrame:
         allotted.append(
             served.where("rank <= used").selectExpr("member", "winner AS option", "(rank - 1) div each + 1 AS instance")
         )
-        waiting = materialize(served.selectExpr("pool", "member", "rank - nvl(used, 0) AS rank").where("rank > 0"))
+        waiting = served.selectExpr("pool", "member", "rank - nvl(used, 0) AS rank").where("rank > 0")
+        if not taken.is_small:
+            waiting = materialize(waiting)
         options = taken.join(options, "left").selectExpr("option", "pool", "needs", "stock - nvl(used, 0) AS stock")
