@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS
 from tests.support import assert_rows
+from tests.test_retries import unreliable
 from tieout.llm import exact_dedup
 from tieout.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tieout.llm.text import ascii_lower
@@ -31,7 +32,7 @@ def test_texts_that_share_a_hash_are_told_apart_by_their_bytes(table, monkeypatc
 
 def test_repeated_rows_null_ids_and_clashing_columns(table):
     rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", "y"), (None, "a", "y"), (3, "b", None), (3, "c", "z")]
-    docs = table(rows, f"{DOCS}, kept string").withColumns({name: F.lit(0) for name in ("id", "hash", "keep_id")})
+    docs = table(rows, f"{DOCS}, kept string").withColumns({name: F.lit(0) for name in ("id", "stays", "document")})
     assert_rows(
         exact_duplicates(docs).drop("digest"),
         [*[(1, 1, 4, True)] * 2, (2, 1, 4, False), (None, 1, 4, False), *[(3, 3, 1, True)] * 2],
@@ -44,6 +45,11 @@ def test_a_third_of_all_rows_may_be_one_text(spark):
     assert_rows(exact_duplicates(docs).groupBy("group_size").agg(F.count_if("kept")), [(1, 100_000), (50_000, 1)])
 
 
+def test_tasks_that_die_halfway_and_rows_in_changing_order_change_nothing(spark):
+    docs = unreliable(spark.range(300, numPartitions=2).selectExpr("id AS doc_id", "string(id % 70) AS text"))
+    assert_rows(drop_exact_duplicates(docs), [(n, str(n)) for n in range(70)])
+
+
 def test_an_empty_table_and_an_unknown_choice(table):
     assert drop_exact_duplicates(table([], DOCS)).collect() == []
     with pytest.raises(ValueError, match="smallest"):

@@ -45,7 +45,8 @@ def test_rates_are_tilted_to_the_targets_and_the_mix_holds_the_planned_copies(ta
     rows = [(n, "w\t" * int(draw.lognormvariate(3, 1.2)), source) for n, source in enumerate(sources)]
     rows += [(-1, None, "wordless"), (-2, "", "hot"), (None, "w " * 30_000, "hot")]
     weights = {"hot": 1, "even": 0.6, "scarce": 3, None: 0.5, "wordless": 2, "absent": 9}
-    docs = table(rows, DOCS).withColumns({name: F.lit("own") for name in ("size", "copies", "weight", "count", "bin")})
+    clashing = ("size", "copies", "document", "a.b", "__right_0")
+    docs = table(rows, DOCS).withColumns({name: F.lit("own") for name in clashing})
     plan = mixing_plan(docs, weights).collect()
     assert_balanced(plan, weights)
 

@@ -1,7 +1,7 @@
 """Preparing a text corpus for training a language model: filter, deduplicate, mix, format and tokenize it.
 
 Each operator is a module of functions over DataFrames, and `queries` applies all of them to one corpus. Operators
-that add columns replace any input column of the same name; names that start with two underscores are reserved.
+that add columns replace any input column of the same name, and leave all others alone, whatever they are called.
 Nothing else in the library depends on this package.
 """
 

@@ -1,7 +1,8 @@
 """Exact duplicates: group by a 128-bit content hash, then compare bytes inside each group to exclude collisions.
 
-Only ids and hashes are shuffled for the whole corpus. Texts are fetched for documents that share their hash, and
-equal ones are combined before their shuffle, so a text with a billion copies costs one row per task.
+Grouping shuffles only hashes. Texts are then fetched for the documents that share their hash: where they lie if those
+ids fit a broadcast, and otherwise by one shuffle on the id. Equal texts are combined before they are brought together,
+so a text with a billion copies costs one row per task.
 """
 
 from collections.abc import Callable

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col, quoted
+from tieout.functions.columns import col
 from tieout.llm.text import word_count
 from tieout.plans.lookup import Lookup, join_on_keys, lookup
 from tieout.plans.running import in_group, running_totals, so_far
@@ -27,7 +27,6 @@ from tieout.plans.scratch import materialize, materialize_and_measure, small_tab
 
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 200
-SOURCE = ["__source"]
 
 Weights = Mapping[str | None, float] | DataFrame
 
@@ -61,27 +60,24 @@ def mixing_plan(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFram
     Null is a source like any other, and a null text has size 0. A source without weight or words gets no copies.
     Repeated rows each count, and are rounded alike.
     """
-    sized = materialize(_measured(docs, mix).select(*quoted([mix.id_col]), *SOURCE, "__size", "__draw"))
-    return _with_copies(sized, _balance(sized, weights, mix), mix).select(
-        col(mix.id_col),
-        F.col("__source").alias(mix.source_col),
-        *(F.col(f"__{name}").alias(name) for name in ("size", "source_size", "target", "rate", "copies")),
-    )
+    sized = materialize(docs.select(col(mix.id_col).alias("id"), *_measures(mix)))
+    planned = _with_copies(sized, _balance(sized, weights, mix), mix)
+    own = F.col("id").alias(mix.id_col), F.col("source").alias(mix.source_col)
+    return planned.select(*own, "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     """Each row of `docs` as often as `mixing_plan` says, with its own columns only."""
-    measured = _measured(docs, mix)
-    sources = _balance(materialize(measured.select(*SOURCE, "__size", "__draw")), weights, mix)
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("__copies")))
-    return _with_copies(measured, sources, mix).withColumn("__copy", repeats).select(*quoted(docs.columns))
+    sources = _balance(materialize(docs.select(*_measures(mix))), weights, mix)
+    planned = _with_copies(docs.select(F.struct("*").alias("document"), *_measures(mix)), sources, mix)
+    return planned.selectExpr("document", "explode(array_repeat(0, copies))").select("document.*")
 
 
-def _measured(docs: DataFrame, mix: Mix) -> DataFrame:
-    """With each row's source, size, and a number between 0 and 1 that depends on nothing but the row."""
+def _measures(mix: Mix) -> list[Column]:
+    """A row's `source` and `size`, and its `draw`: a number between 0 and 1 that depends on nothing but the row."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), col(mix.id_col), col(mix.text_col)), 12)
     size = F.greatest(mix.size(col(mix.text_col)).cast("bigint"), F.lit(0))
-    return docs.withColumns({"__source": col(mix.source_col), "__size": size, "__draw": (bits + 0.5) / 2**52})
+    return [col(mix.source_col).alias("source"), size.alias("size"), ((bits + 0.5) / 2**52).alias("draw")]
 
 
 def _balance(sized: DataFrame, weights: Weights, mix: Mix) -> Lookup:
@@ -89,23 +85,23 @@ def _balance(sized: DataFrame, weights: Weights, mix: Mix) -> Lookup:
     if isinstance(weights, Mapping):
         listed = ((source, float(weight)) for source, weight in weights.items())
         weights = small_table(sized.sparkSession, listed, "source string, weight double")
-    histogram = materialize(sized.groupBy(*SOURCE, "__size").count())
-    tilted = _solve_dual(histogram, _targets(histogram, weights.toDF(*SOURCE, "weight"), mix), mix)
-    return Lookup(join_on_keys(tilted.table, _cutoffs(_rated(sized, tilted, mix)), SOURCE, "left"), SOURCE)
+    histogram = materialize(sized.groupBy("source", "size").count())
+    tilted = _solve_dual(histogram, _targets(histogram, weights.toDF("source", "weight"), mix), mix)
+    return Lookup(join_on_keys(tilted.table, _cutoffs(_rated(sized, tilted, mix)), ["source"], "left"), ["source"])
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Water filling: every source gets the same words per unit of weight, or its limit if that is less."""
-    words = F.col("count") * F.col("__size")
-    sizes = histogram.groupBy(*SOURCE).agg(
-        F.sum(words).alias("__source_size"),
-        F.try_divide(F.sum(words.cast("double") * F.col("__size")), F.sum(words)).alias("typical_size"),
-        F.ceil(F.sqrt(F.sum("count"))).alias("__n_bins"),
+    words = F.col("count") * F.col("size")
+    sizes = histogram.groupBy("source").agg(
+        F.sum(words).alias("source_size"),
+        F.try_divide(F.sum(words.cast("double") * F.col("size")), F.sum(words)).alias("typical_size"),
+        F.ceil(F.sqrt(F.sum("count"))).alias("n_bins"),
     )
-    weights = weights.groupBy(*SOURCE).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources, measured = materialize_and_measure(
-        join_on_keys(sizes, weights, SOURCE, "left").withColumn("limit", F.col("__source_size") * mix.max_copies),
-        total=F.coalesce(F.sum("__source_size"), F.lit(0)),
+        join_on_keys(sizes, weights, ["source"], "left").withColumn("limit", F.col("source_size") * mix.max_copies),
+        total=F.coalesce(F.sum("source_size"), F.lit(0)),
         n_invalid=F.count_if((F.col("weight") < 0) | (F.col("weight") >= math.inf)),
     )
     if measured["n_invalid"]:
@@ -117,24 +113,24 @@ def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     words_left = mix.share * measured["total"] - (so_far("limit") - F.col("limit"))
     weight_left = F.greatest(in_group("weight") - so_far("weight"), F.lit(0)) + F.col("weight")
     level = ordered.agg(F.max(words_left / weight_left)).first()[0] or 0.0
-    return sources.withColumn("__target", F.least("limit", F.coalesce("weight", F.lit(0.0)) * level))
+    return sources.withColumn("target", F.least("limit", F.coalesce("weight", F.lit(0.0)) * level))
 
 
 def _solve_dual(histogram: DataFrame, sources: DataFrame, mix: Mix) -> Lookup:
-    """Newton's method for each source's `__tilt`, kept by bisection within a bracket that narrows at every step."""
-    fixed = [*SOURCE, "__source_size", "__target", "__n_bins"]
-    target, tilt, ceiling = F.col("__target"), F.col("__tilt"), math.log(mix.max_copies)
-    growth = F.coalesce(F.log(F.try_divide(target, F.col("__source_size"))), F.lit(0.0))
+    """Newton's method for each source's `tilt`, kept by bisection within a bracket that narrows at every step."""
+    fixed = ["source", "source_size", "target", "n_bins"]
+    target, tilt, ceiling = F.col("target"), F.col("tilt"), math.log(mix.max_copies)
+    growth = F.coalesce(F.log(F.try_divide(target, F.col("source_size"))), F.lit(0.0))
     state = sources.select(
         *fixed,
-        F.when(target >= F.col("limit"), ceiling).otherwise(growth / F.col("typical_size")).alias("__tilt"),
+        F.when(target >= F.col("limit"), ceiling).otherwise(growth / F.col("typical_size")).alias("tilt"),
         F.least(growth, F.lit(0.0)).alias("low"),
         F.lit(ceiling).alias("high"),
         F.lit(False).alias("settled"),
     )
 
-    words = F.col("count") * F.col("__size") * _rate(mix)
-    curvature = F.when(_rate(mix) < mix.max_copies, words * F.col("__size"))
+    words = F.col("count") * F.col("size") * _rate(mix)
+    curvature = F.when(_rate(mix) < mix.max_copies, words * F.col("size"))
     # The step is taken on the logarithm of the words, which is nearly linear in the tilt.
     gap = F.log(F.try_divide(target, F.col("taken")))
     newton = tilt + F.try_divide(gap * F.col("taken"), F.col("curvature"))
@@ -144,20 +140,20 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, mix: Mix) -> Lookup:
     following = F.when(settled, tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
 
     for _ in range(MAX_NEWTON_STEPS):
-        known = Lookup(state, SOURCE, n_open=F.count_if(~F.col("settled")))
+        known = Lookup(state, ["source"], n_open=F.count_if(~F.col("settled")))
         if not known.measured["n_open"]:
-            return Lookup(known.table.select(*fixed, "__tilt"), SOURCE)
-        per_source = known.join(histogram, "inner").groupBy(*fixed, "__tilt", "low", "high")
+            return Lookup(known.table.select(*fixed, "tilt"), ["source"])
+        per_source = known.join(histogram, "inner").groupBy(*fixed, "tilt", "low", "high")
         state = per_source.agg(F.sum(words).alias("taken"), F.sum(curvature).alias("curvature")).select(
-            *fixed, following.alias("__tilt"), low.alias("low"), high.alias("high"), settled.alias("settled")
+            *fixed, following.alias("tilt"), low.alias("low"), high.alias("high"), settled.alias("settled")
         )
     raise RuntimeError(f"Entropy balancing did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def _rate(mix: Mix) -> Column:
-    exponent = F.col("__tilt") * F.col("__size")
+    exponent = F.col("tilt") * F.col("size")
     is_capped = exponent >= math.log(mix.max_copies)
-    return F.when(F.col("__target") == 0, 0.0).when(is_capped, float(mix.max_copies)).otherwise(F.exp(exponent))
+    return F.when(F.col("target") == 0, 0.0).when(is_capped, float(mix.max_copies)).otherwise(F.exp(exponent))
 
 
 def _rated(rows: DataFrame, sources: Lookup, mix: Mix) -> DataFrame:
@@ -165,10 +161,10 @@ def _rated(rows: DataFrame, sources: Lookup, mix: Mix) -> DataFrame:
 
     The queue is that of Pareto sampling, which rounds a row up about as often as the fraction of its rate says.
     """
-    rated = sources.join(rows, "left").withColumn("__rate", _rate(mix))
-    draw, fraction = F.col("__draw"), F.col("__rate") % 1
+    rated = sources.join(rows, "left").withColumn("rate", _rate(mix))
+    draw, fraction = F.col("draw"), F.col("rate") % 1
     place = F.when(fraction > 0, draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)))
-    return rated.withColumn("__place", place * F.col("__n_bins"))
+    return rated.withColumn("place", place * F.col("n_bins"))
 
 
 def _cutoffs(rated: DataFrame) -> DataFrame:
@@ -176,27 +172,27 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
 
     The place is found first among bins and then within one bin, so no task sorts more than the square root of a source.
     """
-    in_source = Window.partitionBy(*SOURCE)
-    binned = rated.withColumn("bin", F.floor("__place"))
-    bins = binned.groupBy(*SOURCE, "__target", "bin").agg(
-        F.sum(F.floor("__rate") * F.col("__size")).alias("certain"), F.sum("__size").alias("words")
+    in_source = Window.partitionBy("source")
+    binned = rated.withColumn("bin", F.floor("place"))
+    bins = binned.groupBy("source", "target", "bin").agg(
+        F.sum(F.floor("rate") * F.col("size")).alias("certain"), F.sum("size").alias("words")
     )
     before_bin = F.sum("words").over(in_source.orderBy(F.asc_nulls_last("bin"))) - F.col("words")
-    entered = bins.withColumn("lacking", F.col("__target") - F.sum("certain").over(in_source) - before_bin)
+    entered = bins.withColumn("lacking", F.col("target") - F.sum("certain").over(in_source) - before_bin)
     last_bins = (
         entered.where("lacking > 0 AND bin IS NOT NULL")
-        .groupBy(*SOURCE)
+        .groupBy("source")
         .agg(F.max("bin").alias("bin"), F.min("lacking").alias("lacking"))
     )
     queue = (
-        lookup(binned, last_bins, [*SOURCE, "bin"], "inner")
-        .groupBy(*SOURCE, "bin", "lacking", "__place")
-        .agg(F.sum("__size").alias("words"))
-        .withColumn("halfway", F.sum("words").over(in_source.orderBy("__place")) - F.col("words") / 2)
+        lookup(binned, last_bins, ["source", "bin"], "inner")
+        .groupBy("source", "bin", "lacking", "place")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("halfway", F.sum("words").over(in_source.orderBy("place")) - F.col("words") / 2)
     )
-    return queue.groupBy(*SOURCE).agg(F.expr("min(if(halfway > lacking, __place, bin + 1)) AS __cutoff"))
+    return queue.groupBy("source").agg(F.expr("min(if(halfway > lacking, place, bin + 1)) AS cutoff"))
 
 
 def _with_copies(rows: DataFrame, sources: Lookup, mix: Mix) -> DataFrame:
-    copies = F.expr("int(floor(__rate)) + if(__place < __cutoff, 1, 0)")
-    return _rated(rows, sources, mix).withColumn("__copies", copies)
+    copies = F.expr("int(floor(rate)) + if(place < cutoff, 1, 0)")
+    return _rated(rows, sources, mix).withColumn("copies", copies)

@@ -13,12 +13,12 @@ def survivors(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str)
     Rows that share an id, null included, stay or go together, and those that also share their text become one.
     Only ids that go or repeat are looked up, so the texts are not shuffled while those fit a broadcast.
     """
-    per_id = verdicts.groupBy(col(id_col)).agg(F.max("kept").alias("__stays"), F.count("*").alias("__rows"))
-    exceptions = Lookup(
-        per_id.where("NOT __stays OR __rows > 1").drop("__rows"), [id_col], n_repeated=F.count_if("__stays")
-    )
+    per_id = verdicts.groupBy(col(id_col).alias("id")).agg(F.max("kept").alias("stays"), F.count("*").alias("n_rows"))
+    exceptions = Lookup(per_id.where("NOT stays OR n_rows > 1").drop("n_rows"), ["id"], n_repeated=F.count_if("stays"))
+    # Inside a struct, no column of the documents can clash with another.
+    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"), F.struct("*").alias("document"))
     if not exceptions.measured["n_repeated"]:
-        return exceptions.join(docs, "anti")
-    marked = exceptions.join(docs, "left")
-    repeated = marked.where("__stays").dropDuplicates([id_col, text_col])
-    return marked.where("__stays IS NULL").union(repeated).drop("__stays")
+        return exceptions.join(rows, "anti").select("document.*")
+    marked = exceptions.join(rows, "left")
+    repeated = marked.where("stays").dropDuplicates(["id", "text"])
+    return marked.where("stays IS NULL").union(repeated).select("document.*")
