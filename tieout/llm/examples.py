@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
+from tieout.llm.sampling import draw
 from tieout.llm.text import list_array, map_texts, or_empty
 
 MAX_EXAMPLES = 20_000
@@ -22,7 +23,7 @@ def labelled_examples(
     """
     known = labels.select(col(id_col).alias("id"), (col(label_col).cast("int") != 0).cast("int").alias("label"))
     agreed = known.dropna().groupBy("id").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
-    drawn = agreed.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    drawn = draw(agreed, ["id"], max_examples)
     return docs.select(col(id_col).alias("id"), or_empty(col(text_col)).alias("text")).join(F.broadcast(drawn), "id")
 
 

@@ -8,6 +8,7 @@ The width of the windows is not guessed: some queries are answered by brute forc
 finds the wanted share of their neighbours. Clustered vectors get narrow windows, and structureless ones wide ones.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
 from tieout.llm.hilbert import Curve
+from tieout.llm.sampling import draw
 from tieout.llm.vectors import MATCHES, best_matches, matrix, on_sphere
 from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.scratch import materialize, materialize_and_measure, small_table
@@ -26,6 +28,8 @@ from tieout.settings import shuffle_partitions
 SMALLEST_BLOCK = 64
 NUMBERS_PER_BLOCK = 1_000_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CurveIndex:
@@ -94,6 +98,7 @@ def _search(items: DataFrame, queries: DataFrame, k: int, index: CurveIndex) ->
         places = _places(_keys(points, dimension, measured["largest_norm"], index), measured["n_items"])
         placed = materialize(points.join(places, "point"))
         reach, block_rows = _measure_windows(placed, dimension, k, index)
+        log.info("A recall of %s takes %s of %s vectors to either side", index.recall, reach, measured["n_items"])
         matches = _search_windows(placed, reach, block_rows, measured["n_items"], dimension, k)
     return points.where("id IS NULL").join(_merge(matches, k), "point").select("vector", "matches")
 
@@ -104,7 +109,7 @@ def _keys(points: DataFrame, dimension: int, largest_norm: float, index: CurveIn
     def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return on_sphere(matrix(rows["vector"], dimension), np.array(rows["id"].is_null()), largest_norm)
 
-    sample = unit_vectors(_draw(points, index.sample_rows))
+    sample = unit_vectors(draw(points, ["id", "vector"], index.sample_rows).toArrow())
     random = np.random.default_rng(index.seed)
     curves = [Curve.fit(sample, random) for _ in range(index.n_curves)]
 
@@ -118,10 +123,6 @@ def _keys(points: DataFrame, dimension: int, largest_norm: float, index: CurveIn
     return materialize(points.mapInArrow(with_keys, "point long, id long, curve long, key binary"))
 
 
-def _draw(points: DataFrame, n_rows: int) -> pa.Table:
-    return points.orderBy(F.xxhash64("id", "vector")).limit(n_rows).toArrow()
-
-
 def _places(keys: DataFrame, n_items: int) -> DataFrame:
     """Each point's `places`: per curve, the number of items before it."""
 
@@ -148,7 +149,8 @@ def _places(keys: DataFrame, n_items: int) -> DataFrame:
 
 def _measure_windows(placed: DataFrame, dimension: int, k: int, index: CurveIndex) -> tuple[int, int]:
     """How many items to either side a window must reach for the wanted recall, and how many items make a block."""
-    probes, items = _draw(placed.where("id IS NULL"), index.n_probes), placed.where("id IS NOT NULL")
+    items = placed.where("id IS NOT NULL")
+    probes = draw(placed.where("id IS NULL"), ["vector"], index.n_probes).toArrow()
     shared = placed.sparkSession.sparkContext.broadcast(probes)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
