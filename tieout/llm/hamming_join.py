@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tieout.llm.text import runs
+from tieout.plans.hot_groups import max_slices
 
 BITS = 64
 VARIANTS_PER_BUCKET = 250_000
@@ -40,7 +41,7 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     ball = HalfBall(radius)
     # Tasks are sized by the variants to come. Spark would size them by the fingerprints, which are far smaller.
     n_buckets = 1 + int(fingerprints.count() * ball.expected_size / VARIANTS_PER_BUCKET)
-    n_tasks = math.ceil(n_buckets / BUCKETS_PER_TASK)
+    n_tasks = min(math.ceil(n_buckets / BUCKETS_PER_TASK), max_slices(fingerprints.sparkSession))
     distinct = fingerprints.select("fingerprint").distinct().repartition(n_tasks)
     parcels = distinct.mapInArrow(partial(_parcels, ball, n_buckets), "bucket long, variants binary, flips binary")
     buckets = parcels.repartition(n_tasks, "bucket").groupBy("bucket")
@@ -74,13 +75,13 @@ def _parcels(ball: HalfBall, n_buckets: int, batches: Iterator[pa.RecordBatch])
             buckets = ((variants * SPREAD >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             starts, _ = runs(buckets[order])
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]].astype(np.int64),
-                    "variants": [part.tobytes() for part in np.split(variants[order], starts[1:])],
-                    "flips": [part.tobytes() for part in np.split(flips[order], starts[1:])],
-                }
-            )
+            packed = {"variants": _as_bytes(variants[order], starts), "flips": _as_bytes(flips[order], starts)}
+            yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+
+
+def _as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _collisions(ball: HalfBall, bucket: pa.Table) -> pa.Table:
