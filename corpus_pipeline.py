@@ -5,6 +5,8 @@ but the last return the columns they were given. What becomes of nulls, empty te
 each stage; an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm import queries
@@ -15,6 +17,7 @@ from tieout.llm.sentence_pieces import encode
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.llm.text import ascii_lower
 from tieout.plans.scratch import materialize
+from tieout.session import session_builder
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in others:
         docs = stage(spark, materialize(docs), sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.corpus).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
