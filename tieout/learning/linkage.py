@@ -139,10 +139,14 @@ def _nearest_names(profiles: DataFrame, slots: dict[str, LinkField], name_edits:
     crowds = Lookup(sizes.where("smaller > 1"), ["block"])
     if crowds.is_empty:
         return []
-    old, searching = unstack(materialize(crowds.join(blocked, "semi")))
+    crowded, same_name = crowds.join(blocked, "semi"), ["block", IS_EXPECTED, name]
+    counted = lookup(crowded, crowded.groupBy(*same_name).count(), same_name, "inner")
+    # Old namesakes have a lane of their own that new namesakes do not enter, since their names single nobody out.
+    lanes = f"if({IS_EXPECTED}, array(count > 1), if(count > 1, array(false), array(false, true)))"
+    old, searching = unstack(materialize(counted.withColumn("lane", F.explode(F.expr(lanes)))))
     found = []
     for edits in range(name_edits + 1):
-        found.append(materialize(join_similar_text(old, searching, ["block"], name, edits)))
+        found.append(materialize(join_similar_text(old, searching, ["block", "lane"], name, edits)))
         served = found[-1].selectExpr("block_actual AS block", "profile_actual AS profile")
         searching, left = materialize_and_measure(searching.join(served, ["block", "profile"], "anti"), n=F.count("*"))
         if not left["n"]:
