@@ -23,7 +23,8 @@ from tieout.llm.prefix_table import PrefixTable
 from tieout.llm.text import list_array, map_texts
 
 SPACE_MARK = "▁"
-WORDS_AT_ONCE = 500_000
+# Words or ids of one text that are held as Python objects at a time.
+WORDS_AT_ONCE = 100_000
 
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -131,10 +132,14 @@ class _Codec:
         """The text of `ids`. Bytes on both sides of a control id do not combine to a character."""
         is_control = self._is_control[ids]
         parts = np.split(ids, np.flatnonzero(is_control))
-        text = "".join(_from_utf8(b"".join(self._surfaces[part].tolist())) for part in parts)
+        text = "".join(_from_utf8(self._spell(part)) for part in parts)
         starts_with_piece = bool(text) and ids[np.argmin(is_control)] in self._piece_ids
         return text.removeprefix(" ") if self.model.adds_space and starts_with_piece else text
 
+    def _spell(self, ids: np.ndarray) -> bytes:
+        runs = (ids[start : start + WORDS_AT_ONCE] for start in range(0, len(ids), WORDS_AT_ONCE))
+        return b"".join(b"".join(self._surfaces[run].tolist()) for run in runs)
+
     def _words(self, text: str) -> Iterator[list[str]]:
         """The text cut where no piece can span the cut, so that frequent words are encoded once; in bounded lists."""
         if len(text) <= WORDS_AT_ONCE:
