@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, edit_distance, plan_of, sort_key
+from tieout.plans import graphs
 from tieout.plans.allotment import allot
 from tieout.plans.graphs import find_roots, nearest_origins
 from tieout.plans.hot_groups import find_hot_groups
@@ -12,6 +13,7 @@ from tieout.plans.lookup import Lookup
 from tieout.plans.rank_pairing import pair_by_rank
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.running import holds_percentile, in_group, running_totals, so_far
+from tieout.plans.scratch import union_all
 from tieout.plans.similar_text import join_similar_text
 from tieout.plans.tiled_join import tiled_join
 from tieout.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS, configured
@@ -117,11 +119,19 @@ def test_nearest_origins_equal_a_breadth_first_search(table, both_plans, seed):
     assert_rows(found, [(node, *route) for node, route in reached.items()])
 
 
-def test_seventy_levels_of_junctions_beside_a_cycle_that_nothing_reaches(table):
+def test_seventy_levels_of_junctions_beside_a_cycle_that_nothing_reaches(table, monkeypatch):
+    def recorded(*given, **aggregates) -> Lookup:
+        written.append(Lookup(*given, **aggregates))
+        return written[-1]
+
+    written = []
+    monkeypatch.setattr(graphs, "Lookup", recorded)
     ladder = [(2 * level + i, 2 * level + 2 + j) for level in range(70) for i in (0, 1) for j in (0, 1)]
     edges = table([*ladder, (-1, -2), (-2, -3), (-3, -1)], "via int, node int")
     found = nearest_origins(table([(0,)], "node int"), edges)
     assert_rows(found, [(node, node // 2, 0) for node in range(142) if node != 1])
+    frontiers = [stored.table for stored in written if stored.table.columns == ["node", "cost", "origin"]]
+    assert union_all(frontiers).count() == 141, "Each route should be stored once"
 
 
 def test_allotting_equals_filling_the_options_one_by_one(table):

@@ -119,6 +119,20 @@ def test_a_crowded_cell_confirms_rows_without_pairing_them(spark):
     assert unconfirmed_rows(expected, actual, ["k"], ["x", "y"]).count() == 100_000
 
 
+def test_the_expected_table_is_read_once_for_a_batch(spark, table):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    expected = spark.range(1000).selectExpr("id", "1D AS x").mapInArrow(counting, "id long, x double")
+    found = unconfirmed_rows(expected, table([(1, 1.0), (2, 5.0), (-1, 1.0)], "id long, x double"), ["id"], ["x"])
+    assert_rows(found, [(2, 5.0, "violation"), (-1, 1.0, "unknown_key")])
+    assert n_read.value == 1000
+
+
 def test_rows_that_reach_only_the_corner_of_a_box_equal_a_nested_loop(tables):
     draw = random.Random(8)
 
