@@ -133,7 +133,7 @@ def test_the_expected_table_is_read_once_for_a_batch(spark, table):
     assert n_read.value == 1000
 
 
-def test_rows_that_reach_only_the_corner_of_a_box_equal_a_nested_loop(tables):
+def test_rows_that_reach_only_the_corner_of_a_box_equal_a_nested_loop(tables, both_plans):
     draw = random.Random(8)
 
     def row() -> tuple:

@@ -133,11 +133,11 @@ def unconfirmed_rows(
     """
     compared, batch_keys = expected.select(*quoted([*keys, *measures])), actual.select(*quoted(keys)).distinct()
     relevant = materialize(lookup(compared, batch_keys, keys, "semi"))
-    distinct = actual.groupBy(*quoted([*keys, *measures])).agg(F.count("*").alias("__copies"))
+    distinct = actual.groupBy(*quoted([*keys, *measures])).agg(F.count("*").alias("__repeats"))
     failing = without_nearby(relevant, distinct, keys, measures, tolerance)
     known_keys = relevant.select(*quoted(keys), F.lit("violation").alias("reason")).distinct()
     explained = lookup(failing, known_keys, keys, "left").withColumn("reason", F.expr("nvl(reason, 'unknown_key')"))
-    return repeat_rows(explained, "__copies")
+    return repeat_rows(explained, "__repeats")
 
 
 def violation_counts(
