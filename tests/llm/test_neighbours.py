@@ -8,6 +8,7 @@ from tests.support import INF, NAN, assert_rows
 from tieout.llm import neighbours
 from tieout.llm.hilbert import hilbert_index
 from tieout.llm.neighbours import nearest_neighbours
+from tieout.llm.vectors import Coding
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -45,6 +46,26 @@ def test_clustered_vectors_are_found_in_narrow_windows(table, monkeypatch):
     assert reaches[0] < 100
 
 
+@pytest.mark.parametrize(("number_type", "error"), [(np.int8, 1 / 254), (np.int16, 1 / 65534), (np.float32, 0)])
+def test_codes_miss_each_number_by_at_most_half_a_step(number_type, error):
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=(500, 5)) * 10.0 ** draw.integers(-30, 30, (500, 1))).astype(np.float32).astype(float)
+    coding = Coding(5, np.float32, number_type)
+    misses = np.abs(coding.decode(coding.encode(vectors)) - vectors)
+    assert (misses <= error * np.abs(vectors).max(axis=1, keepdims=True)).all()
+
+
+@pytest.mark.parametrize(("noise", "number_type"), [(1, np.int8), (1e-7, np.float64)])
+def test_codes_are_as_fine_as_a_crowd_of_near_copies_needs(table, monkeypatch, noise, number_type):
+    vectors = np.random.default_rng(4).normal(size=(1500, 16))
+    vectors[::3] = vectors[1] + noise * vectors[::3]
+    search, codings = neighbours._search_windows, []
+    monkeypatch.setattr(neighbours, "_search_windows", lambda *given: codings.append(given[5]) or search(*given))
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    assert recall(nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10).collect(), vectors, 10) >= 0.9
+    assert codings[0].number_type is number_type
+
+
 def test_unequal_norms_and_a_crowd_of_copies(table):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(3000, 16)) * draw.lognormal(0, 0.5, (3000, 1))
@@ -65,6 +86,11 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table, both_plan
     )
 
 
+def test_a_repeated_id_counts_with_its_smallest_usable_vector(table):
+    rows = table([(1, [0.0, -1.0]), (2, [0.0, 3.0]), (2, [0.0, 2.0]), (2, [-INF, 9.0]), (3, [0.0, 1.0, 7.0])], VECTORS)
+    assert_rows(nearest_neighbours(rows, rows.where("vec_id = 1")), [(1, 1, 3, -1.0), (1, 2, 2, -2.0)])
+
+
 def test_without_vectors_nothing_is_found(table):
     assert nearest_neighbours(table([], VECTORS), table([(1, [1.0])], VECTORS)).collect() == []
     with pytest.raises(ValueError):

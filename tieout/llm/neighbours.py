@@ -1,39 +1,48 @@
 """Approximate nearest neighbours by inner product, along shifted space-filling curves.
 
 Vectors and queries are ordered along several Hilbert curves by a range partitioning of their keys. On each curve a
-query meets the vectors in a window around its own key, block by block. The best of all windows are merged and ranked
-by their exact scores.
+query meets the vectors in a window around its own key, block by block. They travel there as codes, mostly of one byte
+per number. The best of all windows are merged into a shortlist, which is reranked on the original vectors.
 
-The width of the windows is not guessed: some queries are answered by brute force, and the width is the smallest that
-finds the wanted share of their neighbours. Clustered vectors get narrow windows, and structureless ones wide ones.
+Neither the precision of the codes nor the width of the windows is guessed: some queries are answered by brute force,
+and both are the smallest that find the wanted share of their neighbours. Clustered vectors get narrow windows and
+structureless ones wide ones; vectors that differ only in their last digits get finer codes.
 """
 
 import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
+from tieout.functions.digest import DIGEST
 from tieout.llm.hilbert import Curve
 from tieout.llm.sampling import draw
-from tieout.llm.vectors import MATCHES, best_matches, matrix, on_sphere
+from tieout.llm.vectors import MATCHES, Coding, best_matches, matrix, on_sphere
+from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.scratch import materialize, materialize_and_measure, small_table
 from tieout.settings import shuffle_partitions
 
 SMALLEST_BLOCK = 64
 NUMBERS_PER_BLOCK = 1_000_000
+SHORTLIST_PER_NEIGHBOUR = 1.25
+# Of the neighbours that the wanted recall allows to be missed, the rounding of the codes may cost this share.
+CODING_LOSS = 0.2
+
+Pairs = set[tuple[int, int]]
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """How the index is fitted. Both samples decide only how widely the search looks; every vector is indexed."""
+    """How the index is fitted. Both samples decide only how closely the search looks; every vector is indexed."""
 
     n_curves: int = 8
     recall: float = 0.95
@@ -45,6 +54,15 @@ class CurveIndex:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Extent:
+    """Upper bounds on the vectors that are indexed."""
+
+    n_rows: int
+    dimension: int | None
+    largest_norm: float | None
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -58,13 +76,16 @@ def nearest_neighbours(
     The score is the inner product in double precision; ties go to the smaller id, and a query never finds its own id.
     A query gets all other vectors if there are fewer than `k`. Rows take no part if their id is null, or their vector
     is null, zero or holds a null or non-finite number. Of rows with the same id, that with the smallest vector counts.
-    Shorter vectors are filled up with zeros.
+    Shorter vectors are filled up with zeros. `vectors` is read several times, so it should be a stored table.
     """
     if k < 1 or min(index.n_curves, index.n_probes, index.sample_rows) < 1 or not 0 < index.recall <= 1:
         raise ValueError("k and the sizes of the index must be positive, and the recall above 0 and at most 1")
-    asked = materialize(_usable(queries, id_col, vector_col))
+    asked = materialize(_one_per_id(_usable(queries, id_col, vector_col)))
+    firsts = asked.groupBy("vector").agg(F.min("id").alias("query")).withColumnRenamed("vector", "asked")
+    distinct = Lookup(firsts, ["query"], n_rows=F.count("*"), dimension=F.max(F.size("asked")))
     # One more than k is searched for, since one may be the query itself.
-    lists = _search(_usable(vectors, id_col, vector_col), asked.select("vector").distinct(), k + 1, index)
+    items, extent = _eligible(_usable(vectors, id_col, vector_col), k + 1)
+    lists = _rerank(_shortlists(items, extent, distinct, k + 1, index), items, distinct, k + 1)
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, k)
     ranked = lookup(asked, lists, ["vector"], "inner").select("id", F.posexplode(others).alias("before", "match"))
     return ranked.selectExpr("id", "before + 1", "match.id", "match.score").toDF("query_id", "rank", id_col, "score")
@@ -74,57 +95,110 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     is_single = dict(rows.dtypes)[vector_col] == "array<float>"
     vector = col(vector_col).cast("array<float>" if is_single else "array<double>")
     named = rows.select(col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
-    valid = named.dropna().where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
-    return valid.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _search(items: DataFrame, queries: DataFrame, k: int, index: CurveIndex) -> DataFrame:
-    """The ordered `matches` of each distinct query `vector`."""
-    # Of equal vectors only the k smallest ids can ever be returned, so a crowd of copies shrinks before its shuffle.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    eligible = items.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
-    # A point is an item, or a query if it has no id. Point numbers are stable once they are written.
-    points, measured = materialize_and_measure(
-        eligible.unionByName(queries, allowMissingColumns=True).withColumn("point", F.monotonically_increasing_id()),
-        n_items=F.count("id"),
-        n_queries=F.count_if(F.isnull("id")),
-        dimension=F.max(F.size("vector")),
-        largest_norm=F.expr("sqrt(max(if(id IS NULL, 0, aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2)))))"),
-    )
-    if not measured["n_items"] or not measured["n_queries"]:
-        matches = small_table(points.sparkSession, [], MATCHES)
-    else:
-        dimension = measured["dimension"]
-        places = _places(_keys(points, dimension, measured["largest_norm"], index), measured["n_items"])
-        placed = materialize(points.join(places, "point"))
-        reach, block_rows = _measure_windows(placed, dimension, k, index)
-        log.info("A recall of %s takes %s of %s vectors to either side", index.recall, reach, measured["n_items"])
-        matches = _search_windows(placed, reach, block_rows, measured["n_items"], dimension, k)
-    return points.where("id IS NULL").join(_merge(matches, k), "point").select("vector", "matches")
+    # NaN counts as the largest number, and the search for an absent number gives null if the list holds a null.
+    is_finite = "array_max(vector) < float('inf') AND NOT array_contains(vector, float('-inf'))"
+    is_nonzero = "get(vector, 0) != 0 OR array_max(vector) != 0 OR array_min(vector) != 0"
+    return named.dropna().where(is_finite).where(is_nonzero)
 
 
-def _keys(points: DataFrame, dimension: int, largest_norm: float, index: CurveIndex) -> DataFrame:
-    """Each point's `key` on each `curve`."""
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
-    def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return on_sphere(matrix(rows["vector"], dimension), np.array(rows["id"].is_null()), largest_norm)
 
-    sample = unit_vectors(draw(points, ["id", "vector"], index.sample_rows).toArrow())
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({half: F.xxhash64(F.lit(seed), "vector") for seed, half in enumerate(DIGEST)})
+
+
+def _eligible(rows: DataFrame, k: int) -> tuple[DataFrame, _Extent]:
+    """One row per id, and of equal vectors the `k` smallest ids, since no other can ever be returned.
+
+    Both are decided from ids and digests, so the vectors stay where they lie while the exceptions fit a broadcast.
+    """
+    norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm"
+    digests, measured = materialize_and_measure(
+        _with_digest(rows).selectExpr("id", *DIGEST, "size(vector) AS dimension", norm),
+        n_rows=F.count("*"),
+        n_ids=F.count_distinct("id"),
+        dimension=F.max("dimension"),
+        largest_norm=F.max("norm"),
+    )
+    if measured.pop("n_ids") < measured["n_rows"]:
+        repeated = Lookup(digests.groupBy("id").count().where("count > 1").select("id"), ["id"])
+        rows = materialize(repeated.join(rows, "anti").unionByName(_one_per_id(repeated.join(rows, "semi"))))
+        digests = _with_digest(rows)
+
+    copy_no = F.row_number().over(Window.partitionBy(*DIGEST).orderBy("last_id"))
+    numbered = digests.select(*DIGEST, F.col("id").alias("last_id")).withColumn("copy_no", copy_no)
+    crowds = Lookup(numbered.where(F.col("copy_no") == k).drop("copy_no"), DIGEST)
+    if not crowds.is_empty:
+        rows = crowds.join(_with_digest(rows), "left").where("id <= nvl(last_id, id)").select("id", "vector")
+    return rows if crowds.is_small else materialize(rows), _Extent(**measured)
+
+
+def _shortlists(items: DataFrame, extent: _Extent, distinct: Lookup, k: int, index: CurveIndex) -> DataFrame:
+    """Each distinct `query` with the `id` of the items, a few more than `k`, whose codes score best in its windows."""
+    if not extent.n_rows or distinct.is_empty:
+        return small_table(items.sparkSession, [], "query long, id long")
+    queries = distinct.table.selectExpr("query AS id", "asked AS vector")
+    points = items.withColumn("is_item", F.lit(True)).unionByName(queries.withColumn("is_item", F.lit(False)))
+    n_queries, dimension = distinct.measured["n_rows"], max(extent.dimension, distinct.measured["dimension"])
+    probes = draw(queries, ["vector"], index.n_probes, n_queries).toArrow()
+    sample = draw(items, ["id"], index.sample_rows, extent.n_rows).toArrow()
+
+    float_type = np.float32 if dict(points.dtypes)["vector"] == "array<float>" else np.float64
+    lossless, length = Coding(dimension, float_type, float_type), math.ceil(k * SHORTLIST_PER_NEIGHBOUR)
+    truth = _brute_force(items, probes, lossless, k)
+    for coding in (replace(lossless, number_type=np.int8), replace(lossless, number_type=np.int16), lossless):
+        findable = truth if coding is lossless else truth & _brute_force(items, probes, coding, length)
+        if len(findable) >= (1 - CODING_LOSS * (1 - index.recall)) * len(truth):
+            break
+
+    described = _codes_and_keys(points, sample, probes, coding, extent.largest_norm, index)
+    coded, counted = materialize_and_measure(described, n_items=F.count_if("is_item"))
+    n_items = counted["n_items"]
+    places = _places(coded.select("id", "is_item", F.posexplode("keys").alias("curve", "key")), n_items)
+    reach, block_rows = _measure_windows(places, findable, index.recall * len(truth) / len(findable), dimension)
+    log.info("A recall of %s takes %s of %s vectors to either side, with %s", index.recall, reach, n_items, coding)
+    matches = _search_windows(places, reach, block_rows, n_items, coded.drop("keys"), coding, length)
+    return _best(matches, length).select("query", "id").distinct()
+
+
+def _brute_force(items: DataFrame, probes: pa.Table, coding: Coding, k: int) -> Pairs:
+    """The ids of each probe and of its `k` best items, when all are scored by their codes."""
+
+    def as_coded(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return rows["id"].to_numpy(), coding.decode(coding.encode(matrix(rows["vector"], coding.dimension)))
+
+    shared = items.sparkSession.sparkContext.broadcast(as_coded(probes))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from best_matches(*shared.value, *as_coded(batch), k).to_batches()
+
+    return set(map(tuple, _best(items.mapInArrow(search, MATCHES), k).select("query", "id").collect()))
+
+
+def _codes_and_keys(
+    points: DataFrame, sample: pa.Table, probes: pa.Table, coding: Coding, largest_norm: float, index: CurveIndex
+) -> DataFrame:
+    """Each point's `code`, and its `keys`: one per curve, scaled to the `sample` of items and the `probes`."""
+    examples = np.concatenate([matrix(rows["vector"], coding.dimension) for rows in (sample, probes)])
+    typical = on_sphere(examples, np.arange(len(examples)) >= len(sample), largest_norm)
     random = np.random.default_rng(index.seed)
-    curves = [Curve.fit(sample, random) for _ in range(index.n_curves)]
+    curves = [Curve.fit(typical, random) for _ in range(index.n_curves)]
 
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_vectors(batch)
-            for number, curve in enumerate(curves):
-                columns = {"curve": np.full(len(batch), number), "key": curve.keys(units)}
-                yield pa.record_batch({"point": batch["point"], "id": batch["id"], **columns})
+            vectors = matrix(batch["vector"], coding.dimension)
+            units, codes = on_sphere(vectors, ~np.array(batch["is_item"]), largest_norm), coding.encode(vectors)
+            keys = pa.array(zip(*(curve.keys(units) for curve in curves)), pa.list_(pa.binary()))
+            yield pa.record_batch({"id": batch["id"], "is_item": batch["is_item"], "code": codes, "keys": keys})
 
-    return materialize(points.mapInArrow(with_keys, "point long, id long, curve long, key binary"))
+    return points.mapInArrow(describe, "id long, is_item boolean, code binary, keys array<binary>")
 
 
 def _places(keys: DataFrame, n_items: int) -> DataFrame:
-    """Each point's `places`: per curve, the number of items before it."""
+    """Each point's `place` on each `curve`: the number of items before it."""
 
     def count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_before = 0
@@ -133,71 +207,88 @@ def _places(keys: DataFrame, n_items: int) -> DataFrame:
             yield batch.append_column("in_range", pa.array(n_before + np.cumsum(is_item) - is_item))
             n_before += is_item.sum()
 
-    spark, order = keys.sparkSession, ["curve", "key", "id", "point"]
+    spark, order = keys.sparkSession, ["curve", "key", "is_item", "id"]
     ranges = keys.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    marked = ranges.selectExpr("point", "curve", "id IS NOT NULL AS is_item", "spark_partition_id() AS range")
+    marked = ranges.selectExpr("id", "is_item", "curve", "spark_partition_id() AS range")
     counted = materialize(marked.mapInArrow(count_items, f"{marked.schema.toNullable().toDDL()}, in_range long"))
 
     # One row per shuffle partition.
     sizes = sorted(counted.groupBy("range").agg(F.count_if("is_item")).collect())
     starts = np.cumsum([0, *(size for _, size in sizes)]).tolist()
     offsets = small_table(spark, zip((number for number, _ in sizes), starts), "range int, start long")
-    place = F.col("start") + F.col("in_range") - F.col("curve") * n_items
-    by_curve = F.sort_array(F.collect_list(F.struct("curve", place.alias("place"))))
-    return counted.join(F.broadcast(offsets), "range").groupBy("point").agg(by_curve["place"].alias("places"))
+    place = f"start + in_range - curve * {n_items}L AS place"
+    return counted.join(F.broadcast(offsets), "range").selectExpr("id", "is_item", "curve", place)
 
 
-def _measure_windows(placed: DataFrame, dimension: int, k: int, index: CurveIndex) -> tuple[int, int]:
-    """How many items to either side a window must reach for the wanted recall, and how many items make a block."""
-    items = placed.where("id IS NOT NULL")
-    probes = draw(placed.where("id IS NULL"), ["vector"], index.n_probes).toArrow()
-    shared = placed.sparkSession.sparkContext.broadcast(probes)
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from best_matches(shared.value, pa.table(batch), dimension, k).to_batches()
-
-    # At most k rows for each probe.
-    truth = _merge(items.select("id", "vector").mapInArrow(brute_force, MATCHES), k)
-    pairs = F.broadcast(truth.select(F.col("point").alias("probe"), F.explode("matches.id").alias("id")))
-    neighbours = items.join(pairs, "id").select("probe", "places").collect()
-    places_of = dict(zip(probes["point"].to_pylist(), probes["places"].to_pylist()))
-    own, theirs = np.array([places_of[row.probe] for row in neighbours]), np.array([row.places for row in neighbours])
+def _measure_windows(places: DataFrame, neighbours: Pairs, share: float, dimension: int) -> tuple[int, int]:
+    """How many items to either side a window must reach to find `share` of `neighbours`, and how many make a block."""
+    ends = {end for probe, item in neighbours for end in ((probe, False), (item, True))}
+    wanted = F.broadcast(small_table(places.sparkSession, ends, "id long, is_item boolean"))
+    found = places.join(wanted, ["id", "is_item"]).toPandas().sort_values(["id", "is_item", "curve"])
+    places_of = dict(zip(sorted(ends), found["place"].to_numpy().reshape(len(ends), -1)))
+    own, theirs = np.stack([(places_of[probe, False], places_of[item, True]) for probe, item in neighbours], axis=1)
 
     def reach_for(block_rows: int) -> int:
-        """A window takes in every block that it touches, and must hold k items."""
+        """A window takes in every block that it touches."""
         first = theirs // block_rows * block_rows
         needed = np.maximum(first - own, own - (first + block_rows - 1)).min(axis=1)
-        return max(k, int(np.quantile(needed, index.recall, method="higher")))
+        return int(np.quantile(needed, min(share, 1), method="higher"))
 
     block_rows = max(SMALLEST_BLOCK, min(reach_for(1) // 2, NUMBERS_PER_BLOCK // dimension))
     return reach_for(block_rows), block_rows
 
 
-def _search_windows(placed: DataFrame, reach: int, block_rows: int, n_items: int, dimension: int, k: int) -> DataFrame:
-    """Each query's best matches in each block that its windows touch."""
-    on_curves = placed.select("point", "id", "vector", F.posexplode("places").alias("curve", "place"))
-    items = on_curves.where("id IS NOT NULL").selectExpr("curve", f"place div {block_rows} AS block", "id", "vector")
-    first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {n_items - 1})"
+def _search_windows(
+    places: DataFrame, reach: int, block_rows: int, n_items: int, codes: DataFrame, coding: Coding, k: int
+) -> DataFrame:
+    """Each query's `k` best matches in each block that its windows touch. A window holds at least `k` items."""
+    residents = places.where("is_item").selectExpr("curve", f"place div {block_rows} AS block", "id")
+    first, last = f"greatest(place - {max(reach, k)}, 0)", f"least(place + {max(reach, k)}, {n_items - 1})"
     touched = f"explode(sequence({first} div {block_rows}, {last} div {block_rows})) AS block"
-    visits = on_curves.where("id IS NULL").selectExpr("curve", touched, "point", "vector")
+    visitors = places.where("NOT is_item").selectExpr("curve", touched, "id")
 
     # A block with many more visitors than items is searched in several tasks, each with a share of the visitors.
-    crowded = visits.groupBy("curve", "block").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("n_shares"))
+    crowded = visitors.groupBy("curve", "block").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("n_shares"))
     shares = Lookup(crowded.where("n_shares > 1"), ["curve", "block"])
-    visits = shares.join(visits, "left").withColumn("share", F.expr("pmod(xxhash64(point), nvl(n_shares, 1))"))
-    items = shares.join(items, "left").withColumn("share", F.expr("explode(sequence(0L, nvl(n_shares, 1) - 1))"))
-
-    tile, n_tasks = ["curve", "block", "share"], shuffle_partitions(placed.sparkSession)
-    visitors = visits.select(*tile, "point", "vector").repartition(n_tasks, *tile).groupBy(*tile)
-    # Naming the columns anew tells Spark that they are not those of the visitors, which stem from the same table.
-    residents = items.select(*(F.col(name).alias(name) for name in (*tile, "id", "vector")))
-    residents = residents.repartition(n_tasks, *tile).groupBy(*tile)
-    return visitors.cogroup(residents).applyInArrow(lambda one, other: best_matches(one, other, dimension, k), MATCHES)
-
-
-def _merge(matches: DataFrame, k: int) -> DataFrame:
-    """Per point, its `k` best distinct `matches` in order."""
-    rank = F.dense_rank().over(Window.partitionBy("point").orderBy(F.desc("score"), "id"))
-    best = matches.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.groupBy("point").agg(F.sort_array(F.collect_set(F.struct("rank", "id", "score"))).alias("matches"))
+
+    def in_tiles(rows: DataFrame, own_codes: DataFrame, share: str) -> GroupedData:
+        tile, coded = ["curve", "block", "share"], shares.join(rows, "left").join(own_codes, "id")
+        # Naming the columns anew tells Spark the two sides apart, which stem from the same table.
+        named = coded.withColumn("share", F.expr(share)).select(*(col(n).alias(n) for n in (*tile, "id", "code")))
+        return named.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+
+    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+        queries, items = ((rows["id"].to_numpy(), coding.decode(rows["code"])) for rows in (asking, held))
+        return best_matches(*queries, *items, k)
+
+    asking = in_tiles(visitors, codes.where("NOT is_item"), "pmod(xxhash64(id), nvl(n_shares, 1))")
+    held = in_tiles(residents, codes.where("is_item"), "explode(sequence(0L, nvl(n_shares, 1) - 1))")
+    return asking.cogroup(held).applyInArrow(search, MATCHES)
+
+
+def _rerank(shortlists: DataFrame, items: DataFrame, queries: Lookup, k: int) -> DataFrame:
+    """For each query's `vector`, the `k` best `matches` of its shortlist by their exact scores, in order."""
+    score = "aggregate(zip_with(asked, vector, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + nvl(x, 0)) AS score"
+    asked = F.broadcast(queries.table) if queries.is_small else queries.table
+    best = _best(_with_vectors(shortlists, items).join(asked, "query").selectExpr("query", "id", score), k)
+    lists = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("matches"))
+    return lists.join(asked, "query").selectExpr("asked AS vector", "matches")
+
+
+def _with_vectors(shortlists: DataFrame, items: DataFrame) -> DataFrame:
+    """Lists that measure small go to the vectors. Else only hubs are broadcast: long vectors that are on many lists."""
+    stored = Lookup(shortlists, ["query", "id"])
+    pairs = stored.table
+    if stored.is_small:
+        return items.join(F.broadcast(pairs), "id")
+    hubs = find_hot_groups(pairs, ["id"])
+    if not hubs:
+        return pairs.join(items, "id")
+    in_place = pairs.where(hubs.is_hot).join(F.broadcast(items.where(hubs.is_hot)), "id")
+    return pairs.where(~hubs.is_hot).join(items, "id").unionByName(in_place)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    """The matches of each query's `k` best distinct items, with their `rank`."""
+    rank = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)

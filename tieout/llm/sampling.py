@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 SPARE_ROWS = 100
 
 
-def draw(rows: DataFrame, keys: list[str], n_wanted: int) -> DataFrame:
-    """The `n_wanted` rows whose `keys`, which should be distinct, hash lowest; the same in every run."""
+def draw(rows: DataFrame, keys: list[str], n_wanted: int, n_rows: int | None = None) -> DataFrame:
+    """The `n_wanted` rows whose `keys`, which should be distinct, hash lowest; the same in every run.
+
+    The rows are counted unless `n_rows` is given. If that is over twice their number, fewer are drawn.
+    """
     # Without this bar, every partition would send its own lowest rows to the one task that picks among them.
-    share = 2 * (n_wanted + SPARE_ROWS) / max(1, rows.count())
+    share = 2 * (n_wanted + SPARE_ROWS) / max(1, n_rows or rows.count())
     return rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(*keys), *keys).limit(n_wanted)

@@ -1,11 +1,45 @@
-"""Embedding vectors within a task: from Arrow to numpy, and the largest inner products between two blocks."""
+"""Embedding vectors within a task: from Arrow to numpy, as compact codes, and their largest inner products."""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SCORES_AT_ONCE = 1_000_000
-MATCHES = "point long, id long, score double"
+MATCHES = "query long, id long, score double"
+
+
+@dataclass(frozen=True)
+class Coding:
+    """Vectors as bytes. An integer `number_type` counts steps up to the largest magnitude; `float_type` is lossless."""
+
+    dimension: int
+    float_type: type
+    number_type: type
+
+    def encode(self, vectors: np.ndarray) -> pa.Array:
+        """One code per row of `vectors`, none of which may be zero."""
+        codes = np.empty(len(vectors), self._layout)
+        if self.number_type is self.float_type:
+            codes["peak"], codes["numbers"] = 1, vectors
+        else:
+            codes["peak"] = np.abs(vectors).max(axis=1, keepdims=True)
+            codes["numbers"] = np.rint(vectors / codes["peak"] * self._n_steps)
+        return pa.Array.from_buffers(pa.binary(codes.itemsize), len(codes), [None, pa.py_buffer(codes)]).cast("binary")
+
+    def decode(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The vectors that `codes` stand for, as rows of doubles."""
+        fields = np.frombuffer(b"".join(codes.to_pylist()), self._layout)
+        return fields["numbers"].astype(float) / self._n_steps * fields["peak"]
+
+    @property
+    def _layout(self) -> np.dtype:
+        return np.dtype([("peak", self.float_type, (1,)), ("numbers", self.number_type, (self.dimension,))])
+
+    @property
+    def _n_steps(self) -> int:
+        return 1 if self.number_type is self.float_type else np.iinfo(self.number_type).max
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -21,25 +55,25 @@ def on_sphere(vectors: np.ndarray, is_query: np.ndarray, largest_norm: float) ->
     return np.nan_to_num(np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.sum(scaled**2, axis=1)))]))
 
 
-def best_matches(queries: pa.Table, items: pa.Table, dimension: int, k: int) -> pa.Table:
-    """For each query's `point`, the `id` and `score` of its `k` best items, ties to the smaller id.
+def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, items: np.ndarray, k: int) -> pa.Table:
+    """For each `query`, the `id` and `score` of its `k` best items, ties to the smaller id.
 
     A matrix product shortlists them. Its rounding depends on a pair's place in the block, so the shortlist is scored
     again axis by axis: equal vectors then tie exactly, and a pair has the same score in every block.
     """
-    found = [pa.schema({"point": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(items) or not len(queries):
+    found = [pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()]
+    if not len(items):
         return found[0]
-    ids, candidates, k = items["id"].to_numpy(), matrix(items["vector"], dimension), min(k, len(items))
-    rounding = 4 * dimension * np.finfo(float).eps * np.linalg.norm(candidates, axis=1).max()
-    for batch in queries.combine_chunks().to_batches(max(1, SCORES_AT_ONCE // len(items))):
-        asked = matrix(batch["vector"], dimension)
-        rough = asked @ candidates.T
+    by_axis, k, step = items.T.copy(), min(k, len(items)), max(1, SCORES_AT_ONCE // len(items))
+    rounding = 4 * len(by_axis) * np.finfo(float).eps * np.linalg.norm(items, axis=1).max()
+    for first in range(0, len(queries), step):
+        asked = queries[first : first + step]
+        rough = asked @ by_axis
         bar = np.partition(rough, -k, axis=1)[:, -k] - rounding * np.linalg.norm(asked, axis=1)
-        rows, columns = np.nonzero(~(rough < bar[:, None]))
-        scores = sum(asked[rows, axis] * candidates[columns, axis] for axis in range(dimension))
+        rows, columns = np.divmod(np.flatnonzero(~(rough < bar[:, None])), len(items))
+        scores = sum(one[rows] * other[columns] for one, other in zip(asked.T.copy(), by_axis))
         order = np.lexsort((ids[columns], -scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        points = batch["point"].to_numpy()[rows[best]]
-        found.append(pa.table({"point": points, "id": ids[columns[best]], "score": scores[best]}))
+        owners = query_ids[first + rows[best]]
+        found.append(pa.table({"query": owners, "id": ids[columns[best]], "score": scores[best]}))
     return pa.concat_tables(found)
