@@ -40,6 +40,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(table):
     assert_rows(drop_exact_duplicates(docs), [(*rows[index], 0, 0, 0) for index in (0, 4, 5)])
 
 
+def test_a_copy_goes_although_another_text_under_its_id_stays(table, both_plans):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "C"), (None, "a"), (None, "d"), (None, None), (None, "")]
+    docs = table(rows, DOCS).withColumn("group", F.expr("map('signature', text)"))
+    kept = drop_exact_duplicates(docs, ascii_lower)
+    assert_rows(kept, [(i, text, [text]) for i, text in [(1, "a"), (2, "b"), (3, "C"), (None, "d"), (None, None)]])
+
+
 def test_a_third_of_all_rows_may_be_one_text(spark):
     docs = spark.range(150_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'same', string(id)) AS text")
     assert_rows(exact_duplicates(docs).groupBy("group_size").agg(F.count_if("kept")), [(1, 100_000), (50_000, 1)])

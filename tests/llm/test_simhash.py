@@ -54,6 +54,13 @@ def test_one_document_of_each_group_stays_whatever_else_the_table_holds(table, b
     assert_rows(drop_near_duplicates(docs), [(*rows[index], *["own"] * 3) for index in (0, 5, 7)])
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat_or_are_null(table):
+    one, two, three = (prose(seed, 4000) for seed in range(3))
+    rows = [(1, one), (1, one + " more"), (1, two), (2, two + " "), (2, "x"), (None, one), (None, three)]
+    kept = drop_near_duplicates(table([*rows, (None, three + " ")], DOCS))
+    assert_rows(kept, [(1, one), (1, two), (2, "x"), (None, three)])
+
+
 def test_an_empty_table_and_senseless_settings(table):
     assert near_duplicates(table([], DOCS)).collect() == []
     for settings in ({"shingle_words": 0}, {"max_distance": -1}):

@@ -39,7 +39,7 @@ def exact_duplicates(
     """
     if keep not in KEEPERS:
         raise ValueError(f"keep must be one of {', '.join(KEEPERS)}, not {keep!r}")
-    texts = docs.select(col(id_col).alias("id"), or_empty(col(text_col)).alias("text"))
+    texts = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
     hashed = materialize(_with_content(texts, normalize).select("id", "digest")).withColumn("hash", _content_hash())
 
     shared = hashed.groupBy("hash").count().where("count > 1").select("hash")
@@ -66,14 +66,23 @@ def drop_exact_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The documents that `exact_duplicates` keeps, with all their columns. A repeated row stays once."""
-    return survivors(docs, exact_duplicates(docs, normalize, keep, id_col, text_col), id_col, text_col)
+    """The document that `exact_duplicates` keeps of each text, with all its columns; one row, even if ids repeat."""
+    groups = exact_duplicates(docs.select(col(id_col), col(text_col)).toDF("id", "text"), normalize, keep, "id")
+    verdicts = groups.selectExpr("id", "digest AS signature", "digest AS group", "kept")
+    return survivors(docs, verdicts, lambda text: _digest(_content(text, normalize)), id_col, text_col)
 
 
 def _with_content(texts: DataFrame, normalize: Normalizer | None) -> DataFrame:
-    content = normalize(F.col("text")) if normalize else F.col("text")
-    contents = texts.select("id", content.cast("binary").alias("content"))
-    return contents.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    contents = texts.select("id", _content(F.col("text"), normalize).alias("content"))
+    return contents.withColumn("digest", _digest(F.col("content")))
+
+
+def _content(text: Column, normalize: Normalizer | None) -> Column:
+    return (normalize(or_empty(text)) if normalize else or_empty(text)).cast("binary")
+
+
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
 
 
 def _content_hash() -> Column:

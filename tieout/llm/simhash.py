@@ -49,19 +49,8 @@ def near_duplicates(
     reaches along links. That document is the one `kept`. Texts without words form one group. A null id is kept only
     in a group without other ids, and repeated rows get the same verdict.
     """
-    rows = materialize(docs.select(col(id_col).alias("id"), simhash(col(text_col), shingle_words).alias("fingerprint")))
-    components = connected_components(hamming_links(rows, max_distance)).toDF("fingerprint", "component")
-    grouped = lookup(rows, components, ["fingerprint"], "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    leaders = grouped.groupBy("component").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    component_id = F.coalesce("leader", "id")
-    return lookup(grouped, leaders.where("size > 1").drop("size"), ["component"], "left").select(
-        F.col("id").alias(id_col),
-        "fingerprint",
-        component_id.alias("component_id"),
-        F.col("id").eqNullSafe(component_id).alias("kept"),
-    )
+    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    return groups.select(F.col("id").alias(id_col), "fingerprint", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -71,8 +60,23 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One document of each group of `near_duplicates`, with all its columns. A repeated row stays once."""
-    return survivors(docs, near_duplicates(docs, shingle_words, max_distance, id_col, text_col), id_col, text_col)
+    """The document that `near_duplicates` keeps of each group, with all its columns; one row, even if ids repeat."""
+    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    verdicts = groups.selectExpr("id", "fingerprint AS signature", "component AS group", "kept")
+    return survivors(docs, verdicts, partial(simhash, shingle_words=shingle_words), id_col, text_col)
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of `near_duplicates`, with their `component`, which tells groups apart even where they share an id."""
+    rows = materialize(docs.select(col(id_col).alias("id"), simhash(col(text_col), shingle_words).alias("fingerprint")))
+    components = connected_components(hamming_links(rows, max_distance)).toDF("fingerprint", "component")
+    grouped = lookup(rows, components, ["fingerprint"], "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    leaders = grouped.groupBy("component").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    component_id = F.coalesce("leader", "id")
+    led = lookup(grouped, leaders.where("size > 1").drop("size"), ["component"], "left")
+    return led.withColumns({"component_id": component_id, "kept": F.col("id").eqNullSafe(component_id)})
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Array:

@@ -1,24 +1,34 @@
 """Applying a deduplication's verdicts to the documents they were reached for."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
-from tieout.plans.lookup import Lookup
+from tieout.plans.lookup import Lookup, lookup
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of `docs` whose id has a verdict with `kept` true. `verdicts` has one row per row of `docs`.
+def survivors(
+    docs: DataFrame, verdicts: DataFrame, sign: Callable[[Column], Column], id_col: str, text_col: str
+) -> DataFrame:
+    """Exactly one row of `docs` for each group of duplicates.
 
-    Rows that share an id, null included, stay or go together, and those that also share their text become one.
-    Only ids that go or repeat are looked up, so the texts are not shuffled while those fit a broadcast.
+    `verdicts` has one row per row of `docs`: its `id`, the `signature` that `sign` gives its text, its `group`, and
+    whether its id is the one `kept` there. Only ids that go or repeat are looked up, so the texts are not shuffled
+    while those fit a broadcast. Rows that share an id, null included, are told apart by signing their texts again;
+    of those that also share a group, the one with the smallest text stays, and on ties that with the smallest row.
     """
-    per_id = verdicts.groupBy(col(id_col).alias("id")).agg(F.max("kept").alias("stays"), F.count("*").alias("n_rows"))
+    per_id = verdicts.groupBy("id").agg(F.max("kept").alias("stays"), F.count("*").alias("n_rows"))
     exceptions = Lookup(per_id.where("NOT stays OR n_rows > 1").drop("n_rows"), ["id"], n_repeated=F.count_if("stays"))
     # Inside a struct, no column of the documents can clash with another.
     rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text"), F.struct("*").alias("document"))
     if not exceptions.measured["n_repeated"]:
         return exceptions.join(rows, "anti").select("document.*")
+
     marked = exceptions.join(rows, "left")
-    repeated = marked.where("stays").dropDuplicates(["id", "text"])
-    return marked.where("stays IS NULL").union(repeated).select("document.*")
+    kept = exceptions.join(verdicts.where("kept"), "semi").select("id", "signature", "group").distinct()
+    signed = marked.where("stays").withColumn("signature", sign(F.col("text")))
+    first = F.min_by("document", F.struct("text", F.col("document").cast("string")))
+    chosen = lookup(signed, kept, ["id", "signature"], "inner").groupBy("group").agg(first.alias("document"))
+    return marked.where("stays IS NULL").select("document.*").union(chosen.select("document.*"))
