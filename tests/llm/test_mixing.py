@@ -55,12 +55,22 @@ def test_rates_are_tilted_to_the_targets_and_the_mix_holds_the_planned_copies(ta
     assert Counter(row.doc_id for row in mixed.collect()) == Counter({row.doc_id: row.copies for row in plan})
 
 
-def test_repeated_rows_are_rounded_alike_and_no_mix_exceeds_the_limit(table, both_plans):
+def test_repeated_rows_each_count_and_no_mix_exceeds_the_limit(table, both_plans):
     docs = table([(1, "a b", "s")] * 3 + [(2, "c", "t")], DOCS)
     plan = mixing_plan(docs, {"s": 1, "t": 1}, Mix(share=10, max_copies=2))
     assert_rows(plan, [(1, "s", 2, 6, 12.0, 2.0, 2)] * 3 + [(2, "t", 1, 1, 2.0, 2.0, 2)])
 
 
+def test_a_source_meets_its_target_when_most_of_it_is_one_repeated_row(table):
+    rows = [(None, "a b", "s", n) for n in range(300)] + [(n, "c d e", "t", 0) for n in range(100)]
+    docs, weights = table(rows, f"{DOCS}, turn int"), {"s": 1, "t": 2}
+    assert_balanced(mixing_plan(docs, weights).collect(), weights)
+
+    mixed = mix_sources(docs, weights).collect()
+    assert Counter(row.source for row in mixed) == {"s": 150, "t": 200}
+    assert_rows(mix_sources(table(rows[::-1], f"{DOCS}, turn int").repartition(3), weights), mixed)
+
+
 def test_an_empty_table_and_senseless_weights(table):
     assert mix_sources(table([], DOCS), {}).collect() == []
     for weight in (-1, NAN):

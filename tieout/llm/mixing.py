@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import col
+from tieout.functions.columns import col, record
 from tieout.llm.text import word_count
 from tieout.plans.lookup import Lookup, join_on_keys, lookup
 from tieout.plans.running import in_group, running_totals, so_far
@@ -58,7 +58,7 @@ def mixing_plan(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFram
     such that each source misses its target by at most half a document. Reruns agree, however the rows are laid out.
 
     Null is a source like any other, and a null text has size 0. A source without weight or words gets no copies.
-    Repeated rows each count, and are rounded alike.
+    Repeated rows each count, and only as many of them are rounded up as the target needs.
     """
     sized = materialize(docs.select(col(mix.id_col).alias("id"), *_measures(mix)))
     planned = _with_copies(sized, _balance(sized, weights, mix), mix)
@@ -87,7 +87,8 @@ def _balance(sized: DataFrame, weights: Weights, mix: Mix) -> Lookup:
         weights = small_table(sized.sparkSession, listed, "source string, weight double")
     histogram = materialize(sized.groupBy("source", "size").count())
     tilted = _solve_dual(histogram, _targets(histogram, weights.toDF("source", "weight"), mix), mix)
-    return Lookup(join_on_keys(tilted.table, _cutoffs(_rated(sized, tilted, mix)), ["source"], "left"), ["source"])
+    rounded = join_on_keys(tilted.table, _cutoffs(_rated(sized, tilted, mix)), ["source"], "left")
+    return Lookup(rounded, ["source"], n_parted=F.count_if(F.col("n_tied_up") > 0))
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -171,6 +172,7 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
     """Per source, the place in the queue before which rounding up brings its words nearest to its target.
 
     The place is found first among bins and then within one bin, so no task sorts more than the square root of a source.
+    Repeated rows share a place; of those that stand right at the `cutoff`, `n_tied_up` are still rounded up.
     """
     in_source = Window.partitionBy("source")
     binned = rated.withColumn("bin", F.floor("place"))
@@ -187,12 +189,28 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
     queue = (
         lookup(binned, last_bins, ["source", "bin"], "inner")
         .groupBy("source", "bin", "lacking", "place")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("halfway", F.sum("words").over(in_source.orderBy("place")) - F.col("words") / 2)
+        .agg(F.sum("size").alias("words"), F.count("*").alias("n_rows"))
+        .withColumn("before", F.sum("words").over(in_source.orderBy("place")) - F.col("words"))
+        .withColumn("n_wanted", F.expr("floor((lacking - before) / words * n_rows + 0.5)"))
     )
-    return queue.groupBy("source").agg(F.expr("min(if(halfway > lacking, place, bin + 1)) AS cutoff"))
+    stop = F.when(F.col("n_wanted") < F.col("n_rows"), record(cutoff=F.col("place"), n_tied_up=F.col("n_wanted")))
+    first_stop = F.min(stop.otherwise(record(cutoff=F.col("bin") + 1, n_tied_up=0)))
+    return queue.groupBy("source").agg(first_stop.alias("stop")).select("source", "stop.*")
 
 
 def _with_copies(rows: DataFrame, sources: Lookup, mix: Mix) -> DataFrame:
-    copies = F.expr("int(floor(rate)) + if(place < cutoff, 1, 0)")
-    return _rated(rows, sources, mix).withColumn("copies", copies)
+    rated = _rated(rows, sources, mix).withColumn("is_up", F.col("place") < F.col("cutoff"))
+    if sources.measured["n_parted"]:
+        is_tied = F.expr("(place = cutoff AND n_tied_up > 0) IS true")
+        rated = rated.where(~is_tied).unionByName(_part_ties(rated.where(is_tied), rows.columns))
+    return rated.withColumn("copies", F.expr("int(floor(rate)) + if(is_up, 1, 0)"))
+
+
+def _part_ties(tied: DataFrame, own_columns: list[str]) -> DataFrame:
+    """Rounds up the first `n_tied_up` rows of each source. Only rows equal in all `own_columns` can swap turns."""
+    order = {"hash": F.xxhash64(F.struct(*own_columns).cast("string")), "row_no": F.monotonically_increasing_id()}
+    numbered, turn = materialize(tied.withColumns(order)), F.struct(*order)
+    ranked = running_totals(numbered, ["source", "n_tied_up"], [*order], {"n": F.count("*")})
+    last_up = ranked.where(so_far("n") == F.col("n_tied_up")).select("source", turn.alias("last_up"))
+    judged = lookup(numbered, last_up, ["source"], "inner").withColumn("is_up", turn <= F.col("last_up"))
+    return judged.select(*tied.columns)
