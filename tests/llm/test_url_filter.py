@@ -5,7 +5,8 @@ import pytest
 
 from tests.support import assert_rows, plan_of
 from tieout.llm.queries import URL_RULES
-from tieout.llm.url_filter import UrlRule, index_rules, judge_urls
+from tieout.llm.url_filter import RULE_SCHEMA, UrlRule, index_rules, judge_urls
+from tieout.settings import BROADCAST_BYTES, configured
 
 # All addresses here are made up for the tests.
 
@@ -28,7 +29,7 @@ def test_the_longest_fitting_rule_decides(table):
     assert "Exchange" not in plan_of(judged)
 
 
-def test_the_index_loses_no_rule_that_trying_all_would_find(table):
+def test_the_index_loses_no_rule_that_trying_all_would_find(table, both_plans):
     draw = random.Random(1)
 
     def spell(parts: list[str], glue: str) -> str:
@@ -49,6 +50,28 @@ def test_the_index_loses_no_rule_that_trying_all_would_find(table):
     assert_rows(judge_urls(table([row[:1] for row in wanted], "url string"), rules, default="block"), wanted)
 
 
+def test_rules_may_come_as_a_table_with_nulls_repeats_and_ties(table, both_plans):
+    rules = [("block", "Ads.org", None), ("allow", "ads.org", ""), *[("allow", "ads.org", "/ä b+$")] * 2]
+    cases = [
+        *[("http://x.ads.org/", "x.ads.org", "/", "ads.org", "block")] * 2,
+        ("http://ads.org/ä b+?q", "ads.org", "/ä b+", "ads.org/ä b+$", "allow"),
+        ("http://ads.org/ä b+\n", "ads.org", "/ä b+\n", "ads.org", "block"),
+        ("http://x.org/ads.org", "x.org", "/ads.org", None, "allow"),
+        (None, "", "", None, "allow"),
+    ]
+    pages = table([(1, 2, 3, url) for url, *_ in cases], "page int, address int, `a.b` int, url string")
+    assert_rows(judge_urls(pages, table(rules, RULE_SCHEMA)), [(1, 2, 3, *case) for case in cases])
+
+
+def test_a_blocklist_beyond_the_broadcast_limit_with_a_token_that_every_url_holds(spark, table):
+    blocklist = spark.range(0, 30_000, 3).selectExpr("'block' AS action", "'s' || id || '.com' AS host", "'' AS path")
+    rules = blocklist.union(table([("allow", "com", "/")], RULE_SCHEMA))
+    pages = spark.range(30_000).selectExpr("id", "'http://www.s' || id || '.com/' AS url")
+    with configured(spark, {BROADCAST_BYTES: 100_000}):
+        wanted = [(n, "com/", "allow") if n % 3 else (n, f"s{n}.com", "block") for n in range(30_000)]
+        assert_rows(judge_urls(pages, rules).select("id", "rule", "verdict"), wanted)
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token():
     rules = [UrlRule("block", "ads.example.com", "/banner"), UrlRule("block", "*", "/track*")]
     assert list(index_rules(rules, {"com": 900, "example": 20, "ads": 50})) == ["example", ""]

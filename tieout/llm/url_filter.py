@@ -1,25 +1,30 @@
 """Allowing and blocking URLs by pattern rules, at a cost per URL that does not grow with the number of rules.
 
 Each rule is filed under the one of its literal tokens that the fewest URLs hold. A URL's own tokens fetch the few
-rules that can fit it, and only those run their regular expressions. Pages are judged where they lie, unshuffled.
+rules that can fit it, and only those run their regular expressions.
+
+An index that measures small is broadcast, and pages are judged where they lie. A larger one stays a table and is
+joined to the tokens of the distinct URLs, with frequent tokens such as `com` spread over many tasks.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 from typing import Literal
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
 from tieout.llm.text import ascii_lower, map_texts, or_empty
-from tieout.plans.scratch import small_table
-from tieout.settings import BROADCAST_BYTES, DEFAULTS
+from tieout.plans.lookup import lookup
+from tieout.plans.scratch import materialize, materialize_and_measure, small_table
+from tieout.plans.tiled_join import tiled_join
+from tieout.settings import BROADCAST_BYTES, setting
 
 Action = Literal["allow", "block"]
 
@@ -29,7 +34,10 @@ TOKEN = re.compile("[A-Za-z0-9]+")
 # A token of a pattern is certain to be a whole token of the URL only if neither side of it is left open.
 LITERAL_TOKEN = re.compile("(?<![A-Za-z0-9*])[A-Za-z0-9]+(?![A-Za-z0-9*])")
 EVERY_URL = ""
-MAX_RULE_BYTES = DEFAULTS[BROADCAST_BYTES]
+RULE_SCHEMA = "action string, host string, path string"
+# About what a rule takes in the index of a task: a fixed part, and its pattern as name, token and expression.
+BYTES_PER_RULE = 400
+BYTES_PER_CHARACTER = 4
 
 
 @dataclass(frozen=True)
@@ -57,13 +65,13 @@ class UrlRule:
 
     @property
     def regex(self) -> str:
-        """Matches the start of host and path in one, for the URLs that the rule fits."""
+        """Matches host and path in one, for the URLs that the rule fits. Python and Java read it alike."""
         host = "[^/]*".join(map(re.escape, self.name.removesuffix(self.path).split("*")))
         first, *rest = map(re.escape, self.path.removesuffix("$").split("*"))
-        end = r"\Z" if self.path.endswith("$") else ""
+        end = "(?!.)" if self.path.endswith("$") else ""
         # Each middle part is settled at its first occurrence, so that many wildcards cannot make matching explode.
         path = first + "".join(f"(?>.*?{part})" for part in rest[:-1]) + "".join(f".*{part}" for part in rest[-1:])
-        return rf"(?s)(?:[^/]*\.)?{host}(?![^/]){path}{end}"
+        return rf"(?s)\A(?:[^/]*\.)?{host}(?![^/]){path}{end}"
 
     @property
     def tokens(self) -> set[str]:
@@ -72,27 +80,27 @@ class UrlRule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[UrlRule], default: Action = "allow", url_col: str = "url"
+    pages: DataFrame, rules: Iterable[UrlRule] | DataFrame, default: Action = "allow", url_col: str = "url"
 ) -> DataFrame:
     """`pages` with the `host` and `path` of their URL, the name of the deciding `rule` and its `verdict`.
 
     The longest fitting rule decides, and a blocking one on ties. Where none fits, `rule` is null and the verdict is
     `default`. A URL that is null or has no `://` has an empty host and path. Every row is judged on its own.
-    The rules are copied to every executor, and are refused beyond `MAX_RULE_BYTES` of patterns.
+    `rules` may be a table of any size with the fields of `UrlRule`, in which a null path is empty. A repeated rule
+    counts once, and one that `UrlRule` refuses is an error.
     """
     if default not in ACTIONS:
         raise ValueError(f"The default must be allow or block, not {default!r}")
-    ranked = sorted(set(rules), key=lambda rule: (-len(rule.name), ACTIONS.index(rule.action), rule.name))
-    if sum(len(rule.name) for rule in ranked) > MAX_RULE_BYTES:
-        raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes; apply them as several lists")
-
     host, path = split_url(col(url_col))
-    address = F.concat(host, path)
-    index = index_rules(ranked, _token_counts(pages, address, ranked))
-    decide = partial(_decide, pages.sparkSession.sparkContext.broadcast(index))
-    decision = map_texts(decide, address, "rule string, action string")
-    verdict = F.coalesce(decision["action"], F.lit(default))
-    return pages.withColumns({"host": host, "path": path, "rule": decision["rule"], "verdict": verdict})
+    # Inside a struct, no column of the pages can clash with a working one.
+    rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
+    rows, rules = rows.withColumn("address", F.concat("host", "path")), _listed_if_small(pages.sparkSession, rules)
+    decided = _decide_by_join(rows, rules) if isinstance(rules, DataFrame) else _decide_in_place(rows, rules)
+
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("decision.rule")}
+    added["verdict"] = F.coalesce("decision.action", F.lit(default))
+    own = {name.lower() if name.lower() in added else name: F.col("page")[name] for name in pages.columns}
+    return decided.select(*(value.alias(name) for name, value in (own | added).items()))
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -111,12 +119,67 @@ def index_rules(ranked: Sequence[UrlRule], urls_with: Mapping[str, int]) -> dict
     return dict(index)
 
 
-def _token_counts(pages: DataFrame, address: Column, rules: Sequence[UrlRule]) -> dict[str, int]:
-    """How many of all URLs hold each token of the rules. The result is no larger than the rules."""
-    wanted = small_table(pages.sparkSession, {(token,) for rule in rules for token in rule.tokens}, "token string")
-    tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(TOKEN.pattern), 0))
-    held = pages.select(F.explode(tokens).alias("token")).join(F.broadcast(wanted), "token", "semi")
-    return dict(held.groupBy("token").count().collect())
+def _listed_if_small(spark: SparkSession, rules: Iterable[UrlRule] | DataFrame) -> set[UrlRule] | DataFrame:
+    """The distinct rules: as a set if their index fits a broadcast, and otherwise as a table."""
+
+    def fit(n_rules: int, n_characters: int) -> bool:
+        return BYTES_PER_RULE * n_rules + BYTES_PER_CHARACTER * n_characters <= setting(spark, BROADCAST_BYTES)
+
+    if not isinstance(rules, DataFrame):
+        listed = set(rules)
+        is_small = fit(len(listed), sum(len(rule.name) for rule in listed))
+        return listed if is_small else small_table(spark, map(astuple, listed), RULE_SCHEMA)
+    table, size = materialize_and_measure(
+        rules.select(*(or_empty(F.col(name)).alias(name) for name in ("action", "host", "path"))).distinct(),
+        n_rules=F.count("*"),
+        n_characters=F.expr("nvl(sum(length(host) + length(path)), 0)"),
+    )
+    return {UrlRule(*row) for row in table.collect()} if fit(**size) else table
+
+
+def _tokens() -> Column:
+    return F.array_distinct(F.regexp_extract_all("address", F.lit(TOKEN.pattern), 0))
+
+
+def _decide_in_place(rows: DataFrame, rules: set[UrlRule]) -> DataFrame:
+    """`rows` with their `decision`. Only the rules' tokens are counted, so the counts are no larger than the rules."""
+    spark = rows.sparkSession
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), ACTIONS.index(rule.action), rule.name))
+    wanted = small_table(spark, {(token,) for rule in rules for token in rule.tokens}, "token string")
+    held = rows.select(F.explode(_tokens()).alias("token")).join(F.broadcast(wanted), "token", "semi")
+    index = index_rules(ranked, dict(held.groupBy("token").count().collect()))
+    decide = partial(_decide, spark.sparkContext.broadcast(index))
+    return rows.withColumn("decision", map_texts(decide, F.col("address"), "rule string, action string"))
+
+
+def _decide_by_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """`rows` with their `decision`, which is reached once per distinct address."""
+    addresses = materialize(rows.groupBy("address").count())
+    held = addresses.withColumn("token", F.explode(F.array_append(_tokens(), EVERY_URL)))
+    index = _index_table(rules, held.groupBy("token").agg(F.sum("count").alias("n_urls")))
+    fits = F.regexp_like("address_expected", "regex_actual")
+    fitting = tiled_join(held.drop("count"), index, ["token"], keep=fits).selectExpr(
+        "address_expected AS address", "rule_actual AS rule", "action_actual AS action"
+    )
+    best = F.expr("min_by(struct(rule, action), struct(-length(rule), action = 'allow', rule)) AS decision")
+    return lookup(rows, fitting.groupBy("address").agg(best), ["address"], "left")
+
+
+def _index_table(rules: DataFrame, urls_with: DataFrame) -> DataFrame:
+    """`index_rules` for tables: each `rule`, with its `action` and `regex`, under its rarest `token`."""
+    compiled = rules.mapInArrow(_compile, "rule string, action string, regex string, tokens array<string>")
+    offers = materialize(compiled).withColumn("token", F.explode("tokens")).drop("tokens")
+    rarities = offers.groupBy("token").agg(F.count("*").alias("n_rules")).join(urls_with, "token", "left")
+    rarest = F.expr("min_by(token, struct(nvl(n_urls, 0), n_rules, token)) AS token")
+    return materialize(lookup(offers, rarities, ["token"], "inner").groupBy("rule", "action", "regex").agg(rarest))
+
+
+def _compile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entry(rule: UrlRule) -> dict:
+        return {"rule": rule.name, "action": rule.action, "regex": rule.regex, "tokens": [*rule.tokens] or [EVERY_URL]}
+
+    for batch in filter(len, batches):
+        yield pa.RecordBatch.from_pylist([entry(UrlRule(**fields)) for fields in batch.to_pylist()])
 
 
 def _decide(index: Broadcast, addresses: list[bytes]) -> pa.Array:
