@@ -10,7 +10,7 @@ from tieout.functions.columns import all_of, col, first_label, quoted, require_d
 from tieout.functions.digest import DIGEST, with_digest
 from tieout.functions.tolerance import DEFAULT_TOLERANCE, MAX_PRECISION, Tolerance, agrees, is_floating
 from tieout.operators.exact import SURPLUS, surplus
-from tieout.plans.allotment import allot
+from tieout.plans.allotment import allot_in_circles
 from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.nearby import join_nearby
 from tieout.plans.scratch import materialize, materialize_and_measure, union_all
@@ -109,9 +109,10 @@ class _Sums:
         equal = join_nearby(parts, wholes, ["__group", IS_EXPECTED], [*self._amounts], self._tolerance, self._add_up())
 
         options = (
-            equal.selectExpr("array_append(parts_expected, pool_actual) AS pools")
-            .selectExpr("pools", "explode(array_distinct(pools)) AS pool")
+            equal.selectExpr("__group_expected AS circle", "array_append(parts_expected, pool_actual) AS pools")
+            .withColumn("pool", F.explode(F.array_distinct("pools")))
             .selectExpr(
+                "circle",
                 "concat(size(pools), md5(array_join(pools, ''))) AS option",
                 "pool",
                 "size(pools) - size(array_remove(pools, pool)) AS needs",
@@ -120,7 +121,7 @@ class _Sums:
         options, found = materialize_and_measure(options, n=F.count("*"))
         if not found["n"]:
             return options.selectExpr("pool AS __row", "option AS match_id")
-        allotted = allot(pooled.selectExpr("pool", "__row AS member"), options)
+        allotted = allot_in_circles(pooled.selectExpr("pool", "__row AS member"), options)
         return allotted.selectExpr("member AS __row", "md5(concat_ws(':', option, instance)) AS match_id")
 
     def _against_the_rest(self, rows: DataFrame) -> DataFrame:

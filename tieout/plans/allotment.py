@@ -1,40 +1,90 @@
-"""Handing out interchangeable members to competing options, best option first, so that no member is used twice."""
+"""Handing out interchangeable members to competing options, best option first, so that no member is used twice.
 
+Options are filled in passes over all tasks; in each, those go ahead that are the first of each of their pools. Where
+options compete only within known circles, those of ordinary size are filled in turn in one pass, with the same result.
+"""
+
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.running import in_group, running_totals, so_far
+from tieout.plans.repeat import expand_ranges
+from tieout.plans.running import running_totals, so_far
 from tieout.plans.scratch import materialize, union_all
 
+# The `winner` takes the members of a pool from rank `first` to rank `last`, `each` of them per instance.
+SHARES = "pool string, winner string, each long, first long, last long"
+SHARES_PER_BATCH = 10_000
+
 
 def allot(members: DataFrame, options: DataFrame) -> DataFrame:
     """Each `member` that is used, with its `option` and which `instance` of that option, from 1, it belongs to.
 
     `members` has one row per `pool` and `member`. `options` has one row per `option` and `pool`, with the number of
     members that one instance `needs` of it. Options are filled in ascending order, each as often as its pools allow,
-    with the smallest members first. In one pass, all options go ahead that are the first of each of their pools.
+    with the smallest members first. Both tables are read more than once.
     """
-    ranked = running_totals(members, ["pool"], ["member"], {"n": F.count("*")})
-    waiting = materialize(ranked.select("pool", "member", so_far("n").alias("rank"), in_group("n").alias("stock")))
-    options = lookup(options, waiting.where("rank = 1").select("pool", "stock"), ["pool"], "left")
-    same_option, allotted = Window.partitionBy("option"), []
+    return _seat(members, _fill_in_passes(_with_stock(options, members)))
+
+
+def allot_in_circles(members: DataFrame, options: DataFrame) -> DataFrame:
+    """`allot`, for pools and options named by text, where each option has a `circle` and circles share no pool."""
+    stocked, hot = _with_stock(options, members), find_hot_groups(options, ["circle"])
+    if not hot:
+        return _seat(members, _fill_in_turn(stocked))
+    return _seat(members, _fill_in_turn(stocked.where(~hot.is_hot)).union(_fill_in_passes(stocked.where(hot.is_hot))))
+
+
+def _with_stock(options: DataFrame, members: DataFrame) -> DataFrame:
+    stocks = members.groupBy("pool").agg(F.count("*").alias("stock"))
+    return lookup(options, stocks, ["pool"], "left").fillna({"stock": 0})
+
+
+def _seat(members: DataFrame, shares: DataFrame) -> DataFrame:
+    seats = expand_ranges(shares.withColumn("start", F.col("first")), ["pool"], "first", "last", "rank")
+    ranked = running_totals(members, ["pool"], ["member"], {"n": F.count("*")}).withColumn("rank", so_far("n"))
+    seated = seats.join(ranked, ["pool", "rank"])
+    return seated.selectExpr("member", "winner AS option", "(rank - start) div each + 1 AS instance")
+
+
+def _fill_in_turn(options: DataFrame) -> DataFrame:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        demands = (demand for batch in batches for demand in batch.to_pylist())
+        shares = (share for _, circle in groupby(demands, itemgetter("circle")) for share in _fill_circle(circle))
+        while some := list(islice(shares, SHARES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return options.repartition("circle").sortWithinPartitions("circle", "option").mapInArrow(fill, SHARES)
+
+
+def _fill_circle(demands: Iterable[dict]) -> Iterator[dict]:
+    used = Counter()
+    for option, own in groupby(demands, itemgetter("option")):
+        pools = [(demand["pool"], demand["needs"], demand["stock"]) for demand in own]
+        if times := min((stock - used[pool]) // needs for pool, needs, stock in pools):
+            for pool, needs, _ in pools:
+                first = used[pool] + 1
+                used[pool] += times * needs
+                yield {"pool": pool, "winner": option, "each": needs, "first": first, "last": used[pool]}
+
+
+def _fill_in_passes(options: DataFrame) -> DataFrame:
+    share = "pool", "option AS winner", "needs AS each", "used + 1 AS first", "used + times * needs AS last"
+    same_option, options, shares = Window.partitionBy("option"), options.withColumn("used", F.lit(0)), []
     while True:
-        times = F.min(F.expr("nvl(stock, 0) div needs")).over(same_option)
+        times = F.min(F.expr("(stock - used) div needs")).over(same_option)
         options = materialize(options.withColumn("times", times).where("times > 0"))
-        firsts = Lookup(options.groupBy("pool").agg(F.min("option").alias("first")), ["pool"])
-        if firsts.is_empty:
-            nothing = waiting.limit(0).join(options, "pool").selectExpr("member", "option", "rank AS instance")
-            return union_all([nothing, *allotted])
-
-        voted = firsts.join(options, "inner").withColumn("wins", F.bool_and(F.expr("option = first")).over(same_option))
-        winners = voted.where("wins").selectExpr("pool", "option AS winner", "needs AS each", "times * needs AS used")
-        taken = Lookup(winners, ["pool"])
-        served = taken.join(waiting, "left")
-        allotted.append(
-            served.where("rank <= used").selectExpr("member", "winner AS option", "(rank - 1) div each + 1 AS instance")
-        )
-        waiting = served.selectExpr("pool", "member", "rank - nvl(used, 0) AS rank").where("rank > 0")
-        if not taken.is_small:
-            waiting = materialize(waiting)
-        options = taken.join(options, "left").selectExpr("option", "pool", "needs", "stock - nvl(used, 0) AS stock")
+        leaders = Lookup(options.groupBy("pool").agg(F.min("option").alias("leader")), ["pool"])
+        if leaders.is_empty:
+            return union_all(shares or [options.selectExpr(*share)])
+        wins = F.bool_and(F.expr("option = leader")).over(same_option)
+        won = Lookup(leaders.join(options, "inner").withColumn("wins", wins).where("wins").selectExpr(*share), ["pool"])
+        shares.append(won.table)
+        options = won.join(options, "left").selectExpr("option", "pool", "needs", "stock", "nvl(last, used) AS used")
