@@ -1,8 +1,10 @@
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from tieout.llm.chat import ChatTemplate, rotate_perspectives
 from tieout.settings import SLICE_ROWS, configured
+from tieout.warehouse import equivalent_sql
 
 # All chat turns here are made up for the tests.
 TURNS = "conv_id long, turn int, role string, text string"
@@ -45,5 +47,28 @@ def test_a_huge_conversation_is_split_into_parts_that_lose_no_turn(spark, table)
     assert said == [text for _, _, speaker, text in turns if speaker == "c"]
 
 
+def test_every_participant_gets_all_turns_when_one_turn_exceeds_a_part(table, both_plans):
+    question = "why? " * 60
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", question), (1, 2, "bob", "Because")]
+    rotated = rotate_perspectives(table(turns, TURNS), BRACKETS, part_chars=250).collect()
+    as_ann, as_bob = (f"[[system\nBe kind]][[{role}\n{question}]]" for role in ("assistant", "user:ann"))
+    assert [(row.speaker, row.text, [row.text[a:b] for a, b in row.loss_spans]) for row in sorted(rotated)] == [
+        ("ann", as_ann, [question + "]]"]),
+        ("bob", as_bob, []),
+        ("ann", as_ann + "[[user:bob\nBecause]]", []),
+        ("bob", as_bob + "[[assistant\nBecause]]", ["Because]]"]),
+    ]
+
+
+def test_later_parts_repeat_the_opening_and_latest_system_turns_as_the_sql_does(table, both_plans):
+    speakers = ["system"] * 3 + ["ann", "system", "bob", "system", "ann", "bob", "cy"]
+    turns = [(None, n, speaker, str(n) * (260_000 if n in (1, 5, 8) else 1)) for n, speaker in enumerate(speakers)]
+    rotated = rotate_perspectives(table(turns, TURNS)).orderBy("part", "speaker").toArrow().to_pylist()
+    assert [line[0] for line in rotated[-1]["text"].splitlines()[1::2]] == list("012689")
+    database = duckdb.connect().register("conversations", table(turns, TURNS).toArrow())
+    wanted = database.sql(equivalent_sql("tieout.llm")["chat_perspectives"]).order("part, speaker").fetchall()
+    assert [tuple(row.values()) for row in rotated] == wanted
+
+
 def test_an_empty_table_gives_no_example(table):
     assert rotate_perspectives(table([], TURNS)).collect() == []

@@ -15,6 +15,7 @@ from tieout.functions.columns import ascending, col, record
 from tieout.llm.arrays import let, running
 from tieout.llm.text import or_empty
 from tieout.plans.hot_groups import find_hot_groups
+from tieout.plans.lookup import join_on_keys
 from tieout.plans.running import sliced_running_totals, so_far
 
 UNKNOWN_SPEAKER = "unknown"
@@ -51,13 +52,15 @@ def rotate_perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per conversation and participant: the id, `part`, `speaker`, `n_turns`, `text` and `loss_spans`.
+    """One row per part and participant: the id, `part`, `speaker`, `n_turns`, `text` and `loss_spans`.
 
     The spans, in code points with the end exclusive, cover each of the speaker's texts with its end marker.
     `system_speakers` keep the role `system` and get no perspective, so a conversation of only them gives no row.
 
-    A conversation beyond about `part_chars` continues in further parts of whole turns, each rendered for those who
-    speak in it. No turn is cut or lost, and no task holds more than a part of a huge conversation.
+    A conversation beyond about `part_chars` continues in further parts of whole turns, so that a huge one is never
+    gathered. Every part is rendered for every participant of the conversation, with no spans for one who is silent in
+    it. A later part first repeats the opening system turns, the latest system turn and the preceding turn. These count
+    in `n_turns` but get no span, so each turn is learned once.
 
     Turns are ordered by number, null last, and on ties by speaker and text. A repeated row counts once. A null speaker
     is `unknown`, a null text is empty, and rows with a null id form one conversation.
@@ -71,19 +74,22 @@ def rotate_perspectives(
         or_empty(col(text_col)).alias("text"),
     )
     system = F.lit(list(system_speakers)).cast("array<string>")
-    views = _parts(rows, part_chars).withColumn("speaker", F.explode(F.array_except("turns.speaker", system)))
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker"), system, template))
+    views = _parts(rows, part_chars, system).withColumn("speaker", F.explode("participants"))
+    turns = F.concat("context", "turns")
+    messages = F.transform(
+        turns, lambda turn, index: _message(turn, index >= F.size("context"), F.col("speaker"), system, template)
+    )
     return views.select(
         F.col("id").alias(id_col),
         "part",
         "speaker",
-        F.size("turns").alias("n_turns"),
+        F.size(turns).alias("n_turns"),
         F.inline(F.array(let(messages, lambda own: _example(own, template)))),
     )
 
 
-def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """The ordered `turns` of each `part`. Ordinary conversations take one shuffle; huge ones are sliced."""
+def _parts(rows: DataFrame, part_chars: int, system: Column) -> DataFrame:
+    """The ordered `turns` of each `part`, `_with_context`. Ordinary conversations take one shuffle, huge ones more."""
     chars = (F.length("text") + F.length("speaker") + FRAME_CHARS).cast("bigint")
 
     def gather(measured: DataFrame) -> DataFrame:
@@ -98,12 +104,37 @@ def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
 
     hot = find_hot_groups(rows, ["id"], ORDER)
     if not hot:
-        return gather(in_one_task_each(rows))
+        return _with_context(gather(in_one_task_each(rows)), system)
     sliced = sliced_running_totals(rows.where(hot.is_hot), ["id"], ORDER, {"chars": F.max(chars)}, hot)
-    return gather(in_one_task_each(rows.where(~hot.is_hot))).union(gather(sliced))
-
-
-def _message(turn: Column, assistant: Column, system: Column, template: ChatTemplate) -> Column:
+    ordinary, huge = gather(in_one_task_each(rows.where(~hot.is_hot))), gather(sliced)
+    # Of a huge conversation, only the speakers and the turns that may be repeated come together in one task.
+    contexts = _with_context(huge, system).drop("turns").hint("merge")
+    return _with_context(ordinary, system).unionByName(join_on_keys(huge, contexts, ["id", "part"], "inner"))
+
+
+def _with_context(parts: DataFrame, system: Column) -> DataFrame:
+    """Adds the `participants` of the whole conversation, and the earlier turns that a part repeats as `context`."""
+    is_system = F.transform("turns", lambda turn: F.array_contains(system, turn["speaker"]))
+    instructions = F.filter("turns", lambda turn: F.array_contains(system, turn["speaker"]))
+    edges = {
+        "speakers": F.array_except("turns.speaker", system),
+        "leading": F.slice("turns", 1, F.array_position(F.array_append(is_system, False), False) - 1),
+        "instruction": F.try_element_at(instructions, F.lit(-1)),
+        "closing": F.element_at("turns", -1),
+    }
+    in_order = Window.partitionBy("id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens = F.coalesce(F.max(F.size("speakers")).over(earlier), F.lit(0)) == 0
+    marked = parts.withColumns(edges).withColumn("opening", F.when(opens, F.col("leading")))
+
+    latest = F.array(F.last("instruction", ignorenulls=True).over(earlier), F.lag("closing").over(in_order))
+    context = F.array_union(F.flatten(F.collect_list("opening").over(earlier)), F.array_compact(latest))
+    participants = F.array_distinct(F.flatten(F.collect_set("speakers").over(whole)))
+    return marked.select("id", "part", "turns", context.alias("context"), participants.alias("participants"))
+
+
+def _message(turn: Column, is_new: Column, assistant: Column, system: Column, template: ChatTemplate) -> Column:
     is_own = turn["speaker"] == assistant
     name = template.defuse(F.regexp_replace(turn["speaker"], r"\s", "_"))
     role = (
@@ -114,14 +145,14 @@ def _message(turn: Column, assistant: Column, system: Column, template: ChatTemp
     return record(
         head=F.concat(F.lit(template.start), role, F.lit("\n")),
         body=F.concat(template.defuse(turn["text"]), F.lit(template.end)),
-        is_own=is_own,
+        is_learned=is_own & is_new,
     )
 
 
 def _example(messages: Column, template: ChatTemplate) -> Column:
     def loss_span(message: Column, after: Column) -> Column:
         end = after - len(template.between)
-        return F.when(message["is_own"], record(start=end - F.length(message["body"]), end=end))
+        return F.when(message["is_learned"], record(start=end - F.length(message["body"]), end=end))
 
     rendered = F.transform(messages, lambda own: F.concat(own["head"], own["body"], F.lit(template.between)))
     spans = F.zip_with(messages, running(F.transform(rendered, lambda turn: F.length(turn))), loss_span)
