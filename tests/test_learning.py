@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows
+from tieout.learning import linkage
 from tieout.learning.clusters import incidents, mismatch_clusters
 from tieout.learning.linkage import LinkField, link_records, similar_text
 from tieout.learning.tolerances import learned_tolerances
@@ -127,6 +128,31 @@ def test_any_number_of_accounts_at_one_address_link_by_their_names(tables, n_acc
     assert_rows(found.select("old_id", "new_id"), [(number, -1 - number) for number in range(n_accounts)])
 
 
+@pytest.mark.parametrize("n_accounts", [2, 5, 5000])
+def test_accounts_at_one_address_link_when_renamed_by_many_edits(tables, n_accounts):
+    expected = [(number, f"trader {number * 7919 % 100_000:05d} limited", "1 quay", 7) for number in range(n_accounts)]
+    actual = [(-1 - number, name + " (moved)", *rest) for number, name, *rest in expected]
+    fields = [LinkField(name, F.col(name), similar_text(0.3), identifying=True) for name in ("name", "street")]
+    fields.append(LinkField("opened", F.col("opened"), identifying=True))
+    found = link_records(*tables(expected, actual, "id int, name string, street string, opened int"), "id", fields)
+    assert_rows(found.select("old_id", "new_id"), [(number, -1 - number) for number in range(n_accounts)])
+
+
+@pytest.mark.parametrize("is_crowd", [False, True])
+def test_namesakes_link_by_their_other_fields_even_if_their_best_partner_is_taken(tables, monkeypatch, is_crowd):
+    if is_crowd:
+        monkeypatch.setattr(linkage, "CROWD_RECORDS", 1)
+    sizes = [0, 1, *range(100, 1100, 100)]
+    expected = [(number, "trader", size, size) for number, size in enumerate(sizes)]
+    actual = [(100 + number, "trader", size + 3, size + 3) for number, size in enumerate(sizes)]
+    fields = [LinkField("name", F.col("name"), similar_text(0.3), identifying=True)]
+    fields += [LinkField(name, F.col(name), lambda one, other, _: F.abs(one - other) < 5) for name in ("x", "y")]
+    found = link_records(*tables(expected, actual, "id int, name string, x int, y int"), "id", fields)
+    links = dict(found.select("old_id", "new_id").collect())
+    assert {links.pop(0, None), links.pop(1, None)} == {100, 101}
+    assert links == {number: 100 + number for number in range(2, len(sizes))}
+
+
 def test_thirty_incidents_that_differ_in_size_time_or_place_give_thirty_clusters(tables):
     draw, expected, actual = random.Random(3), [], []
     # The second depot's trouble starts the day after the first one's ends.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,19 @@ from tieout.operators.keys import one_sided_rows
 from tieout.plans.allotment import allot
 from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.scratch import materialize, materialize_and_measure, union_all
-from tieout.plans.sides import IS_EXPECTED, SIDES, both, on_side, side_counts, unstack, with_suffix, zip_sides
+from tieout.plans.sides import (
+    ACTUAL,
+    EXPECTED,
+    IS_EXPECTED,
+    SIDES,
+    both,
+    on_side,
+    side_counts,
+    stack,
+    unstack,
+    with_suffix,
+    zip_sides,
+)
 from tieout.plans.similar_text import join_similar_text
 from tieout.plans.tiled_join import tiled_join
 
@@ -31,6 +43,10 @@ LINK_PRIOR = np.array([0.1, 0.1, 0.1, 1.0])
 CHANCE_PRIOR = 0.5
 STRANGERS_PER_RECORD = 16
 CONVERGED = 1e-9
+# How much each outcome tells against a pair, for choosing the pairs from which the true weights are learned.
+UNLIKENESS = [2, 4, 2, 1, 0]
+# A block with more records than this on both sides links its most alike pairs first, and then pairs what is left.
+CROWD_RECORDS = 1_000
 
 Tally = tuple[np.ndarray, np.ndarray]
 
@@ -65,9 +81,12 @@ def link_records(
     """Lost ids `old_<key>` and new ids `new_<key>` that are likely the same record, one-to-one and likeliest first.
 
     Gives the `match_probability`, the `match_weight` (the evidence in bits) and the `changed_fields`. Two records are
-    weighed if the values they share single one of them out. Where many share them, each new record is weighed against
-    those of them with the nearest name; names more than `name_edits` apart are not near. Records that are alike in
-    every field pair in the order of their ids.
+    weighed if they share an identifying value, or all values but one. In a crowd, where over `CROWD_RECORDS` on each
+    side share it, the most alike pairs are linked first and all pairs of the remaining records are weighed after that.
+    Names up to `name_edits` apart are found there by an index; other records take time in the square of the crowd.
+
+    Of equally likely pairs, that with the nearer names goes first. Records that are alike in every field pair in the
+    order of their ids.
     """
     slots = {f"field_{index}": field for index, field in enumerate(fields)}
     values = [col(key), *(field.value for field in fields)]
@@ -76,19 +95,47 @@ def link_records(
     records = materialize(profiled.drop(*DIGEST))
     profiles, sizes = materialize_and_measure(records.drop("id").distinct(), **dict(zip(SIDES, side_counts())))
 
+    identifying = [slot for slot, field in slots.items() if field.identifying]
+    name = next((slot for slot in identifying if _is_loose_text(slots[slot], slot, profiles)), None)
     outcomes = F.array(*(_outcome(field, slot, profiles) for slot, field in slots.items())).alias("outcomes")
-    found = [_singled_out(profiles, slots), *_nearest_names(profiles, slots, name_edits)]
-    candidates = materialize(union_all(pairs.select(*both("profile"), outcomes) for pairs in found).distinct())
+    distance = (F.coalesce(F.levenshtein(*both(name)), F.lit(0)) if name else F.lit(0)).alias("distance")
+    compared = [*both("profile"), outcomes, distance]
+
+    subsets = [subset for size in range(len(identifying)) for subset in combinations(identifying, size + 1)]
+    blocked, widest = (_in_blocks(profiles, list(slots), own) for own in (subsets, list(zip(identifying))))
+    block_sizes = blocked.groupBy("block").agg(*side_counts())
+    crowds = Lookup(block_sizes.where(F.least(*both("n")) > CROWD_RECORDS), ["block"])
+    found = [_block_pairs(crowds.join(blocked, "anti"))]
+    if not crowds.is_empty:
+        near, unserved = _nearest_names(materialize(crowds.join(widest, "semi")), name, name_edits)
+        # The distance stands in for the name's outcome, so that each pair of names is aligned only once.
+        others = [F.lit(EQUAL) if slot == name else _outcome(field, slot, profiles) for slot, field in slots.items()]
+        tried = _block_pairs(unserved).select(*both("profile"), F.array(*others).alias("outcomes"), distance)
+        found += [*near, _most_alike(tried, profiles, len(slots))]
+    candidates = materialize(union_all(pairs.select(*compared) for pairs in found))
+
+    # A record has one true partner at most. Learning from all pairs of a block would take neighbours for links.
+    examples = materialize(_most_alike(candidates, profiles, len(slots)).select(*compared))
     strangers = _strangers(profiles, max(sizes.values())).select(*both("profile"), outcomes)
-    strangers = strangers.join(candidates, ["profile_expected", "profile_actual"], "anti")
+    strangers = strangers.join(examples, ["profile_expected", "profile_actual"], "anti")
     chance = _chance_rates(profiles, list(slots), _tally(strangers, len(slots)))
-    prior, weights = _fit(_tally(candidates, len(slots)), chance, math.prod(sizes.values()))
+    prior, weights = _fit(_tally(examples, len(slots)), chance, math.prod(sizes.values()))
 
     weight = sum(F.lit(row.tolist())[F.col("outcomes")[index]] for index, row in enumerate(weights))
     probability = 1 / (1 + F.pow(2.0, F.col("doubt") - prior))
-    likely = candidates.withColumn("doubt", -weight).where(probability >= min_probability)
+    links = []
+    while True:
+        likely = candidates.withColumn("doubt", -weight).where(probability >= min_probability)
+        likely, left = materialize_and_measure(likely.distinct(), n=F.count("*"))
+        if links and not left["n"]:
+            break
+        links.append(materialize(_one_to_one(records, likely)))
+        linked = stack(*(links[-1].select(own.alias("id")) for own in both("id")))
+        records = materialize(lookup(records, linked, ["id", IS_EXPECTED], "anti"))
+        candidates = _block_pairs(widest.join(records.select("profile").distinct(), "profile")).select(*compared)
+
     changed = (F.when(~F.col("outcomes")[i].isin(UNKNOWN, EQUAL), field.name) for i, field in enumerate(fields))
-    return _one_to_one(records, likely).select(
+    return union_all(links).select(
         F.col("id_expected").alias(f"old_{key}"),
         F.col("id_actual").alias(f"new_{key}"),
         probability.alias("match_probability"),
@@ -111,47 +158,47 @@ def _outcome(field: LinkField, slot: str, profiles: DataFrame) -> Column:
     return outcome.otherwise(DIFFERENT)
 
 
-def _in_blocks(profiles: DataFrame, subsets: Sequence[Sequence[str]], *more: Column) -> tuple[DataFrame, DataFrame]:
-    """Each record in the `block` of each subset of fields that it has values for, and each block's `smaller` side."""
+def _in_blocks(profiles: DataFrame, slots: Sequence[str], subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """Each record in the `block` of each subset of fields that it has values for, and of all its values but one."""
     blocks = [F.when(all_of(map(F.isnotnull, subset)), F.xxhash64(F.lit(str(subset)), *subset)) for subset in subsets]
-    blocked = profiles.withColumn("block", F.explode(F.array(*blocks, *more))).where("block IS NOT NULL")
-    sizes = blocked.groupBy("block").agg(*side_counts()).selectExpr("block", "least(n_expected, n_actual) AS smaller")
-    return blocked, sizes
+    nearly_all = (F.xxhash64(F.lit(omitted), *(slot for slot in slots if slot != omitted)) for omitted in ["", *slots])
+    return profiles.withColumn("block", F.explode(F.array(*blocks, *nearly_all))).where("block IS NOT NULL")
 
 
-def _singled_out(profiles: DataFrame, slots: dict[str, LinkField]) -> DataFrame:
-    """The pairs that share identifying values, or all values but one, that no other record on one side has."""
-    identifying = [slot for slot, field in slots.items() if field.identifying]
-    subsets = [subset for size in range(len(identifying)) for subset in combinations(identifying, size + 1)]
-    nearly_all = (F.xxhash64(F.lit(omitted), *(slot for slot in slots if slot != omitted)) for omitted in ["", *slots])
-    blocked, sizes = _in_blocks(profiles, subsets, *nearly_all)
-    return tiled_join(*unstack(lookup(blocked, sizes.where("smaller = 1"), ["block"], "semi")), ["block"])
+def _block_pairs(blocked: DataFrame) -> DataFrame:
+    """Every pair of records that share a block, once however many they share."""
+    before = Window.partitionBy("profile").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    marked = materialize(blocked.withColumn("earlier", F.collect_list("block").over(before)))
+    return tiled_join(*unstack(marked), ["block"], keep=~F.arrays_overlap(*both("earlier")))
 
 
-def _nearest_names(profiles: DataFrame, slots: dict[str, LinkField], name_edits: int) -> list[DataFrame]:
-    """Among the several records that share an identifying value, each new one with the old ones of the nearest name."""
-    identifying = [slot for slot, field in slots.items() if field.identifying]
-    name = next((slot for slot in identifying if _is_loose_text(slots[slot], slot, profiles)), None)
+def _nearest_names(crowded: DataFrame, name: str | None, name_edits: int) -> tuple[list[DataFrame], DataFrame]:
+    """New records with the old ones of the nearest name in their block, and `crowded` without the new ones served."""
     if not name:
-        return []
-    others = [slot for slot in identifying if slot != name]
-    blocked, sizes = _in_blocks(profiles.where(F.isnotnull(name)), [others, *zip(others)])
-    crowds = Lookup(sizes.where("smaller > 1"), ["block"])
-    if crowds.is_empty:
-        return []
-    crowded, same_name = crowds.join(blocked, "semi"), ["block", IS_EXPECTED, name]
-    counted = lookup(crowded, crowded.groupBy(*same_name).count(), same_name, "inner")
-    # Old namesakes have a lane of their own that new namesakes do not enter, since their names single nobody out.
-    lanes = f"if({IS_EXPECTED}, array(count > 1), if(count > 1, array(false), array(false, true)))"
-    old, searching = unstack(materialize(counted.withColumn("lane", F.explode(F.expr(lanes)))))
-    found = []
+        return [], crowded
+    old, new = unstack(crowded)
+    # Namesakes are told apart by their other fields, since their names single nobody out.
+    unique = new.where(F.isnotnull(name)).groupBy("block", name).count().where("count = 1")
+    searching, found, served = materialize(lookup(new, unique, ["block", name], "semi")), [], []
     for edits in range(name_edits + 1):
-        found.append(materialize(join_similar_text(old, searching, ["block", "lane"], name, edits)))
-        served = found[-1].selectExpr("block_actual AS block", "profile_actual AS profile")
-        searching, left = materialize_and_measure(searching.join(served, ["block", "profile"], "anti"), n=F.count("*"))
+        found.append(materialize(join_similar_text(old.where(F.isnotnull(name)), searching, ["block"], name, edits)))
+        served.append(found[-1].selectExpr("block_actual AS block", "profile_actual AS profile"))
+        searching = searching.join(served[-1], ["block", "profile"], "anti")
+        searching, left = materialize_and_measure(searching, n=F.count("*"))
         if not left["n"]:
             break
-    return found
+    return found, stack(old, new.join(union_all(served), ["block", "profile"], "anti"), old.columns)
+
+
+def _most_alike(pairs: DataFrame, profiles: DataFrame, n_fields: int) -> DataFrame:
+    """Each new record with the old one of its `pairs` that is least unlike it, and of those nearest in name."""
+    unlikeness = sum(F.lit(UNLIKENESS)[F.col("outcomes")[index]] for index in range(n_fields)).cast("bigint")
+    # One number holds the order and a tag of the old record, so that the best pair is found without sorting them all.
+    tag = F.pmod(F.xxhash64("profile_expected"), F.lit(2**36))
+    rank = (unlikeness * 2**14 + F.least("distance", F.lit(2**14 - 1))) * 2**36 + tag
+    best = materialize(pairs.groupBy("profile_actual").agg((F.min(rank) % 2**36).alias("tag")))
+    old, new = unstack(profiles)
+    return best.join(with_suffix(new, ACTUAL), "profile_actual").join(with_suffix(old, EXPECTED), F.col("tag") == tag)
 
 
 def _strangers(profiles: DataFrame, n_on_larger_side: int) -> DataFrame:
@@ -217,7 +264,8 @@ def _fit(candidates: Tally, chance: np.ndarray, n_pairs: int) -> tuple[float, np
 def _one_to_one(records: DataFrame, likely: DataFrame) -> DataFrame:
     """The ids behind the `likely` pairs of profiles, with the pair's `doubt` and `outcomes`; each id once."""
     members = records.select(F.col("profile").alias("pool"), F.struct("id", IS_EXPECTED).alias("member")).distinct()
-    option = F.struct("doubt", F.md5(F.concat_ws(":", *both("profile"))).alias("draw"), "outcomes").alias("option")
+    draw = F.md5(F.concat_ws(":", *both("profile"))).alias("draw")
+    option = F.struct("doubt", "distance", draw, "outcomes").alias("option")
     options = likely.select(option, F.explode(F.array(*both("profile"))).alias("pool"), F.lit(1).alias("needs"))
     allotted = allot(members, options).select("option", "instance", "member.*")
     links = zip_sides(allotted, ["option", "instance"], ["id"]).select("option.doubt", *both("id"), "option.outcomes")
