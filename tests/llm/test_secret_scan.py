@@ -74,6 +74,18 @@ def test_random_keys_are_found_by_encoding_and_words_and_patterns_are_not(table)
     assert not any(spans[len(keys) :])
 
 
+def test_short_keys_and_keys_joined_to_a_prefix_are_found_in_their_own_encoding(table):
+    draw = random.Random(5)
+    short = ["".join(draw.choices(ascii_uppercase + "234567", k=16)) for _ in range(100)]
+    joined = ["key-" + "".join(draw.choices("0123456789ABCDEF", k=40)) + "/old" for _ in range(100)]
+    ordinary = ["Durchschnittlich", "state-of-the-art", "docs/internationalization_notes", "2025-01-31_backup"]
+    found = find_secrets(table(zip(f"é {token}." for token in short + joined + ordinary), "text string"))
+    spans = [row.secrets for row in found.collect()]
+    assert spans[:100].count([("base32", 2, 18)]) >= 0.97 * sum(not key.isalpha() for key in short)
+    assert spans[100:200].count([("base16", 6, 46)]) >= 97
+    assert not any(spans[200:])
+
+
 def test_the_bar_rises_only_for_lengths_at_which_lookalikes_abound(table):
     draw = random.Random(3)
 

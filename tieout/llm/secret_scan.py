@@ -22,10 +22,16 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": ("[0-9a-f]{24,}", 0, 24),
 }
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+# The bar takes every token with a p-value above one half for a key, and short names and codes get there too.
+SHORTEST_KEY = 16
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{SHORTEST_KEY},}}"
+# A key joined to a prefix or a path has an encoding of its own.
+PIECE = f"[A-Za-z0-9+]{{{SHORTEST_KEY},}}"
 BANDS_PER_DOUBLING = 2
 # A token whose p-value is below one half to this power is not random, however few tokens are like it.
 MAX_SURPRISE = 12
+# Chance gives a token this shape even more rarely, yet the battery alone cannot rule out every short word.
+PLAIN_WORD = r"\A[A-Za-z][a-z]+\z"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, text_col: str = "text") -> DataFrame:
@@ -33,12 +39,15 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, text_col:
 
     Spans are ordered by start, and then by kind as in `PATTERNS`. Matches of a pattern are leftmost and do not overlap
     each other, and always count. A random token has its encoding as its kind, and is left out if a match covers it.
+    Of a token that is not random as a whole, the pieces between `/`, `_` and `-` are judged on their own.
     A null or empty text has an empty list. Equal texts get equal lists, and repeats do not move the bar.
     """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError(f"The false discovery rate must be at least 0 and below 1, not {false_discovery_rate}")
     text = or_empty(col(text_col))
-    bars = _bars(docs.select(F.explode(_find(text, CANDIDATE)).alias("token")), false_discovery_rate)
+    tokens = docs.select(F.explode(_find(text, CANDIDATE)).alias("token"))
+    with_pieces = F.array_append(_find(F.col("token"), PIECE), F.col("token"))
+    bars = _bars(tokens.select(F.explode(with_pieces).alias("token")), false_discovery_rate)
     spans = [*(_pattern_spans(text, order, kind) for order, kind in enumerate(PATTERNS)), _random_spans(text, bars)]
     return docs.withColumn("secrets", let(F.sort_array(F.concat(*spans)), _without_covered))
 
@@ -76,7 +85,15 @@ def _random_spans(text: Column, bars: dict[str, int]) -> Column:
     def clears_bar(match: Column) -> Column:
         return let(_grade(match["value"]), lambda grade: grade["surprise"] <= bar_of[grade["stratum"]])
 
-    passing = F.filter(_matches(text, CANDIDATE), clears_bar)
+    def whole_or_pieces(match: Column) -> Column:
+        def in_text(piece: Column) -> Column:
+            start = match["start"]
+            return record(start=start + piece["start"], end=start + piece["end"], value=piece["value"])
+
+        pieces = F.filter(_matches(match["value"], PIECE), lambda piece: piece["value"] != match["value"])
+        return F.when(clears_bar(match), F.array(match)).otherwise(F.transform(F.filter(pieces, clears_bar), in_text))
+
+    passing = F.flatten(F.transform(_matches(text, CANDIDATE), whole_or_pieces))
     return F.transform(passing, lambda match: _span(match, len(PATTERNS), infer_encoding(match["value"])))
 
 
@@ -86,7 +103,8 @@ def _grade(token: Column) -> Column:
     def grade(encoding: Column) -> Column:
         band = F.floor(F.log2(F.length(token) + 0.5) * BANDS_PER_DOUBLING)
         halvings = F.ceil(-F.log2(F.greatest(randomness(token, encoding), F.lit(0.5 ** (MAX_SURPRISE + 1)))))
-        return record(stratum=F.concat_ws(":", encoding, band), surprise=F.greatest(halvings, F.lit(1)))
+        surprise = F.when(token.rlike(PLAIN_WORD), MAX_SURPRISE + 1).otherwise(F.greatest(halvings, F.lit(1)))
+        return record(stratum=F.concat_ws(":", encoding, band), surprise=surprise)
 
     return let(infer_encoding(token), grade)
 
