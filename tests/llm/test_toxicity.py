@@ -43,6 +43,29 @@ def test_a_whole_term_goes_before_the_longest_stem_and_that_before_a_misspelling
     assert [*map(lexicon.match, words)] == [("grobnik", 0), ("grob*", 0), ("gro*", 0), ("grobnik", 1), None]
 
 
+def test_stems_tolerate_as_many_edits_as_whole_terms_of_their_length():
+    draw = random.Random(2)
+    stems = {"".join(draw.choices("abcé", k=draw.randrange(3, 11))) for _ in range(25)}
+    lexicon = FuzzyLexicon(stem + "*" for stem in stems)
+    for stem in sorted(stems) * 10:
+        word = "".join(draw.choices([letter, "", "x", letter + "x"], [15, 1, 1, 1])[0] for letter in stem + "ab")
+        starts = [word[:n] for n in range(len(word) + 1)]
+        nearest = sorted((min(edit_distance(start, own) for start in starts), -len(own), own) for own in stems)
+        near = ((own + "*", edits) for edits, _, own in nearest if edits <= allowed_edits(own))
+        assert lexicon.match(word) == next(near, None)
+
+
+def test_a_learned_stem_is_caught_when_misspelled_and_its_clean_lookalike_is_not(table):
+    endings = ["".join(random.Random(n).choices("abcdefghijklmnop", k=5)) for n in range(120)]
+    toxic = [laced(n, ["grobnik" + ending]) for n, ending in enumerate(endings)]
+    clean = [laced(n, ["drobniks"] * (n % 20 == 0)) for n in range(1000, 1800)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    model = fit_toxicity(table(enumerate(toxic + clean), DOCS), table(labels, LABELS))
+    assert all(term.endswith("*") for term, _ in model.lexicon.evidence)
+    texts = [laced(5000, ["gr0bnikish", "gobnikery"]), laced(5001, ["drobniks"] * 2)]
+    assert verdicts(table, model, texts) == [1, 0]
+
+
 def test_learned_terms_are_caught_when_misspelled_and_excused_when_quoted(table):
     toxic = [laced(n, random.Random(n).choices(INSULTS, k=1 + n % 3)) for n in range(120)]
     toxic += [laced(0, ["grobnik", "heliotrope"])] * 60

@@ -17,8 +17,19 @@ Match = tuple[str, int]
 
 
 def allowed_edits(term: str) -> int:
-    """How many letters may be inserted, dropped or replaced. A stem must be spelled exactly."""
-    return 0 if term.endswith(STEM_MARK) else sum(len(term) >= length for length in EDITS_FROM_LENGTHS)
+    """How many letters may be inserted, dropped or replaced. A stem's mark is not one of its letters."""
+    return sum(len(term.removesuffix(STEM_MARK)) >= length for length in EDITS_FROM_LENGTHS)
+
+
+def _best(matches: Iterable[Match | None]) -> Match | None:
+    """Of the matches within their budget: that of fewest edits, then a whole term, then the longest stem."""
+
+    def order(match: Match) -> tuple:
+        term, edits = match
+        is_stem = term.endswith(STEM_MARK)
+        return edits, is_stem, -len(term) * is_stem, term
+
+    return min((match for match in matches if match and match[1] <= allowed_edits(match[0])), key=order, default=None)
 
 
 @dataclass(eq=False)
@@ -33,14 +44,14 @@ class _Node:
 @dataclass(eq=False)
 class _State:
     edits: dict[_Node, int]
-    stem: str | None
-    """The longest stem that the letters so far start with."""
+    stem: Match | None
+    """The nearest stem that the letters so far start with, and of those the longest."""
     match: Match | None
     following: dict[str, "_State"] = field(default_factory=dict)
 
 
 class FuzzyLexicon:
-    """A set of terms. One that ends in `*` is a stem, and matches every word that starts with it."""
+    """A set of terms. One that ends in `*` is a stem, and matches every word whose start is near it."""
 
     def __init__(self, terms: Iterable[str]):
         self._root = _Node(budget=len(EDITS_FROM_LENGTHS))
@@ -79,7 +90,7 @@ class FuzzyLexicon:
         state.following[letter] = self._state(reached, state.stem)
         return state.following[letter]
 
-    def _state(self, reached: list[tuple[_Node, int]], stem: str | None) -> _State:
+    def _state(self, reached: list[tuple[_Node, int]], stem: Match | None) -> _State:
         """The state of the `reached` nodes and of those that dropping letters leads on to."""
         fewest: dict[_Node, int] = {}
         while reached:
@@ -87,9 +98,6 @@ class FuzzyLexicon:
             if edits < fewest.get(node, node.budget + 1):
                 fewest[node] = edits
                 reached.extend((child, edits + 1) for child in node.children.values())
-        stem = next((node.stem for node, edits in fewest.items() if node.stem and not edits), stem)
-
-        ends = [(edits, node.word) for node, edits in fewest.items() if node.word and edits <= allowed_edits(node.word)]
-        edits, term = min(ends, default=(1, None))
-        match = (stem, 0) if stem and edits else (term, edits) if term else None
+        stem = _best([stem, *((node.stem, edits) for node, edits in fewest.items() if node.stem)])
+        match = _best([stem, *((node.word, edits) for node, edits in fewest.items() if node.word)])
         return self._states.setdefault((frozenset(fewest.items()), stem), _State(fewest, stem, match))
