@@ -187,6 +187,19 @@ def test_splits_are_found_beside_other_faults_in_groups_of_any_size(tables):
     )
 
 
+def test_halves_whose_price_or_item_drifted_are_found_beside_a_stray_line(tables):
+    halves = {1: ("tea", 2.01), 2: ("tea", None), 3: ("TEA", 2.0)}
+    expected = [(invoice, "tea", 2.0, 10) for invoice in halves]
+    actual = [(invoice, "tea", 2.0, n) for invoice in halves for n in (4, 99)]
+    actual += [(invoice, *half, 6) for invoice, half in halves.items()]
+    sides = tables(expected, actual, "invoice int, item string, price double, n int")
+    found = split_merge_matching(*sides, [["invoice"]], ["n"], halves_share=["item", "price"])
+    assert_rows(
+        found.groupBy("invoice", "kind", "match_id").agg(F.sort_array(F.collect_list("n"))).drop("match_id"),
+        [(invoice, *match) for invoice in halves for match in (("split", [4, 6, 10]), ("unexplained", [99]))],
+    )
+
+
 def test_the_latest_clear_verdict_decides_a_waiver(table, tables):
     # Made up for the test.
     reviews = [

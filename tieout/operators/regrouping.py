@@ -36,8 +36,8 @@ def split_merge_matching(
     a row against any one or two rows; a row against all that is left of the other side; all that is left of both.
     The other rows go on to the next grain. Taking out small matches first lets a split be found next to other faults.
 
-    Finding two rows with a given sum takes time in the square of a group's distinct amounts. Naming the columns that
-    the `halves_share`, such as product and price, confines that to the quantities of one product at one price.
+    Finding two rows with a given sum takes time in the square of a group's distinct amounts. Halves that agree on the
+    columns `halves_share`, such as product and price, are taken out first. Only the rows left then are paired freely.
 
     `kind` is `one_to_one`, `split`, `merge`, `many_to_many` or `unexplained`. The rows of a match share a `match_id`,
     and `matched_on` names its grain.
@@ -71,6 +71,13 @@ def _with_id(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     return with_digest(rows, columns).withColumn(name, F.md5(F.concat_ws(":", *DIGEST))).drop(*DIGEST)
 
 
+def _with_several_families(rows: DataFrame) -> DataFrame:
+    """The groups that have both sides, and rows of different families on one of them."""
+    sides = rows.groupBy("__group", IS_EXPECTED).agg(F.expr("min(__family) != max(__family) AS is_mixed"))
+    groups = sides.groupBy("__group").agg(F.expr("count(*) = 2 AND bool_or(is_mixed) AS is_mixed"))
+    return groups.where("is_mixed").select("__group")
+
+
 class _Sums:
     """Finds the sets of rows that add up. Each method gives the `__row` and `match_id` of the rows it matches."""
 
@@ -93,7 +100,13 @@ class _Sums:
             return whole
         divisible = materialize(members.where("NOT is_whole"))
         small = Lookup(self._against_one_or_two(divisible), ["__row"])
-        return union_all([whole, small.table, self._against_the_rest(small.join(divisible, "anti"))])
+        found, rest = [whole, small.table], small.join(divisible, "anti")
+        mixed = Lookup(_with_several_families(rest), ["__group"])
+        if not mixed.is_empty:
+            as_one_family = materialize(mixed.join(rest, "semi").withColumn("__family", F.lit("")))
+            drifted = Lookup(self._against_one_or_two(as_one_family), ["__row"])
+            found, rest = [*found, drifted.table], drifted.join(rest, "anti")
+        return union_all([*found, self._against_the_rest(rest)])
 
     def _against_one_or_two(self, rows: DataFrame) -> DataFrame:
         """Rows of equal amounts form a pool, so only distinct amounts are combined, in tiles if they are many."""
