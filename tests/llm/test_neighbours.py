@@ -76,6 +76,22 @@ def test_unequal_norms_and_a_crowd_of_copies(table):
     assert [row.vec_id for row in sorted(found) if row.query_id == 2985] == [0, 3, 6, 9, 12]
 
 
+def test_queries_unlike_the_average_one_find_their_neighbours_too(table):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(100, 32))[draw.integers(100, size=6000)] + draw.normal(0, 0.1, (6000, 32))
+    loners, near_copies, copies = [20, 40, 60], range(101, 201), range(4000, 6000)
+    vectors[loners] = draw.normal(size=(len(loners), 32))
+    vectors[near_copies] = vectors[1] + draw.normal(0, 1e-5, (len(near_copies), 32))
+    vectors[copies] = draw.normal(size=32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[copies] /= 10
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 20).collect()
+    assert len(found) == 300 * 20 and recall(found, vectors, 20) >= 0.99
+    for unusual in (loners, near_copies, copies):
+        assert recall([row for row in found if row.query_id in unusual], vectors, 20) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table, both_plans):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1.0, 5.0]), (4, [-2.0])]
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [NAN, 1.0]), (10, [INF]), (None, [9.0])]

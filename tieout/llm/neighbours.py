@@ -7,6 +7,10 @@ per number. The best of all windows are merged into a shortlist, which is rerank
 Neither the precision of the codes nor the width of the windows is guessed: some queries are answered by brute force,
 and both are the smallest that find the wanted share of their neighbours. Clustered vectors get narrow windows and
 structureless ones wide ones; vectors that differ only in their last digits get finer codes.
+
+What suits the average query can fail a single one, so each answer must also prove itself. Where the curves disagree on
+a query's best matches, others are likely missed by all of them, and its windows are widened. If that does not settle
+it, or its codes were too coarse to call the last place, an exact check looks for every vector that beats its answer.
 """
 
 import logging
@@ -16,7 +20,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col
@@ -26,7 +30,7 @@ from tieout.llm.sampling import draw
 from tieout.llm.vectors import MATCHES, Coding, best_matches, matrix, on_sphere
 from tieout.plans.hot_groups import find_hot_groups
 from tieout.plans.lookup import Lookup, lookup
-from tieout.plans.scratch import materialize, materialize_and_measure, small_table
+from tieout.plans.scratch import materialize, materialize_and_measure, small_table, union_all
 from tieout.settings import shuffle_partitions
 
 SMALLEST_BLOCK = 64
@@ -34,6 +38,7 @@ NUMBERS_PER_BLOCK = 1_000_000
 SHORTLIST_PER_NEIGHBOUR = 1.25
 # Of the neighbours that the wanted recall allows to be missed, the rounding of the codes may cost this share.
 CODING_LOSS = 0.2
+WIDENING = 8
 
 Pairs = set[tuple[int, int]]
 
@@ -46,7 +51,7 @@ class CurveIndex:
 
     n_curves: int = 8
     recall: float = 0.95
-    """The share of the true neighbours that the search is to find."""
+    """The share of the true neighbours that the first, narrowest windows are to find."""
     n_probes: int = 256
     """Queries that are answered by brute force to measure the recall."""
     sample_rows: int = 2_000
@@ -85,7 +90,10 @@ def nearest_neighbours(
     distinct = Lookup(firsts, ["query"], n_rows=F.count("*"), dimension=F.max(F.size("asked")))
     # One more than k is searched for, since one may be the query itself.
     items, extent = _eligible(_usable(vectors, id_col, vector_col), k + 1)
-    lists = _rerank(_shortlists(items, extent, distinct, k + 1, index), items, distinct, k + 1)
+    found = materialize(_rerank(_shortlists(items, extent, distinct, k + 1, index), items, distinct, k + 1))
+    checked = _check_exactly(distinct.join(found.where("NOT is_sure"), "inner"), items, extent, k + 1)
+    answers = materialize(found.where("is_sure").select("query", "matches").unionByName(checked))
+    lists = distinct.join(answers, "inner").selectExpr("asked AS vector", "matches")
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, k)
     ranked = lookup(asked, lists, ["vector"], "inner").select("id", F.posexplode(others).alias("before", "match"))
     return ranked.selectExpr("id", "before + 1", "match.id", "match.score").toDF("query_id", "rank", id_col, "score")
@@ -136,9 +144,12 @@ def _eligible(rows: DataFrame, k: int) -> tuple[DataFrame, _Extent]:
 
 
 def _shortlists(items: DataFrame, extent: _Extent, distinct: Lookup, k: int, index: CurveIndex) -> DataFrame:
-    """Each distinct `query` with the `id` of the items, a few more than `k`, whose codes score best in its windows."""
+    """Each distinct `query` with the `id` of the items, a few more than `k`, whose codes score best in its windows.
+
+    That score is `rough`, and `is_agreed` tells whether the curves agree on the query's list.
+    """
     if not extent.n_rows or distinct.is_empty:
-        return small_table(items.sparkSession, [], "query long, id long")
+        return small_table(items.sparkSession, [], "query long, id long, rough double, is_agreed boolean")
     queries = distinct.table.selectExpr("query AS id", "asked AS vector")
     points = items.withColumn("is_item", F.lit(True)).unionByName(queries.withColumn("is_item", F.lit(False)))
     n_queries, dimension = distinct.measured["n_rows"], max(extent.dimension, distinct.measured["dimension"])
@@ -159,8 +170,28 @@ def _shortlists(items: DataFrame, extent: _Extent, distinct: Lookup, k: int, ind
     places = _places(coded.select("id", "is_item", F.posexplode("keys").alias("curve", "key")), n_items)
     reach, block_rows = _measure_windows(places, findable, index.recall * len(truth) / len(findable), dimension)
     log.info("A recall of %s takes %s of %s vectors to either side, with %s", index.recall, reach, n_items, coding)
-    matches = _search_windows(places, reach, block_rows, n_items, coded.drop("keys"), coding, length)
-    return _best(matches, length).select("query", "id").distinct()
+    agreed, searching = [], places
+    while True:
+        matches = _search_windows(searching, reach, block_rows, n_items, coded.drop("keys"), coding, length)
+        lists = materialize(_merge_curves(_best(matches, length), k, index.n_curves))
+        reach = WIDENING * max(reach, block_rows // 2, length)
+        # Windows that together are as long as a curve cost more than the exact check.
+        if 2 * reach * index.n_curves >= n_items:
+            return union_all([*agreed, lists])
+        disputed = Lookup(lists.where("NOT is_agreed").selectExpr("query AS id").distinct(), ["id"])
+        if disputed.is_empty:
+            return union_all([*agreed, lists])
+        agreed.append(lists.where("is_agreed"))
+        searching = places.where("is_item").unionByName(disputed.join(places.where("NOT is_item"), "semi"))
+        block_rows = _block_rows(reach, dimension)
+
+
+def _merge_curves(matches: DataFrame, k: int, n_curves: int) -> DataFrame:
+    """One row per match. The curves agree if each of the `k` best was met on several, and on half on average."""
+    met = matches.groupBy("query", "id", "rank", F.col("score").alias("rough")).count()
+    votes, own = F.when(F.col("rank") <= k, F.col("count")), Window.partitionBy("query")
+    is_agreed = (F.min(votes).over(own) > 1) & (F.avg(votes).over(own) >= n_curves / 2)
+    return met.select("query", "id", "rough", is_agreed.alias("is_agreed"))
 
 
 def _brute_force(items: DataFrame, probes: pa.Table, coding: Coding, k: int) -> Pairs:
@@ -234,10 +265,14 @@ def _measure_windows(places: DataFrame, neighbours: Pairs, share: float, dimensi
         needed = np.maximum(first - own, own - (first + block_rows - 1)).min(axis=1)
         return int(np.quantile(needed, min(share, 1), method="higher"))
 
-    block_rows = max(SMALLEST_BLOCK, min(reach_for(1) // 2, NUMBERS_PER_BLOCK // dimension))
+    block_rows = _block_rows(reach_for(1), dimension)
     return reach_for(block_rows), block_rows
 
 
+def _block_rows(reach: int, dimension: int) -> int:
+    return max(SMALLEST_BLOCK, min(reach // 2, NUMBERS_PER_BLOCK // dimension))
+
+
 def _search_windows(
     places: DataFrame, reach: int, block_rows: int, n_items: int, codes: DataFrame, coding: Coding, k: int
 ) -> DataFrame:
@@ -267,12 +302,48 @@ def _search_windows(
 
 
 def _rerank(shortlists: DataFrame, items: DataFrame, queries: Lookup, k: int) -> DataFrame:
-    """For each query's `vector`, the `k` best `matches` of its shortlist by their exact scores, in order."""
-    score = "aggregate(zip_with(asked, vector, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + nvl(x, 0)) AS score"
+    """For each `query`, the `k` best `matches` of its shortlist by their exact scores, and the last score as `bar`.
+
+    It `is_sure` if the curves agree, and the bar clears the end of the shortlist by more than the codes were off.
+    """
+    score = "aggregate(zip_with(asked, vector, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + nvl(x, 0))"
     asked = F.broadcast(queries.table) if queries.is_small else queries.table
-    best = _best(_with_vectors(shortlists, items).join(asked, "query").selectExpr("query", "id", score), k)
-    lists = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("matches"))
-    return lists.join(asked, "query").selectExpr("asked AS vector", "matches")
+    scored = _with_vectors(shortlists, items).join(asked, "query").withColumn("score", F.expr(score))
+    left_out = F.expr("if(bool_and(is_agreed), min(rough) + 2 * max(abs(score - rough)), NULL) AS left_out")
+    lists = scored.groupBy("query").agg(_listed(k), left_out)
+    barred = lists.withColumn("bar", F.expr(f"nvl(get(matches, {k - 1}).score, double('-inf'))"))
+    return barred.selectExpr("query", "matches", "bar", "nvl(bar >= left_out, false) AS is_sure")
+
+
+def _check_exactly(unsure: DataFrame, items: DataFrame, extent: _Extent, k: int) -> DataFrame:
+    """For each `query` of `unsure`, the `k` best `matches` among all items that reach its `bar`, tile by tile."""
+    queries, measured = materialize_and_measure(
+        unsure.select("query", "asked", "bar"), n_rows=F.count("*"), dimension=F.max(F.size("asked"))
+    )
+    if not measured["n_rows"]:
+        return unsure.select("query", "matches")
+    dimension = max(extent.dimension, measured["dimension"])
+    block_rows = _block_rows(extent.n_rows, dimension)
+    n_parts = {"block": math.ceil(extent.n_rows / block_rows), "share": math.ceil(measured["n_rows"] / block_rows)}
+
+    def in_tiles(rows: DataFrame, key: str, in_one: str, in_all: str) -> GroupedData:
+        own = f"pmod(xxhash64({key}), {n_parts[in_one]}) AS {in_one}"
+        placed = rows.selectExpr("*", own, f"explode(sequence(0L, {n_parts[in_all] - 1})) AS {in_all}")
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *n_parts).groupBy(*n_parts)
+
+    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+        asked, vectors = matrix(asking["asked"], dimension), matrix(held["vector"], dimension)
+        bars = asking["bar"].to_numpy()
+        return best_matches(asking["query"].to_numpy(), asked, held["id"].to_numpy(), vectors, k, bars)
+
+    tiles = in_tiles(queries, "query", "share", "block").cogroup(in_tiles(items, "id", "block", "share"))
+    return _best(tiles.applyInArrow(search, MATCHES), k).groupBy("query").agg(_listed(k))
+
+
+def _listed(k: int) -> Column:
+    """Aggregate: the `k` best of a few `matches`, in order."""
+    entry = F.struct((-F.col("score")).alias("order"), "id", "score")
+    return F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("matches")
 
 
 def _with_vectors(shortlists: DataFrame, items: DataFrame) -> DataFrame:

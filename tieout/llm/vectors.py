@@ -55,11 +55,19 @@ def on_sphere(vectors: np.ndarray, is_query: np.ndarray, largest_norm: float) ->
     return np.nan_to_num(np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.sum(scaled**2, axis=1)))]))
 
 
-def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, items: np.ndarray, k: int) -> pa.Table:
+def best_matches(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    items: np.ndarray,
+    k: int,
+    bars: np.ndarray | None = None,
+) -> pa.Table:
     """For each `query`, the `id` and `score` of its `k` best items, ties to the smaller id.
 
     A matrix product shortlists them. Its rounding depends on a pair's place in the block, so the shortlist is scored
-    again axis by axis: equal vectors then tie exactly, and a pair has the same score in every block.
+    again axis by axis: equal vectors then tie exactly, and a pair has the same score in every block. With `bars`, one
+    score per query, items that clearly fall short of it are left out.
     """
     found = [pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()]
     if not len(items):
@@ -69,7 +77,8 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, it
     for first in range(0, len(queries), step):
         asked = queries[first : first + step]
         rough = asked @ by_axis
-        bar = np.partition(rough, -k, axis=1)[:, -k] - rounding * np.linalg.norm(asked, axis=1)
+        least = -np.inf if bars is None else bars[first : first + step]
+        bar = np.maximum(np.partition(rough, -k, axis=1)[:, -k], least) - rounding * np.linalg.norm(asked, axis=1)
         rows, columns = np.divmod(np.flatnonzero(~(rough < bar[:, None])), len(items))
         scores = sum(one[rows] * other[columns] for one, other in zip(asked.T.copy(), by_axis))
         order = np.lexsort((ids[columns], -scores, rows))
