@@ -9,6 +9,7 @@ from tests.support import NAN, assert_rows
 from tieout.functions.conversions import digits_as_int, iso_date, plain_text, rounded_decimal
 from tieout.operators import catalog
 from tieout.operators.conversion import ColumnMapping, cast_loss_audit, infer_column_mapping, mapped_diff
+from tieout.settings import BROADCAST_BYTES, configured
 
 CATALOG = (
     "table_name string, ordinal int, column_name string, data_type string, is_nullable boolean,"
@@ -171,3 +172,16 @@ def test_waves_equal_a_plain_search_through_long_and_nested_cycles(table):
         catalog.validation_waves(table(rows, CATALOG), "_new"),
         [(name, min(groups[name]), len(groups[name]), waves[name]) for name in names],
     )
+
+
+def test_waves_do_not_broadcast_the_graph_in_every_pass(spark, table, monkeypatch):
+    rows = [column(f"{n}{fed}", source=f"{n}{source}") for n in range(200) for source, fed in ("ab", "ba", "bc")]
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda small: sent.append(small.count()) or broadcast(small))
+    with configured(spark, {BROADCAST_BYTES: 100_000}):
+        assert_rows(
+            catalog.validation_waves(table(rows, CATALOG), "_new"),
+            [(f"{n}{name}", f"{n}a", 2, 1) for n in range(200) for name in "ab"]
+            + [(f"{n}c", f"{n}c", 1, 2) for n in range(200)],
+        )
+    assert sum(sent) < len(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import first_label, record
 from tieout.operators.schema import GENERATED_ALIAS_KEY, field_drift
-from tieout.plans.graphs import label_ends, longest_paths, nearest_origins, strong_components
+from tieout.plans.graphs import label_ends, longest_paths, nearest_origins, pass_lookup, strong_components
 from tieout.plans.lookup import Lookup, lookup
 from tieout.plans.scratch import materialize
 from tieout.plans.sides import ACTUAL, EXPECTED, on_side, side_counts, stack
@@ -163,13 +163,13 @@ def validation_waves(catalog: DataFrame, suffix: str) -> DataFrame:
     legacy, _ = split_catalog(catalog, suffix)
     links = materialize(legacy.selectExpr("source_table AS via", "table_name AS node").distinct())
     tables = links.select("node").distinct()
-    members = lookup(tables, strong_components(links), ["node"], "left")
+    members = pass_lookup(strong_components(links), ["node"]).join(tables, "left")
     members = members.selectExpr("node", "nvl(component, node) AS component")
     named = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    grouped = materialize(lookup(members, named, ["component"], "inner").select("node", "group_name", "group_size"))
+    grouped = materialize(pass_lookup(named, ["component"]).join(members, "inner").drop("component"))
 
-    labelled = label_ends(links, Lookup(grouped.drop("group_size"), ["node"]))
+    labelled = label_ends(links, pass_lookup(grouped.drop("group_size"), ["node"]))
     steps = materialize(labelled.selectExpr("via_label AS via", "node_label AS node").where("via != node").distinct())
     unfed = grouped.where("node = group_name").select("node").subtract(steps.select("node").distinct())
     waves = longest_paths(unfed, steps).selectExpr("node AS group_name", "hops + 1 AS wave")
-    return lookup(grouped, waves, ["group_name"], "inner").withColumnRenamed("node", "table_name")
+    return pass_lookup(waves, ["group_name"]).join(grouped, "inner").withColumnRenamed("node", "table_name")

@@ -6,14 +6,19 @@ Every pass is written to the shared folder, so plans stay flat and a lost execut
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import quoted
-from tieout.plans.lookup import Lookup, lookup
+from tieout.plans.lookup import Lookup
 from tieout.plans.scratch import materialize, union_all
 
-JUMPS_PER_BROADCAST = 4
+JUMPS_PER_PASS = 4
+
+
+def pass_lookup(table: DataFrame, keys: Sequence[str], **aggregates: Column) -> Lookup:
+    """A `Lookup` for one of the many passes over a graph, which is not broadcast unless it is tiny."""
+    return Lookup(table, keys, per_pass=True, **aggregates)
 
 
 def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +31,7 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
     climbed = parents.selectExpr(*scope, "node", "node AS root", "0L AS depth", "parent AS above")
     n_climbing = None
     while True:
-        known = Lookup(
+        known = pass_lookup(
             climbed.selectExpr(*scope, "node AS above", "root AS its_root", "depth AS its_depth", "above AS its_above"),
             ["above", *forest],
             n_climbing=F.count("its_above"),
@@ -38,7 +43,7 @@ def find_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame:
         n_climbing = known.measured["n_climbing"]
 
         climbing = climbed.where("above IS NOT NULL")
-        for _ in range(JUMPS_PER_BROADCAST if known.is_small else 1):
+        for _ in range(JUMPS_PER_PASS if known.is_small else 1):
             climbing = known.join(climbing, "left").selectExpr(
                 *scope,
                 "node",
@@ -70,13 +75,13 @@ def _cheapest_routes(origins: DataFrame, edges: DataFrame, cost_per_hop: int) ->
     entries = edges.where("via != node").select("node", "via").unionByName(origins, allowMissingColumns=True)
     ways_in = materialize(entries.distinct())
     parents = ways_in.groupBy("node").agg(F.expr("if(count(*) = 1, first(via), NULL) AS parent"))
-    chains = Lookup(find_roots(parents).where("root IS NOT NULL"), ["node"])
+    chains = pass_lookup(find_roots(parents).where("root IS NOT NULL"), ["node"])
 
     into_junctions = chains.join(ways_in, "inner").where("depth = 0").selectExpr("node AS next", "via AS node")
     toll = f"(depth + 1) * {cost_per_hop} AS toll"
     legs = chains.join(into_junctions, "inner").selectExpr("root AS node", "next", toll)
-    routes = _search(origins.selectExpr("node", "0L AS cost", "node AS origin"), Lookup(legs, ["node"]))
-    reached = lookup(chains.table, routes.withColumnRenamed("node", "root"), ["root"], "inner")
+    routes = _search(origins.selectExpr("node", "0L AS cost", "node AS origin"), pass_lookup(legs, ["node"]))
+    reached = pass_lookup(routes.withColumnRenamed("node", "root"), ["root"]).join(chains.table, "inner")
     return reached.selectExpr("node", f"cost + depth * {cost_per_hop} AS cost", "origin")
 
 
@@ -87,17 +92,17 @@ def _search(starts: DataFrame, legs: Lookup) -> DataFrame:
         best = F.min(F.struct(*routes.drop("node").columns)).alias("best")
         return routes.groupBy("node").agg(best).select("node", "best.*")
 
-    frontier = Lookup(starts.distinct(), ["node"])
+    frontier = pass_lookup(starts.distinct(), ["node"])
     found = [frontier.table]
     while not frontier.is_empty and not legs.is_empty:
         extended = frontier.join(legs.table, "inner")
         offers = cheapest(extended.selectExpr("next AS node", "cost + toll AS cost", "origin"))
-        for _ in range(JUMPS_PER_BROADCAST if legs.is_small else 0):
+        for _ in range(JUMPS_PER_PASS if legs.is_small else 0):
             stay_or_go = "inline(array(struct(node, cost), struct(next AS node, cost + toll AS cost)))"
             offers = cheapest(legs.join(offers, "left").selectExpr(stay_or_go, "origin").where("cost IS NOT NULL"))
-        offered = Lookup(offers.withColumn("is_new", F.lit(True)), ["node"])
+        offered = pass_lookup(offers.withColumn("is_new", F.lit(True)), ["node"])
         rivals = offered.join(union_all(found), "semi").withColumn("is_new", F.lit(False))
-        frontier = Lookup(cheapest(offered.table.unionByName(rivals)).where("is_new").drop("is_new"), ["node"])
+        frontier = pass_lookup(cheapest(offered.table.unionByName(rivals)).where("is_new").drop("is_new"), ["node"])
         found.append(frontier.table)
     return cheapest(union_all(found))
 
@@ -112,14 +117,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     edges, found = edges.where("via != node").select("via", "node").distinct(), []
     for seed in count():
         ends = edges.selectExpr("inline(array(struct(via AS node, 1 AS way), struct(node, 2 AS way)))")
-        passable = Lookup(ends.groupBy("node").agg(F.bit_or("way").alias("ways")).where("ways = 3"), ["node"])
+        passable = pass_lookup(ends.groupBy("node").agg(F.bit_or("way").alias("ways")).where("ways = 3"), ["node"])
         if passable.is_empty:
             return union_all([*found, passable.table.selectExpr("node", "node AS component")])
         edges = materialize(_between_alike(edges, passable))
         firsts = _first_relatives(edges, seed)
         found.append(firsts.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
         undecided = firsts.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS firsts")
-        edges = materialize(_between_alike(edges, Lookup(undecided, ["node"])))
+        edges = materialize(_between_alike(edges, pass_lookup(undecided, ["node"])))
 
 
 def label_ends(edges: DataFrame, labels: Lookup) -> DataFrame:
@@ -145,7 +150,8 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     progress = None
     while True:
         firsts = offers.groupBy("node", "up").agg(F.expr(f"min(struct(xxhash64({seed}, first), first)).first AS first"))
-        known = Lookup(firsts, ["node", "up"], progress=F.expr(f"sum(cast(xxhash64({seed}, first) AS decimal(20)))"))
+        total = F.expr(f"sum(cast(xxhash64({seed}, first) AS decimal(20)))")
+        known = pass_lookup(firsts, ["node", "up"], progress=total)
         if known.measured["progress"] == progress:
             ancestor, descendant = F.expr("max(if(up, first, NULL))"), F.expr("max(if(up, NULL, first))")
             return known.table.groupBy("node").agg(ancestor.alias("ancestor"), descendant.alias("descendant"))
