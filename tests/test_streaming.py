@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, data_dir
+from tests.support import NAN, assert_rows, data_dir, plan_of
 from tieout.operators.changes import ChangeFeed
+from tieout.settings import BROADCAST_BYTES, configured
 from tieout.sources.tables import FolderSource
 from tieout.streaming.checks import LiveExactDiff, LiveToleranceCheck, LiveWindowTotals
 from tieout.streaming.dual_write import LiveDualWriteMatch
@@ -127,6 +128,17 @@ def test_a_late_older_change_never_undoes_a_newer_one(inbox, table, both_plans):
     assert_rows(job().quarantined().select("change_id", "fault"), [(7, "no_key"), (10, "unknown_operation")])
 
 
+def test_a_replica_with_too_many_changes_to_broadcast_is_read_without_a_shuffle(spark, inbox, table):
+    initial = table([(key, "old") for key in (None, *range(2000), 1999)], "id int, label string")
+    feed = [(key, "upsert" if key % 2 else "delete", key, "new") for key in range(400)]
+    inbox.deliver("change_id int, change_type string, id int, label string", feed=feed)
+    with configured(spark, {BROADCAST_BYTES: 1000}):
+        current = LiveReplica(initial, *inbox.streams("feed"), ChangeFeed(["id"]), inbox.output).catch_up()
+    assert "Exchange hashpartitioning" not in plan_of(current)
+    untouched = [(key, "old") for key in (None, *range(400, 2000), 1999)]
+    assert_rows(current, untouched + [(key, "new") for key in range(1, 400, 2)])
+
+
 def test_a_small_batch_writes_only_what_it_changes_in_a_large_waiting_table(spark, inbox):
     noon, schema = datetime(2025, 1, 1, 12), "id int, at timestamp_ntz"
     inbox.deliver(schema, expected=[(key, noon) for key in range(5000)], actual=[])

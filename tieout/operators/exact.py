@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import ascending, col, other_columns, quoted, require_distinct_names
 from tieout.functions.digest import DIGEST
-from tieout.plans.lookup import lookup
+from tieout.plans.lookup import spread_join
 from tieout.plans.repeat import repeat_rows
 from tieout.plans.sides import ACTUAL, EXPECTED, IS_EXPECTED, on_side, side_counts, sign, stack, stack_with_digest
 
@@ -53,9 +53,9 @@ def flag_confirmed(expected: DataFrame, actual: DataFrame, flag: str = "confirme
     """Every row of actual, with a `flag` that says whether expected holds an equal row."""
     require_distinct_names([*expected.columns, flag])
     rows = stack_with_digest(expected, actual)
-    unconfirmed = rows.groupBy(*DIGEST).agg(F.bool_or(IS_EXPECTED).alias("__found")).where("NOT __found")
-    flagged = lookup(rows.where(on_side(ACTUAL)), unconfirmed, DIGEST, "left")
-    return flagged.select(*quoted(expected.columns), F.isnull("__found").alias(flag))
+    held = rows.where(on_side(EXPECTED)).select(*DIGEST).distinct().withColumn("__found", F.lit(True))
+    flagged = spread_join(rows.where(on_side(ACTUAL)), held, DIGEST, "left")
+    return flagged.select(*quoted(expected.columns), F.isnotnull("__found").alias(flag))
 
 
 def mismatch_sample(expected: DataFrame, actual: DataFrame, n: int = 10, side_column: str = "side") -> DataFrame:

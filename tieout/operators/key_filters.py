@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import col, quoted
+from tieout.plans.hot_groups import group_hash
+from tieout.plans.lookup import Lookup
+from tieout.plans.scratch import materialize
+from tieout.plans.sides import with_common_types
 from tieout.settings import BROADCAST_BYTES, setting
 
 KEYS_PER_WORD = 4
@@ -48,6 +52,25 @@ def screen_keys(table: DataFrame, keys: Sequence[str], other_filter: DataFrame)
     return per_key(probed.where(F.zeroifnull("__bits").bitwiseAND(_bits(hashed)) != _bits(hashed)))
 
 
+def without_keys(rows: DataFrame, unwanted: Lookup) -> DataFrame:
+    """Exactly the rows whose key is not in `unwanted`, in a form that can be read again without a shuffle.
+
+    Of a table too large to broadcast, a summary is broadcast instead. Only the rows that it cannot clear are joined.
+    """
+    if unwanted.is_small:
+        return unwanted.join(rows, "anti")
+    rows, table = with_common_types(rows, unwanted.table, unwanted.keys)
+    room = setting(rows.sparkSession, BROADCAST_BYTES) // BROADCAST_BYTES_PER_WORD
+    hashed, n_words = group_hash(unwanted.keys), max(1, min(table.count() // KEYS_PER_WORD, room))
+    word = F.pmod(hashed, F.lit(n_words))
+    words = materialize(table.groupBy(word.alias("__word")).agg(F.bit_or(_bits(hashed)).alias("__bits")))
+
+    probed = rows.join(F.broadcast(words), word == F.col("__word"), "left")
+    is_absent = F.zeroifnull("__bits").bitwiseAND(_bits(hashed)) != _bits(hashed)
+    cleared, suspects = (probed.where(test).drop("__word", "__bits") for test in (is_absent, ~is_absent))
+    return cleared.unionByName(materialize(unwanted.join(materialize(suspects), "anti")))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Taken over the keys' text, so that two systems agree even if one stores them in a wider type."""
     return F.xxhash64(*(col(key).cast("string") for key in keys))

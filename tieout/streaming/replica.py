@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import type_of
 from tieout.operators.changes import DELETED, SEQUENCE, ChangeFeed
+from tieout.operators.key_filters import without_keys
 from tieout.sources.stored_table import VERSION
 from tieout.streaming.live_job import LiveJob
 
@@ -40,4 +41,4 @@ class LiveReplica(LiveJob):
     def _merge(self, rows: DataFrame) -> DataFrame:
         rows = rows.drop(VERSION)
         deciding = self._feed.deciding_changes(rows.where(f"{SEQUENCE} IS NOT NULL"))
-        return deciding.join(rows.where(f"{SEQUENCE} IS NULL"), "anti").unionByName(deciding.table)
+        return without_keys(rows.where(f"{SEQUENCE} IS NULL"), deciding).unionByName(deciding.table)
