@@ -1,9 +1,10 @@
 import math
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, plan_of
 from tieout.operators import keys
 from tieout.operators.hierarchy import hierarchy_root_diff
 from tieout.operators.regrouping import split_merge_matching
@@ -115,6 +116,15 @@ def test_key_candidates_count_null_as_a_value_and_list_all_candidates(tables):
     assert_rows(keys.key_candidates(*tables([], [], "a int"), ["a"]), [("a", 0, 0, 0, 0, 0)])
 
 
+def test_key_candidates_never_hold_the_keys_of_several_candidates_together(spark):
+    rows = spark.range(600).selectExpr("id AS a", "id % 2 AS b", "id % 3 AS c")
+    found = keys.key_candidates(rows, rows, ["a", "b", "c"])
+    groupings = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_of(found))
+    assert max(grouping.count("#") for grouping in groupings) == 2
+    n_keys = {"a": 600, "b": 2, "c": 3, "a,b": 600, "a,c": 600, "b,c": 6}
+    assert_rows(found, [(candidate, n, n, n, 600 // n, 600**2 // n) for candidate, n in n_keys.items()])
+
+
 def test_a_changed_ancestor_moves_all_below_it(tables):
     expected = [(1, None), (2, 1), (3, 2), (4, None), (5, 5), (6, 4)]
     actual = [(1, 4), (1, 9), (1, None), (2, 1), (3, 2), (4, 77), (5, 5), (6, 6)]

@@ -11,7 +11,7 @@ from tieout.functions.digest import DIGEST, digests_cancel, value_hash, with_dig
 from tieout.plans.hot_groups import group_hash
 from tieout.plans.lookup import lookup
 from tieout.plans.running import in_group, running_totals, so_far
-from tieout.plans.scratch import materialize, small_table
+from tieout.plans.scratch import materialize, union_all
 from tieout.plans.sides import (
     ACTUAL,
     EXPECTED,
@@ -181,27 +181,22 @@ def broken_dependencies(
 
 
 def key_candidates(expected: DataFrame, actual: DataFrame, columns: Sequence[str], max_size: int = 2) -> DataFrame:
-    """How well each combination of up to `max_size` of `columns` identifies rows, from one scan.
+    """How well each combination of up to `max_size` of `columns` identifies rows.
 
     Gives each side's number of keys, the shared ones, the `largest_group` and the `n_pairs` that a join would form.
+    Each candidate reads only its own columns and is counted apart, so no task holds the keys of more than one.
     """
-    candidates = [list(names) for size in range(1, max_size + 1) for names in combinations(columns, size)]
-    keys = (
-        stack(expected, actual, columns)
-        .groupingSets([quoted(names) for names in candidates], *quoted(columns))
-        .agg(F.grouping_id().alias("__candidate"), *side_counts("__n"))
-    )
-    figures = keys.groupBy("__candidate").agg(
-        F.expr("count_if(__n_expected > 0) AS n_keys_expected"),
-        F.expr("count_if(__n_actual > 0) AS n_keys_actual"),
-        F.expr("count_if(least(__n_expected, __n_actual) > 0) AS n_keys_shared"),
-        F.expr("max(greatest(__n_expected, __n_actual)) AS largest_group"),
-        F.expr("sum(__n_expected * __n_actual) AS n_pairs"),
-    )
-    # A grouping id has one bit per column, the first column's highest, set if the column is left out.
-    labels = [
-        (sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in names), ",".join(names))
-        for names in candidates
-    ]
-    listed = small_table(expected.sparkSession, labels, "__candidate bigint, candidate string")
-    return listed.join(figures, "__candidate", "left").drop("__candidate").fillna(0)
+
+    def figures(names: Sequence[str]) -> DataFrame:
+        keys = stack(expected, actual, names).groupBy(*quoted(names)).agg(*side_counts("__n"))
+        return keys.agg(
+            F.lit(",".join(names)).alias("candidate"),
+            F.expr("count_if(__n_expected > 0) AS n_keys_expected"),
+            F.expr("count_if(__n_actual > 0) AS n_keys_actual"),
+            F.expr("count_if(least(__n_expected, __n_actual) > 0) AS n_keys_shared"),
+            F.expr("max(greatest(__n_expected, __n_actual)) AS largest_group"),
+            F.expr("sum(__n_expected * __n_actual) AS n_pairs"),
+        )
+
+    candidates = [names for size in range(1, max_size + 1) for names in combinations(columns, size)]
+    return union_all(map(figures, candidates)).fillna(0)
