@@ -3,13 +3,14 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 NAN, INF = math.nan, math.inf
@@ -82,6 +83,17 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def metered(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `n_read` every time Spark reads it."""
+
+    def count(batches: Iterator) -> Iterator:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and replacements of code points that turn one text into the other."""
     costs = list(range(len(other) + 1))

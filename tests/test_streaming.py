@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, data_dir, plan_of
+from tests.support import NAN, assert_rows, data_dir, metered, plan_of
 from tieout.operators.changes import ChangeFeed
 from tieout.settings import BROADCAST_BYTES, configured
+from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import FolderSource
 from tieout.streaming.checks import LiveExactDiff, LiveToleranceCheck, LiveWindowTotals
 from tieout.streaming.dual_write import LiveDualWriteMatch
@@ -113,6 +114,37 @@ def test_only_event_time_decides_whether_a_write_is_confirmed(inbox, both_plans)
     )
 
 
+def test_null_keys_null_times_repeats_and_empty_batches_of_writes(inbox, both_plans):
+    def job() -> LiveJob:
+        return LiveDualWriteMatch(*inbox.streams("expected", "actual"), ["id"], "at", inbox.output)
+
+    noon, schema = datetime(2025, 1, 1, 12), "id int, at timestamp_ntz"
+    inbox.deliver(schema, expected=[(None, noon), (1, noon), (1, noon), (2, noon), (3, None), (4, noon)], actual=[])
+    inbox.deliver(schema, expected=[], actual=[])
+    job().catch_up()
+    inbox.deliver(schema, expected=[(1, noon), (4, noon)], actual=[(None, noon), (1, noon), (1, noon), (3, None)])
+    assert_rows(
+        crash_and_restart(job),
+        [("expected", 2, noon), ("expected", 3, None), ("actual", 3, None), *[("expected", 4, noon)] * 2],
+    )
+
+
+def test_a_batch_reads_the_stored_writes_once(spark, inbox, both_plans, monkeypatch):
+    noon, schema = datetime(2025, 1, 1, 12), "id int, at timestamp_ntz"
+    writes = [(key, noon) for key in range(100)]
+    inbox.deliver(schema, expected=writes, actual=[])
+    job = LiveDualWriteMatch(*inbox.streams("expected", "actual"), ["id"], "at", inbox.output)
+    job.catch_up()
+
+    n_read, read = spark.sparkContext.accumulator(0), StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda stored: metered(read(stored), n_read))
+    inbox.deliver(schema, actual=writes)
+    unconfirmed = job.catch_up()
+    n_spans, n_waiting = 2 * len(writes), len(writes)
+    assert n_read.value == n_spans + n_waiting
+    assert_rows(unconfirmed, [])
+
+
 def test_a_late_older_change_never_undoes_a_newer_one(inbox, table, both_plans):
     def job() -> LiveReplica:
         initial = table([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "d")], "id int, label string")

stream_dual_write_match: read the stored writes once per batch

Symptom: Every batch read its stored spans and waiting rows several times, and more often once its keys outgrew a broadcast.
Evidence: For 2.0 million writes the query read 24.7 million rows in 51 scans and 68 stages. Waiting rows were filtered, copied to scratch, regrouped with the batch and then subtracted again.
Fix: Compute the change directly, as new rows without a partner and waiting rows that now have one. Filter the state by the batch's keys only where that needs no shuffle, and not in the first batch.
Effect: at 1 GB of input CPU 1334 -> 1014 s, shuffle 7.58 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 4399 -> 3274 s, shuffle 46.58 -> 35.75 GB, spill 0.00 -> 0.00 GB, read 28.87 -> 20.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 1220 -> 1128 s, shuffle 7.56 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -10,7 +10,6 @@ from tieout.functions.columns import col, quoted, type_of
 from tieout.functions.times import epoch_micros
 from tieout.plans.lookup import Lookup, join_on_keys
 from tieout.plans.repeat import repeat_rows
-from tieout.plans.scratch import materialize
 from tieout.plans.sides import IS_EXPECTED, side_name, stack
 from tieout.streaming.live_job import LiveJob
 
@@ -48,17 +47,19 @@ class LiveDualWriteMatch(LiveJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         self._seen.update(self._spans(batch), version)
-        touched = Lookup(batch.select(*quoted(self._keys)).distinct(), self._keys)
-        spans, waiting = (touched.join(state.read(), "semi") for state in (self._seen, self._waiting))
+        spans, waiting = self._seen.read(), self._waiting.read()
+        # During the first batch, the state holds no other keys to leave out.
+        if self._waiting.exists():
+            touched = Lookup(batch.select(*quoted(self._keys)).distinct(), self._keys)
+            # Other keys may stay in: they have no new partner, so nothing changes for them.
+            spans, waiting = touched.narrow(spans), touched.narrow(waiting)
         stretches = F.expr(f"sequence(__from div {self._stretch}, __until div {self._stretch})")
         partners = spans.withColumn(IS_EXPECTED, ~F.col(IS_EXPECTED)).withColumn("__stretch", F.explode(stretches))
 
-        waiting = materialize(waiting)
-        in_span = F.expr("__at >= __from AND __at <= __until")
-        rows = self._net(batch.unionByName(waiting))
-        unconfirmed = join_on_keys(rows, partners, [*self._keys, IS_EXPECTED, "__stretch"], "anti", in_span)
-        change = self._net(unconfirmed.unionByName(waiting.withColumn("__copies", -F.col("__copies"))))
-        self._waiting.update(change, version)
+        place, in_span = [*self._keys, IS_EXPECTED, "__stretch"], F.expr("__at >= __from AND __at <= __until")
+        unconfirmed = join_on_keys(self._net(batch), partners, place, "anti", in_span)
+        confirmed = join_on_keys(waiting, partners, place, "semi", in_span)
+        self._waiting.update(unconfirmed.unionByName(confirmed.withColumn("__copies", -F.col("__copies"))), version)
 
     def result(self) -> DataFrame:
         """Each row that is still unconfirmed, with its `side`."""
