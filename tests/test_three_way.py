@@ -1,4 +1,4 @@
-from tests.support import NAN, assert_rows, data_dir
+from tests.support import NAN, assert_rows, data_dir, metered
 from tieout import three_way_diff, three_way_merge
 from tieout.sources.stored_table import StoredTable
 from tieout.warehouse import upkeep
@@ -54,6 +54,32 @@ def test_changes_to_different_columns_combine_and_others_conflict(table, both_pl
     assert_rows(conflicts.select("origin", "id"), origins)
 
 
+def test_repeated_null_and_deleted_rows_of_a_conflict_are_all_set_aside(table, both_plans):
+    blank = (None, None, None)
+    base = [blank, (1, *OLD), (2, *OLD), (2, *OLD)]
+    expected = [blank, blank, (1, *RENAMED), (1, *RENAMED)]
+    actual = [(1, *REPRICED), (2, *OLD)]
+    rows, conflicts = three_way_merge(*(table(own, SCHEMA) for own in (base, expected, actual)), ["id"])
+    assert_rows(rows, [(*row, "conflict") for row in expected])
+    origins = {"base": base, "expected": expected, "actual": actual}
+    assert_rows(conflicts, [(origin, *row) for origin, own in origins.items() for row in own])
+
+
+def test_empty_and_equal_tables_merge_without_conflicts(table):
+    for own in ([], [(None, *OLD), (1, *OLD), (1, *OLD)]):
+        rows, conflicts = three_way_merge(*[table(own, SCHEMA)] * 3, ["id"])
+        assert_rows(rows, [(*row, "agreed") for row in own])
+        assert_rows(conflicts, [])
+
+
+def test_both_outputs_of_a_merge_share_one_fetch_of_the_changed_rows(spark, table):
+    tables = [rows.toDF("id", "label", "x") for rows in versions(table)]
+    meters = [spark.sparkContext.accumulator(0) for _ in tables]
+    for output in three_way_merge(*map(metered, tables, meters), ["id"]):
+        output.collect()
+    assert [meter.value / rows.count() for meter, rows in zip(meters, tables)] == [2, 3, 2]
+
+
 def test_a_rerun_replaces_the_merged_table_and_the_conflicts(spark, tmp_path):
     conflicts = StoredTable(spark, f"{tmp_path}/conflicts")
     first, second = (

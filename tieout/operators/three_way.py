three_way_merge: fetch the changed rows once for both outputs

Symptom: After comparing the three tables, the merge went back to them separately to combine rows, to list conflicts and to build the merged table.
Evidence: For 3.0 million input rows it read 13.2 million, scanning the inputs 11 times. Two passes over all three tables yielded only 27,825 and 37,956 rows.
Fix: Fetch the rows that actual or both sides changed in one pass, and derive the combined rows, the conflicts and actual's kept rows from them. Only expected is read once more.
Effect: at 1 GB of input CPU 657 -> 722 s, shuffle 4.92 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 2950 -> 1951 s, shuffle 29.63 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 14.40 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 729 -> 960 s, shuffle 7.43 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.71 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 327 -> 252 MB.

@@ -69,19 +69,25 @@ def three_way_merge(base: DataFrame, expected: DataFrame, actual: DataFrame, key
     rules = {f"from_{side}": author == side for side in SIDES}
     rules["combined"] = F.expr("n_base = 1 AND n_expected = 1 AND n_actual = 1")
     disputed = three_way_diff(base, expected, actual, keys).where(author != "both_alike")
-    proposed = materialize(disputed.select(*quoted(keys), first_label(rules, "conflict").alias("outcome")))
+    proposed = Lookup(disputed.select(*quoted(keys), first_label(rules, "conflict").alias("outcome")), keys)
 
-    single_rows = lookup(rows, proposed.where("outcome = 'combined'"), keys, "semi")
-    combined = materialize(_combine(single_rows, keys, other_columns(base, keys)))
-    outcomes = Lookup(proposed.where("outcome != 'combined'").union(combined.select(*quoted(keys), "outcome")), keys)
+    # One pass fetches the rows that actual changed, and all three tables' rows of the keys that both sides changed.
+    both_changed = F.expr("outcome IN ('combined', 'conflict')")
+    of_actual = proposed.join(rows.where(_is_from(ACTUAL)), "inner").where("outcome != 'from_expected'")
+    of_others = lookup(rows.where(~_is_from(ACTUAL)), proposed.table.where(both_changed), keys, "inner")
+    changed = materialize(of_actual.unionByName(of_others))
 
-    own = outcomes.join(rows.where(_is_from(EXPECTED)), "left").withColumn("outcome", F.expr("nvl(outcome, 'agreed')"))
+    attempts = _combine(changed.where("outcome = 'combined'"), keys, other_columns(base, keys))
+    combined = Lookup(attempts.where("outcome = 'combined'"), keys)
+    conflicts = combined.join(changed.where(both_changed), "anti").withColumn("outcome", F.lit("conflict"))
+
+    own = proposed.join(rows.where(_is_from(EXPECTED)), "left").withColumn("outcome", F.expr("nvl(outcome, 'agreed')"))
     kept = (
-        own.where("outcome NOT IN ('from_actual', 'combined')"),
-        outcomes.join(rows.where(_is_from(ACTUAL)), "inner").where("outcome = 'from_actual'"),
-        combined.where("outcome = 'combined'"),
+        own.where("outcome IN ('agreed', 'from_expected')"),
+        changed.where("outcome = 'from_actual'"),
+        combined.table,
+        conflicts.where(_is_from(EXPECTED)),
     )
-    conflicts = outcomes.join(rows, "inner").where("outcome = 'conflict'")
     return Merged(
         union_all(part.select(*quoted(base.columns), "outcome") for part in kept),
         conflicts.select(F.col("__origin").alias("origin"), *quoted(base.columns)),
