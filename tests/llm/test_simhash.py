@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, plain_components, plain_near_duplicates, plain_simhash, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tieout.llm.components import connected_components
 from tieout.llm.hamming_join import HalfBall, hamming_links
 from tieout.llm.simhash import drop_near_duplicates, near_duplicates, simhash
@@ -40,6 +40,30 @@ def test_links_have_the_components_of_all_close_pairs(table, radius):
     assert plain_components(values, links) == plain_near_duplicates(dict(zip(values, values)), radius)
 
 
+@pytest.mark.parametrize("radius, n_crowded", [(0, 0), (1, 0), (3, 0), (3, 3000), (4, 3000)])
+def test_variants_are_shuffled_only_for_a_crowded_suffix(table, radius, n_crowded):
+    draw = random.Random(7)
+    starts = [draw.getrandbits(64) for _ in range(2000)] + [draw.getrandbits(48) << 16 for _ in range(n_crowded)]
+    # Partners differ inside the suffix, outside it or both, so links also lead into and out of the crowd.
+    bits = [*range(6), *range(58, 64)]
+    partners = [start ^ sum(1 << bit for bit in draw.sample(bits, draw.randrange(6))) for start in starts]
+    values = np.array(starts + partners, np.uint64)
+    signed = values.view(np.int64).tolist()
+    close = (np.flatnonzero(np.bitwise_count(values ^ value) <= radius) for value in values)
+    pairs = [(one, signed[index]) for one, others in zip(signed, close) for index in others]
+
+    links = hamming_links(table(zip(signed), "fingerprint long"), radius)
+    assert ("variants#" in plan_of(links)) == bool(n_crowded)
+    assert plain_components(signed, links.collect()) == plain_components(signed, pairs)
+
+
+def test_null_and_empty_texts_and_repeated_rows_each_get_a_verdict(table):
+    text = prose(3)
+    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, "x")]
+    verdicts = [(1, 1, True), (2, 1, False), (3, 3, True), (3, 3, True), (None, 3, False), (4, 4, True)]
+    assert_rows(near_duplicates(table(rows, DOCS)).drop("fingerprint"), verdicts)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(table):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)] + [(-1, -2), (-2, -3), (-3, -1)]
     found = connected_components(table([*links, (7000, 7000)], "one long, other long"))

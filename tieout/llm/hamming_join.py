simhash_near_dedup: emit the variants after the shuffle

Symptom: Finding near duplicates shuffled 2.5 times the size of the documents.
Evidence: On 0.51 GB of text, 1,263 of the 1,272 MB shuffled were the variants of the fingerprints, about 560 for each.
Fix: Send a fingerprint once to each suffix that its variants have, and emit them there. Only suffixes that a crowd of near copies would overfill still shuffle their variants by hash.
Effect: at 0.6 GB of input CPU 407 -> 346 s, shuffle 1.83 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2059 -> 1815 s, shuffle 18.73 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.21 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 363 -> 330 s, shuffle 1.43 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,13 +1,17 @@
 """Links between 64-bit fingerprints that differ in few bits, by meeting in the middle.
 
 Every fingerprint emits its variants within half the radius. Two fingerprints within the radius share a variant, the
-point halfway between them, so one shuffle on the variants brings them together.
+point halfway between them, so grouping the variants brings them together.
 
 Half of an odd radius 2m + 1 is m flips and half a flip. Of 2m + 1 differing bits, one fingerprint has at least m + 1
 set. So it suffices to emit every variant of up to m flips, and those of m + 1 flips that only clear bits: at radius 3
 about 560 variants instead of 2,081, with no pair lost.
 
-Fingerprints are distinct, so no variant is shared by more of them than a ball holds: the shuffle has no hot key.
+Equal variants end in the same bits, and most flips leave such a suffix alone. So a fingerprint is shuffled once to each
+suffix that its variants have, a few dozen in all, and emits them on arrival.
+
+A crowd of similar fingerprints can overfill a suffix. Its variants are emitted first and then shuffled by their hash.
+Fingerprints are distinct, so no variant is shared by more of them than a ball holds: neither shuffle has a hot key.
 """
 
 import math
@@ -18,11 +22,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.llm.text import runs
 from tieout.plans.hot_groups import max_slices
+from tieout.plans.lookup import Lookup
+from tieout.plans.scratch import small_table
 
 BITS = 64
+LINKS = "one long, other long"
 VARIANTS_PER_BUCKET = 250_000
 VARIANTS_PER_BATCH = 4_000_000
 BUCKETS_PER_TASK = 16
@@ -34,18 +42,25 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Pairs `one`, `other` of values of the `fingerprint` column that differ in at most `radius` bits.
 
     Any two fingerprints within the radius are linked, directly or through a third one, so the links have the
-    components of all such pairs without listing all pairs of a crowd. `fingerprints` is read twice.
+    components of all such pairs without listing all pairs of a crowd. `fingerprints` is read several times.
     """
     if not 0 <= radius <= BITS:
         raise ValueError(f"The radius must be from 0 to {BITS} bits, not {radius}")
     ball = HalfBall(radius)
     # Tasks are sized by the variants to come. Spark would size them by the fingerprints, which are far smaller.
-    n_buckets = 1 + int(fingerprints.count() * ball.expected_size / VARIANTS_PER_BUCKET)
+    n_buckets = _count_buckets(ball, fingerprints.count())
     n_tasks = min(math.ceil(n_buckets / BUCKETS_PER_TASK), max_slices(fingerprints.sparkSession))
-    distinct = fingerprints.select("fingerprint").distinct().repartition(n_tasks)
-    parcels = distinct.mapInArrow(partial(_parcels, ball, n_buckets), "bucket long, variants binary, flips binary")
-    buckets = parcels.repartition(n_tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: _collisions(ball, bucket), "one long, other long").distinct()
+    suffixes = Suffixes(ball, n_bits=math.ceil(math.log2(n_buckets)))
+    distinct = fingerprints.select("fingerprint").distinct()
+    visits = suffixes.visits(distinct.repartition(n_tasks))
+
+    overfull = suffixes.loads(distinct).where(F.col("load") > VARIANTS_PER_BATCH)
+    crowded = Lookup(overfull, ["suffix"], load=F.sum("load"))
+    if crowded.is_empty:
+        return _meet_by_suffix(suffixes, visits, n_tasks).distinct()
+    n_crowd_buckets = _count_buckets(ball, crowded.measured["load"] / len(ball.masks))
+    in_crowds = _meet_by_hash(suffixes, crowded.join(visits, "semi"), n_crowd_buckets, n_tasks)
+    return _meet_by_suffix(suffixes, crowded.join(visits, "anti"), n_tasks).union(in_crowds).distinct()
 
 
 class HalfBall:
@@ -59,19 +74,74 @@ class HalfBall:
         self.expected_size = float(np.sum(0.5 ** np.bitwise_count(self.must_be_set)))
         self.flip_type = np.min_scalar_type(len(self.masks))
 
-    def variants(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All variants of `fingerprints`, and for each the way that made it."""
-        owners, flips = np.nonzero((~fingerprints[:, None] & self.must_be_set) == 0)
-        return fingerprints[owners] ^ self.masks[flips], flips.astype(self.flip_type)
+    def variants(self, fingerprints: np.ndarray, ways: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The variants of `fingerprints` by the given `ways`, or else by all, and for each the way that made it."""
+        ways = np.arange(len(self.masks)) if ways is None else ways
+        owners, chosen = np.nonzero((~fingerprints[:, None] & self.must_be_set[ways]) == 0)
+        return fingerprints[owners] ^ self.masks[ways][chosen], ways.astype(self.flip_type)[chosen]
+
+
+class Suffixes:
+    """A ball's variants, divided by their last `n_bits` bits. The ways that flip those bits alike form a route."""
+
+    def __init__(self, ball: HalfBall, n_bits: int):
+        self.ball = ball
+        self._mask = 2**n_bits - 1
+        self._routes = _positions(ball.masks & self._mask)
+
+    def visits(self, fingerprints: DataFrame) -> DataFrame:
+        """Each row once per `suffix` among its `fingerprint`'s variants, with the `n_ways` to try there."""
+        # A route's first way flips nothing outside the suffix.
+        listed = [(route, int(self.ball.must_be_set[ways[0]]), len(ways)) for route, ways in self._routes.items()]
+        routes = small_table(fingerprints.sparkSession, listed, "route long, must_be_set long, n_ways long")
+        taken = fingerprints.join(F.broadcast(routes), F.expr("(fingerprint & must_be_set) = must_be_set"))
+        return taken.withColumn("suffix", F.expr(f"(fingerprint & {self._mask}) ^ route"))
+
+    def loads(self, fingerprints: DataFrame) -> DataFrame:
+        """Each `suffix` and its `load`: the ways that all its visitors try, which bounds its variants."""
+        alike = fingerprints.groupBy(F.expr(f"fingerprint & {self._mask} AS fingerprint")).count()
+        return self.visits(alike).groupBy("suffix").agg(F.expr("sum(count * n_ways) AS load"))
+
+    def variants(self, visits: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The variants of each visit's `fingerprint` that end in its `suffix`, and for each the way that made it."""
+        fingerprints, suffixes = (visits[name].to_numpy().view(np.uint64) for name in ("fingerprint", "suffix"))
+        taken = _positions((fingerprints & self._mask) ^ suffixes)
+        found = (self.ball.variants(fingerprints[rows], self._routes[route]) for route, rows in taken.items())
+        variants, flips = zip(*found)
+        return np.concatenate(variants), np.concatenate(flips)
+
+
+def _positions(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each distinct value stands, in ascending order."""
+    order = np.argsort(values, kind="stable")
+    return {int(values[order[start]]): order[start:end] for start, end in zip(*runs(values[order]))}
+
+
+def _count_buckets(ball: HalfBall, n_fingerprints: float) -> int:
+    return 1 + int(n_fingerprints * ball.expected_size / VARIANTS_PER_BUCKET)
+
+
+def _meet_by_suffix(suffixes: Suffixes, visits: DataFrame, n_tasks: int) -> DataFrame:
+    groups = visits.select("suffix", "fingerprint").repartition(n_tasks, "suffix").groupBy("suffix")
+    return groups.applyInArrow(lambda group: _collisions(suffixes.ball, *suffixes.variants(group)), LINKS)
+
+
+def _meet_by_hash(suffixes: Suffixes, visits: DataFrame, n_buckets: int, n_tasks: int) -> DataFrame:
+    def meet(bucket: pa.Table) -> pa.Table:
+        variants = np.frombuffer(b"".join(bucket["variants"].to_pylist()), np.uint64)
+        flips = np.frombuffer(b"".join(bucket["flips"].to_pylist()), suffixes.ball.flip_type)
+        return _collisions(suffixes.ball, variants, flips)
+
+    parcels = visits.mapInArrow(partial(_parcels, suffixes, n_buckets), "bucket long, variants binary, flips binary")
+    return parcels.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(meet, LINKS)
 
 
-def _parcels(ball: HalfBall, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(suffixes: Suffixes, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A batch's variants for one bucket travel as one row, which takes a third of the bytes of a row each."""
-    step = max(1, VARIANTS_PER_BATCH // len(ball.masks))
     for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
-        for first in range(0, len(fingerprints), step):
-            variants, flips = ball.variants(fingerprints[first : first + step])
+        portion_no = np.cumsum(batch["n_ways"].to_numpy()) // VARIANTS_PER_BATCH
+        for first, end in zip(*runs(portion_no)):
+            variants, flips = suffixes.variants(batch[first:end])
             buckets = ((variants * SPREAD >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             starts, _ = runs(buckets[order])
@@ -84,14 +154,12 @@ def _as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _collisions(ball: HalfBall, bucket: pa.Table) -> pa.Table:
+def _collisions(ball: HalfBall, variants: np.ndarray, flips: np.ndarray) -> pa.Table:
     """Links each owner of a variant to the owner nearest to it.
 
     If two owners met halfway, one of them is at most half the radius away, rounded down. So is the nearest owner
     then, which puts it within the radius of all the others.
     """
-    variants = np.frombuffer(b"".join(bucket["variants"].to_pylist()), np.uint64)
-    flips = np.frombuffer(b"".join(bucket["flips"].to_pylist()), ball.flip_type)
     order = np.argsort(variants)
     repeats = np.diff(variants[order]) == 0
     shared = order[np.append(repeats, False) | np.append(False, repeats)]
